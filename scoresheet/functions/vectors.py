@@ -1,0 +1,20 @@
+"""Feature vectors for MLlib, built without a Python function per row."""
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def sparse_vector(size: int, entries: Column) -> Column:
+    """A sparse vector from an array of ``index`` and ``value`` structs with distinct indices."""
+    ordered = F.sort_array(entries)
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        ordered["index"].alias("indices"),
+        ordered["value"].alias("values"),
+    )
+    # No cast leads to the vector type, but Spark's JSON reader knows how vectors are stored.
+    as_json = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
