@@ -2,7 +2,7 @@
 
 A comment runs from '{' to the next '}' or the end of the text, and separates tokens as white
 space does. A ply, or half-move, is a token outside comments that starts with a letter. Moves
-are not checked for legality. Repeats in the patterns are possessive, so matching takes linear
+are not checked for legality. Repeated groups are possessive, so matching takes linear
 time and no stack, however long a game or a comment is.
 """
 
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from scoresheet.functions.text import DECIMAL_PATTERN, last_match
 
-_COMMENT = r"\{[^}]*+\}?+"
-_UP_TO_NEXT_PLY = rf"(?:\s++|{_COMMENT}|[^A-Za-z\s{{][^\s{{]*+)*+"
-_MOVE = r"[A-Za-z](?:[^\s{]*[^\s{!?])?"
+_COMMENT = r"\{[^}]*\}?"
+_LETTER = r"\p{Alpha}"
+_REST_OF_TOKEN = r"[^ \t\n\x0B\f\r{]*"
+_UP_TO_NEXT_PLY = rf"(?:(?!{_LETTER}){_REST_OF_TOKEN}\s*(?:{_COMMENT}\s*)?)*+"
+_CLOCK = r"\d+:\d\d:\d\d"
+_MOVE = rf"{_LETTER}{_REST_OF_TOKEN}(?<![!?])"
 
 
 def strip_comments(movetext: Column) -> Column:
@@ -28,7 +31,11 @@ def strip_annotations(movetext: Column) -> Column:
 
 def closing_token(movetext: Column) -> Column:
     """The last token outside comments, which is the result in a complete game; else null."""
-    return last_match(strip_comments(movetext), r"(?s)\A(?:.*\s)?(\S++)")
+    # No comment is open after the last '}', so a token past white space there is the last one.
+    # Only the rare text without one has to be read from its start.
+    ending, pattern = F.substring_index(movetext, "}", -1), r"(?s)\A.*\s(\S+)"
+    texts = (ending, F.concat(F.lit(" "), movetext))
+    return F.coalesce(*(last_match(strip_comments(text), pattern) for text in texts))
 
 
 def plies(movetext: Column) -> Column:
@@ -38,7 +45,7 @@ def plies(movetext: Column) -> Column:
 
 def annotated_plies(movetext: Column) -> Column:
     """Each ply together with all that follows it up to the next ply, as an array."""
-    pattern = rf"\G{_UP_TO_NEXT_PLY}([A-Za-z][^\s{{]*+{_UP_TO_NEXT_PLY})"
+    pattern = rf"\G{_UP_TO_NEXT_PLY}({_LETTER}{_REST_OF_TOKEN}{_UP_TO_NEXT_PLY})"
     return F.regexp_extract_all(movetext, F.lit(pattern), 1)
 
 
@@ -48,26 +55,35 @@ def ply_move(annotated_ply: Column) -> Column:
 
 
 def _command(annotated_ply: Column, name: str, argument: str) -> Column:
-    return F.regexp_extract(annotated_ply, rf"\{{[^{{}}]*?\[%{name}\s++({argument})\]", 1)
+    """The argument of the first complete ``[%name argument]`` in a ply's comments, or ''."""
+    found = F.regexp_extract(annotated_ply, rf"\{{[^{{}}]*?\[%{name}\s+({argument})\]", 1)
+    return F.when(annotated_ply.contains(f"[%{name}"), found).otherwise("")
 
 
 def ply_clock(annotated_ply: Column) -> Column:
-    """The seconds in the first complete ``[%clk H:MM:SS]`` of a ply's comments, or null."""
-    clock = _command(annotated_ply, "clk", r"\d++:\d\d:\d\d")
-    hours = F.substring_index(clock, ":", 1).try_cast("int").cast("long")
-    minutes, seconds = (F.substring(clock, start, 2).try_cast("int") for start in (-5, -2))
-    return F.when(clock != "", (hours * 3600 + minutes * 60 + seconds).try_cast("int"))
+    """The H:MM:SS of the first complete clock in a ply's comments, or ''."""
+    return _command(annotated_ply, "clk", _CLOCK)
 
 
 def ply_evaluation(annotated_ply: Column) -> Column:
     """The pawns in the first decimal ``[%eval x]`` of a ply's comments; mate scores are skipped."""
-    pawns = _command(annotated_ply, "eval", DECIMAL_PATTERN)
-    return F.when(pawns != "", pawns.try_cast("double"))
+    return F.nullif(_command(annotated_ply, "eval", DECIMAL_PATTERN), F.lit("")).cast("double")
 
 
 def clocks(movetext: Column) -> Column:
-    """The clock of every ply in seconds, null where it has none, as an array."""
-    return F.transform(annotated_plies(movetext), ply_clock)
+    """``ply_clock`` of every ply in one scan of the text, as an array."""
+    clock = rf"\[%clk\s+({_CLOCK})\]"
+    before_clock = rf"(?:(?!{_LETTER}){_REST_OF_TOKEN}\s*(?:(?!\{{[^}}]*?{clock}){_COMMENT}\s*)?)*+"
+    clock_comment = rf"\{{[^}}]*?{clock}[^}}]*\}}?"
+    pattern = rf"\G{_UP_TO_NEXT_PLY}{_LETTER}{_REST_OF_TOKEN}{before_clock}(?:{clock_comment})?"
+    return F.regexp_extract_all(movetext, F.lit(pattern), 2)
+
+
+def clock_seconds(clock: Column) -> Column:
+    """A clock reading, H:MM:SS, in seconds; null for ''."""
+    hours = F.substring_index(clock, ":", 1).try_cast("int").cast("long")
+    minutes, seconds = (F.substring(clock, start, 2).cast("int") for start in (-5, -2))
+    return F.when(clock != "", (hours * 3600 + minutes * 60 + seconds).try_cast("int"))
 
 
 def ply_side(ply: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scoresheet.functions.text import INT32_PATTERN, last_match
 
 GAME_START = "[Event "
-TAG_NAME_PATTERN = r"[A-Za-z0-9_]++"
+TAG_NAME_PATTERN = r"\w+"
 
 
 def starts_game(text: Column) -> Column:
@@ -37,7 +37,8 @@ def line_tag(line: Column) -> Column:
 
 def line_value(line: Column) -> Column:
     """The text from the first quote to the next one or the line end; '' without quotes."""
-    return F.split_part(line, F.lit('"'), F.lit(2))
+    value = F.substring_index(F.substring_index(line, '"', 2), '"', -1)
+    return F.when(line.contains('"'), value).otherwise("")
 
 
 def outer_value(line: Column) -> Column:
@@ -52,39 +53,33 @@ def sliced_value(line: Column, tag: str) -> Column:
     return F.when(is_quoted_tag_line(line, tag), value)
 
 
-def tag_lines(block: Column) -> Column:
-    """The tag lines among the LF-separated lines of ``block``, as an array."""
-    pattern = rf"\n(\[{TAG_NAME_PATTERN} [^\n]*+)"
-    return F.regexp_extract_all(F.concat(F.lit("\n"), block), F.lit(pattern), 1)
-
-
 def _after_first_quote(header: Column, tag: str, value_pattern: str) -> Column:
     # A pattern that opens with literal text lets the regex engine skip ahead, several times
     # faster than a line anchor. Only the Event line has no LF in front of it.
     text = F.concat(F.lit("\n"), header) if tag == "Event" else header
-    return last_match(text, rf'\n\[{re.escape(tag)} [^"\n]*+"{value_pattern}')
+    return last_match(text, rf'\n\[{re.escape(tag)} [^"\n]*"{value_pattern}')
 
 
 def header_value(header: Column, tag: str) -> Column:
     """The value on the last line of ``tag`` that has a quote, up to the next quote; else null."""
-    return _after_first_quote(header, tag, r'([^"\n]*+)')
+    return _after_first_quote(header, tag, r'([^"\n]*)')
 
 
 def header_integer(header: Column, tag: str) -> Column:
     """The last value of ``tag`` that is a 32-bit integer, so 1500 followed by '?' gives 1500."""
-    padding = r"[^\S\n]*+"
+    padding = r"[^\S\n]*"
     value_pattern = rf'{padding}({INT32_PATTERN}){padding}(?![^"\n])'
     return _after_first_quote(header, tag, value_pattern).cast("int")
 
 
 def closed_value(header: Column, tag: str) -> Column:
     """The value of the last complete, quote-free ``[tag "value"]`` anywhere in a line; else ''."""
-    return F.coalesce(last_match(header, rf'\[{re.escape(tag)}\s++"([^"]*+)"\]'), F.lit(""))
+    return F.coalesce(last_match(header, rf'\[{re.escape(tag)}\s+"([^"]*)"\]'), F.lit(""))
 
 
 def first_value(game: Column, tag: str) -> Column:
     """The text between the first two quotes of a game's first ``tag`` line after Event; else ''."""
-    return F.regexp_extract(game, rf'\n\[{re.escape(tag)} (?:[^"\n]*+"([^"\n]*+)")?', 1)
+    return F.regexp_extract(game, rf'\n\[{re.escape(tag)} (?:[^"\n]*"([^"\n]*)")?', 1)
 
 
 def opening_family(opening: Column) -> Column:

@@ -44,7 +44,7 @@ def assign_styles(profiles: DataFrame, k: int, seed: int = 0) -> DataFrame:
     )
     if not found["players"]:
         return points.select("player", F.lit(0).alias("cluster_id"))
-    model = KMeans(k=k, seed=seed, maxIter=50, predictionCol="cluster_id").fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=50, solver="row", predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")
 
 
@@ -77,8 +77,8 @@ def cluster_repertoires(
 def _style_tastes(tried: DataFrame, styles: int) -> DataFrame:
     """Every opening's ``appeal`` to each style and its ``place`` in that style's ranking.
 
-    Appeal is the share of games that the style's players give the opening, times their score with
-    it. Every player has the same say, however much they play.
+    Appeal is the part of the style's players who play the opening, times their mean score with
+    it. Every player has the same say, however much they play: their shares add up to 1.
     """
     own = tried.groupBy("cluster_id", "opening").agg(F.sum("share").alias("share"), F.sum("gain").alias("gain"))
     everyone = F.sum(F.sum("share")).over(Window.partitionBy("cluster_id"))
@@ -89,7 +89,7 @@ def _style_tastes(tried: DataFrame, styles: int) -> DataFrame:
     )
     tastes = own.union(prior).groupBy("cluster_id", "opening").agg((F.sum("gain") / everyone).alias("appeal"))
     ranking = Window.partitionBy("cluster_id").orderBy(F.round("appeal", 12).desc(), "opening")
-    return tastes.where(F.col("appeal") > 0).withColumn("place", F.row_number().over(ranking))
+    return tastes.withColumn("place", F.row_number().over(ranking))
 
 
 def recommend_openings(games: DataFrame, output: str, k: int = 5, styles: int = STYLES) -> DataFrame:
@@ -102,13 +102,16 @@ def recommend_openings(games: DataFrame, output: str, k: int = 5, styles: int =
     played = appearances(games.where(~is_unknown(F.col("opening"))))
     counts = materialize(
         played.groupBy("player", "opening").agg(
-            F.count("*").alias("count"), F.zeroifnull(F.sum("score")).alias("points")
+            F.count("*").alias("count"),
+            F.count("score").alias("finished"),
+            F.zeroifnull(F.sum("score")).alias("points"),
         )
     )
     families = counts.groupBy("player", opening_family(F.col("opening")).alias("family")).agg(F.sum("count").alias("count"))
+    # A player's score with an opening starts from one imagined draw, to temper a lucky game.
     tried = materialize(
         _profiles(counts)
-        .withColumn("gain", F.col("points") / F.col("total"))
+        .withColumn("gain", (F.col("points") + 0.5) / (F.col("finished") + 1))
         .join(assign_styles(_profiles(families), styles), "player")
     )
     tastes = write_table(_style_tastes(tried, styles), f"{output}/style_rankings")

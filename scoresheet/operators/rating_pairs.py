@@ -26,15 +26,14 @@ def rating_tags(lines: DataFrame, strict: bool) -> DataFrame:
 
     The strict reading first strips byte order marks and white space from each line.
     """
-    raw, line, tag = F.col("raw_pgn_line"), F.col("line"), F.col("tag")
-    cleaned = with_costly_columns(lines, line=clean_line(raw) if strict else raw)
-    named = F.coalesce(*(F.when(is_quoted_tag_line(line, name), name) for name in _TAGS))
-    value = F.when(tag == "Event", "").otherwise(outer_value(line))
-    return (
-        cleaned.withColumn("tag", named)
-        .where(tag.isNotNull())
-        .select("archive_id", "line_pos", "tag", value.alias("value"))
-    )
+    line = F.col("raw_pgn_line")
+    if strict:
+        # What trails a line lies past its last quote and cannot matter.
+        lines = with_costly_columns(lines, line=F.when(line.startswith("["), line).otherwise(clean_line(line)))
+        line = F.col("line")
+    tag = F.coalesce(*(F.when(is_quoted_tag_line(line, name), name) for name in _TAGS))
+    value = F.when(is_quoted_tag_line(line, "Event"), "").otherwise(outer_value(line))
+    return lines.where(tag.isNotNull()).select("archive_id", "line_pos", tag.alias("tag"), value.alias("value"))
 
 
 def _sets(tag: str) -> Column:

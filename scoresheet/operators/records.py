@@ -86,6 +86,7 @@ def assemble_games(lines: DataFrame) -> DataFrame:
         for name in values
     ]
     moves = _joined_in_order(F.when(~F.col("is_tag"), line), " ").alias("moves")
-    games = assign_games(lines).withColumns(values).groupBy("archive_id", "game_number")
+    exported = ~F.col("is_tag") | F.coalesce(*values).isNotNull()
+    games = assign_games(lines).withColumns(values).where(exported).groupBy("archive_id", "game_number")
     # Only an archive's last game can lack moves, so dropping blank games leaves no gaps.
     return games.agg(*last_values, moves).where(F.concat(*EXPORT_FIELDS) != "")

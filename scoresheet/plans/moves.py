@@ -29,12 +29,12 @@ def move_table(moves: DataFrame) -> DataFrame:
     """One typed row per ply, with the clock and the evaluation from its comments."""
     text, ply = F.col("text"), F.col("at") + 1
     plies = moves.select("game_id", F.posexplode(movetext.annotated_plies(F.col("movetext"))).alias("at", "text"))
-    return plies.select(
+    return plies.withColumn("clock", movetext.ply_clock(text)).select(
         "game_id",
         ply.alias("ply"),
         movetext.ply_side(ply).alias("side"),
         movetext.ply_move(text).alias("move"),
-        movetext.ply_clock(text).alias("clock_seconds"),
+        movetext.clock_seconds(F.col("clock")).alias("clock_seconds"),
         movetext.ply_evaluation(text).alias("eval_pawns"),
     )
 
@@ -104,12 +104,10 @@ def game_length_by_tier(moves: DataFrame, games: DataFrame, tiers: DataFrame) ->
     )
 
 
-def _clocked_games(moves: DataFrame, games: DataFrame) -> DataFrame:
-    """Games played on a clock, with the array ``clocks`` of their plies."""
-    clocks = moves.where(F.col("movetext").contains("[%clk")).select(
-        "game_id", movetext.clocks(F.col("movetext")).alias("clocks")
-    )
-    return clocks.join(games.where(is_clocked(F.col("time_control"))), "game_id")
+def _clock_readings(moves: DataFrame) -> DataFrame:
+    """``game_id`` and the array ``clocks`` of the games that have any."""
+    timed = moves.where(F.col("movetext").contains("[%clk"))
+    return timed.select("game_id", movetext.clocks(F.col("movetext")).alias("clocks"))
 
 
 def thinking_times(moves: DataFrame, games: DataFrame) -> DataFrame:
@@ -117,13 +115,15 @@ def thinking_times(moves: DataFrame, games: DataFrame) -> DataFrame:
 
     That is the drop from the player's previous clock, plus the increment, and never below 0.
     """
-    at, clock = F.col("at"), F.col("clock")
-    spent = F.get("clocks", at - 2).cast("long") + F.col("increment") - clock
+    at, clock, previous = F.col("at"), F.col("clock"), F.get("clocks", F.col("at") - 2)
+    clocked = with_costly_columns(
+        _clock_readings(moves).join(games.where(is_clocked(F.col("time_control"))), "game_id"),
+        increment=increment_seconds(F.col("time_control")),
+    )
+    spent = F.col("increment").cast("long") + movetext.clock_seconds(previous) - movetext.clock_seconds(clock)
     return (
-        _clocked_games(moves, games)
-        .withColumn("increment", increment_seconds(F.col("time_control")))
-        .select("*", F.posexplode_outer("clocks").alias("at", "clock"))
-        .where(spent.isNotNull())
+        clocked.select("*", F.posexplode_outer("clocks").alias("at", "clock"))
+        .where((clock != "") & (previous != ""))
         .select(*games.columns, (at + 1).alias("ply"), F.greatest(spent, F.lit(0)).alias("seconds"))
     )
 
@@ -145,18 +145,21 @@ def clock_usage(moves: DataFrame, games: DataFrame) -> DataFrame:
 
 def time_trouble_outcomes(moves: DataFrame, games: DataFrame) -> DataFrame:
     """Outcomes by whether White, Black or both fell below a tenth of their base time."""
-
-    def lowest_clock(parity: int):
-        return F.array_min(F.filter("clocks", lambda _, at: at % 2 == parity))
-
-    base, white, black = base_seconds(F.col("time_control")), F.col("white_low"), F.col("black_low")
+    side, seconds = movetext.ply_side(F.col("at") + 1), movetext.clock_seconds(F.col("clock"))
+    lows = (
+        _clock_readings(moves)
+        .select("game_id", F.posexplode_outer("clocks").alias("at", "clock"))
+        .groupBy("game_id")
+        .agg(*(F.min(F.when(side == name, seconds)).alias(name) for name in ("white", "black")))
+    )
+    tenth = base_seconds(F.col("time_control")) / 10
     return (
-        with_costly_columns(_clocked_games(moves, games), white_low=lowest_clock(0), black_low=lowest_clock(1))
-        .where(white.isNotNull() & black.isNotNull() & is_finished(F.col("result")))
+        lows.dropna()
+        .join(games.where(is_clocked(F.col("time_control")) & is_finished(F.col("result"))), "game_id")
         .groupBy(
             "time_control",
-            (white.cast("long") * 10 < base).alias("white_in_trouble"),
-            (black.cast("long") * 10 < base).alias("black_in_trouble"),
+            (F.col("white") < tenth).alias("white_in_trouble"),
+            (F.col("black") < tenth).alias("black_in_trouble"),
         )
         .agg(*count_outcomes(), F.count_if(F.col("termination") == TIME_FORFEIT).alias("time_forfeits"))
     )

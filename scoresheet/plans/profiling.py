@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoresheet.functions.outcomes import percent
-from scoresheet.functions.tags import (
-    is_tag_line,
-    is_unknown,
-    line_tag,
-    line_value,
-    starts_game,
-    tag_lines,
-)
+from scoresheet.functions.tags import is_tag_line, is_unknown, line_tag, line_value, starts_game
 from scoresheet.functions.text import as_decimal
 from scoresheet.operators.headers import header_blocks
 from scoresheet.operators.projection import with_costly_columns
@@ -125,7 +118,7 @@ def tag_coverage(blocks: DataFrame) -> DataFrame:
     """For each tag name, how many headers have it, repeat it or leave it unknown."""
     # Sorted, a header's lines of one tag lie side by side. Looking one and two places back then
     # finds a tag's first and second line, and the lines never have to be shuffled.
-    headers = header_blocks(blocks).select(F.sort_array(tag_lines(F.col("header"))).alias("lines"))
+    headers = header_blocks(blocks).select(F.sort_array(F.split("header", "\n")).alias("lines"))
     lines = headers.select("lines", F.posexplode_outer("lines").alias("at", "line")).withColumns(
         {"tag": line_tag(F.col("line")), "value": line_value(F.col("line"))}
     )
@@ -141,10 +134,11 @@ def tag_coverage(blocks: DataFrame) -> DataFrame:
         F.count_if(is_unknown(F.col("value"))).alias("unknown_values"),
         F.max(F.length("value")).alias("longest_value"),
     )
-    # Every header has an Event tag, so the greatest count is the number of headers.
-    per_tag, found = materialize_measuring(per_tag, headers=F.max("headers_with"))
-    total = F.lit(found["headers"]).cast("long")
-    return per_tag.withColumn("coverage_pct", percent(F.col("headers_with"), total))
+    headers_with = F.col("headers_with")
+    every_header = F.sum(F.when(F.col("tag") == "Event", headers_with))
+    per_tag, found = materialize_measuring(per_tag, headers=every_header)
+    coverage = percent(headers_with, F.lit(found["headers"]).cast("long"))
+    return per_tag.where(F.col("tag") != "").withColumn("coverage_pct", coverage)
 
 
 def run_profile_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -133,7 +133,7 @@ def diff_report_runs(blocks: DataFrame) -> DataFrame:
 def _broken_rules() -> Column:
     """The names of the rules that the column ``header`` breaks, as an array."""
     lines = F.concat(F.lit("\n"), "header")
-    names = F.regexp_extract_all(lines, F.lit(rf"\n\[({TAG_NAME_PATTERN}) "), 1)
+    names = F.regexp_extract_all(lines, F.lit(rf"(?d)\n\[({TAG_NAME_PATTERN}) .*"), 1)
     holds = {
         "white_elo": header_field("white_elo").isNotNull(),
         "black_elo": header_field("black_elo").isNotNull(),
@@ -141,7 +141,7 @@ def _broken_rules() -> Column:
         "time_control": matches(header_field("time_control"), r"-|\d+\+\d+"),
         "opening": ~is_unknown(header_field("opening")),
         "repeated_tag": F.size(F.array_distinct(names)) == F.size(names),
-        "malformed_line": ~lines.rlike(rf'\n(?!\[{TAG_NAME_PATTERN} "[^\n]*"\](?![^\n]))'),
+        "malformed_line": matches(lines, rf'(?d)(?:\n\[{TAG_NAME_PATTERN} ".*"\])*+'),
     }
     nothing = F.array().cast("array<string>")
     return F.concat(*(F.when(ok, nothing).otherwise(F.array(F.lit(rule))) for rule, ok in holds.items()))

@@ -6,9 +6,11 @@ flags, so it works just as well on features that have already been summed up.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -143,7 +145,10 @@ def publish_reports(
             print_limit=20,
         ),
     ]
-    published = [report.publish(output) for report in reports]
+    # The reports are small and independent, so their waiting times may as well overlap.
+    with ThreadPoolExecutor(len(reports)) as pool:
+        tasks = (inheritable_thread_target(features.sparkSession)(report.publish) for report in reports)
+        published = list(pool.map(lambda publish: publish(output), tasks))
     for report in published:
         report.show()
     stacked = reduce(

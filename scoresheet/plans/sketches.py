@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from scoresheet.functions.dates import utc_date
 from scoresheet.functions.movetext import plies
-from scoresheet.functions.tags import line_tag, line_value, tag_lines
 from scoresheet.operators.players import per_side
 from scoresheet.operators.projection import with_costly_columns
+from scoresheet.plans.profiling import tag_values
 from scoresheet.sources.storage import job_folder, write_table
 from scoresheet.sources.tables import load_table
 
@@ -20,18 +20,18 @@ ACTIVE_PERIODS = (1, 7, 30)
 _SEQUENCE_BUCKETS = 1 << 14
 
 
-def _distinct_sketch(value: Column) -> Column:
-    # A sketch would skip empty strings, but not their hashes.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
+def _sketch_key(value: Column) -> Column:
+    """A sketch would skip empty strings, but not their hashes. Null stays null."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
 
 def approx_tag_cardinality(blocks: DataFrame) -> DataFrame:
     """The exact number of lines and the estimated number of distinct values of each tag."""
-    line = F.col("line")
-    lines = blocks.select(F.explode(tag_lines(F.col("block_text"))).alias("line"))
-    return lines.groupBy(line_tag(line).alias("tag")).agg(
+    lines = blocks.select(F.explode(F.split("block_text", "\n")).alias("raw_pgn_line"))
+    hashed = with_costly_columns(tag_values(lines), value=_sketch_key(F.col("tag_value")))
+    return hashed.groupBy("tag").agg(
         F.count("*").alias("tag_lines"),
-        F.hll_sketch_estimate(_distinct_sketch(line_value(line))).alias("distinct_values"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_PRECISION)).alias("distinct_values"),
     )
 
 
@@ -39,7 +39,8 @@ def daily_player_sketches(games: DataFrame) -> DataFrame:
     """For each ``game_date``, its ``games`` and a mergeable sketch of its ``players``."""
     sides = per_side(games.where(F.col("started_at").isNotNull()))
     return sides.groupBy(utc_date(F.col("started_at")).alias("game_date")).agg(
-        F.count_if("is_white").alias("games"), _distinct_sketch(F.col("player")).alias("players")
+        F.count_if("is_white").alias("games"),
+        F.hll_sketch_agg(_sketch_key(F.col("player")), SKETCH_PRECISION).alias("players"),
     )
 
 

@@ -34,7 +34,7 @@ from scoresheet.sources.storage import (
     observed,
     write_table,
 )
-from scoresheet.sources.tables import load_table
+from scoresheet.sources.tables import ANY_FILE_AGE, load_table
 
 cloudpickle.register_pickle_by_value(decoding)
 
@@ -45,7 +45,10 @@ MAX_PART_BYTES = 64 << 20
 # Below this much text in one part, a shuffle costs more than it saves.
 MIN_SPREAD_BYTES = 16 << 20
 
+_ALL = 2**30
+
 UNREADABLE_SCHEMA = "file_id bigint, file_name string, part_start bigint, problem string"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_SCHEMA = "file_id bigint, file_name string, size_bytes bigint, compressed boolean"
 _SEGMENT_SCHEMA = (
     "file_id bigint, size_bytes bigint, part_start bigint, segment int, "
@@ -84,7 +87,8 @@ class Archives:
     @classmethod
     def at(cls, spark: SparkSession, path: str, part_bytes: int | None = None) -> Archives:
         """The archives in a file, a folder or a glob, with ``file_id`` 1, 2, ... in path order."""
-        return cls.listed(number_sorted(list_files(spark, path), "file_path", "file_id"), part_bytes)
+        files = list_files(spark, path).drop("file_id")
+        return cls.listed(number_sorted(files, "path", "file_id"), part_bytes)
 
     @classmethod
     def listed(cls, files: DataFrame, part_bytes: int | None = None) -> Archives:
@@ -139,18 +143,19 @@ class Archives:
         """Only the files in ``offsets``, each numbering its records on from its ``offset``."""
         return replace(self, parts=self.parts.join(offsets.select("file_id", "offset"), "file_id"))
 
-    def lines(self, errors: str = "replace") -> DataFrame:
+    def lines(self, errors: str = "replace", limit: float = math.inf) -> DataFrame:
         """One row per line: ``file_id``, ``line_number`` and ``raw_pgn_line``.
 
         LF, CRLF and CR all end a line. Invalid UTF-8 becomes U+FFFD, or with ``errors="ignore"``
-        is dropped.
+        is dropped. With a ``limit``, decoding stops at that line number.
         """
-        lines = _numbered(self._text(decoding.LINES), F.split("text", "\n"), "line_number")
-        return lines.select("file_id", "line_number", _repaired(errors).alias("raw_pgn_line"))
+        segments = _with_text(self._segments(decoding.LINES, limit=limit), errors)
+        lines = _numbered(segments, F.split("text", "\n"), "line_number", "raw_pgn_line")
+        return lines.where(F.col("line_number") <= limit)
 
     def unordered_lines(self) -> DataFrame:
         """``file_id``, ``size_bytes`` and ``raw_pgn_line``, which is null for an empty file."""
-        return self._text(decoding.LINES, numbered=False).select(
+        return _with_text(self._segments(decoding.LINES, numbered=False)).select(
             "file_id", "size_bytes", F.explode_outer(F.split("text", "\n")).alias("raw_pgn_line")
         )
 
@@ -160,8 +165,8 @@ class Archives:
         # Latin-1 maps bytes to characters one to one, so splitting leaves bad bytes as they are.
         pieces = F.split(unify_line_ends(F.decode("data", "ISO-8859-1")), "\n")
         return (
-            _numbered(segments, pieces, "line_number")
-            .select("file_id", "line_number", F.encode("piece", "ISO-8859-1").alias("line_bytes"))
+            _numbered(segments, pieces, "line_number", "line_bytes")
+            .withColumn("line_bytes", F.encode("line_bytes", "ISO-8859-1"))
             .where(~_is_utf8(F.col("line_bytes")))
         )
 
@@ -181,24 +186,19 @@ class Archives:
 
     def header_blocks(self) -> DataFrame:
         """``file_id``, ``header_number`` and ``block_text`` of the blocks that open a game."""
-        headers = F.filter(_blocks(), starts_game)
-        return _numbered(self._segments(decoding.HEADER_BLOCKS), headers, "header_number").toDF(
-            "file_id", "header_number", "block_text"
-        )
+        segments, headers = self._segments(decoding.HEADER_BLOCKS), F.filter(_blocks(), starts_game)
+        return _numbered(segments, headers, "header_number", "block_text")
 
     def game_texts(self, errors: str = "replace") -> DataFrame:
         """``file_id``, ``game_number`` and ``game_text``, the game's lines joined by LF.
 
         A game runs from an Event line to the next one; text before a file's first is dropped.
         """
-        segments = self._text(decoding.GAMES)
+        unit = decoding.GAMES_IGNORING_ERRORS if errors == "ignore" else decoding.GAMES
+        segments = _with_text(self._segments(unit), errors)
         pieces = F.split(F.concat(F.lit("\n"), "text"), r"\n\[Event ")
-        games = _numbered(segments, F.slice(pieces, 2, 2**30), "game_number")
-        return games.select(
-            "file_id",
-            "game_number",
-            F.concat(F.lit(GAME_START), _repaired(errors)).alias("game_text"),
-        )
+        games = _numbered(segments, F.slice(pieces, 2, _ALL), "game_number", "game_text")
+        return games.withColumn("game_text", F.concat(F.lit(GAME_START), "game_text"))
 
     def records(self, errors: str = "replace") -> DataFrame:
         """One row per game: ``file_id``, ``game_number``, ``header`` and ``movetext``."""
@@ -224,53 +224,42 @@ class Archives:
 
     def _counts(self, unit: decoding.Unit) -> DataFrame:
         step = partial(decoding.segments, unit=unit, counted=True)
-        return self._apply(step, "file_id bigint, part_end bigint, records bigint")
+        return self._apply(step, "file_id bigint, part_start bigint, records bigint")
 
     def _with_records_before(self, unit: decoding.Unit) -> Archives:
         """Tell each later part of a divided file how many records precede it."""
         leading = replace(self, parts=self.parts.where(F.col("part_end") < F.col("size_bytes")))
-        so_far = F.sum(F.sum("records")).over(Window.partitionBy("file_id").orderBy("part_end"))
-        offsets = (
-            leading._counts(unit)
-            .groupBy("file_id", "part_end")
-            .agg(so_far.alias("records_before"))
-            .withColumnRenamed("part_end", "part_start")
-        )
-        return replace(self, parts=self.parts.join(offsets, ["file_id", "part_start"], "left"))
-
-    def _segments(self, unit: decoding.Unit, numbered: bool = True) -> DataFrame:
+        keys = ["file_id", "part_start"]
+        counts = leading._counts(unit).groupBy(*keys).agg(F.sum("records").alias("records"))
+        earlier = Window.partitionBy("file_id").orderBy("part_start")
+        before = F.sum("records").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        return replace(self, parts=self.parts.join(counts, keys, "left").withColumn("records_before", before))
+
+    def _segments(
+        self, unit: decoding.Unit, numbered: bool = True, limit: float = math.inf
+    ) -> DataFrame:
         source = self._with_records_before(unit) if numbered and self.tasks else self
-        step = partial(decoding.segments, unit=unit, counted=numbered)
+        step = partial(decoding.segments, unit=unit, counted=numbered, limit=limit)
         segments = source._apply(step, _SEGMENT_SCHEMA)
         return segments.repartition("file_id", "part_start", "segment") if self.spread else segments
 
-    def _text(self, unit: decoding.Unit, numbered: bool = True) -> DataFrame:
-        """Segments with ``text``: their lines joined by LF, or null if they have none."""
-        data = F.col("data")
-        final_line_end = (
-            F.when(F.endswith(data, F.lit(b"\r\n")), 2)
-            .when(F.substring(data, -1, 1).isin(b"\n", b"\r"), 1)
-            .otherwise(0)
-        )
-        body = F.substring(data, 1, F.octet_length(data) - final_line_end)
-        return (
-            self._segments(unit, numbered)
-            .withColumn("text", F.when(F.octet_length(data) > 0, decode_utf8(body)))
-            .withColumn("text", unify_line_ends(F.col("text")))
-        )
 
+def list_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """The files at ``path`` as rows for ``Archives.listed``, or a stream of those that arrive.
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``file_path`` and ``size_bytes`` of the files at ``path``, none opened."""
+    No file is opened. Like every Spark listing, this one leaves out empty files and names that
+    start with '_' or '.'. ``file_id`` is a hash of the path, and so the same in every run.
+    """
     if not find_files(spark, path):
         raise FileNotFoundError(f"no archive at {path}")
-    return file_details(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
-
-
-def file_details(files: DataFrame) -> DataFrame:
-    """``file_name``, ``file_path`` and ``size_bytes`` of a ``binaryFile`` scan or stream."""
+    reader = spark.readStream.options(**ANY_FILE_AGE) if stream else spark.read
+    files = reader.load(path, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
     return files.select(
-        "_metadata.file_name", "_metadata.file_path", F.col("length").alias("size_bytes")
+        "path",
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "_metadata.file_path",
+        F.col("length").alias("size_bytes"),
     )
 
 
@@ -279,10 +268,26 @@ def stored_archives(spark: SparkSession, data_dir: str) -> Archives:
     return Archives.of(load_table(spark, data_dir, "archive_files"))
 
 
-def _numbered(segments: DataFrame, pieces: Column, number: str) -> DataFrame:
-    exploded = segments.select("file_id", "records_before", F.posexplode(pieces).alias("at", "piece"))
+def _with_text(segments: DataFrame, errors: str = "replace") -> DataFrame:
+    """Add ``text``: a segment's lines joined by LF, or null if it has none."""
+    if errors not in ("replace", "ignore"):
+        raise ValueError(f"errors must be 'replace' or 'ignore', not {errors!r}")
+    data, text = F.col("data"), unify_line_ends(F.col("text"))
+    final_line_end = (
+        F.when(F.endswith(data, F.lit(b"\r\n")), 2)
+        .when(F.substring(data, -1, 1).isin(b"\n", b"\r"), 1)
+        .otherwise(0)
+    )
+    body = F.substring(data, 1, F.octet_length(data) - final_line_end)
+    decoded = segments.withColumn("text", F.when(F.octet_length(data) > 0, decode_utf8(body)))
+    return decoded.withColumn("text", drop_replacements(text) if errors == "ignore" else text)
+
+
+def _numbered(segments: DataFrame, pieces: Column, number: str, piece: str) -> DataFrame:
+    """One row for each of a segment's ``pieces``, numbered on from the records before it."""
+    exploded = segments.select("file_id", "records_before", F.posexplode(pieces).alias("at", piece))
     position = F.col("records_before") + F.col("at") + 1
-    return exploded.select("file_id", position.alias(number), "piece")
+    return exploded.select("file_id", position.alias(number), piece)
 
 
 def _blocks() -> Column:
@@ -291,9 +296,3 @@ def _blocks() -> Column:
 
 def _is_utf8(data: Column) -> Column:
     return F.is_valid_utf8(data.cast("string"))
-
-
-def _repaired(errors: str) -> Column:
-    if errors not in ("replace", "ignore"):
-        raise ValueError(f"errors must be 'replace' or 'ignore', not {errors!r}")
-    return drop_replacements(F.col("piece")) if errors == "ignore" else F.col("piece")

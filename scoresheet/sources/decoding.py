@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
@@ -53,12 +54,20 @@ def _count_games(text: bytes) -> int:
     return text.startswith(_EVENT) + text.count(b"\n" + _EVENT) + text.count(b"\r" + _EVENT)
 
 
+def _count_games_ignoring_errors(text: bytes) -> int:
+    """Also count an Event line that only invalid bytes keep from the start of its line."""
+    if not text.isascii():
+        text = text.decode(errors="replace").replace("\ufffd", "").encode()
+    return _count_games(text)
+
+
 def _count_headers(text: bytes) -> int:
     return sum(block.startswith(_EVENT) for block in text.split(b"\n\n"))
 
 
 LINES = Unit(re.compile(rb"\n|\r(?=[^\n])"), _count_lines)
 GAMES = Unit(re.compile(rb"[\r\n](?=\[Event )"), _count_games)
+GAMES_IGNORING_ERRORS = Unit(GAMES.boundary, _count_games_ignoring_errors)
 HEADER_BLOCKS = Unit(re.compile(rb"[^\n](?=\n\n)"), _count_headers)
 
 
@@ -144,10 +153,14 @@ def _own_text(file: pa.NativeFile, part: Part, unit: Unit) -> Iterator[bytes]:
     return itertools.islice(_cut(chunks, unit, 0), 1, None)
 
 
-def segments(file: pa.NativeFile, part: Part, unit: Unit, counted: bool) -> Iterator[Part]:
-    """A part's segments, each with the number of records in it and before it in the file."""
+def segments(
+    file: pa.NativeFile, part: Part, unit: Unit, counted: bool, limit: float = math.inf
+) -> Iterator[Part]:
+    """A part's segments, each with the number of records in it and before it, up to ``limit``."""
     before = part.get("offset", 0) + (part.get("records_before") or 0)
     for index, data in enumerate(_own_text(file, part, unit)):
+        if before >= limit:
+            return
         text = data.removeprefix(_BOM) if index == part["part_start"] == 0 else data
         records = unit.count(text) if counted else 0
         yield {"segment": index, "records_before": before, "records": records, "data": text}

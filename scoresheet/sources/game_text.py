@@ -24,8 +24,9 @@ def write_game_text(games: DataFrame, path: str) -> None:
 
 
 def _read(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    pieces = spark.read.schema("value string, day string").text(path, lineSep=separator)
-    return pieces.withColumn("game_date", F.when(F.col("day") != UNDATED, F.to_date("day")))
+    pieces = spark.read.text(path, lineSep=separator)
+    day = (F.col("day") if "day" in pieces.columns else F.lit(UNDATED)).cast("string")
+    return pieces.withColumn("game_date", F.when(day != UNDATED, day.cast("date")))
 
 
 def read_game_lines(spark: SparkSession, path: str) -> DataFrame:

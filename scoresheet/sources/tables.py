@@ -22,6 +22,9 @@ SCHEMAS = {
     "skill_tiers": "tier_min int, tier_max int, tier_label string",
 }
 
+# By default a file stream overlooks files dated a week before the newest that it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
@@ -32,7 +35,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a table as a stream of its files, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern. The braces make a pattern of the name, so that

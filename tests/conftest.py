@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from scoresheet.session import create_session
+from tests.samples import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folders(data_root, tmp_path_factory):
+    """Data folders by name: the generated scales, hand-made awkward rows, and no rows at all."""
+    return {
+        **{scale: str(data_root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -23,6 +24,18 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings that are at their defaults, for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def at(**offset):
     """An instant relative to the start of 2024."""
     return NEW_YEAR + timedelta(**offset)

@@ -9,9 +9,9 @@ SQL = equivalent_sql()
 
 
 @pytest.mark.parametrize("name", SQL)
-@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_job_matches_sql(spark, data_root, scale, name):
-    folder = str(data_root / scale)
+@pytest.mark.parametrize("data", ["sf0.01", "awkward"])
+def test_job_matches_sql(spark, folders, data, name):
+    folder = folders[data]
     expected = run_sql(folder, SQL[name])
     actual = jobs()[name](spark, folder).toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
