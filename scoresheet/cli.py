@@ -94,7 +94,9 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Write all games as seven-column CSV."""
     if args.by == "line":
-        export = exports.convert_by_line(_lines(spark, args, "ignore"), args.output, args.bare_moves)
+        export = exports.convert_by_line(
+            _lines(spark, args, "ignore"), args.output, args.bare_moves
+        )
     else:
         export = exports.convert_by_record(_archives(spark, args), args.output, args.bare_moves)
     _announce(export, "games")
@@ -117,7 +119,9 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Load the files that are not yet in the typed game table."""
-    added = loading.StagedGames(spark, args.output).load(Archives.listed(list_files(spark, args.archives)))
+    added = loading.StagedGames(spark, args.output).load(
+        Archives.listed(list_files(spark, args.archives))
+    )
     print(f"{added.count()} games added to {args.output}")
 
 
@@ -156,12 +160,16 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(action: Callable, *positionals: str) -> ArgumentParser:
-        sub = commands.add_parser(action.__name__[1:], help=action.__doc__, description=action.__doc__)
+        sub = commands.add_parser(
+            action.__name__[1:], help=action.__doc__, description=action.__doc__
+        )
         sub.set_defaults(action=action)
         for name in positionals:
             sub.add_argument(name, metavar=name.upper())
         if "output" not in positionals:
-            sub.add_argument("--output", help="where to write; by default under spark.checkpoint.dir")
+            sub.add_argument(
+                "--output", help="where to write; by default under spark.checkpoint.dir"
+            )
         sub.add_argument("--show", type=_count, default=100, metavar="ROWS", help="rows to print")
         return sub
 

@@ -53,10 +53,15 @@ def _results(played: DataFrame) -> DataFrame:
     rivals = (
         played.where(score.isNotNull() & is_plausible(own) & is_plausible(other))
         .groupBy("player", "opponent")
-        .agg(F.sum(score - expected).alias("surplus"), F.sum(expected * (1 - expected)).alias("variance"))
+        .agg(
+            F.sum(score - expected).alias("surplus"),
+            F.sum(expected * (1 - expected)).alias("variance"),
+        )
     )
     # The added variance keeps a single upset from looking like a pattern.
-    against_one = F.when(F.col("opponent").isNotNull(), F.abs("surplus") / F.sqrt(F.col("variance") + 1))
+    against_one = F.when(
+        F.col("opponent").isNotNull(), F.abs("surplus") / F.sqrt(F.col("variance") + 1)
+    )
     return rivals.groupBy("player").agg(
         (F.sum("surplus") / F.sqrt(F.sum("variance") + 1)).alias("result_surprise"),
         F.max(against_one).alias("rival_surprise"),
@@ -66,11 +71,15 @@ def _results(played: DataFrame) -> DataFrame:
 def _timing(moves: DataFrame, games: DataFrame) -> DataFrame:
     mover = F.when(F.col("ply") % 2 == 1, F.col("white_player")).otherwise(F.col("black_player"))
     sides = thinking_times(moves, games).groupBy("game_id", mover.alias("player")).agg(
-        F.count("*").alias("plies"), F.avg("seconds").alias("mean"), F.stddev("seconds").alias("spread")
+        F.count("*").alias("plies"),
+        F.avg("seconds").alias("mean"),
+        F.stddev("seconds").alias("spread"),
     )
     # Clocks show whole seconds, so moves faster than that say nothing about rhythm.
     telling = sides.where((F.col("plies") >= MIN_TIMED_PLIES) & (F.col("mean") >= 1))
-    return telling.groupBy("player").agg(F.avg(F.col("spread") / F.col("mean")).alias("timing_variation"))
+    return telling.groupBy("player").agg(
+        F.avg(F.col("spread") / F.col("mean")).alias("timing_variation")
+    )
 
 
 def _standardised(value: Column, quartiles: list[float] | None) -> Column:
@@ -79,7 +88,7 @@ def _standardised(value: Column, quartiles: list[float] | None) -> Column:
 
 
 def score_accounts(games: DataFrame, moves: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
-    """Each account's measurements, ``anomaly_score``, ``main_signal`` and whether it is ``flagged``."""
+    """Each account's measurements, ``anomaly_score``, ``main_signal`` and ``flagged``."""
     played = appearances(games)
     compared = {
         "volume": F.log("peak_daily_games"),
@@ -87,13 +96,18 @@ def score_accounts(games: DataFrame, moves: DataFrame, flag_score: float = FLAG_
         "metronome": -F.log(F.col("timing_variation") + 0.05),
     }
     accounts, quartiles = materialize_measuring(
-        _activity(played).join(_results(played), "player", "left").join(_timing(moves, games), "player", "left"),
+        _activity(played)
+        .join(_results(played), "player", "left")
+        .join(_timing(moves, games), "player", "left"),
         **{name: F.percentile_approx(value, [0.25, 0.5, 0.75]) for name, value in compared.items()},
     )
     signals = {name: _standardised(value, quartiles[name]) for name, value in compared.items()}
     signals |= {"results": F.abs("result_surprise"), "feeding": F.col("rival_surprise")}
     strongest = F.greatest(
-        *(F.struct(F.zeroifnull(value).alias("score"), F.lit(name).alias("signal")) for name, value in signals.items())
+        *(
+            F.struct(F.zeroifnull(value).alias("score"), F.lit(name).alias("signal"))
+            for name, value in signals.items()
+        )
     )
     return accounts.withColumns(
         {
@@ -107,7 +121,9 @@ def score_accounts(games: DataFrame, moves: DataFrame, flag_score: float = FLAG_
 def outcomes_without_accounts(games: DataFrame, accounts: DataFrame) -> DataFrame:
     """White's win rate per rating bracket with and without the games of flagged accounts."""
     flagged = accounts.where("flagged").select("player", "games", "flagged")
-    features = game_features(games).select("game_id", "white_player", "black_player", "elo_bracket", "result")
+    features = game_features(games).select(
+        "game_id", "white_player", "black_player", "elo_bracket", "result"
+    )
     marked = Lookup.measure(flagged, "player", "games").join_sides(features, flagged, "flagged")
     clean, won = F.coalesce("white_flagged", "black_flagged").isNull(), F.col("result") == WHITE_WIN
     clean_games = F.count_if(clean)
@@ -115,13 +131,17 @@ def outcomes_without_accounts(games: DataFrame, accounts: DataFrame) -> DataFram
         F.count("*").alias("total_games"),
         percent(F.count_if(won), F.count("*")).alias("white_win_pct"),
         clean_games.alias("clean_games"),
-        F.when(clean_games > 0, percent(F.count_if(won & clean), clean_games)).alias("clean_white_win_pct"),
+        F.when(clean_games > 0, percent(F.count_if(won & clean), clean_games)).alias(
+            "clean_white_win_pct"
+        ),
     )
 
 
 def run_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts whose volume, results or move timing look automated or manipulated."""
-    return score_accounts(load_table(spark, data_dir, "games"), load_table(spark, data_dir, "game_moves"))
+    return score_accounts(
+        load_table(spark, data_dir, "games"), load_table(spark, data_dir, "game_moves")
+    )
 
 
 def run_outcomes_without_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,12 +67,20 @@ class RatingModel:
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add ``estimated_elo``. A model that learned from no games returns no rows."""
-        median, intercept, slope = (F.lit(value).cast("double") for value in self.population.first())
+        median, intercept, slope = (
+            F.lit(value).cast("double") for value in self.population.first()
+        )
         lookup = Lookup.measure(self.players, "white_player", "games")
-        from_opponent = F.when(is_plausible(F.col("black_elo")), intercept + slope * F.col("black_elo"))
-        guess = F.coalesce(F.try_element_at("weekly_elo", _week()), "latest_elo", from_opponent, median)
+        from_opponent = F.when(
+            is_plausible(F.col("black_elo")), intercept + slope * F.col("black_elo")
+        )
+        guess = F.coalesce(
+            F.try_element_at("weekly_elo", _week()), "latest_elo", from_opponent, median
+        )
         estimate = F.least(F.greatest(guess, F.lit(MIN_PLAUSIBLE_ELO)), F.lit(MAX_PLAUSIBLE_ELO))
-        known = lookup.join(games.where(median.isNotNull()), self.players.drop("games"), "white_player")
+        known = lookup.join(
+            games.where(median.isNotNull()), self.players.drop("games"), "white_player"
+        )
         return known.select(*games.columns, estimate.alias("estimated_elo"))
 
 
@@ -96,7 +104,9 @@ def impute_ratings(games: DataFrame, output: str, cutoff: datetime = TRAIN_BEFOR
     )
 
 
-def run_impute_missing_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_impute_missing_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate White's rating where it is missing."""
     games = load_table(spark, data_dir, "games")
     return impute_ratings(games, job_folder(spark, output, "imputation")).rows

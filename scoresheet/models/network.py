@@ -23,7 +23,9 @@ def player_pools(games: DataFrame) -> DataFrame:
     with Scratch(games.sparkSession) as scratch:
         pairs = scratch.save(pairings(games))
         components = connected_components(pairs.select("white_player", "black_player"), scratch)
-        members = materialize(paired_players(pairs).join(components.toDF("player", "component"), "player"))
+        members = materialize(
+            paired_players(pairs).join(components.toDF("player", "component"), "player")
+        )
     pools = members.groupBy("component").agg(
         F.min("player").alias("pool"),
         F.count("*").alias("pool_players"),
@@ -49,16 +51,23 @@ def _links(records: DataFrame, players: DataFrame, count: int, lookup: Lookup) -
     )
     links = defeats.union(players.select(F.lit(_HUB), "node", F.lit(1 / count)))
     targets = players.select(F.col("node").alias("target"), "losses")
-    with_mirror = F.when(F.col("losses") == 0, F.array("target", F.lit(_HUB))).otherwise(F.array("target"))
-    return lookup.join(links, targets, "target").select("node", F.explode(with_mirror).alias("target"), "share")
+    with_mirror = (
+        F.when(F.col("losses") == 0, F.array("target", F.lit(_HUB))).otherwise(F.array("target"))
+    )
+    return lookup.join(links, targets, "target").select(
+        "node", F.explode(with_mirror).alias("target"), "share"
+    )
 
 
-def win_graph_rank(games: DataFrame, passes: int = RANK_PASSES, damping: float = DAMPING) -> DataFrame:
+def win_graph_rank(
+    games: DataFrame, passes: int = RANK_PASSES, damping: float = DAMPING
+) -> DataFrame:
     """PageRank over one link per decisive game, from its loser to its winner."""
     points, played = F.col("white_points").cast("long"), F.col("games")
     won = by_side(points, played - points)
     with Scratch(games.sparkSession) as scratch:
-        records = per_side(scratch.save(pairings(games.where(is_decisive(F.col("result")))))).select(
+        pairs = scratch.save(pairings(games.where(is_decisive(F.col("result")))))
+        records = per_side(pairs).select(
             _node(F.col("player")).alias("node"),
             _node(by_side(F.col("black_player"), F.col("white_player"))).alias("opponent"),
             won.alias("won"),
@@ -66,7 +75,9 @@ def win_graph_rank(games: DataFrame, passes: int = RANK_PASSES, damping: float =
         )
         players, found = scratch.save_measuring(
             records.groupBy("node").agg(
-                F.sum("won").alias("wins"), F.sum("lost").alias("losses"), F.count("*").alias("pairings")
+                F.sum("won").alias("wins"),
+                F.sum("lost").alias("losses"),
+                F.count("*").alias("pairings"),
             ),
             players=F.greatest(F.count("node"), F.lit(1)),
             unbeaten=F.count_if(F.col("losses") == 0),
@@ -74,9 +85,16 @@ def win_graph_rank(games: DataFrame, passes: int = RANK_PASSES, damping: float =
         measured = Lookup.measure(players, "node", "pairings")
         lookup = Lookup(measured.broadcast, (*measured.hot_keys, _HUB))
         links = scratch.save(_links(records, players, found["players"], lookup))
-        even_share = F.when(F.col("node") == _HUB, found["unbeaten"]).otherwise(1) / found["players"]
+        even_share = (
+            F.when(F.col("node") == _HUB, found["unbeaten"]).otherwise(1) / found["players"]
+        )
         received = F.zeroifnull(F.sum(F.col("prestige") * F.col("share")))
-        prestige = links.select("node").union(players.select("node")).distinct().withColumn("prestige", even_share)
+        prestige = (
+            links.select("node")
+            .union(players.select("node"))
+            .distinct()
+            .withColumn("prestige", even_share)
+        )
         for done in range(passes):
             if done and done % _PASSES_PER_SAVE == 0:
                 prestige = scratch.save(prestige)
@@ -87,7 +105,9 @@ def win_graph_rank(games: DataFrame, passes: int = RANK_PASSES, damping: float =
                 .agg(((1 - damping) * even_share + damping * received).alias("prestige"))
             )
         name = F.substr("node", F.lit(2)).alias("player")
-        return materialize(players.join(prestige, "node").select(name, "wins", "losses", "prestige"))
+        return materialize(
+            players.join(prestige, "node").select(name, "wins", "losses", "prestige")
+        )
 
 
 def run_player_pools(spark: SparkSession, data_dir: str) -> DataFrame:

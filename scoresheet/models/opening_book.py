@@ -29,7 +29,7 @@ def _position(depth: Column) -> Column:
 
 
 def _positions(games: DataFrame, first: int, last: int) -> DataFrame:
-    """Each game once per ``depth`` from ``first`` to ``last`` plies, with its ``position`` there."""
+    """Each game once per ``depth`` from ``first`` to ``last`` plies, with its ``position``."""
     depths = F.sequence(F.lit(first), F.least(F.size("moves"), F.lit(last)))
     reached = games.where(F.size("moves") >= first).withColumn("depth", F.explode(depths))
     return reached.withColumn("position", _position(F.col("depth"))).drop("moves")
@@ -63,13 +63,16 @@ class OpeningBook:
             )
             disputed = (F.col("depth") == last) & (F.col("votes") < F.col("games"))
             layer, found = materialize_measuring(
-                shared.where((F.col("games") > 1) | (F.col("depth") == 0)), disputed=F.count_if(disputed)
+                shared.where((F.col("games") > 1) | (F.col("depth") == 0)),
+                disputed=F.count_if(disputed),
             )
             book = layer if book is None else book.union(layer)
             if not found["disputed"]:
                 return cls(book)
             open_lines = layer.where(disputed).select("position")
-            training = training.join(open_lines, _position(F.lit(last)) == F.col("position"), "left_semi")
+            training = training.join(
+                open_lines, _position(F.lit(last)) == F.col("position"), "left_semi"
+            )
             first, last = last + 1, last * 2
 
     def save(self, path: str) -> None:
@@ -86,7 +89,9 @@ class OpeningBook:
         deepest = self.positions.agg(F.max("depth")).first()[0] or 0
         # Every game passes through the first few positions, which makes those hot keys.
         lookup = Lookup.measure(self.positions, "position", "games")
-        passed = lookup.join(_positions(games, 0, deepest), self.positions.drop("depth"), "position")
+        passed = lookup.join(
+            _positions(games, 0, deepest), self.positions.drop("depth"), "position"
+        )
         certainty = F.struct(wilson_lower_bound(F.col("votes"), F.col("games")), "depth")
         return (
             passed.where(F.col("family").isNotNull())
@@ -104,7 +109,9 @@ def name_openings(
     and applied as loaded from there. The metric is the ``accuracy`` where the family is known.
     """
     family, path = opening_family(F.col("opening")), f"{output}/opening_book"
-    coded = moves.where(F.col("movetext") != "").select("game_id", move_codes(F.col("movetext")).alias("moves"))
+    coded = moves.where(F.col("movetext") != "").select(
+        "game_id", move_codes(F.col("movetext")).alias("moves")
+    )
     headers = games.select(
         "game_id",
         F.when(~is_unknown(family), family).alias("family"),
@@ -112,13 +119,17 @@ def name_openings(
     )
     played = materialize(coded.join(headers, "game_id"))
     OpeningBook.fit(played.where("learn")).save(path)
-    others = played.where(~F.col("learn")).select("game_id", F.col("family").alias("actual_family"), "moves")
+    others = played.where(~F.col("learn")).select(
+        "game_id", F.col("family").alias("actual_family"), "moves"
+    )
     correct = (F.col("actual_family") == F.col("predicted_family")).cast("int")
     predicted = OpeningBook.load(games.sparkSession, path).predict(others)
     return evaluate("opening book", predicted, accuracy=F.avg(correct))
 
 
-def run_opening_from_moves(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_opening_from_moves(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn to name a game's opening family from its moves."""
     moves, games = load_table(spark, data_dir, "game_moves"), load_table(spark, data_dir, "games")
     return name_openings(moves, games, job_folder(spark, output, "opening-book")).rows

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoresheet.functions.outcomes import BLACK_WIN, DRAW, WHITE_WIN, is_decisive, is_finished
-from scoresheet.functions.ratings import ELO_SCALE, INITIAL_ELO, average_elo, is_plausible, rating_gap
+from scoresheet.functions.ratings import (
+    ELO_SCALE,
+    INITIAL_ELO,
+    average_elo,
+    is_plausible,
+    rating_gap,
+)
 from scoresheet.models.holdout import TRAIN_BEFORE, Predictions, evaluate, starts_before
 from scoresheet.operators.headers import with_time_category
 from scoresheet.sources.storage import job_folder, materialize_measuring
@@ -27,7 +33,9 @@ PROBABILITIES = {"p_white": WHITE_WIN, "p_black": BLACK_WIN, "p_draw": DRAW}
 
 
 def _plausibly_rated(games: DataFrame) -> DataFrame:
-    return with_time_category(games.where(is_plausible(F.col("white_elo")) & is_plausible(F.col("black_elo"))))
+    return with_time_category(
+        games.where(is_plausible(F.col("white_elo")) & is_plausible(F.col("black_elo")))
+    )
 
 
 def _terms(white: Column, black: Column) -> dict[str, Column]:
@@ -59,7 +67,11 @@ def white_win_regression(games: DataFrame) -> DataFrame:
     rows = []
     if found["both_results"]:
         regression = LogisticRegression(
-            weightCol="count", standardization=False, regParam=1 / found["games"], tol=0.0, maxIter=200
+            weightCol="count",
+            standardization=False,
+            regParam=1 / found["games"],
+            tol=0.0,
+            maxIter=200,
         )
         model = regression.fit(_with_features(cases, terms))
         fitted = zip(["intercept", *terms], [model.intercept, *model.coefficients.toArray()])
@@ -74,7 +86,9 @@ def _forecast_inputs(games: DataFrame) -> DataFrame:
     return _plausibly_rated(games).withColumns({**coarse, "label": label.cast("int")})
 
 
-def forecast_outcomes(games: DataFrame, output: str, cutoff: datetime = TRAIN_BEFORE) -> Predictions:
+def forecast_outcomes(
+    games: DataFrame, output: str, cutoff: datetime = TRAIN_BEFORE
+) -> Predictions:
     """Learn win, loss and draw probabilities before ``cutoff``, and forecast the games from it on.
 
     The model is saved to ``outcome_model`` and applied as loaded from there. The metrics are its
@@ -86,7 +100,10 @@ def forecast_outcomes(games: DataFrame, output: str, cutoff: datetime = TRAIN_BE
     training = inputs.where(starts_before(cutoff) & is_finished(F.col("result")))
     cases, counts = materialize_measuring(
         training.groupBy("white_elo", "black_elo", "time_category", label).count(),
-        **{name: F.zeroifnull(F.sum(F.when(label == at, F.col("count")))) for at, name in enumerate(PROBABILITIES)},
+        **{
+            name: F.zeroifnull(F.sum(F.when(label == at, F.col("count"))))
+            for at, name in enumerate(PROBABILITIES)
+        },
     )
     total = sum(counts.values())
     if not total:
@@ -103,12 +120,16 @@ def forecast_outcomes(games: DataFrame, output: str, cutoff: datetime = TRAIN_BE
 
     later = _with_features(inputs.where(~starts_before(cutoff)), terms)
     scored = LogisticRegressionModel.load(path).transform(later)
-    chances = (vector_to_array("probability")[at].alias(name) for at, name in enumerate(PROBABILITIES))
+    chances = (
+        vector_to_array("probability")[at].alias(name) for at, name in enumerate(PROBABILITIES)
+    )
     rows, metrics = evaluate(
         "outcome forecast",
         scored.select("game_id", "result", label, *chances),
         log_loss=F.avg(-F.log(F.get(F.array(*PROBABILITIES), label))),
-        baseline_log_loss=F.avg(-F.log(F.get(F.lit([max(counts[name], 1) / total for name in PROBABILITIES]), label))),
+        baseline_log_loss=F.avg(
+            -F.log(F.get(F.lit([max(counts[name], 1) / total for name in PROBABILITIES]), label))
+        ),
     )
     return Predictions(rows.drop("label"), metrics)
 
@@ -118,7 +139,9 @@ def run_white_win_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return white_win_regression(load_table(spark, data_dir, "games"))
 
 
-def run_outcome_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_outcome_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn outcome probabilities from earlier games and forecast later ones."""
     games = load_table(spark, data_dir, "games")
     return forecast_outcomes(games, job_folder(spark, output, "forecast")).rows

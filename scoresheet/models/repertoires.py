@@ -27,10 +27,12 @@ def _profiles(counts: DataFrame) -> DataFrame:
 
 
 def assign_styles(profiles: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """``player`` and ``cluster_id`` by k-means over rows of ``player``, ``family`` and ``share``."""
+    """``player`` and ``cluster_id`` by k-means over each player's ``share`` per ``family``."""
     common_first = [F.desc("count"), "family"]
     common = profiles.groupBy("family").count().orderBy(*common_first).limit(_DIMENSIONS)
-    slots = common.select("family", (F.row_number().over(Window.orderBy(*common_first)) - 1).alias("slot"))
+    slots = common.select(
+        "family", (F.row_number().over(Window.orderBy(*common_first)) - 1).alias("slot")
+    )
     index = F.coalesce("slot", _DIMENSIONS + F.pmod(F.hash("family"), F.lit(_DIMENSIONS)))
     vector = sparse_vector(2 * _DIMENSIONS, F.collect_list(F.struct("index", "value")))
     points, found = materialize_measuring(
@@ -57,7 +59,9 @@ def cluster_repertoires(
     their exact squared distance from their cluster's mean.
     """
     named = games.where(F.col("white_player").isNotNull() & F.col("opening").isNotNull())
-    counts = named.groupBy(F.col("white_player").alias("player"), opening_family(F.col("opening")).alias("family")).count()
+    counts = named.groupBy(
+        F.col("white_player").alias("player"), opening_family(F.col("opening")).alias("family")
+    ).count()
     profiles = materialize(_profiles(counts).where(F.col("total") >= min_games))
     members = profiles.join(assign_styles(profiles, k), "player")
     # A player's shares add up to 1, so those of a cluster add up to its number of players.
@@ -65,7 +69,9 @@ def cluster_repertoires(
     means = members.groupBy("cluster_id", "family").agg(
         (F.sum(share) / F.sum(F.sum(share)).over(cluster)).alias("mean_share")
     )
-    means = write_table(means.withColumn("squared_norm", F.sum(mean**2).over(cluster)), f"{output}/cluster_profiles")
+    means = write_table(
+        means.withColumn("squared_norm", F.sum(mean**2).over(cluster)), f"{output}/cluster_profiles"
+    )
     distance = F.max("squared_norm") + F.sum(share * (share - 2 * mean))
     return (
         members.join(means, ["cluster_id", "family"])
@@ -80,19 +86,27 @@ def _style_tastes(tried: DataFrame, styles: int) -> DataFrame:
     Appeal is the part of the style's players who play the opening, times their mean score with
     it. Every player has the same say, however much they play: their shares add up to 1.
     """
-    own = tried.groupBy("cluster_id", "opening").agg(F.sum("share").alias("share"), F.sum("gain").alias("gain"))
+    own = tried.groupBy("cluster_id", "opening").agg(
+        F.sum("share").alias("share"), F.sum("gain").alias("gain")
+    )
     everyone = F.sum(F.sum("share")).over(Window.partitionBy("cluster_id"))
     prior = (
         own.withColumn("cluster_id", F.explode(F.sequence(F.lit(0), F.lit(styles - 1))))
         .groupBy("cluster_id", "opening")
         .agg(*((_PRIOR_PLAYERS * F.sum(name) / everyone).alias(name) for name in ("share", "gain")))
     )
-    tastes = own.union(prior).groupBy("cluster_id", "opening").agg((F.sum("gain") / everyone).alias("appeal"))
+    tastes = (
+        own.union(prior)
+        .groupBy("cluster_id", "opening")
+        .agg((F.sum("gain") / everyone).alias("appeal"))
+    )
     ranking = Window.partitionBy("cluster_id").orderBy(F.round("appeal", 12).desc(), "opening")
     return tastes.withColumn("place", F.row_number().over(ranking))
 
 
-def recommend_openings(games: DataFrame, output: str, k: int = 5, styles: int = STYLES) -> DataFrame:
+def recommend_openings(
+    games: DataFrame, output: str, k: int = 5, styles: int = STYLES
+) -> DataFrame:
     """For each player, the ``k`` untried openings that players of their style win most with.
 
     Each style's ranking of all openings is written to ``style_rankings``. Someone who has tried
@@ -107,7 +121,9 @@ def recommend_openings(games: DataFrame, output: str, k: int = 5, styles: int =
             F.zeroifnull(F.sum("score")).alias("points"),
         )
     )
-    families = counts.groupBy("player", opening_family(F.col("opening")).alias("family")).agg(F.sum("count").alias("count"))
+    families = counts.groupBy("player", opening_family(F.col("opening")).alias("family")).agg(
+        F.sum("count").alias("count")
+    )
     # A player's score with an opening starts from one imagined draw, to temper a lucky game.
     tried = materialize(
         _profiles(counts)
@@ -127,13 +143,17 @@ def recommend_openings(games: DataFrame, output: str, k: int = 5, styles: int =
     )
 
 
-def run_repertoire_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_repertoire_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group players into six styles by the opening families they play as White."""
     games = load_table(spark, data_dir, "games")
     return cluster_repertoires(games, job_folder(spark, output, "repertoires"))
 
 
-def run_opening_recommendations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_opening_recommendations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Suggest to each player five untried openings that similar players win with."""
     games = load_table(spark, data_dir, "games")
     return recommend_openings(games, job_folder(spark, output, "recommendations"))

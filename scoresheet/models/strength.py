@@ -54,7 +54,9 @@ def fit_strengths(games: DataFrame) -> DataFrame:
         elo = INITIAL_ELO + F.col("strength") * ELO_SCALE / math.log(10)
         even_score = F.lit(1 / (1 + math.exp(-edge)))
         return materialize(
-            fitted.select("player", "games", elo.alias("fitted_elo"), even_score.alias("even_white_score"))
+            fitted.select(
+                "player", "games", elo.alias("fitted_elo"), even_score.alias("even_white_score")
+            )
         )
 
 
@@ -68,7 +70,9 @@ def _fit_as_regression(
     # even if one colour scored every point.
     points, sign = F.col("white_points"), by_side(F.lit(1.0), F.lit(-1.0))
     terms = [(F.lit(0), sign), (F.col("white_index"), sign), (F.col("black_index"), -sign)]
-    entries = F.array(*(F.struct(at.cast("int").alias("index"), value.alias("value")) for at, value in terms))
+    entries = F.array(
+        *(F.struct(at.cast("int").alias("index"), value.alias("value")) for at, value in terms)
+    )
     examples = per_side(lookup.join_sides(pairs, indexed, "index")).select(
         entries.alias("entries"),
         F.lit(1.0).alias("label"),
@@ -81,11 +85,13 @@ def _fit_as_regression(
         fitIntercept=False,
         standardization=False,
         regParam=1 / (size["games"] + 1),
-        tol=0.0,
+        tol=TOLERANCE,
         maxIter=MAX_PASSES,
     )
     features = sparse_vector(size["players"] + 1, F.col("entries"))
-    coefficients = regression.fit(materialize(examples.withColumn("features", features))).coefficients.toArray()
+    coefficients = regression.fit(
+        materialize(examples.withColumn("features", features))
+    ).coefficients.toArray()
     strengths = pa.table({"index": np.arange(len(coefficients)), "strength": coefficients})
     fitted = lookup.join(indexed, pairs.sparkSession.createDataFrame(strengths), "index")
     return fitted, float(coefficients[0])
@@ -105,13 +111,17 @@ def _slopes(pairs: DataFrame, point: DataFrame, edge: float, lookup: Lookup) ->
         .select("*", F.posexplode(names).alias("role", "player"))
         .select(
             "player",
-            (F.when(F.col("role") == 1, -1).otherwise(1) * (played * predicted - points)).alias("gradient"),
+            (
+                F.when(F.col("role") == 1, -1).otherwise(1) * (played * predicted - points)
+            ).alias("gradient"),
             (played * predicted * (1 - predicted)).alias("curvature"),
             (loss / 3).alias("loss"),
         )
     )
     strength = F.col("strength")
-    penalties = point.withColumns({"gradient": strength, "curvature": F.lit(1.0), "loss": strength**2 / 2})
+    penalties = point.withColumns(
+        {"gradient": strength, "curvature": F.lit(1.0), "loss": strength**2 / 2}
+    )
     return (
         penalties.unionByName(terms, allowMissingColumns=True)
         .groupBy("player")
@@ -147,7 +157,9 @@ def _fit_with_joins(
         if here["largest_pull"] < TOLERANCE:
             break
         next_edge = edge - step * here["edge_pull"]
-        next_point, there = evaluate(point.withColumn("strength", strength - step * pull), next_edge)
+        next_point, there = evaluate(
+            point.withColumn("strength", strength - step * pull), next_edge
+        )
         if there["loss"] > max(recent_losses) * (1 + 1e-12):
             step /= 4
             continue
@@ -168,7 +180,9 @@ def replay_ratings(games: DataFrame) -> DataFrame:
     week = F.trunc(utc_date(F.col("started_at")), "week")
     dated = games.where(F.col("started_at").isNotNull())
     with Scratch(games.sparkSession) as scratch:
-        pairs, seen = observed(pairings(dated, F.unix_date(week).alias("week")), weeks=F.collect_set("week"))
+        pairs, seen = observed(
+            pairings(dated, F.unix_date(week).alias("week")), weeks=F.collect_set("week")
+        )
         pairs = scratch.save(pairs, "week")
         players = scratch.save(paired_players(pairs))
         lookup = Lookup.measure(players, "player", "pairings")
@@ -180,7 +194,9 @@ def replay_ratings(games: DataFrame) -> DataFrame:
             F.lit(None).cast("double").alias("peak_elo"),
         )
         for monday in sorted(seen.get["weeks"]):
-            ratings = scratch.save(_after_week(ratings, pairs.where(F.col("week") == monday), lookup))
+            ratings = scratch.save(
+                _after_week(ratings, pairs.where(F.col("week") == monday), lookup)
+            )
         return materialize(ratings.withColumnRenamed("elo", "final_elo"))
 
 

@@ -15,7 +15,10 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ordered(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("priority"), F.col(name).alias("name"))
 
-    ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in ("ab", "ba")]
+    ends = [
+        F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour"))
+        for one, other in ("ab", "ba")
+    ]
     label = F.least(F.min(ordered("neighbour")), ordered("node"))["name"]
     links = edges.select(F.inline(F.array(*ends)))
     return links.groupBy("node").agg(label.alias("label"), F.count("*").alias("degree"))
@@ -35,7 +38,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     chain needs only logarithmically many passes, each over less data than the one before.
     A component is named after an arbitrary one of its nodes.
     """
-    edges, levels, lookup = scratch.save(_simple(edges, *edges.columns)), [], Lookup(broadcast=False)
+    edges, levels, lookup = (
+        scratch.save(_simple(edges, *edges.columns)), [], Lookup(broadcast=False)
+    )
     remaining = True
     while remaining:
         labels = scratch.save(_first_neighbours(edges, seed=len(levels)))
@@ -44,7 +49,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         levels.append((labels, lookup))
         for end in "ab":
             edges = lookup.join(edges, labels.toDF(end, f"{end}_label"), end)
-        edges, found = scratch.save_measuring(_simple(edges, "a_label", "b_label"), edges=F.count("a"))
+        edges, found = scratch.save_measuring(
+            _simple(edges, "a_label", "b_label"), edges=F.count("a")
+        )
         remaining = found["edges"] > 0
 
     components = levels.pop()[0].toDF("node", "component")

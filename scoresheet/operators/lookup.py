@@ -27,7 +27,9 @@ class Lookup:
     @classmethod
     def measure(cls, values: DataFrame, key: str, uses: str) -> Lookup:
         """Choose a strategy for ``values``, whose column ``uses`` counts the rows of each key."""
-        texts = [F.zeroifnull(F.octet_length(name)) for name, kind in values.dtypes if kind == "string"]
+        texts = [
+            F.zeroifnull(F.octet_length(name)) for name, kind in values.dtypes if kind == "string"
+        ]
         size, total = values.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES))), F.sum(uses)).first()
         if (size or 0) <= BROADCAST_BYTES:
             return cls(broadcast=True)
@@ -35,7 +37,7 @@ class Lookup:
         return cls(broadcast=False, hot_keys=tuple(row[key] for row in hot))
 
     def narrowed(self, values: DataFrame, key: str, uses: str) -> Lookup:
-        """The strategy for some of the same keys: if all of them fit, there is no need to measure."""
+        """The strategy for some of the same keys: if all of them fit, nothing is measured."""
         return self if self.broadcast else self.measure(values, key, uses)
 
     def join(self, rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
@@ -48,7 +50,7 @@ class Lookup:
         return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
     def join_sides(self, rows: DataFrame, players: DataFrame, value: str) -> DataFrame:
-        """Add the ``value`` of both players of each row as ``white_<value>`` and ``black_<value>``."""
+        """Add both players' ``value`` as ``white_<value>`` and ``black_<value>``."""
         for side in ("white", "black"):
             values = players.select("player", value).toDF(f"{side}_player", f"{side}_{value}")
             rows = self.join(rows, values, f"{side}_player")

@@ -58,7 +58,9 @@ def running_total(rows: DataFrame, order: RowOrder, name: str, value: Column) ->
         F.sum(F.sum(name)).over(order.earlier_chunks()).alias("_carried")
     )
     earlier = F.zeroifnull("_carried") + F.zeroifnull(F.sum(name).over(order.earlier_rows()))
-    totalled = chunked.join(carried, order.chunk_keys, "left").withColumn(name, earlier + F.col(name))
+    totalled = (
+        chunked.join(carried, order.chunk_keys, "left").withColumn(name, earlier + F.col(name))
+    )
     return totalled.select(*rows.columns, name)
 
 
@@ -68,7 +70,10 @@ def carry_forward(rows: DataFrame, order: RowOrder, **values: Column) -> DataFra
     place = F.struct(*order.columns)
     latest = {name: F.max_by(name, F.when(F.col(name).isNotNull(), place)) for name in values}
     carried = chunked.groupBy(*order.chunk_keys).agg(
-        *(F.last(latest[name], True).over(order.earlier_chunks()).alias(f"_{name}") for name in values)
+        *(
+            F.last(latest[name], True).over(order.earlier_chunks()).alias(f"_{name}")
+            for name in values
+        )
     )
     filled = [
         F.coalesce(F.last(name, True).over(order.earlier_rows()), f"_{name}").alias(name)

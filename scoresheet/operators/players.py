@@ -38,7 +38,9 @@ def appearances(games: DataFrame) -> DataFrame:
     Adds ``player``, ``is_white``, ``opponent``, ``elo``, ``opponent_elo``, ``rating_diff`` and
     ``score``, which is null unless the game is finished.
     """
-    white, black, points = F.col("white_player"), F.col("black_player"), white_score(F.col("result"))
+    white, black, points = (
+        F.col("white_player"), F.col("black_player"), white_score(F.col("result"))
+    )
     sides = per_side(games.where(~white.eqNullSafe(black))).where(F.col("player").isNotNull())
     return sides.withColumns(
         {
@@ -72,7 +74,8 @@ def session_pieces(starts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     Games of one slot always share a session, so however many games a bot plays, it is left with
     no more pieces than the calendar has slots.
     """
-    pieces = starts.groupBy("player", time_slot(F.col("started_at"), gap_seconds).alias("slot")).agg(
+    slot = time_slot(F.col("started_at"), gap_seconds).alias("slot")
+    pieces = starts.groupBy("player", slot).agg(
         F.min("started_at").alias("first_start"),
         F.max("started_at").alias("last_start"),
         F.count("*").alias("games"),

@@ -29,11 +29,15 @@ def rating_tags(lines: DataFrame, strict: bool) -> DataFrame:
     line = F.col("raw_pgn_line")
     if strict:
         # What trails a line lies past its last quote and cannot matter.
-        lines = with_costly_columns(lines, line=F.when(line.startswith("["), line).otherwise(clean_line(line)))
+        lines = with_costly_columns(
+            lines, line=F.when(line.startswith("["), line).otherwise(clean_line(line))
+        )
         line = F.col("line")
     tag = F.coalesce(*(F.when(is_quoted_tag_line(line, name), name) for name in _TAGS))
     value = F.when(is_quoted_tag_line(line, "Event"), "").otherwise(outer_value(line))
-    return lines.where(tag.isNotNull()).select("archive_id", "line_pos", tag.alias("tag"), value.alias("value"))
+    return lines.where(tag.isNotNull()).select(
+        "archive_id", "line_pos", tag.alias("tag"), value.alias("value")
+    )
 
 
 def _sets(tag: str) -> Column:
@@ -41,15 +45,19 @@ def _sets(tag: str) -> Column:
 
 
 def pair_ratings(tags: DataFrame, strict: bool) -> DataFrame:
-    """``archive_id``, ``line_pos`` and ``PAIR_COLUMNS`` at each BlackElo line that completes a pair.
+    """``archive_id``, ``line_pos`` and ``PAIR_COLUMNS`` at each line that completes a pair.
 
     Both ratings must be plain digits. The strict reading wants a finished game; the lenient one
     takes any non-empty result.
     """
     result, white, black = F.col("result"), F.col("white_elo"), F.col("black_elo")
-    remembered = carry_forward(tags, line_order(), result=_sets("Result"), white_elo=_sets("WhiteElo"))
+    remembered = carry_forward(
+        tags, line_order(), result=_sets("Result"), white_elo=_sets("WhiteElo")
+    )
     return (
-        remembered.where((F.col("tag") == "BlackElo") & (is_finished(result) if strict else result != ""))
+        remembered.where(
+            (F.col("tag") == "BlackElo") & (is_finished(result) if strict else result != "")
+        )
         .withColumns({"white_elo": as_natural(white), "black_elo": as_natural(F.col("value"))})
         .where(white.isNotNull() & black.isNotNull())
         .withColumn("average_elo", average_elo(white, black))

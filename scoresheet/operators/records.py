@@ -82,11 +82,15 @@ def assemble_games(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     values = {tag.lower(): sliced_value(line, tag) for tag in EXPORT_TAGS}
     last_values = [
-        F.coalesce(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_pos"))), F.lit("")).alias(name)
+        F.coalesce(
+            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_pos"))), F.lit("")
+        ).alias(name)
         for name in values
     ]
     moves = _joined_in_order(F.when(~F.col("is_tag"), line), " ").alias("moves")
     exported = ~F.col("is_tag") | F.coalesce(*values).isNotNull()
-    games = assign_games(lines).withColumns(values).where(exported).groupBy("archive_id", "game_number")
+    games = (
+        assign_games(lines).withColumns(values).where(exported).groupBy("archive_id", "game_number")
+    )
     # Only an archive's last game can lack moves, so dropping blank games leaves no gaps.
     return games.agg(*last_values, moves).where(F.concat(*EXPORT_FIELDS) != "")

@@ -52,7 +52,9 @@ def event_label_crosscheck(games: DataFrame) -> DataFrame:
     """Games by the speed that their event names and the time category of their clock."""
     named = [F.when(F.col("event_name").contains(name), name) for name in TIME_CATEGORIES]
     label = F.coalesce(*named, F.lit("Other")).alias("event_label")
-    counts = with_time_category(games).groupBy(label, "time_category").agg(F.count("*").alias("games"))
+    counts = (
+        with_time_category(games).groupBy(label, "time_category").agg(F.count("*").alias("games"))
+    )
     labelled = F.sum("games").over(Window.partitionBy("event_label"))
     return counts.withColumn("label_pct", percent(F.col("games"), labelled))
 
@@ -78,7 +80,9 @@ def outcomes_by_tier_and_time(games: DataFrame, tiers: DataFrame) -> DataFrame:
     """Outcomes by skill tier and time category; subtotals and the total are labelled 'All'."""
     keys = ("tier_label", "time_category")
     by_rating = game_features(games).groupBy("white_elo", "time_category").agg(*count_outcomes())
-    labels = [F.when(F.grouping(key) == 1, "All").otherwise(F.col(key)).alias(f"_{key}") for key in keys]
+    labels = [
+        F.when(F.grouping(key) == 1, "All").otherwise(F.col(key)).alias(f"_{key}") for key in keys
+    ]
     cube = label_tiers(by_rating, tiers, "white_elo").cube(*keys).agg(*labels, *sum_outcomes())
     return cube.select(
         *(F.col(f"_{key}").alias(key) for key in keys),
@@ -109,7 +113,9 @@ def even_match_white_edge(games: DataFrame, max_gap: int = 50, width: int = 200)
 def score_against_expectation(games: DataFrame) -> DataFrame:
     """White's actual score in each rating bracket beside the score that the ratings predict."""
     actual, expected = white_score(F.col("result")), expected_score(F.col("gap"))
-    brackets = _rated(_finished(games)).groupBy(elo_bracket(F.col("white_elo")).alias("elo_bracket"))
+    brackets = _rated(_finished(games)).groupBy(
+        elo_bracket(F.col("white_elo")).alias("elo_bracket")
+    )
     return brackets.agg(
         F.count("*").alias("games"),
         F.avg(actual).alias("actual_score"),
@@ -140,7 +146,9 @@ def outcome_dependence_test(games: DataFrame) -> DataFrame:
             total.alias("games"),
             chi_square.alias("chi_square"),
             ((rows - 1) * (columns - 1)).alias("degrees_of_freedom"),
-            F.sqrt(F.try_divide(chi_square, total * (F.least(rows, columns) - 1))).alias("cramers_v"),
+            F.sqrt(
+                F.try_divide(chi_square, total * (F.least(rows, columns) - 1))
+            ).alias("cramers_v"),
         )
     )
 

@@ -40,7 +40,9 @@ def upsert_deliveries(games: DataFrame, deliveries: DataFrame, output: str) -> D
     if not table.versions():
         untouched = games.withColumn("change_kind", F.lit("unchanged"))
         table.upsert(0, table.read().unionByName(untouched, allowMissingColumns=True))
-    applied = table.read().select("game_id", *DELIVERY_ORDER).where(F.col("delivery_id").isNotNull())
+    applied = (
+        table.read().select("game_id", *DELIVERY_ORDER).where(F.col("delivery_id").isNotNull())
+    )
     game = F.struct(*games.columns)
     originals = delivered_only(games, deliveries).select("game_id", game.alias("original"))
     change_kind = (
@@ -50,7 +52,9 @@ def upsert_deliveries(games: DataFrame, deliveries: DataFrame, output: str) -> D
     )
     changes = revisions(applied, deliveries).join(originals, "game_id", "left")
     table.upsert(table.next_version(), changes.withColumn("change_kind", change_kind))
-    return table.read().select(*games.columns, F.col("delivery_id").alias("last_delivery_id"), "change_kind")
+    return table.read().select(
+        *games.columns, F.col("delivery_id").alias("last_delivery_id"), "change_kind"
+    )
 
 
 def _bracket_counts(games: DataFrame) -> DataFrame:
@@ -79,7 +83,9 @@ def refresh_bracket_totals(games: DataFrame, deliveries: DataFrame, output: str)
     current = latest_versions(delivered_only(known, deliveries))
     changes = materialize(revisions(current, deliveries.select(*applied.columns)))
     applied.upsert(refresh, changes)
-    difference = _bracket_counts(changes).union(negated(_bracket_counts(changes.select("replaced.*"))))
+    difference = _bracket_counts(changes).union(
+        negated(_bracket_counts(changes.select("replaced.*")))
+    )
     updated = (
         totals.read()
         .unionByName(difference, allowMissingColumns=True)
@@ -90,13 +96,17 @@ def refresh_bracket_totals(games: DataFrame, deliveries: DataFrame, output: str)
     return totals.replace(refresh + 1, updated)
 
 
-def run_upsert_game_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_upsert_game_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge new and corrected games from the feed into the stored games."""
     games, feed = load_table(spark, data_dir, "games"), load_table(spark, data_dir, "game_feed")
     return upsert_deliveries(games, feed, job_folder(spark, output, "upsert"))
 
 
-def run_refresh_bracket_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_refresh_bracket_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Bring stored totals per rating bracket up to date without recounting untouched games."""
     games, feed = load_table(spark, data_dir, "games"), load_table(spark, data_dir, "game_feed")
     return refresh_bracket_totals(games, feed, job_folder(spark, output, "totals"))

@@ -127,10 +127,9 @@ def preview_lines(
     if width < 0:
         raise ValueError(f"the width must not be negative, but is {width}")
     with Scratch(archives.parts.sparkSession) as scratch:
-        offsets = group_offsets(materialize(archives.line_counts()), "file_id", "lines")
+        offsets = group_offsets(materialize(archives.line_counts(limit)), "file_id", "lines")
         reached = archives.numbered_from(scratch.save(offsets.where(F.col("offset") < limit)))
-        lines = reached.lines().where(F.col("line_number") <= limit)
-        preview = lines.select(
+        preview = reached.lines(limit=limit).select(
             F.col("line_number").alias("source_line_number"),
             F.substring("raw_pgn_line", 1, width).alias("raw_pgn_preview"),
         )
@@ -150,20 +149,26 @@ def sample_brackets(
         game_id, elo_bracket(F.col("white_elo")).alias("elo_bracket"), "white_elo", "result"
     )
     order = [F.xxhash64(F.lit(seed), game_id), game_id]
-    drawn = top_k_per_group(counted, ["elo_bracket"], order, size, spread_by=F.shiftright(game_id, 16))
+    drawn = top_k_per_group(
+        counted, ["elo_bracket"], order, size, spread_by=F.shiftright(game_id, 16)
+    )
     weight = F.count("*") / F.least(F.count("*"), F.lit(max(size, 1)))
     weights = counted.groupBy("elo_bracket").agg(weight.alias("weight"))
     sample = drawn.join(weights, "elo_bracket").select(*counted.columns, "weight")
     return _export(sample, f"{output}/sample_csv", ["elo_bracket", "game_id"])
 
 
-def run_convert_archives_by_record(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_convert_archives_by_record(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Convert archive files to a CSV of games, cutting at each Event line."""
     output = job_folder(spark, output, "convert")
     return convert_by_record(stored_archives(spark, data_dir).screen(output), output).rows
 
 
-def run_convert_archives_by_line(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_convert_archives_by_line(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Assemble ordered archive lines into a CSV of games."""
     lines = load_table(spark, data_dir, "pgn_lines")
     return convert_by_line(lines, job_folder(spark, output, "convert")).rows
@@ -187,7 +192,9 @@ def run_rating_sample_strict(
 ) -> DataFrame:
     """Export each archive file's first finished games that have two ratings."""
     output = job_folder(spark, output, "ratings")
-    return sample_ratings_per_file(stored_archives(spark, data_dir).screen(output), output, limit).rows
+    return sample_ratings_per_file(
+        stored_archives(spark, data_dir).screen(output), output, limit
+    ).rows
 
 
 def run_line_preview_export(
@@ -202,7 +209,9 @@ def run_line_preview_export(
     return preview_lines(stored_archives(spark, data_dir).screen(output), output, limit, width).rows
 
 
-def run_stratified_game_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stratified_game_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export a repeatable, weighted random sample of games from every rating bracket."""
     games = load_table(spark, data_dir, "games")
     return sample_brackets(games, job_folder(spark, output, "sample")).rows

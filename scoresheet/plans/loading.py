@@ -46,7 +46,9 @@ class StagedGames:
         """Add the games of files that no earlier load has seen, and return the added games."""
         version = self._loaded.next_version() if version is None else version
         unseen = archives.parts.join(self._loaded.read(before=version), "file_id", "left_anti")
-        readable = replace(archives, parts=unseen).screen_into(partial(self._unreadable.append, version))
+        readable = replace(archives, parts=unseen).screen_into(
+            partial(self._unreadable.append, version)
+        )
         # Rebalancing keeps files large without sending a busy month through one task.
         games = _typed_games(readable.records()).hint("rebalance", "status", "month")
         added = self._games.append(version, games, "status", "month")
@@ -132,7 +134,9 @@ def load_exports(lines: DataFrame, output: str) -> DataFrame:
     """
     line, cells = F.col("csv_line"), F.col("cells")
     content = lines.where(~line.isin("", ",".join(EXPORT_HEADER)))
-    split = with_costly_columns(content, cells=F.when(has_cells(line, len(EXPORT_FIELDS)), raw_cells(line)))
+    split = with_costly_columns(
+        content, cells=F.when(has_cells(line, len(EXPORT_FIELDS)), raw_cells(line))
+    )
     loaded = (
         split.select(
             "line_id",
@@ -146,20 +150,26 @@ def load_exports(lines: DataFrame, output: str) -> DataFrame:
     return write_table(loaded, f"{output}/exports", "status").drop("csv_line")
 
 
-def run_stage_games_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stage_games_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load archive files once into a typed game table, and return the table."""
     table = StagedGames(spark, job_folder(spark, output, "stage"))
     table.load(stored_archives(spark, data_dir))
     return table.games().drop("month")
 
 
-def run_resplit_archives_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_resplit_archives_by_day(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Rewrite archive files as splittable game text, one folder per day."""
     output = job_folder(spark, output, "resplit")
     return resplit_by_day(stored_archives(spark, data_dir).screen(output), output)
 
 
-def run_load_game_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_load_game_exports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load earlier CSV game exports into a typed table, setting malformed lines aside."""
     lines = load_table(spark, data_dir, "export_lines")
     return load_exports(lines, job_folder(spark, output, "exports"))

@@ -28,7 +28,9 @@ def strip_annotations(moves: DataFrame) -> DataFrame:
 def move_table(moves: DataFrame) -> DataFrame:
     """One typed row per ply, with the clock and the evaluation from its comments."""
     text, ply = F.col("text"), F.col("at") + 1
-    plies = moves.select("game_id", F.posexplode(movetext.annotated_plies(F.col("movetext"))).alias("at", "text"))
+    plies = moves.select(
+        "game_id", F.posexplode(movetext.annotated_plies(F.col("movetext"))).alias("at", "text")
+    )
     return plies.withColumn("clock", movetext.ply_clock(text)).select(
         "game_id",
         ply.alias("ply"),
@@ -42,8 +44,12 @@ def move_table(moves: DataFrame) -> DataFrame:
 def movetext_result_check(moves: DataFrame, games: DataFrame) -> DataFrame:
     """A ``verdict`` on whether each movetext has a game and closes with that game's result."""
     token = F.col("closing_token")
-    closings = moves.select("game_id", movetext.closing_token(F.col("movetext")).alias("closing_token"))
-    headers = games.select("game_id", F.col("result").alias("header_result"), F.lit(True).alias("known"))
+    closings = moves.select(
+        "game_id", movetext.closing_token(F.col("movetext")).alias("closing_token")
+    )
+    headers = games.select(
+        "game_id", F.col("result").alias("header_result"), F.lit(True).alias("known")
+    )
     verdict = (
         F.when(F.col("known").isNull(), "no_game")
         .when(token.isNull(), "no_text")
@@ -54,17 +60,23 @@ def movetext_result_check(moves: DataFrame, games: DataFrame) -> DataFrame:
     return closings.join(headers, "game_id", "left").withColumn("verdict", verdict).drop("known")
 
 
-def opening_tree(moves: DataFrame, games: DataFrame, max_depth: int = 10, min_games: int = 5) -> DataFrame:
+def opening_tree(
+    moves: DataFrame, games: DataFrame, max_depth: int = 10, min_games: int = 5
+) -> DataFrame:
     """Outcomes after each line of first moves that at least ``min_games`` games share.
 
     ``continuations`` counts the distinct plies that follow a line, however rare they are.
     """
     plies, depth = F.col("plies"), F.col("depth")
-    starts = with_costly_columns(moves, plies=F.slice(movetext.plies(F.col("movetext")), 1, max_depth + 1))
+    starts = with_costly_columns(
+        moves, plies=F.slice(movetext.plies(F.col("movetext")), 1, max_depth + 1)
+    )
     return (
         starts.where(F.size(plies) > 0)
         .join(games.where(is_finished(F.col("result"))), "game_id")
-        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(F.size(plies), F.lit(max_depth)))))
+        .withColumn(
+            "depth", F.explode(F.sequence(F.lit(1), F.least(F.size(plies), F.lit(max_depth))))
+        )
         .groupBy(
             F.array_join(F.slice(plies, 1, depth), " ").alias("move_line"),
             depth,
@@ -120,7 +132,11 @@ def thinking_times(moves: DataFrame, games: DataFrame) -> DataFrame:
         _clock_readings(moves).join(games.where(is_clocked(F.col("time_control"))), "game_id"),
         increment=increment_seconds(F.col("time_control")),
     )
-    spent = F.col("increment").cast("long") + movetext.clock_seconds(previous) - movetext.clock_seconds(clock)
+    spent = (
+        F.col("increment").cast("long")
+        + movetext.clock_seconds(previous)
+        - movetext.clock_seconds(clock)
+    )
     return (
         clocked.select("*", F.posexplode_outer("clocks").alias("at", "clock"))
         .where((clock != "") & (previous != ""))
@@ -155,13 +171,18 @@ def time_trouble_outcomes(moves: DataFrame, games: DataFrame) -> DataFrame:
     tenth = base_seconds(F.col("time_control")) / 10
     return (
         lows.dropna()
-        .join(games.where(is_clocked(F.col("time_control")) & is_finished(F.col("result"))), "game_id")
+        .join(
+            games.where(is_clocked(F.col("time_control")) & is_finished(F.col("result"))), "game_id"
+        )
         .groupBy(
             "time_control",
             (F.col("white") < tenth).alias("white_in_trouble"),
             (F.col("black") < tenth).alias("black_in_trouble"),
         )
-        .agg(*count_outcomes(), F.count_if(F.col("termination") == TIME_FORFEIT).alias("time_forfeits"))
+        .agg(
+            *count_outcomes(),
+            F.count_if(F.col("termination") == TIME_FORFEIT).alias("time_forfeits"),
+        )
     )
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoresheet.functions.dates import utc_date
-from scoresheet.functions.outcomes import OUTCOME_COLUMNS, count_outcomes, is_finished, sum_outcomes, wilson_lower_bound
+from scoresheet.functions.outcomes import (
+    OUTCOME_COLUMNS,
+    count_outcomes,
+    is_finished,
+    sum_outcomes,
+    wilson_lower_bound,
+)
 from scoresheet.functions.tags import opening_family
 from scoresheet.operators.ranking import top_k_per_group
 from scoresheet.operators.tiers import label_tiers
@@ -32,8 +38,12 @@ def opening_family_rollup(games: DataFrame) -> DataFrame:
         .agg(grain.alias("grain"), *sum_outcomes())
     )
     siblings = Window.partitionBy("grain", F.when(F.col("grain") == "opening", F.col("family")))
-    share = F.when(F.col("grain") != "total", F.col("total_games") / F.sum("total_games").over(siblings))
-    return levels.select("grain", "family", "opening", *OUTCOME_COLUMNS, share.alias("parent_share"))
+    share = F.when(
+        F.col("grain") != "total", F.col("total_games") / F.sum("total_games").over(siblings)
+    )
+    return levels.select(
+        "grain", "family", "opening", *OUTCOME_COLUMNS, share.alias("parent_share")
+    )
 
 
 def reliable_openings_by_tier(games: DataFrame, tiers: DataFrame, k: int = 5) -> DataFrame:
@@ -44,7 +54,9 @@ def reliable_openings_by_tier(games: DataFrame, tiers: DataFrame, k: int = 5) ->
         .groupBy("tier_label", "opening")
         .agg(F.sum("total_games").alias("games_played"), F.sum("white_wins").alias("white_wins"))
         .where(F.col("white_wins") > 0)
-        .withColumn("win_lower_bound", wilson_lower_bound(F.col("white_wins"), F.col("games_played")))
+        .withColumn(
+            "win_lower_bound", wilson_lower_bound(F.col("white_wins"), F.col("games_played"))
+        )
     )
     order = [F.desc("win_lower_bound"), F.desc("games_played"), "opening"]
     return top_k_per_group(counts, ["tier_label"], order, k).select(
@@ -60,7 +72,9 @@ def monthly_opening_shift(games: DataFrame) -> DataFrame:
         .groupBy(F.trunc(utc_date(F.col("started_at")), "month").alias("month_start"), "opening")
         .agg(F.count("*").alias("games"))
     )
-    same_month, same_opening = Window.partitionBy(month), Window.partitionBy("opening").orderBy(month)
+    same_month, same_opening = (
+        Window.partitionBy(month), Window.partitionBy("opening").orderBy(month)
+    )
     played_before = F.lag(month).over(same_opening) == F.add_months(month, -1)
     return counts.withColumns(
         {

@@ -22,7 +22,10 @@ def player_colour_summary(games: DataFrame) -> DataFrame:
     colours = {"white": F.col("is_white"), "black": ~F.col("is_white")}
     by_opponent = played.groupBy("player", "opponent").agg(
         *(F.count_if(has).alias(f"{colour}_games") for colour, has in colours.items()),
-        *(F.sum(F.when(has, F.col("score"))).alias(f"{colour}_points") for colour, has in colours.items()),
+        *(
+            F.sum(F.when(has, F.col("score"))).alias(f"{colour}_points")
+            for colour, has in colours.items()
+        ),
     )
     scores = by_opponent.groupBy("player").agg(
         F.sum("white_games").alias("white_games"),
@@ -31,7 +34,11 @@ def player_colour_summary(games: DataFrame) -> DataFrame:
         F.try_divide(F.sum("black_points"), F.sum("black_games")).alias("black_score"),
         F.count("opponent").alias("opponents"),
     )
-    openings = played.where(F.col("is_white") & F.col("opening").isNotNull()).groupBy("player", "opening").count()
+    openings = (
+        played.where(F.col("is_white") & F.col("opening").isNotNull())
+        .groupBy("player", "opening")
+        .count()
+    )
     usual = F.min_by("opening", F.struct(-F.col("count"), "opening")).alias("usual_opening")
     return scores.join(openings.groupBy("player").agg(usual), "player", "left")
 
@@ -61,7 +68,7 @@ def player_win_streaks(games: DataFrame) -> DataFrame:
     played = appearances(games.where(is_finished(F.col("result")) & start.isNotNull())).select(
         "player", start, "game_id", (F.col("score") == 1).alias("won")
     )
-    order = RowOrder(("player",), ("started_at", "game_id"), time_slot(start, 6 * HOUR))
+    order = RowOrder(("player",), ("started_at", "game_id"), time_slot(start, HOUR))
     runs = (
         running_total(played, order, "setbacks", ~won)
         .groupBy("player", "setbacks")

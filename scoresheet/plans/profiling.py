@@ -64,14 +64,18 @@ def tag_values(lines: DataFrame, *tags: str) -> DataFrame:
 
 def tag_frequencies(lines: DataFrame, *tags: str) -> DataFrame:
     """How many lines state each distinct value of ``tags``, or else of every tag."""
-    return tag_values(lines, *tags).groupBy("tag", "tag_value").agg(F.count("*").alias("line_count"))
+    return (
+        tag_values(lines, *tags).groupBy("tag", "tag_value").agg(F.count("*").alias("line_count"))
+    )
 
 
 def top_tag_values(lines: DataFrame, tag: str, k: int = 10) -> DataFrame:
     """``rank``, ``tag_value`` and ``line_count`` of the ``k`` commonest values of a tag."""
     order = [F.desc("line_count"), F.desc("tag_value")]
     top = tag_frequencies(lines, tag).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "tag_value", "line_count")
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"), "tag_value", "line_count"
+    )
 
 
 def tag_means(lines: DataFrame, tags: Sequence[str] = ("WhiteElo", "BlackElo")) -> DataFrame:
@@ -141,7 +145,9 @@ def tag_coverage(blocks: DataFrame) -> DataFrame:
     return per_tag.where(F.col("tag") != "").withColumn("coverage_pct", coverage)
 
 
-def run_profile_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_profile_archives(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Size, lines, games, mean White rating and most common opening of each archive file."""
     output = job_folder(spark, output, "profile")
     return profile_archives(stored_archives(spark, data_dir).screen(output))

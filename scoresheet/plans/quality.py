@@ -46,7 +46,12 @@ def check_integrity(archives: Archives, output: str) -> DataFrame:
     Unreadable files do not stop the check; they are listed under ``output``.
     """
     readable = F.bool_and("readable")
-    facts = {"text_bytes": F.sum, "valid_utf8": F.bool_and, "has_bom": F.bool_or, "has_crlf": F.bool_or}
+    facts = {
+        "text_bytes": F.sum,
+        "valid_utf8": F.bool_and,
+        "has_bom": F.bool_or,
+        "has_crlf": F.bool_or,
+    }
     part_digests = F.sort_array(F.collect_list(F.struct("part_start", "digest")))["digest"]
     files, found = materialize_measuring(
         archives.inspect()
@@ -83,10 +88,14 @@ def reconcile_counts(blocks: DataFrame) -> DataFrame:
     later_games = F.regexp_count(text, F.lit(rf"\n\Q{GAME_START}\E"))
     parsed = with_game_fields(
         blocks.select(
-            "archive_id", later_games.alias("buried"), F.when(starts_game(text), text).alias("header")
+            "archive_id",
+            later_games.alias("buried"),
+            F.when(starts_game(text), text).alias("header"),
         )
     )
-    headers, complete, kept = F.count("header"), F.count_if(has_required_fields()), F.count_if(is_counted())
+    headers, complete, kept = (
+        F.count("header"), F.count_if(has_required_fields()), F.count_if(is_counted())
+    )
     counts, found = materialize_measuring(
         parsed.groupBy("archive_id").agg(
             (headers + F.sum("buried")).alias("raw_games"),
@@ -97,7 +106,9 @@ def reconcile_counts(blocks: DataFrame) -> DataFrame:
         ),
         kept=F.sum("kept_games"),
     )
-    reported = outcomes_by_time_category(block_features(blocks)).agg(F.sum("total_games")).first()[0]
+    reported = (
+        outcomes_by_time_category(block_features(blocks)).agg(F.sum("total_games")).first()[0]
+    )
     if (found["kept"] or 0) != (reported or 0):
         raise CountMismatchError(f"{found['kept']} games were kept, but {reported} are reported")
     return counts
@@ -114,7 +125,15 @@ def diff_report_runs(blocks: DataFrame) -> DataFrame:
 
     text = F.col("block_text")
     base = materialize(bracket_counts(block_features(blocks)))
-    respread = blocks.repartition(blocks.rdd.getNumPartitions() * 2 + 1, "block_id")
+    # Merging tasks needs no shuffle, but is free only while it leaves no core idle.
+    tasks, cores = (
+        blocks.rdd.getNumPartitions(), blocks.sparkSession.sparkContext.defaultParallelism
+    )
+    respread = (
+        blocks.coalesce(tasks // 2)
+        if tasks >= 2 * cores
+        else blocks.repartition(tasks + cores, "block_id")
+    )
     runs = {
         "respread": block_features(respread),
         "distinct": block_features(blocks.withColumn("digest", _digest(text)))
@@ -144,7 +163,9 @@ def _broken_rules() -> Column:
         "malformed_line": matches(lines, rf'(?d)(?:\n\[{TAG_NAME_PATTERN} ".*"\])*+'),
     }
     nothing = F.array().cast("array<string>")
-    return F.concat(*(F.when(ok, nothing).otherwise(F.array(F.lit(rule))) for rule, ok in holds.items()))
+    return F.concat(
+        *(F.when(ok, nothing).otherwise(F.array(F.lit(rule))) for rule, ok in holds.items())
+    )
 
 
 def quarantine_headers(blocks: DataFrame, output: str) -> DataFrame:
@@ -192,7 +213,9 @@ def deduplicate_games(blocks: DataFrame, output: str) -> DataFrame:
     return write_table(kept, f"{output}/unique_headers").drop("header")
 
 
-def run_archive_integrity_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_archive_integrity_check(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Check archive files for misleading names, damage, invalid text and repeated uploads."""
     return check_integrity(stored_archives(spark, data_dir), job_folder(spark, output, "integrity"))
 
@@ -207,13 +230,17 @@ def run_diff_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_report_runs(load_table(spark, data_dir, "pgn_blocks"))
 
 
-def run_quarantine_bad_headers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_quarantine_bad_headers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Validate every header, set the faulty ones aside and list the rules they break."""
     blocks = load_table(spark, data_dir, "pgn_blocks")
     return quarantine_headers(blocks, job_folder(spark, output, "quarantine"))
 
 
-def run_deduplicate_archive_games(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_deduplicate_archive_games(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep one header per game where archives publish the same game again."""
     blocks = load_table(spark, data_dir, "pgn_blocks")
     return deduplicate_games(blocks, job_folder(spark, output, "deduplicate"))

@@ -18,7 +18,7 @@ from scoresheet.functions.outcomes import percent
 from scoresheet.operators.headers import block_features, game_features, parse_games, register_view
 from scoresheet.operators.ranking import top_k_per_group
 from scoresheet.operators.tiers import label_tiers, standard_tiers
-from scoresheet.sources.archives import Archives
+from scoresheet.sources.archives import Archives, stored_archives
 from scoresheet.sources.storage import job_folder, materialize, write_table
 from scoresheet.sources.tables import load_table
 
@@ -33,8 +33,12 @@ _STACKED_COLUMNS = ("elo_bracket", "tier_label", "time_category", "opening", "to
 
 def outcome_counts(features: DataFrame, *keys: str) -> DataFrame:
     """``white_wins``, ``black_wins``, ``draws`` and ``total_games`` by ``keys``."""
-    counts = features.groupBy(*keys).agg(*(F.sum(flag).alias(name) for flag, name in _FLAGS.items()))
-    return counts.withColumn("total_games", F.col("white_wins") + F.col("black_wins") + F.col("draws"))
+    counts = features.groupBy(*keys).agg(
+        *(F.sum(flag).alias(name) for flag, name in _FLAGS.items())
+    )
+    return counts.withColumn(
+        "total_games", F.col("white_wins") + F.col("black_wins") + F.col("draws")
+    )
 
 
 def _with_rates(counts: DataFrame) -> DataFrame:
@@ -53,7 +57,9 @@ def outcomes_with_tier(
 ) -> DataFrame:
     """The rates of ``outcomes_by_elo``, each bracket labelled with its skill tier, if any."""
     labelled = label_tiers(outcomes_by_elo(features, min_games), tiers, "elo_bracket")
-    return labelled.select("elo_bracket", "tier_label", *_RATES, "total_games").orderBy("elo_bracket")
+    return labelled.select(
+        "elo_bracket", "tier_label", *_RATES, "total_games"
+    ).orderBy("elo_bracket")
 
 
 def top_openings(features: DataFrame, k: int = 3, min_games: int = MIN_OPENING_GAMES) -> DataFrame:
@@ -147,13 +153,18 @@ def publish_reports(
     ]
     # The reports are small and independent, so their waiting times may as well overlap.
     with ThreadPoolExecutor(len(reports)) as pool:
-        tasks = (inheritable_thread_target(features.sparkSession)(report.publish) for report in reports)
+        tasks = (
+            inheritable_thread_target(features.sparkSession)(report.publish) for report in reports
+        )
         published = list(pool.map(lambda publish: publish(output), tasks))
     for report in published:
         report.show()
     stacked = reduce(
         lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        (report.numbered().withColumnRenamed("games_played", "total_games") for report in published),
+        (
+            report.numbered().withColumnRenamed("games_played", "total_games")
+            for report in published
+        ),
     )
     return stacked.select("report", "row_position", *_STACKED_COLUMNS)
 
@@ -167,7 +178,7 @@ def archive_features(archives: Archives, by: str = "block") -> DataFrame:
     if by not in ("block", "record"):
         raise ValueError(f"by must be 'block' or 'record', not {by!r}")
     if by == "block":
-        return block_features(archives.blocks())
+        return block_features(archives.header_blocks(numbered=False))
     return game_features(parse_games(archives.records().drop("movetext")))
 
 
@@ -183,13 +194,24 @@ def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_features(load_table(spark, data_dir, "pgn_blocks"))
 
 
-def run_outcome_reports_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_outcome_reports_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Parse the raw blocks once, then write, print and return all four outcome reports."""
     tiers = load_table(spark, data_dir, "skill_tiers")
     output = job_folder(spark, output, "reports")
     return publish_reports(_stored_features(spark, data_dir), tiers, output)
 
 
+def run_outcome_reports_from_archives(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the four reports straight from archive files, whatever their line ends."""
+    output = job_folder(spark, output, "reports")
+    features = archive_features(stored_archives(spark, data_dir).screen(output), by="record")
+    return publish_reports(features, load_table(spark, data_dir, "skill_tiers"), output)
+
+
 def run_outcomes_by_elo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins, losses and draws for each 100-point bracket of White's rating."""
     return outcomes_by_elo(_stored_features(spark, data_dir))

@@ -33,22 +33,30 @@ def _readable(spark: SparkSession, data_dir: str, output: str | None) -> Archive
     return stored_archives(spark, data_dir).screen(job_folder(spark, output, "scan"))
 
 
-def run_scan_archive_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_scan_archive_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every line of every readable archive file, numbered within its file."""
     return _readable(spark, data_dir, output).lines()
 
 
-def run_scan_header_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_scan_header_blocks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The game headers found by cutting archive files at empty lines."""
     return _readable(spark, data_dir, output).header_blocks()
 
 
-def run_scan_game_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_scan_game_records(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every game of every readable archive file, as raw header and movetext."""
     return _readable(spark, data_dir, output).records()
 
 
-def run_repair_invalid_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_repair_invalid_text(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The archive lines that hold invalid UTF-8, under both ways of repairing them."""
     return repair_invalid_text(_readable(spark, data_dir, output))
 

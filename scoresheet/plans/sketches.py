@@ -49,7 +49,9 @@ def active_players(sketches: DataFrame, periods: tuple[int, ...] = ACTIVE_PERIOD
     age = F.col("age")
     reach = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("players")), True)).alias(f"players_{days}d")
+        F.hll_sketch_estimate(
+            F.hll_union_agg(F.when(age < days, F.col("players")), True)
+        ).alias(f"players_{days}d")
         for days in periods
     ]
     return (
@@ -101,7 +103,9 @@ def run_approx_tag_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_tag_cardinality(load_table(spark, data_dir, "pgn_blocks"))
 
 
-def run_approx_active_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_approx_active_players(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store one sketch per day, and estimate daily, weekly and monthly players from those."""
     sketches = daily_player_sketches(load_table(spark, data_dir, "games"))
     path = f"{job_folder(spark, output, 'active-players')}/daily_players"

@@ -26,7 +26,9 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session tuned for game archives. No job's result depends on these settings."""
-    builder = SparkSession.builder.appName("scoresheet").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("scoresheet").config(
+        map={**SETTINGS, **(settings or {})}
+    )
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scoresheet.functions.tags import GAME_START, starts_game
+from scoresheet.functions.tags import GAME_START
 from scoresheet.functions.text import decode_utf8, drop_replacements, matches, unify_line_ends
 from scoresheet.operators.ordering import number_sorted
 from scoresheet.operators.records import split_records
@@ -99,9 +99,11 @@ class Archives:
         """
         files, total = materialize_measuring(files, size=F.sum("size_bytes"))
         size, cores = total["size"] or 0, files.sparkSession.sparkContext.defaultParallelism
-        task_bytes = min(max(size // (2 * cores), MIN_PART_BYTES), MAX_PART_BYTES)
+        task_bytes = min(max(math.ceil(size / (2 * cores)), MIN_PART_BYTES), MAX_PART_BYTES)
         tasks, step = max(1, math.ceil(size / task_bytes)), F.lit(part_bytes or task_bytes)
-        starts = F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), step.cast("long"))
+        starts = F.sequence(
+            F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), step.cast("long")
+        )
         ranges = files.withColumn("part_start", F.explode(starts)).withColumn(
             "part_end", F.least(F.col("part_start") + step, F.col("size_bytes"))
         )
@@ -170,24 +172,28 @@ class Archives:
             .where(~_is_utf8(F.col("line_bytes")))
         )
 
-    def line_counts(self) -> DataFrame:
-        """``file_id`` and ``lines`` of each file, counted without moving any text."""
-        return self._counts(decoding.LINES).groupBy("file_id").agg(F.sum("records").alias("lines"))
+    def line_counts(self, limit: float = math.inf) -> DataFrame:
+        """``file_id`` and ``lines`` of each file, moving no text; exact only up to ``limit``."""
+        counts = self._counts(decoding.LINES, limit)
+        return counts.groupBy("file_id").agg(F.sum("records").alias("lines"))
 
     def game_counts(self) -> DataFrame:
         """``file_id`` and ``games`` of each file, counted without moving any text."""
         return self._counts(decoding.GAMES).groupBy("file_id").agg(F.sum("records").alias("games"))
 
     def blocks(self) -> DataFrame:
-        """``file_id`` and ``block_text`` of the text cut at every two consecutive LFs."""
-        return self._segments(decoding.HEADER_BLOCKS, numbered=False).select(
-            "file_id", F.explode(_blocks()).alias("block_text")
-        )
+        """``file_id`` and ``block_text`` of the non-empty pieces between two consecutive LFs."""
+        segments = self._segments(decoding.BLOCKS, numbered=False)
+        return segments.select("file_id", F.explode(_blocks()).alias("block_text"))
+
+    def header_blocks(self, numbered: bool = True) -> DataFrame:
+        """``file_id`` and ``block_text`` of the blocks that open a game.
 
-    def header_blocks(self) -> DataFrame:
-        """``file_id``, ``header_number`` and ``block_text`` of the blocks that open a game."""
-        segments, headers = self._segments(decoding.HEADER_BLOCKS), F.filter(_blocks(), starts_game)
-        return _numbered(segments, headers, "header_number", "block_text")
+        Their ``header_number`` costs a counting pass over divided files, and can be left out.
+        """
+        segments = self._segments(decoding.HEADER_BLOCKS, numbered)
+        headers = _numbered(segments, _blocks(), "header_number", "block_text")
+        return headers if numbered else headers.drop("header_number")
 
     def game_texts(self, errors: str = "replace") -> DataFrame:
         """``file_id``, ``game_number`` and ``game_text``, the game's lines joined by LF.
@@ -215,30 +221,34 @@ class Archives:
     def _apply(self, step: Callable, schema: str) -> DataFrame:
         parts = self.parts.repartition(self.tasks) if self.tasks else self.parts
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-        return parts.mapInArrow(partial(decoding.over_parts, step=step, schema=arrow_schema), schema)
+        return parts.mapInArrow(
+            partial(decoding.over_parts, step=step, schema=arrow_schema), schema
+        )
 
     def _without_plain_bytes(self) -> DataFrame:
         if "file_bytes" not in self.parts.columns:
             return self.parts
         return self.parts.withColumn("file_bytes", F.when(F.col("compressed"), F.col("file_bytes")))
 
-    def _counts(self, unit: decoding.Unit) -> DataFrame:
-        step = partial(decoding.segments, unit=unit, counted=True)
+    def _counts(self, unit: decoding.Unit, limit: float = math.inf) -> DataFrame:
+        step = partial(decoding.segments, unit=unit, counted=True, limit=limit)
         return self._apply(step, "file_id bigint, part_start bigint, records bigint")
 
-    def _with_records_before(self, unit: decoding.Unit) -> Archives:
+    def _with_records_before(self, unit: decoding.Unit, limit: float) -> Archives:
         """Tell each later part of a divided file how many records precede it."""
         leading = replace(self, parts=self.parts.where(F.col("part_end") < F.col("size_bytes")))
         keys = ["file_id", "part_start"]
-        counts = leading._counts(unit).groupBy(*keys).agg(F.sum("records").alias("records"))
+        counts = leading._counts(unit, limit).groupBy(*keys).agg(F.sum("records").alias("records"))
         earlier = Window.partitionBy("file_id").orderBy("part_start")
         before = F.sum("records").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        return replace(self, parts=self.parts.join(counts, keys, "left").withColumn("records_before", before))
+        return replace(
+            self, parts=self.parts.join(counts, keys, "left").withColumn("records_before", before)
+        )
 
     def _segments(
         self, unit: decoding.Unit, numbered: bool = True, limit: float = math.inf
     ) -> DataFrame:
-        source = self._with_records_before(unit) if numbered and self.tasks else self
+        source = self._with_records_before(unit, limit) if numbered and self.tasks else self
         step = partial(decoding.segments, unit=unit, counted=numbered, limit=limit)
         segments = source._apply(step, _SEGMENT_SCHEMA)
         return segments.repartition("file_id", "part_start", "segment") if self.spread else segments
@@ -291,7 +301,7 @@ def _numbered(segments: DataFrame, pieces: Column, number: str, piece: str) -> D
 
 
 def _blocks() -> Column:
-    return F.split(decode_utf8(F.col("data")), "\n\n")
+    return F.array_remove(F.split(decode_utf8(F.col("data")), "\n\n"), "")
 
 
 def _is_utf8(data: Column) -> Column:

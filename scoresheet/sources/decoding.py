@@ -39,10 +39,11 @@ class Truncated(zstandard.ZstdError):
 
 
 class Unit(NamedTuple):
-    """A kind of record: text may be cut where ``boundary`` ends, and ``count`` counts a segment."""
+    """A kind of record: where text may be cut, how to count records, and which text to pass on."""
 
     boundary: re.Pattern[bytes]
     count: Callable[[bytes], int]
+    keep: Callable[[bytes], bytes] = bytes
 
 
 def _count_lines(text: bytes) -> int:
@@ -61,14 +62,20 @@ def _count_games_ignoring_errors(text: bytes) -> int:
     return _count_games(text)
 
 
-def _count_headers(text: bytes) -> int:
-    return sum(block.startswith(_EVENT) for block in text.split(b"\n\n"))
+def _count_blocks(text: bytes) -> int:
+    return text.count(b"\n\n") + 1 if text else 0
+
+
+def _header_blocks(text: bytes) -> bytes:
+    """Drop the movetext, four fifths of a typical archive, before it is moved anywhere."""
+    return b"\n\n".join(block for block in text.split(b"\n\n") if block.startswith(_EVENT))
 
 
 LINES = Unit(re.compile(rb"\n|\r(?=[^\n])"), _count_lines)
 GAMES = Unit(re.compile(rb"[\r\n](?=\[Event )"), _count_games)
-GAMES_IGNORING_ERRORS = Unit(GAMES.boundary, _count_games_ignoring_errors)
-HEADER_BLOCKS = Unit(re.compile(rb"[^\n](?=\n\n)"), _count_headers)
+GAMES_IGNORING_ERRORS = GAMES._replace(count=_count_games_ignoring_errors)
+BLOCKS = Unit(re.compile(rb"[^\n](?=\n\n)"), _count_blocks)
+HEADER_BLOCKS = BLOCKS._replace(keep=_header_blocks)
 
 
 def _stored(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
@@ -136,7 +143,9 @@ def verify(file: pa.NativeFile, part: Part) -> Iterator[Part]:
     """The length of a part's text, or what keeps it from being decompressed."""
     start, end = part["part_start"], part["part_end"]
     try:
-        size = sum(map(len, _content(file, True, start, end))) if part["compressed"] else end - start
+        size = (
+            sum(map(len, _content(file, True, start, end))) if part["compressed"] else end - start
+        )
     except zstandard.ZstdError as error:
         yield {"text_bytes": None, "problem": str(error)}
     else:
@@ -161,7 +170,7 @@ def segments(
     for index, data in enumerate(_own_text(file, part, unit)):
         if before >= limit:
             return
-        text = data.removeprefix(_BOM) if index == part["part_start"] == 0 else data
+        text = unit.keep(data.removeprefix(_BOM) if index == part["part_start"] == 0 else data)
         records = unit.count(text) if counted else 0
         yield {"segment": index, "records_before": before, "records": records, "data": text}
         before += records

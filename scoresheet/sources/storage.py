@@ -99,7 +99,9 @@ class Scratch:
         """Write ``rows`` and return them as read back."""
         return write_table(rows, f"{self._folder}/{next(self._names)}", *partition_by)
 
-    def save_measuring(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def save_measuring(
+        self, rows: DataFrame, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
         """``save``, also returning the named aggregates of the rows."""
         rows, observation = observed(rows, **measures)
         return self.save(rows), observation.get

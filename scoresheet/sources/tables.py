@@ -24,6 +24,8 @@ SCHEMAS = {
 
 # By default a file stream overlooks files dated a week before the newest that it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A backlog is worked off in batches of this size, so that a failure repeats little of it.
+BATCH_BYTES = 256 << 30
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,12 +34,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """Follow a table as a stream of its files, oldest first, with its declared schema."""
+    """Follow a table as a stream of its files, oldest first, with its declared schema.
+
+    A batch takes at least one file and otherwise at most ``batch_bytes``; with None, all there is.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern. The braces make a pattern of the name, so that
     # a table kept as a single file can be followed too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -113,7 +113,9 @@ class KeyedTable(VersionedTable):
         base = self._read(live[:1]).drop("version")
         if len(live) <= 1:
             return base
-        return self._overlay(base, greatest_per_key(self._read(live[1:]), self.keys, F.col("version")))
+        return self._overlay(
+            base, greatest_per_key(self._read(live[1:]), self.keys, F.col("version"))
+        )
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         kept = base.join(changes, self.keys, "left_anti")

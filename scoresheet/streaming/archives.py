@@ -26,7 +26,9 @@ def ingest_archives(files: DataFrame, output: str, every: str | None = None) ->
     """
     spark = files.sparkSession
     staged = StagedGames(spark, output)
-    totals = SnapshotTable(spark, f"{output}/category_totals", f"time_category string, {OUTCOME_SCHEMA}")
+    totals = SnapshotTable(
+        spark, f"{output}/category_totals", f"time_category string, {OUTCOME_SCHEMA}"
+    )
     as_archives = Archives.of if "file_bytes" in files.columns else Archives.listed
 
     def apply_batch(batch: DataFrame, version: int) -> None:
@@ -34,7 +36,9 @@ def ingest_archives(files: DataFrame, output: str, every: str | None = None) ->
         if not batch.groupBy("file_id").count().where(F.col("count") > 1).isEmpty():
             batch = batch.dropDuplicates(["file_id"])
         added = game_features(staged.load(as_archives(batch), version))
-        counts = added.groupBy("time_category").agg(*count_outcomes()).union(totals.read(before=version))
+        counts = (
+            added.groupBy("time_category").agg(*count_outcomes()).union(totals.read(before=version))
+        )
         totals.replace(version, counts.groupBy("time_category").agg(*sum_outcomes()))
 
     for_each_batch(files, output, apply_batch, every=every)
@@ -49,16 +53,19 @@ def follow_bracket_outcomes(
     totals = SnapshotTable(blocks.sparkSession, f"{output}/bracket_totals", schema)
     counts = outcome_counts(block_features(blocks), "elo_bracket")
     counts = counts.withColumn("reportable", F.col("total_games") > min_games)
-    for_each_batch(counts, output, lambda rows, version: totals.replace(version, rows), "complete", every)
+    for_each_batch(
+        counts, output, lambda rows, version: totals.replace(version, rows), "complete", every
+    )
     return totals.read()
 
 
 def follow_rating_pairs(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append the rating pairs of finished games to a table as lines arrive, and return it.
 
-    Each archive's lines must arrive in order, but a batch may end anywhere. The archive's latest
-    line of each tag is stored and read again ahead of its next batch, which completes a header
-    that was cut in two. Unlike a state per archive, that lets many tasks share one large archive.
+    Each archive's lines must arrive in order, or the stream fails; but a batch may end anywhere.
+    The archive's latest line of each tag is stored and read again ahead of its next batch, which
+    completes a header that was cut in two. Unlike a state per archive, that lets many tasks share
+    one large archive.
     """
     spark, keys = lines.sparkSession, ["archive_id", "tag"]
     pairs = LogTable(
@@ -68,15 +75,21 @@ def follow_rating_pairs(lines: DataFrame, output: str, every: str | None = None)
         "average_elo double",
     )
     last_tags = KeyedTable(
-        spark, f"{output}/last_tags", "archive_id bigint, line_pos bigint, tag string, value string", keys
+        spark,
+        f"{output}/last_tags",
+        "archive_id bigint, line_pos bigint, tag string, value string",
+        keys,
     )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         tags = materialize(rating_tags(batch, strict=True))
-        carried = last_tags.read(before=version).join(
-            tags.select("archive_id").distinct(), "archive_id", "left_semi"
+        resumed = tags.groupBy("archive_id").agg(F.min("line_pos").alias("resumes_at"))
+        carried = last_tags.read(before=version).join(resumed, "archive_id")
+        if late := carried.where(F.col("line_pos") >= F.col("resumes_at")).first():
+            raise ValueError(f"lines of archive {late.archive_id} arrived out of order")
+        pairs.append(
+            version, pair_ratings(tags.unionByName(carried.drop("resumes_at")), strict=True)
         )
-        pairs.append(version, pair_ratings(tags.unionByName(carried), strict=True))
         remembered = tags.where(F.col("tag") != "BlackElo")
         last_tags.upsert(version, greatest_per_key(remembered, keys, "line_pos"))
 
@@ -84,19 +97,26 @@ def follow_rating_pairs(lines: DataFrame, output: str, every: str | None = None)
     return pairs.read()
 
 
-def run_stream_archive_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_archive_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pick up archive files as they arrive and keep the time-category totals current."""
     files = stream_table(spark, data_dir, "archive_files")
     return ingest_archives(files, job_folder(spark, output, "ingest"))
 
 
-def run_stream_bracket_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_bracket_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the rating-bracket totals current while raw blocks stream in."""
     blocks = stream_table(spark, data_dir, "pgn_blocks")
     return follow_bracket_outcomes(blocks, job_folder(spark, output, "brackets"))
 
 
-def run_stream_rating_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_rating_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Extract results and rating pairs from archive lines that arrive in batches."""
-    lines = stream_table(spark, data_dir, "pgn_lines")
+    # Files that are waiting together need not be in line order, so they are read as one batch.
+    lines = stream_table(spark, data_dir, "pgn_lines", batch_bytes=None)
     return follow_rating_pairs(lines, job_folder(spark, output, "rating-pairs"))

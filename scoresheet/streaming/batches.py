@@ -43,12 +43,16 @@ class SeenLog:
         self._log = LogTable(spark, path, f"{schema}, day bigint")
         self._keys, self._time = list(keys), time
 
-    def admit(self, batch: DataFrame, version: int, reach_days: int = 0) -> tuple[DataFrame, DataFrame]:
+    def admit(
+        self, batch: DataFrame, version: int, reach_days: int = 0
+    ) -> tuple[DataFrame, DataFrame]:
         """Log the batch's unseen rows.
 
         Returns those, and the rows logged earlier within ``reach_days`` of the batch's days.
         """
-        dated = batch.withColumn("day", time_slot(F.col(self._time), DAY)).select(*self._log.columns)
+        dated = batch.withColumn(
+            "day", time_slot(F.col(self._time), DAY)
+        ).select(*self._log.columns)
         distinct, found = materialize_measuring(dated.distinct(), days=F.collect_set("day"))
         near = {day + step for day in found["days"] for step in range(-reach_days, reach_days + 1)}
         earlier = self._log.read(before=version).where(F.col("day").isin(sorted(near)))

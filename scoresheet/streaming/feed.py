@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from scoresheet.functions.dates import DAY, HOUR, seconds_between, slot_start
 from scoresheet.functions.outcomes import OUTCOME_SCHEMA, count_outcomes, is_finished, sum_outcomes
-from scoresheet.operators.deliveries import COUNTED_VERSION_SCHEMA, DELIVERY_ORDER, negated, revisions
+from scoresheet.operators.deliveries import (
+    COUNTED_VERSION_SCHEMA,
+    DELIVERY_ORDER,
+    negated,
+    revisions,
+)
 from scoresheet.operators.headers import is_counted
 from scoresheet.operators.players import appearances, merge_sessions, session_pieces
 from scoresheet.operators.ranking import top_k_per_group
@@ -49,7 +54,9 @@ def follow_hourly_outcomes(feed: DataFrame, output: str, every: str | None = Non
         ["game_id", "started_at", "result"],
         "started_at",
     )
-    hours = SnapshotTable(spark, f"{output}/hourly_outcomes", f"hour_start timestamp, {OUTCOME_SCHEMA}")
+    hours = SnapshotTable(
+        spark, f"{output}/hourly_outcomes", f"hour_start timestamp, {OUTCOME_SCHEMA}"
+    )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
         unseen, _ = reports.admit(batch, version)
@@ -64,11 +71,17 @@ def follow_hourly_outcomes(feed: DataFrame, output: str, every: str | None = Non
 
 def _window_members(sightings: DataFrame) -> DataFrame:
     """``game_id`` and ``opening`` with the start of each window that holds a sighting."""
-    days = sightings.withColumn("first_day", F.explode(F.sequence(F.col("day") - (TREND_DAYS - 1), "day")))
-    return days.select("game_id", "opening", F.timestamp_seconds(F.col("first_day") * DAY).alias("window_start"))
+    days = sightings.withColumn(
+        "first_day", F.explode(F.sequence(F.col("day") - (TREND_DAYS - 1), "day"))
+    )
+    return days.select(
+        "game_id", "opening", F.timestamp_seconds(F.col("first_day") * DAY).alias("window_start")
+    )
 
 
-def follow_trending_openings(feed: DataFrame, output: str, k: int = 3, every: str | None = None) -> DataFrame:
+def follow_trending_openings(
+    feed: DataFrame, output: str, k: int = 3, every: str | None = None
+) -> DataFrame:
     """Publish the ``k`` most played openings of each sliding seven-day window, and return them.
 
     A game counts once per window and opening, even if corrections move its start.
@@ -81,7 +94,9 @@ def follow_trending_openings(feed: DataFrame, output: str, k: int = 3, every: st
         ["game_id", "opening", "day"],
         "started_at",
     )
-    counts = SnapshotTable(spark, f"{output}/window_counts", "window_start timestamp, opening string, games bigint")
+    counts = SnapshotTable(
+        spark, f"{output}/window_counts", "window_start timestamp, opening string, games bigint"
+    )
     ranking = SnapshotTable(
         spark, f"{output}/ranking", "window_start timestamp, rank int, opening string, games bigint"
     )
@@ -92,16 +107,25 @@ def follow_trending_openings(feed: DataFrame, output: str, k: int = 3, every: st
         members = _window_members(unseen.repartition("game_id")).distinct()
         counted = _window_members(earlier.join(unseen, ["game_id", "opening"], "left_semi"))
         added = members.join(counted, members.columns, "left_anti").groupBy(*keys).count()
-        totals = counts.read(before=version).union(added).groupBy(*keys).agg(F.sum("games").alias("games"))
+        totals = (
+            counts.read(before=version)
+            .union(added)
+            .groupBy(*keys)
+            .agg(F.sum("games").alias("games"))
+        )
         stored = counts.replace(version, totals)
-        ranking.replace(version, top_k_per_group(stored, ["window_start"], [F.desc("games"), "opening"], k))
+        ranking.replace(
+            version, top_k_per_group(stored, ["window_start"], [F.desc("games"), "opening"], k)
+        )
 
     dated = feed.where(F.col("started_at").isNotNull() & F.col("opening").isNotNull())
     for_each_batch(dated, output, apply_batch, every=every)
     return ranking.read()
 
 
-def follow_tier_outcomes(feed: DataFrame, tiers: DataFrame, output: str, every: str | None = None) -> DataFrame:
+def follow_tier_outcomes(
+    feed: DataFrame, tiers: DataFrame, output: str, every: str | None = None
+) -> DataFrame:
     """Publish outcome totals per skill tier over each game's latest version, and return them."""
     spark = feed.sparkSession
     latest = KeyedTable(spark, f"{output}/latest_versions", COUNTED_VERSION_SCHEMA, ["game_id"])
@@ -113,9 +137,13 @@ def follow_tier_outcomes(feed: DataFrame, tiers: DataFrame, output: str, every:
     def apply_batch(batch: DataFrame, version: int) -> None:
         changes = materialize(revisions(latest.read(before=version), batch))
         latest.upsert(version, changes)
-        difference = rating_counts(changes).union(negated(rating_counts(changes.select("replaced.*"))))
+        difference = rating_counts(changes).union(
+            negated(rating_counts(changes.select("replaced.*")))
+        )
         counts = label_tiers(difference, tiers, "white_elo").select(*totals.columns)
-        updated = counts.union(totals.read(before=version)).groupBy("tier_label").agg(*sum_outcomes())
+        updated = (
+            counts.union(totals.read(before=version)).groupBy("tier_label").agg(*sum_outcomes())
+        )
         totals.replace(version, updated.where(F.col("total_games") > 0))
 
     for_each_batch(feed.select(*latest.columns), output, apply_batch, every=every)
@@ -148,17 +176,19 @@ def follow_player_sessions(feed: DataFrame, output: str, every: str | None = Non
         stored = sessions.read(before=version).where(F.col("games") > 0)
         known = stored.join(unseen.select("player").distinct(), "player", "left_semi")
         merged = merge_sessions(known.unionByName(session_pieces(unseen)))
-        changed = merged.join(known, merged.columns, "left_anti")
-        ended = known.join(merged, keys, "left_anti").withColumn("games", F.lit(0))
-        sessions.upsert(version, changed.unionByName(ended))
+        before = known.select(*keys, F.col("games").alias("games_before"))
+        compared = merged.join(before, keys, "full").fillna(0)
+        sessions.upsert(version, compared.where(F.col("games") != F.col("games_before")))
 
     played = appearances(feed.where(F.col("started_at").isNotNull()))
-    for_each_batch(played.select("player", "game_id", "started_at"), output, apply_batch, every=every)
+    for_each_batch(
+        played.select("player", "game_id", "started_at"), output, apply_batch, every=every
+    )
     return sessions.read().where(F.col("games") > 0)
 
 
 def follow_latest_ratings(feed: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep a table of each player's rating after their most recently started game, and return it."""
+    """Keep a table of each player's rating after their latest game, and return it."""
     schema = "player string, game_id bigint, started_at timestamp, current_elo bigint"
     ratings = KeyedTable(feed.sparkSession, f"{output}/ratings", schema, ["player"])
     rated = appearances(feed).where(F.col("started_at").isNotNull() & F.col("elo").isNotNull())
@@ -166,42 +196,62 @@ def follow_latest_ratings(feed: DataFrame, output: str, every: str | None = None
     newest = F.max(F.struct("started_at", "game_id", *DELIVERY_ORDER, after_game)).alias("newest")
     changes = rated.groupBy("player").agg(newest).select("player", "newest.*")
     # A batch is evaluated once only, since evaluating it is what commits the stream's state.
-    for_each_batch(changes, output, lambda rows, version: ratings.upsert(version, materialize(rows)), "update", every)
+    for_each_batch(
+        changes,
+        output,
+        lambda rows, version: ratings.upsert(version, materialize(rows)),
+        "update",
+        every,
+    )
     return ratings.read()
 
 
-def run_stream_unique_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_unique_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Land the feed as a log that holds each message once, marking the late ones."""
     feed = stream_table(spark, data_dir, "game_feed")
     log = log_deliveries(feed, job_folder(spark, output, "deliveries"))
     return log.select("delivery_id", "received_at", "game_id", "result", "timeliness")
 
 
-def run_stream_hourly_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_hourly_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count reported results per hour of play, including reports that arrive days late."""
     feed = stream_table(spark, data_dir, "game_feed")
     return follow_hourly_outcomes(feed, job_folder(spark, output, "hourly"))
 
 
-def run_stream_trending_openings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_trending_openings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the three most played openings of each sliding seven-day window."""
     feed = stream_table(spark, data_dir, "game_feed")
     return follow_trending_openings(feed, job_folder(spark, output, "trending"))
 
 
-def run_stream_tier_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_tier_outcomes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep outcome totals per skill tier, taking back what later corrections replace."""
-    feed, tiers = stream_table(spark, data_dir, "game_feed"), load_table(spark, data_dir, "skill_tiers")
+    feed, tiers = stream_table(spark, data_dir, "game_feed"), load_table(
+        spark, data_dir, "skill_tiers"
+    )
     return follow_tier_outcomes(feed, tiers, job_folder(spark, output, "tiers"))
 
 
-def run_stream_player_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_player_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group each player's games into playing sessions."""
     feed = stream_table(spark, data_dir, "game_feed")
     return follow_player_sessions(feed, job_folder(spark, output, "sessions"))
 
 
-def run_stream_latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_stream_latest_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Maintain each player's most recent rating from an out-of-order feed."""
     feed = stream_table(spark, data_dir, "game_feed")
     return follow_latest_ratings(feed, job_folder(spark, output, "latest-ratings"))

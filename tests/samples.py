@@ -54,16 +54,23 @@ ODD_HEADERS = [
         )
     ),
     *(header(20, Result=result) for result in ["*", "", "1-0 ", "½-½", None]),
-    *(header(21, TimeControl=clock) for clock in ["300", "x+1", "+5", "60+0+0", " 60 +1", "-5+0", None]),
+    *(
+        header(21, TimeControl=clock)
+        for clock in ["300", "x+1", "+5", "60+0+0", " 60 +1", "-5+0", None]
+    ),
     *(header(22, Opening=name) for name in ["", "?", 'The \\"Best\\" Line', "a\u2028b\x85", None]),
-    *(header(23, Date=day, UTCDate=day) for day in ["2024.02.30", "2024.1.1", "????.??.??", "0000.01.01", "1475.01.01"]),
+    *(
+        header(23, Date=day, UTCDate=day)
+        for day in ["2024.02.30", "2024.1.1", "????.??.??", "0000.01.01", "1475.01.01"]
+    ),
     *(header(24, UTCTime=time) for time in ["24:00:00", "1:00:00", "23:59:60", None]),
     header(25, Site=""),
     header(25, Site=""),
     header(25, Site=None, Event="#1, the first", White=" padded ", BlackElo="?"),
     header(26) + '\n[WhiteElo "?"]\n[BlackElo "1600"]\n[Result 0-1]\n[Opening "unclosed',
     header(27) + '\n  [Result "0-1"]\n[whiteelo "900"]\n[White  "two spaces"]  \n[Black "]',
-    '[Event unquoted]\n[BlackElo "1700"]\n[Result "1-0"]\n[WhiteElo "1800"]\n[Date 2024.01.05]\n[Date "2024.01.06"]',
+    '[Event unquoted]\n[BlackElo "1700"]\n[Result "1-0"]\n[WhiteElo "1800"]\n'
+    '[Date 2024.01.05]\n[Date "2024.01.06"]',
     '[Event "one line"] [Site "same line"]\n[Date "2024.01.07',
 ]
 
@@ -93,7 +100,9 @@ ARCHIVES = {
     "windows.pgn": BOM.encode() + _ODD_BYTES.replace(b"\n", b"\r\n"),
     "old mac.pgn": _SOUND.replace(b"\n", b"\r"),
     "mixed ends.pgn": b"a\r\r\nb\n\rc\r",
-    "bad bytes.pgn": _SOUND.replace(b"white1", b"a\x93b\xe2\x82") + b"\xff\n\xed\xa0\x80\r\nreal \xef\xbf\xbd\n\xf0\x9f",
+    "bad bytes.pgn": _SOUND.replace(
+        b"white1", b"a\x93b\xe2\x82"
+    ) + b"\xff\n\xed\xa0\x80\r\nreal \xef\xbf\xbd\n\xf0\x9f",
     "hidden start.pgn": _SOUND + b"\x93" + _SOUND.replace(b"\n\n1.", b"\n\x93\n1.") + b"\r\x93\nx",
     "empty.pgn": b"",
     "only a mark.pgn": BOM.encode(),
@@ -114,13 +123,21 @@ MOVETEXTS = [
     "{ only a comment }",
     "1-0",
     "1. e4 { x } 1... e5 1-0",
-    "{ [%clk 0:09:09] } 1. e4!{[%clk 0:03:00]}e5?! {[%eval #3] [%eval -0.5] [%clk\n0:02:59]} 2. Qh5# $1 { [%clk 0:00:05] }",
-    "1. e4 { [%clk 0:03:0] } { [%clk 1:00:00] [%clk 0:00:01] } e5 [%clk 0:00:02] 2. d4 { [%clk 10:00:00] } 0-1 { Nf3 1-0 }",
+    "{ [%clk 0:09:09] } 1. e4!{[%clk 0:03:00]}e5?! "
+    "{[%eval #3] [%eval -0.5] [%clk\n0:02:59]} 2. Qh5# $1 { [%clk 0:00:05] }",
+    "1. e4 { [%clk 0:03:0] } { [%clk 1:00:00] [%clk 0:00:01] } e5 [%clk 0:00:02] "
+    "2. d4 { [%clk 10:00:00] } 0-1 { Nf3 1-0 }",
     "1. e4 { { nested [%clk 0:00:18] } } e5 { [%clk 0:00:17] } 2.d4 2...d5 12{}... 1234.... *",
-    "1. e4 { [%clk 0:03:00] } 1... e5 { [%clk 0:03:00] } 2. d4 { [%clk 0:03:09] } 2... d5 { [%clk 0:02:",
+    "1. e4 { [%clk 0:03:00] } 1... e5 { [%clk 0:03:00] } "
+    "2. d4 { [%clk 0:03:09] } 2... d5 { [%clk 0:02:",
     "1. e4 e5 2. Nf3 1/2-1/2 { " + "very long " * 20000,
     "1. e4 " + "$1 { } " * 20000 + "e5 1-0",
-    *(" ".join(f"{n}. a{n} {{ [%clk 0:02:{59 - n:02}] }} b{min(n, 5 + side)}" for n in range(1, 30)) for side in range(9)),
+    *(
+        " ".join(
+            f"{n}. a{n} {{ [%clk 0:02:{59 - n:02}] }} b{min(n, 5 + side)}" for n in range(1, 30)
+        )
+        for side in range(9)
+    ),
 ]
 
 
@@ -148,24 +165,72 @@ def delivered(delivery_id, row, received_at=at(hours=1)):
 
 
 def _odd_games():
-    ratings = [(INT_MAX, INT_MIN), (INT_MIN, INT_MAX), (INT_MAX, INT_MAX), (-50, -1), (799, 849), (800, 851)]
+    ratings = [
+        (INT_MAX, INT_MIN),
+        (INT_MIN, INT_MAX),
+        (INT_MAX, INT_MAX),
+        (-50, -1),
+        (799, 849),
+        (800, 851),
+    ]
     ratings += [(9998, 9999), (9999, None), (None, 1500)]
-    names = [("ann", "ann"), ("Ann", "ann "), (None, "ann"), ("bob", None), (None, None), ("", "\uffff"), ("𝄞", "\uffff")]
-    starts = [None, at(days=-20000, seconds=-1), at(seconds=-1), at(days=6), at(days=7), at(days=62)]
+    names = [
+        ("ann", "ann"),
+        ("Ann", "ann "),
+        (None, "ann"),
+        ("bob", None),
+        (None, None),
+        ("", "\uffff"),
+        ("𝄞", "\uffff"),
+    ]
+    starts = [
+        None,
+        at(days=-20000, seconds=-1),
+        at(seconds=-1),
+        at(days=6),
+        at(days=7),
+        at(days=62),
+    ]
     changes = [
-        *({"white_elo": white, "black_elo": black, "white_rating_diff": INT_MAX} for white, black in ratings),
+        *(
+            {"white_elo": white, "black_elo": black, "white_rating_diff": INT_MAX}
+            for white, black in ratings
+        ),
         *({"white": white, "black": black} for white, black in names),
         *({"result": result} for result in [None, "", "*", "1-0 ", "0-1", "1/2-1/2"]),
-        *({"time_control": clock} for clock in [None, "", "-", "179+60", "599+0", "1799+0", "1800+0", "\t60\n+1", "9999999999+0"]),
+        *(
+            {"time_control": clock}
+            for clock in [
+                None,
+                "",
+                "-",
+                "179+60",
+                "599+0",
+                "1799+0",
+                "1800+0",
+                "\t60\n+1",
+                "9999999999+0",
+            ]
+        ),
         *({"opening": name} for name in [None, "", "?", ": x", " Pawn Game : a: b", "𝄞", "\uffff"]),
         *({"started_at": start, "termination": None, "event_name": None} for start in starts),
         {"event_name": "Rapid or Bullet", "termination": "Time forfeit", "result": "0-1"},
     ]
     # Rematches exactly at and just past the limit, across the turn of a day.
-    pauses = [at(days=3, minutes=-15), at(days=3, minutes=15), at(days=3, minutes=45, seconds=1), at(days=3, minutes=45, seconds=1)]
-    rematches = [dict(zip(("white", "black"), ("cy", "di")[:: (-1) ** n]), started_at=start) for n, start in enumerate(pauses)]
+    pauses = [
+        at(days=3, minutes=-15),
+        at(days=3, minutes=15),
+        at(days=3, minutes=45, seconds=1),
+        at(days=3, minutes=45, seconds=1),
+    ]
+    rematches = [
+        dict(zip(("white", "black"), ("cy", "di")[:: (-1) ** n]), started_at=start)
+        for n, start in enumerate(pauses)
+    ]
     with_moves = [{} for _ in MOVETEXTS]
-    return [played(number, **change) for number, change in enumerate(with_moves + changes + rematches)]
+    return [
+        played(number, **change) for number, change in enumerate(with_moves + changes + rematches)
+    ]
 
 
 def _odd_feed(games):
@@ -179,7 +244,10 @@ def _odd_feed(games):
         delivered(7, played(900, result="0-1", white_elo=700), at(hours=24)),
         delivered(8, played(901, white_elo=2100), at(hours=24, microseconds=1)),
         delivered(9, played(901, started_at=at(days=3), result=None), at(days=2)),
-        *(delivered(100 + row["game_id"], {**row, "game_id": 1000 + row["game_id"]}) for row in games),
+        *(
+            delivered(100 + row["game_id"], {**row, "game_id": 1000 + row["game_id"]})
+            for row in games
+        ),
         repeated,
     ]
 
@@ -187,21 +255,46 @@ def _odd_feed(games):
 def odd_tables():
     """Rows for every input table, by table name."""
     games = _odd_games()
-    texts = {-5: ODD_TEXT, 3: "\n\n", 2**40: game(1) + '[Round "1"]', 2**40 + 1: '[BlackElo "1500"]\n1. e4'}
+    texts = {
+        -5: ODD_TEXT,
+        3: "\n\n",
+        2**40: game(1) + '[Round "1"]',
+        2**40 + 1: '[BlackElo "1500"]\n1. e4',
+    }
     lines = [
         # The wide steps make chunks of one to three lines, and positions start below zero.
         (archive, place * 400_000 - 10**7, line)
         for archive, text in texts.items()
         for place, line in enumerate(text.split("\n"))
     ]
-    blocks = [(archive, block) for archive, text in texts.items() for block in (text + "\n\n" + game(1)).split("\n\n")]
-    csv_lines = ["", "Event,Site,Date,White,Black,Result,Moves", ",,,,,,", "a,b,c", "a,b,c,d,e,f,g,h", '"a,b,c,d,e,f,g']
-    csv_lines += ['"x, ""y""",NULL,"2024.02.29", p ,\\,"",#', 'a"b,b,c,d,e,f,g', '"a" ,b,c,d,e,f,g', "a,b,2023.02.29,d,e,f,g"]
+    blocks = [
+        (archive, block)
+        for archive, text in texts.items()
+        for block in (text + "\n\n" + game(1)).split("\n\n")
+    ]
+    csv_lines = [
+        "",
+        "Event,Site,Date,White,Black,Result,Moves",
+        ",,,,,,",
+        "a,b,c",
+        "a,b,c,d,e,f,g,h",
+        '"a,b,c,d,e,f,g',
+    ]
+    csv_lines += [
+        '"x, ""y""",NULL,"2024.02.29", p ,\\,"",#',
+        'a"b,b,c,d,e,f,g',
+        '"a" ,b,c,d,e,f,g',
+        "a,b,2023.02.29,d,e,f,g",
+    ]
     csv_lines += ['a,b,c,d,e,f,"' + 'q"" ' * 20000 + '"']
     return {
-        "archive_files": [(2**33 - 7 * n, name, at(), data) for n, (name, data) in enumerate(ARCHIVES.items())],
+        "archive_files": [
+            (2**33 - 7 * n, name, at(), data) for n, (name, data) in enumerate(ARCHIVES.items())
+        ],
         "pgn_lines": lines[::-1],
-        "pgn_blocks": [(number, *block) for number, block in enumerate([*blocks, (4, "no games here")])],
+        "pgn_blocks": [
+            (number, *block) for number, block in enumerate([*blocks, (4, "no games here")])
+        ],
         "export_lines": list(enumerate(csv_lines)),
         "games": games,
         "game_moves": [*enumerate(MOVETEXTS), (-1, "1. e4 1-0")],

@@ -46,7 +46,9 @@ def arrow_table(schema, rows):
     fields = [field.split() for field in SCHEMAS.get(schema, schema).split(",")]
     names = [name for name, _ in fields]
     records = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))
+    return pa.Table.from_pylist(
+        records, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    )
 
 
 def frame(spark, schema, rows):
@@ -83,10 +85,19 @@ def rows_of(result):
         result = zip(*(column.to_pylist() for column in result.columns))
 
     def exact_values_first(row):
-        exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
-        return repr(exact), [value is None for value in row], [value for value in row if isinstance(value, float)]
-
-    rows = [tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row) for row in result]
+        exact = [
+            (value is None, value)
+            for value in row
+            if not isinstance(value, float) and value is not None
+        ]
+        return repr(exact), [value is None for value in row], [
+            value for value in row if isinstance(value, float)
+        ]
+
+    rows = [
+        tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row)
+        for row in result
+    ]
     return sorted(rows, key=exact_values_first)
 
 
@@ -100,5 +111,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got!r:.600} != {wanted!r:.600}"
+        assert len(got) == len(wanted) and all(
+            map(same, got, wanted)
+        ), f"{got!r:.600} != {wanted!r:.600}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -16,7 +16,7 @@ from scoresheet.sources import archives as archives_module
 from scoresheet.sources import decoding
 from scoresheet.sources.archives import Archives
 from tests import whole_files
-from tests.samples import ARCHIVES, frames, game
+from tests.samples import ARCHIVES, game
 from tests.support import assert_same_rows, frame, read_rows
 
 ARCHIVE_JOBS = [
@@ -38,11 +38,15 @@ ARCHIVE_JOBS = [
 def as_files(contents):
     """Files by name as a listing finds them: the non-empty ones, numbered in order."""
     numbered = enumerate(sorted((name, data) for name, data in contents.items() if data), 1)
-    return [{"file_id": number, "file_name": name, "file_bytes": data} for number, (name, data) in numbered]
+    return [
+        {"file_id": number, "file_name": name, "file_bytes": data}
+        for number, (name, data) in numbered
+    ]
 
 
 def assert_scans_match(archives, files):
     assert_same_rows(archives.lines(), whole_files.scan_archive_lines(files))
+    assert_same_rows(archives.blocks(), whole_files.blocks(files))
     assert_same_rows(archives.header_blocks(), whole_files.scan_header_blocks(files))
     assert_same_rows(archives.records(), whole_files.scan_game_records(files))
 
@@ -63,7 +67,9 @@ def test_job_matches_whole_file_reading(spark, folders, data, name):
 
 
 @pytest.mark.parametrize("part_bytes", [None, 613])
-def test_files_in_storage_read_alike_however_they_are_divided(spark, archive_folder, tmp_path, part_bytes):
+def test_files_in_storage_read_alike_however_they_are_divided(
+    spark, archive_folder, tmp_path, part_bytes
+):
     archives = Archives.at(spark, archive_folder, part_bytes)
     assert_scans_match(archives.screen(str(tmp_path)), as_files(ARCHIVES))
     findings = check_integrity(archives, str(tmp_path / "check"))
@@ -109,17 +115,25 @@ def test_missing_input_is_refused(spark, tmp_path):
         Archives.at(spark, str(tmp_path / "absent"))
 
 
+def segments_of(text, part_bytes, unit):
+    for start in range(0, len(text), part_bytes):
+        end = min(start + part_bytes, len(text))
+        part = {"part_start": start, "part_end": end, "size_bytes": len(text), "compressed": False}
+        yield from decoding.segments(pa.BufferReader(text), part, unit, counted=True)
+
+
 @given(
-    pieces=st.lists(st.sampled_from([b"\n", b"\n\n", b"\r", b"\r\n", b"[Event ", b"x", b"[Ev"]), max_size=40),
+    pieces=st.lists(st.sampled_from([b"\n", b"\n\n", b"\r", b"[Event ", b"x", b"[Ev"])),
     part_bytes=st.integers(1, 30),
-    unit=st.sampled_from([decoding.LINES, decoding.GAMES, decoding.HEADER_BLOCKS]),
 )
-def test_parts_cover_the_text_once_and_cut_no_record(pieces, part_bytes, unit):
+def test_parts_cover_the_text_once_and_cut_no_record(pieces, part_bytes):
     text = b"".join(pieces)
-    parts = (
-        {"part_start": start, "part_end": min(start + part_bytes, len(text)), "size_bytes": len(text), "compressed": False}
-        for start in range(0, len(text), part_bytes)
-    )
-    found = [row for part in parts for row in decoding.segments(pa.BufferReader(text), part, unit, True)]
-    assert b"".join(row["data"] for row in found) == text
-    assert sum(row["records"] for row in found) == unit.count(text)
+    for unit in (decoding.LINES, decoding.GAMES, decoding.BLOCKS):
+        assert b"".join(row["data"] for row in segments_of(text, part_bytes, unit)) == text
+    records = {
+        decoding.LINES: text.splitlines(),
+        decoding.GAMES: [line for line in text.splitlines() if line.startswith(b"[Event ")],
+        decoding.HEADER_BLOCKS: [b for b in text.split(b"\n\n") if b.startswith(b"[Event ")],
+    }
+    for unit, expected in records.items():
+        assert sum(row["records"] for row in segments_of(text, part_bytes, unit)) == len(expected)

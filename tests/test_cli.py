@@ -30,7 +30,12 @@ def run(spark, capsys):
 @pytest.mark.parametrize(
     ("command", "options", "printed", "folder"),
     [
-        ("report", ["--min-bracket", 10], "|1400|Intermediate|33.33|33.33|33.33|15|", "top_openings"),
+        (
+            "report",
+            ["--min-bracket", 10],
+            "|1400|Intermediate|33.33|33.33|33.33|15|",
+            "top_openings",
+        ),
         ("convert", [], "30gameswritten", "games_csv"),
         ("convert", ["--by", "line", "--bare-moves"], "30gameswritten", "games_csv"),
         ("sample", [25], "25gameswritten", "ratings_csv"),

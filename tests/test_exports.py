@@ -18,23 +18,41 @@ from tests.support import assert_same_rows, frame, read_rows, rows_of, settings
 
 
 def csv_parts(path):
-    return [part.read_bytes().decode().split("\n")[:-1] for part in sorted(Path(path).glob("part-*"))]
+    return [
+        part.read_bytes().decode().split("\n")[:-1] for part in sorted(Path(path).glob("part-*"))
+    ]
 
 
 def test_cells_are_quoted_only_for_commas_and_quotes(spark, tmp_path):
-    cells = {"#1": "#1", " a ": " a ", "": "", "a,b": '"a,b"', 'q"r': '"q""r"', "\\": "\\", "NULL": "NULL"}
-    rows = frame(spark, "text string, place int", [(cell, place) for place, cell in enumerate(cells)])
+    cells = {
+        "#1": "#1",
+        " a ": " a ",
+        "": "",
+        "a,b": '"a,b"',
+        'q"r': '"q""r"',
+        "\\": "\\",
+        "NULL": "NULL",
+    }
+    rows = frame(
+        spark, "text string, place int", [(cell, place) for place, cell in enumerate(cells)]
+    )
     assert write_csv(rows, f"{tmp_path}/out", ["place"]) == len(cells)
-    assert csv_parts(f"{tmp_path}/out") == [["text,place", *(f"{cell},{place}" for place, cell in enumerate(cells.values()))]]
+    assert csv_parts(f"{tmp_path}/out") == [
+        ["text,place", *(f"{cell},{place}" for place, cell in enumerate(cells.values()))]
+    ]
     assert_same_rows(read_csv(spark, f"{tmp_path}/out", "text string, place int"), rows)
 
 
-@pytest.mark.parametrize("job", [exports.run_convert_archives_by_record, exports.run_convert_archives_by_line])
+@pytest.mark.parametrize(
+    "job", [exports.run_convert_archives_by_record, exports.run_convert_archives_by_line]
+)
 def test_games_read_back_in_order_and_replace_an_earlier_run(spark, folders, tmp_path, job):
     (tmp_path / "notes.txt").write_text("not the job's to remove")
     job(spark, folders["sf0.001"], str(tmp_path))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        games = [list(row[2:]) for row in sorted(job(spark, folders["awkward"], str(tmp_path)).collect())]
+        games = [
+            list(row[2:]) for row in sorted(job(spark, folders["awkward"], str(tmp_path)).collect())
+        ]
     parts = [list(csv.reader(part)) for part in csv_parts(tmp_path / "games_csv")]
     assert len(parts) > 1 and all(part[0] == list(EXPORT_HEADER) for part in parts)
     assert [row for part in parts for row in part[1:]] == games
@@ -43,7 +61,9 @@ def test_games_read_back_in_order_and_replace_an_earlier_run(spark, folders, tmp
 
 def test_converters_agree_on_well_formed_games_and_can_drop_comments(spark, tmp_path):
     text = "".join(game(number) for number in range(20))
-    lines = frame(spark, "pgn_lines", [(1, place << 17, line) for place, line in enumerate(text.split("\n"))])
+    lines = frame(
+        spark, "pgn_lines", [(1, place << 17, line) for place, line in enumerate(text.split("\n"))]
+    )
     assert exports.converter_disagreements(lines).isEmpty()
     export = exports.convert_by_line(lines, str(tmp_path), bare_moves=True)
     assert export.written == 20 and {row.moves for row in export.rows.collect()} == {"1. e4 e5 1-0"}
@@ -56,13 +76,17 @@ def test_a_rating_sample_is_a_prefix(spark, folders, tmp_path, limit):
     export = exports.sample_ratings(lines, str(tmp_path), limit)
     header = "game_number,result,white_elo,black_elo,average_elo"
     assert export.written == limit
-    assert csv_parts(export.path) == [[header, *(",".join(map(str, row)) for row in everything[:limit])]]
+    assert csv_parts(export.path) == [
+        [header, *(",".join(map(str, row)) for row in everything[:limit])]
+    ]
 
 
 def test_a_preview_stops_inside_a_later_file(spark, folders, tmp_path):
     archives = stored_archives(spark, folders["awkward"]).screen(str(tmp_path))
     export = exports.preview_lines(archives, str(tmp_path), limit=1000, width=12)
-    expected = whole_files.line_preview_export(read_rows(folders["awkward"], "archive_files"))[:1000]
+    expected = whole_files.line_preview_export(
+        read_rows(folders["awkward"], "archive_files")
+    )[:1000]
     [part] = csv_parts(export.path)
     assert list(csv.reader(part[1:])) == [[str(number), line[:12]] for number, line in expected]
 
@@ -73,7 +97,9 @@ def test_a_negative_limit_is_refused(spark, tmp_path):
 
 
 def test_a_stratified_sample_is_exact_in_size_unbiased_and_repeatable(spark, folders, tmp_path):
-    games, brackets, drawn = load_table(spark, folders["sf0.01"], "games"), defaultdict(list), defaultdict(list)
+    games, brackets, drawn = (
+        load_table(spark, folders["sf0.01"], "games"), defaultdict(list), defaultdict(list)
+    )
     for row in read_rows(folders["sf0.01"], "games"):
         if row["white_elo"] is not None and row["result"] in whole_files.FINISHED:
             brackets[int(row["white_elo"] / 100) * 100].append(row["game_id"])
@@ -84,6 +110,8 @@ def test_a_stratified_sample_is_exact_in_size_unbiased_and_repeatable(spark, fol
         assert len({row.game_id for row in drawn[bracket]} & set(ids)) == min(len(ids), 200)
         assert sum(row.weight for row in drawn[bracket]) == pytest.approx(len(ids))
         lower = set(sorted(ids)[: len(ids) // 2])
-        assert mean(row.game_id in lower for row in drawn[bracket]) == pytest.approx(len(lower) / len(ids), abs=0.12)
+        assert mean(row.game_id in lower for row in drawn[bracket]) == pytest.approx(
+            len(lower) / len(ids), abs=0.12
+        )
     assert_same_rows(exports.sample_brackets(games.repartition(5), str(tmp_path)).rows, sample)
     assert rows_of(exports.sample_brackets(games, str(tmp_path), seed=1).rows) != rows_of(sample)

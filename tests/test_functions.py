@@ -13,11 +13,20 @@ from tests.support import at, frame
 
 
 def apply(spark, function, kind, values):
-    return frame(spark, f"value {kind}", [(value,) for value in values]).select(function(F.col("value"))).toArrow()[0].to_pylist()
+    return (
+        frame(spark, f"value {kind}", [(value,) for value in values])
+        .select(function(F.col("value")))
+        .toArrow()[0]
+        .to_pylist()
+    )
 
 
 CASES = {
-    "bracket": (ratings.elo_bracket, "int", {799: 700, 800: 800, 1599: 1500, -50: 0, -150: -100, None: None}),
+    "bracket": (
+        ratings.elo_bracket,
+        "int",
+        {799: 700, 800: 800, 1599: 1500, -50: 0, -150: -100, None: None},
+    ),
     "floor": (lambda value: ratings.floor_to(value, 50), "int", {-1: -50, 49: 0, 50: 50}),
     "category": (
         lambda value: pace.time_category(pace.base_seconds(value)),
@@ -30,12 +39,20 @@ CASES = {
             **dict.fromkeys(["-", "300", "x+1", "+5", "99999999999+0", "", None], "Unknown"),
         },
     ),
-    "integer": (text.as_integer, "string", {"\v+07\n": 7, "1.0": None, "1\x1f": None, "2147483648": None}),
+    "integer": (
+        text.as_integer,
+        "string",
+        {"\v+07\n": 7, "1.0": None, "1\x1f": None, "2147483648": None},
+    ),
     "natural": (text.as_natural, "string", {"007": 7, "+7": None, "7\n": None, "": None}),
     "decimal": (text.as_decimal, "string", {" -1.5 ": -1.5, "1e3": None, "NaN": None, "15x": None}),
     "clean line": (text.clean_line, "string", {"\ufeff\ufeff\t a \r": "a", " \ufeffa": "\ufeffa"}),
     "invalid bytes": (text.decode_utf8, "binary", {b"a\x93b": "a\ufffdb", b"\xe2\x82": "\ufffd"}),
-    "line value": (tags.line_value, "string", {'[A "x\\"y"]': "x\\", '[A "open': "open", "[A x]": "", '"': ""}),
+    "line value": (
+        tags.line_value,
+        "string",
+        {'[A "x\\"y"]': "x\\", '[A "open': "open", "[A x]": "", '"': ""},
+    ),
     "outer value": (tags.outer_value, "string", {'[A "x\\"y"]': 'x\\"y', '[A "open': ""}),
     "sliced value": (
         lambda line: tags.sliced_value(line, "A"),
@@ -47,16 +64,42 @@ CASES = {
         "string",
         {'[A "x\\"y"]': "", '[A "1"] [A\t"2"]': "2", '[AB "1"]': ""},
     ),
-    "event value": (lambda header: tags.header_value(header, "Event"), "string", {'[Event "x"]': "x", "[Event x]": None}),
+    "event value": (
+        lambda header: tags.header_value(header, "Event"), "string", {
+            '[Event "x"]': "x",
+            "[Event x]": None,
+        }
+    ),
     "header integer": (
         lambda header: tags.header_integer(header, "A"),
         "string",
-        {'\n[A "1500"]\n[A "?"]': 1500, '\n[A "1"]\n[A "2147483648"]': 1, '\n[A "-2147483648': -(2**31), '\n[A "\n5"]': None},
+        {
+            '\n[A "1500"]\n[A "?"]': 1500,
+            '\n[A "1"]\n[A "2147483648"]': 1,
+            '\n[A "-2147483648': -(2**31),
+            '\n[A "\n5"]': None,
+        },
+    ),
+    "date": (
+        dates.parse_date,
+        "string",
+        {"2024.02.29": date(2024, 2, 29), "2023.02.29": None, "2024.2.9": None},
+    ),
+    "utc date": (
+        dates.utc_date,
+        "timestamp",
+        {at(microseconds=-1): date(2023, 12, 31), at(): date(2024, 1, 1)},
+    ),
+    "bare moves": (
+        movetext.strip_annotations,
+        "string",
+        {"1. e4 { x } 1... e5 1-0": "1. e4 e5 1-0", "": "", None: None},
+    ),
+    "clock": (
+        movetext.clock_seconds,
+        "string",
+        {"1:02:03": 3723, "": None, "99999999999:00:00": None},
     ),
-    "date": (dates.parse_date, "string", {"2024.02.29": date(2024, 2, 29), "2023.02.29": None, "2024.2.9": None}),
-    "utc date": (dates.utc_date, "timestamp", {at(microseconds=-1): date(2023, 12, 31), at(): date(2024, 1, 1)}),
-    "bare moves": (movetext.strip_annotations, "string", {"1. e4 { x } 1... e5 1-0": "1. e4 e5 1-0", "": "", None: None}),
-    "clock": (movetext.clock_seconds, "string", {"1:02:03": 3723, "": None, "99999999999:00:00": None}),
 }
 
 
@@ -67,15 +110,27 @@ def test_known_values(spark, name):
 
 
 def test_integer_pattern_ends_exactly_at_32_bits():
-    near_limits = [sign * 2**31 + step * 10**power for sign in (1, -1) for step in range(-9, 10) for power in range(10)]
+    near_limits = [
+        sign * 2**31 + step * 10**power
+        for sign in (1, -1)
+        for step in range(-9, 10)
+        for power in range(10)
+    ]
     for number in near_limits:
         assert bool(re.fullmatch(text.INT32_PATTERN, str(number))) == (-(2**31) <= number < 2**31)
 
 
 def test_percentages_take_exact_halves_up(spark):
-    pairs = [(part, total) for total in (160, 800, 4000) for part in range(total + 1)] + [(10**13, 3 * 10**13)]
-    rows = frame(spark, "part bigint, total bigint", pairs).select(outcomes.percent(F.col("part"), F.col("total")))
-    exact = [(Decimal(100 * part) / total).quantize(Decimal("0.01"), ROUND_HALF_UP) for part, total in pairs]
+    pairs = [
+        (part, total) for total in (160, 800, 4000) for part in range(total + 1)
+    ] + [(10**13, 3 * 10**13)]
+    rows = frame(spark, "part bigint, total bigint", pairs).select(
+        outcomes.percent(F.col("part"), F.col("total"))
+    )
+    exact = [
+        (Decimal(100 * part) / total).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        for part, total in pairs
+    ]
     assert [value for (value,) in rows.collect()] == list(map(float, exact))
 
 
@@ -86,7 +141,9 @@ def test_movetext_readers_agree_with_reading_token_by_token(spark):
             last = last if token[0] == "{" else token
             if re.match("[A-Za-z]", token):
                 found.append([token.rstrip("!?"), ""])
-            elif token[0] == "{" and found and (clock := re.search(r"\[%clk\s+(\d+:\d\d:\d\d)\]", token)):
+            elif token[0] == "{" and found and (
+                clock := re.search(r"\[%clk\s+(\d+:\d\d:\d\d)\]", token)
+            ):
                 found[-1][1] = found[-1][1] or clock[1]
         names, clocks = [name for name, _ in found], [clock for _, clock in found]
         bare = re.sub(r"\d+\.\.\.", " ", re.sub(r"\{[^}]*\}?", " ", moves))
@@ -103,7 +160,26 @@ def test_movetext_readers_agree_with_reading_token_by_token(spark):
             movetext.strip_annotations(moves),
         )
 
-    pieces = [" ", " ", "\n", "\v", "{", "}", "e4", "N", "é", "!", "?", "1", ".", "...", "$2", "[%clk 0:00:01]", "[%clk\n1:02:03]", "[%clk 0:0"]
+    pieces = [
+        " ",
+        " ",
+        "\n",
+        "\v",
+        "{",
+        "}",
+        "e4",
+        "N",
+        "é",
+        "!",
+        "?",
+        "1",
+        ".",
+        "...",
+        "$2",
+        "[%clk 0:00:01]",
+        "[%clk\n1:02:03]",
+        "[%clk 0:0",
+    ]
     dice = random.Random(11)
     texts = ["".join(dice.choices(pieces, k=dice.randrange(25))) for _ in range(20000)]
     for moves, found in zip(texts, apply(spark, by_library, "string", texts)):

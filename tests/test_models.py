@@ -9,7 +9,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoresheet.models import accounts, imputation, network, opening_book, outcomes, repertoires, strength
+from scoresheet.models import (
+    accounts,
+    imputation,
+    network,
+    opening_book,
+    outcomes,
+    repertoires,
+    strength,
+)
 from scoresheet.models.holdout import TRAIN_BEFORE, starts_before
 from scoresheet.operators import lookup
 from scoresheet.sources.tables import load_table
@@ -47,8 +55,12 @@ def newton(features, labels, penalty):
 def dense_strengths(games):
     games = contested(games)
     counts = Counter(name for game in games for name in game[:2])
-    features = np.array([[1, *((name == white) - (name == black) for name in counts)] for white, black, *_ in games])
-    edge, *strengths = newton(features, np.array([game[2] for game in games]), np.ones(len(counts) + 1))
+    features = np.array(
+        [[1, *((name == white) - (name == black) for name in counts)] for white, black, *_ in games]
+    )
+    edge, *strengths = newton(
+        features, np.array([game[2] for game in games]), np.ones(len(counts) + 1)
+    )
     return [
         (name, count, 1500 + 400 * float(value) / math.log(10), 1 / (1 + math.exp(-edge)))
         for (name, count), value in zip(counts.items(), strengths)
@@ -56,7 +68,9 @@ def dense_strengths(games):
 
 
 def dense_replay(games):
-    weeks, history, counts = defaultdict(lambda: defaultdict(list)), defaultdict(lambda: [1500.0]), Counter()
+    weeks, history, counts = (
+        defaultdict(lambda: defaultdict(list)), defaultdict(lambda: [1500.0]), Counter()
+    )
     for white, black, points, start in contested(games):
         if start:
             weeks[start.isocalendar()[:2]][white].append((black, points))
@@ -64,19 +78,31 @@ def dense_replay(games):
     for _, week in sorted(weeks.items()):
         before = {name: history[name][-1] for name in week}
         for name, results in week.items():
-            surplus = sum(points - 1 / (1 + 10 ** ((before[other] - before[name]) / 400)) for other, points in results)
+            surplus = sum(
+                points - 1 / (1 + 10 ** ((before[other] - before[name]) / 400))
+                for other, points in results
+            )
             history[name].append(before[name] + min(20, 400 / len(results)) * surplus)
             counts[name] += len(results)
-    return [(name, counts[name], len(ratings) - 1, ratings[-1], max(ratings[1:])) for name, ratings in history.items()]
+    return [
+        (name, counts[name], len(ratings) - 1, ratings[-1], max(ratings[1:]))
+        for name, ratings in history.items()
+    ]
 
 
 def dense_rank(games):
-    links = [(black, white) if points else (white, black) for white, black, points, _ in contested(games) if points != 0.5]
+    links = [
+        (black, white) if points else (white, black)
+        for white, black, points, _ in contested(games)
+        if points != 0.5
+    ]
     losses, wins = (Counter(names) for names in zip(*links))
     names = {*wins, *losses}
     prestige = dict.fromkeys(names, 1 / len(names))
     for _ in range(20):
-        received = dict.fromkeys(names, sum(prestige[name] for name in names - set(losses)) / len(names))
+        received = dict.fromkeys(
+            names, sum(prestige[name] for name in names - set(losses)) / len(names)
+        )
         for loser, winner in links:
             received[winner] += prestige[loser] / losses[loser]
         prestige = {name: 0.15 / len(names) + 0.85 * amount for name, amount in received.items()}
@@ -104,7 +130,12 @@ def test_iterative_job_matches_dense_calculation(spark, folders, data, job, dens
 def test_iterative_job_without_broadcasts(spark, too_many_to_broadcast, job, dense, tolerance):
     dice = random.Random(3)
     games = [
-        played(n, *dice.sample(["bot", "bot", "ann", "bob", "cy", ""], 2), dice.choice(list(POINTS)), at(days=n // 3))
+        played(
+            n,
+            *dice.sample(["bot", "bot", "ann", "bob", "cy", ""], 2),
+            dice.choice(list(POINTS)),
+            at(days=n // 3),
+        )
         for n in range(45)
     ]
     games.append(played(99, "unbeaten", "bot"))
@@ -113,7 +144,9 @@ def test_iterative_job_without_broadcasts(spark, too_many_to_broadcast, job, den
 
 def test_strengths_stay_finite_when_white_wins_every_game(spark):
     games = [played(number) for number in range(3)]
-    assert_same_rows(strength.fit_strengths(frame(spark, "games", games)), dense_strengths(games), 1e-6)
+    assert_same_rows(
+        strength.fit_strengths(frame(spark, "games", games)), dense_strengths(games), 1e-6
+    )
 
 
 def test_pools_follow_a_long_chain_and_a_hub(spark, too_many_to_broadcast):
@@ -130,10 +163,17 @@ def test_regression_matches_newtons_method(spark, folders, data):
     sql = r"""
         SELECT 1, (white_elo - black_elo) / 400, (white_elo + black_elo - 3000) / 800, base < 180,
                base BETWEEN 600 AND 1799, base >= 1800, base IS NULL, result = '1-0'
-        FROM (SELECT *, TRY_CAST(regexp_extract(time_control, '^\s*(\d+)\s*\+', 1) AS INT) AS base FROM games)
-        WHERE result IN ('1-0', '0-1') AND white_elo BETWEEN 1 AND 4000 AND black_elo BETWEEN 1 AND 4000
+        FROM (
+            SELECT *, TRY_CAST(regexp_extract(time_control, '^\s*(\d+)\s*\+', 1) AS INT) AS base
+            FROM games
+        )
+        WHERE result IN ('1-0', '0-1')
+          AND white_elo BETWEEN 1 AND 4000 AND black_elo BETWEEN 1 AND 4000
     """
-    *features, labels = ([float(value or 0) for value in column.to_pylist()] for column in run_sql(folders[data], sql).columns)
+    *features, labels = (
+        [float(value or 0) for value in column.to_pylist()]
+        for column in run_sql(folders[data], sql).columns
+    )
     weights = newton(np.array(features).T, np.array(labels), np.array([0.0] + [1.0] * 6))
     terms = ["intercept", "rating_gap", "rating_level", "Bullet", "Rapid", "Classical", "Unknown"]
     expected = [(term, math.exp(weight), len(labels)) for term, weight in zip(terms, weights)]
@@ -143,59 +183,96 @@ def test_regression_matches_newtons_method(spark, folders, data):
 def test_forecast_beats_the_baseline_and_ignores_later_results(spark, folders, tmp_path):
     games = load_table(spark, folders["sf0.01"], "games")
     rows, metrics = outcomes.forecast_outcomes(games, str(tmp_path))
-    losses = [-math.log(row[2 + list(POINTS).index(row.result)]) for row in rows.collect() if row.result in POINTS]
+    losses = [
+        -math.log(row[2 + list(POINTS).index(row.result)])
+        for row in rows.collect()
+        if row.result in POINTS
+    ]
     assert mean(losses) == pytest.approx(metrics["log_loss"])
     assert metrics["log_loss"] < 0.97 * metrics["baseline_log_loss"]
-    rewritten = games.withColumn("result", F.when(starts_before(TRAIN_BEFORE), F.col("result")).otherwise("0-1"))
+    rewritten = games.withColumn(
+        "result", F.when(starts_before(TRAIN_BEFORE), F.col("result")).otherwise("0-1")
+    )
     again = outcomes.forecast_outcomes(rewritten, str(tmp_path)).rows
     assert_same_rows(again.drop("result"), rows.drop("result"), 1e-6)
 
 
 def test_forecast_allows_for_results_it_never_saw(spark, tmp_path):
-    games = [played(1), played(2, result=None, started_at=TRAIN_BEFORE, white_elo=4000, black_elo=1, time_control=None)]
+    games = [
+        played(1),
+        played(
+            2, result=None, started_at=TRAIN_BEFORE, white_elo=4000, black_elo=1, time_control=None
+        ),
+    ]
     [row] = outcomes.forecast_outcomes(frame(spark, "games", games), str(tmp_path)).rows.collect()
     assert row.game_id == 2 and min(row[2:]) > 0 and sum(row[2:]) == pytest.approx(1)
 
 
 def test_imputation_beats_the_median_without_seeing_test_ratings(spark, folders, tmp_path):
-    games, stored = load_table(spark, folders["sf0.01"], "games"), read_rows(folders["sf0.01"], "games")
+    games, stored = (
+        load_table(spark, folders["sf0.01"], "games"), read_rows(folders["sf0.01"], "games")
+    )
     rows, metrics = imputation.impute_ratings(games, str(tmp_path))
     tested = rows.where("role = 'test'").collect()
     typical = median(game["white_elo"] for game in stored if game["white_elo"])
-    assert metrics["median_error"] == pytest.approx(median(abs(row.white_elo - row.estimated_elo) for row in tested), abs=1)
+    assert metrics["median_error"] == pytest.approx(
+        median(abs(row.white_elo - row.estimated_elo) for row in tested), abs=1
+    )
     assert metrics["median_error"] < 0.5 * median(abs(row.white_elo - typical) for row in tested)
-    assert rows.where("role = 'missing'").count() == sum(game["white_elo"] is None for game in stored)
-    hidden = games.withColumn("white_elo", F.when(~starts_before(TRAIN_BEFORE), 1).otherwise(F.col("white_elo")))
+    assert rows.where("role = 'missing'").count() == sum(
+        game["white_elo"] is None for game in stored
+    )
+    hidden = games.withColumn(
+        "white_elo", F.when(~starts_before(TRAIN_BEFORE), 1).otherwise(F.col("white_elo"))
+    )
     again = imputation.impute_ratings(hidden, str(tmp_path)).rows
-    assert_same_rows(again.select("game_id", "estimated_elo"), rows.select("game_id", "estimated_elo"))
+    assert_same_rows(
+        again.select("game_id", "estimated_elo"), rows.select("game_id", "estimated_elo")
+    )
 
 
 def test_imputation_falls_back_from_player_to_opponent_to_median(spark, tmp_path):
-    training = [played(n, f"w{n}", f"b{n}", white_elo=1000 * n, black_elo=500 * n) for n in (1, 2, 3)]
+    training = [
+        played(n, f"w{n}", f"b{n}", white_elo=1000 * n, black_elo=500 * n) for n in (1, 2, 3)
+    ]
     missing = [
         played(4, "b1", white_elo=None, started_at=None),
         played(5, "stranger", white_elo=None, black_elo=3000),
         {"game_id": 6},
     ]
     rows = imputation.impute_ratings(frame(spark, "games", training + missing), str(tmp_path)).rows
-    assert_same_rows(rows.select("game_id", "estimated_elo"), [(4, 500.0), (5, 4000.0), (6, 2000.0)])
+    assert_same_rows(
+        rows.select("game_id", "estimated_elo"), [(4, 500.0), (5, 4000.0), (6, 2000.0)]
+    )
 
 
 def test_opening_book_names_most_held_out_games(spark, folders, tmp_path):
     moves, games = (load_table(spark, folders["sf0.01"], name) for name in ("game_moves", "games"))
     rows, metrics = opening_book.name_openings(moves, games, str(tmp_path))
-    known = [row.actual_family == row.predicted_family for row in rows.collect() if row.actual_family]
+    known = [
+        row.actual_family == row.predicted_family for row in rows.collect() if row.actual_family
+    ]
     assert metrics["accuracy"] == pytest.approx(mean(known)) and mean(known) > 0.75
 
 
 def test_opening_book_goes_as_deep_as_lines_differ_and_knows_transpositions(spark, tmp_path):
     shared = " ".join(f"a{n}" for n in range(30))
-    lines = [(f"{shared} Qa1", "Deep A"), (f"{shared} Qb1", "Deep B"), ("e4 c5 Nf3", "Short"), ("e4 c5 d4", "Wide")]
+    lines = [
+        (f"{shared} Qa1", "Deep A"),
+        (f"{shared} Qb1", "Deep B"),
+        ("e4 c5 Nf3", "Short"),
+        ("e4 c5 d4", "Wide"),
+    ]
     known = [*lines, *lines, lines[3]]
     asked = [(f"{shared} Qb1 h6", "Deep B"), ("Nf3 c5 e4! d6", "Short"), ("{ no moves }", "Wide")]
-    games = [played(n, opening=family if n < len(known) else "?") for n, (_, family) in enumerate(known + asked)]
+    games = [
+        played(n, opening=family if n < len(known) else "?")
+        for n, (_, family) in enumerate(known + asked)
+    ]
     moves = [(n, text) for n, (text, _) in enumerate(known + asked)]
-    rows = opening_book.name_openings(frame(spark, "game_moves", moves), frame(spark, "games", games), str(tmp_path)).rows
+    rows = opening_book.name_openings(
+        frame(spark, "game_moves", moves), frame(spark, "games", games), str(tmp_path)
+    ).rows
     assert_same_rows(rows, [(n, None, family) for n, (_, family) in enumerate(asked, len(known))])
 
 
@@ -209,30 +286,41 @@ def test_clusters_are_tight_and_distances_exact(spark, folders, tmp_path):
         name: counts.total() for name, counts in families.items() if counts.total() >= 10
     }
     names = sorted(set().union(*families.values()))
-    points = np.array([[families[row.player][name] / row.white_games for name in names] for row in rows])
+    points = np.array(
+        [[families[row.player][name] / row.white_games for name in names] for row in rows]
+    )
     ids = np.array([row.cluster_id for row in rows])
     distances = np.array([((points - points[ids == n].mean(0)) ** 2).sum(1) for n in range(6)])
     own = distances[ids, range(len(rows))]
     assert [row.squared_distance for row in rows] == pytest.approx(list(own))
     assert own.sum() < 0.9 * ((points - points.mean(0)) ** 2).sum()
     assert (own <= distances.min(0) + 1e-12).mean() >= 0.95
-    means = spark.read.parquet(f"{tmp_path}/cluster_profiles").groupBy("cluster_id").sum("mean_share")
+    means = (
+        spark.read.parquet(f"{tmp_path}/cluster_profiles").groupBy("cluster_id").sum("mean_share")
+    )
     assert_same_rows(means, [(n, 1.0) for n in range(6)])
 
 
 def test_recommendations_are_untried_and_about_as_good_as_popularity(spark, folders, tmp_path):
     earlier, later, popularity = defaultdict(set), defaultdict(set), Counter()
     for game in read_rows(folders["sf0.1"], "games"):
-        if game["started_at"] and game["white_player"] != game["black_player"] and game["opening"] not in (None, "", "?"):
+        if game["started_at"] and game["white_player"] != game["black_player"] and game[
+            "opening"
+        ] not in (None, "", "?"):
             popularity[game["opening"]] += game["started_at"] < TRAIN_BEFORE
             for name in {game["white_player"], game["black_player"]} - {None}:
                 (earlier if game["started_at"] < TRAIN_BEFORE else later)[name].add(game["opening"])
     games = load_table(spark, folders["sf0.1"], "games").where(starts_before(TRAIN_BEFORE))
     rows = repertoires.recommend_openings(games, str(tmp_path)).collect()
-    assert sorted((row.player, row.rank) for row in rows) == [(name, n) for name in sorted(earlier) for n in range(1, 6)]
+    assert sorted((row.player, row.rank) for row in rows) == [
+        (name, n) for name in sorted(earlier) for n in range(1, 6)
+    ]
     assert not any(row.opening in earlier[row.player] for row in rows)
     popular = [opening for opening, _ in popularity.most_common()]
-    baseline = sum(len(later[name] & set([o for o in popular if o not in tried][:5])) for name, tried in earlier.items())
+    baseline = sum(
+        len(later[name] & set([o for o in popular if o not in tried][:5]))
+        for name, tried in earlier.items()
+    )
     # These players pick their favourites independently, so popularity is the best there is.
     assert sum(row.opening in later[row.player] for row in rows) > 0.95 * baseline
 
@@ -248,7 +336,9 @@ def test_recommendations_find_the_held_out_opening_of_a_style(spark, tmp_path):
             lines = [(f"{school}: line {line}", "1-0") for line in range(5) if line != member % 5]
             for opening, result in lines + [(f"{school}: a trap", "0-1")] * (member > 1):
                 games.append(played(len(games), name, None, result, opening=opening))
-    rows = repertoires.recommend_openings(frame(spark, "games", games), str(tmp_path), k=1, styles=3)
+    rows = repertoires.recommend_openings(
+        frame(spark, "games", games), str(tmp_path), k=1, styles=3
+    )
     assert_same_rows(rows.select("player", "opening"), held_out)
 
 
@@ -263,7 +353,15 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark):
             text.append(f"e4 {{ [%clk 0:{clocks[ply % 2] // 60:02}:{clocks[ply % 2] % 60:02}] }}")
         moves.append((len(games), " ".join(text)))
         start = start or at(days=dice.randrange(30), hours=dice.randrange(18, 22))
-        games.append(played(len(games), white, black or dice.choice(members), result or dice.choice(["1-0", "0-1"]), start))
+        games.append(
+            played(
+                len(games),
+                white,
+                black or dice.choice(members),
+                result or dice.choice(["1-0", "0-1"]),
+                start,
+            )
+        )
 
     for n in range(900):
         play(dice.choice(members))
@@ -275,10 +373,18 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark):
         play("ticker", steady=True)
         play("boosted", "donor", "1-0")
         play("boosted", result="0-1")
-    scored = accounts.score_accounts(frame(spark, "games", games), frame(spark, "game_moves", moves))
+    scored = accounts.score_accounts(
+        frame(spark, "games", games), frame(spark, "game_moves", moves)
+    )
     flagged = {row.player: row.main_signal for row in scored.where("flagged").collect()}
     assert flagged.pop("donor") in ("results", "feeding")
-    assert flagged == {"grinder": "volume", "owl": "sleepless", "prodigy": "results", "ticker": "metronome", "boosted": "feeding"}
+    assert flagged == {
+        "grinder": "volume",
+        "owl": "sleepless",
+        "prodigy": "results",
+        "ticker": "metronome",
+        "boosted": "feeding",
+    }
     [bracket] = accounts.outcomes_without_accounts(frame(spark, "games", games), scored).collect()
     assert (bracket.total_games, bracket.clean_games) == (len(games), 900)
 
@@ -286,5 +392,8 @@ def test_planted_accounts_are_flagged_for_the_right_reason(spark):
 def test_learned_jobs_cope_with_awkward_rows(spark, folders):
     data = folders["awkward"]
     assert accounts.run_unusual_accounts(spark, data).where("anomaly_score IS NULL").isEmpty()
-    assert repertoires.run_repertoire_clusters(spark, data).first().squared_distance == pytest.approx(0)
+    assert (
+        repertoires.run_repertoire_clusters(spark, data).first().squared_distance
+        == pytest.approx(0)
+    )
     assert not repertoires.run_opening_recommendations(spark, data).isEmpty()

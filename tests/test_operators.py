@@ -8,17 +8,28 @@ from pyspark.sql import functions as F
 
 from scoresheet.operators import lookup
 from scoresheet.operators.compare import diff_results
-from scoresheet.operators.ordering import RowOrder, carry_forward, group_offsets, number_sorted, running_total
+from scoresheet.operators.ordering import (
+    RowOrder,
+    carry_forward,
+    group_offsets,
+    number_sorted,
+    running_total,
+)
 from scoresheet.operators.ranking import top_k_per_group
 from scoresheet.operators.tiers import label_tiers, standard_tiers
 from tests.support import assert_same_rows, frame
 
 
-@pytest.fixture(params=[10**3, 10**7, 2**62 - 1], ids=["two chunks", "many chunks", "a chunk per row"])
+@pytest.fixture(
+    params=[10**3, 10**7, 2**62 - 1], ids=["two chunks", "many chunks", "a chunk per row"]
+)
 def groups(request):
     dice = random.Random(request.param)
     return {
-        name: [(place, dice.choice([None] * 9 + [place % 100])) for place in sorted(dice.sample(range(-request.param, request.param), size))]
+        name: [
+            (place, dice.choice([None] * 9 + [place % 100]))
+            for place in sorted(dice.sample(range(-request.param, request.param), size))
+        ]
         for name, size in (("hot", 400), ("small", 5), ("single", 1))
     }
 
@@ -30,7 +41,9 @@ def rows(spark, groups):
 
 
 def test_running_total(groups, rows):
-    totalled = running_total(rows, RowOrder.by_position("place", "name"), "total", F.zeroifnull("value"))
+    totalled = running_total(
+        rows, RowOrder.by_position("place", "name"), "total", F.zeroifnull("value")
+    )
     expected = [
         (name, *row, total)
         for name, members in groups.items()
@@ -51,7 +64,14 @@ def test_carry_forward(groups, rows):
 
 def test_salted_top_k(groups, rows):
     top = top_k_per_group(rows, ["name"], ["place"], 7, spread_by=F.col("place"))
-    assert_same_rows(top, [(name, *row, rank) for name, members in groups.items() for rank, row in enumerate(members[:7], 1)])
+    assert_same_rows(
+        top,
+        [
+            (name, *row, rank)
+            for name, members in groups.items()
+            for rank, row in enumerate(members[:7], 1)
+        ],
+    )
 
 
 def test_numbering_across_groups_and_by_text(spark):
@@ -62,7 +82,15 @@ def test_numbering_across_groups_and_by_text(spark):
 
 
 def test_tiers_are_half_open(spark):
-    labels = {700: "Beginner", 800: "Novice", 2400: "Master", 9900: "Master", 9999: None, -100: None, None: None}
+    labels = {
+        700: "Beginner",
+        800: "Novice",
+        2400: "Master",
+        9900: "Master",
+        9999: None,
+        -100: None,
+        None: None,
+    }
     brackets = frame(spark, "bracket int", [(bracket,) for bracket in labels])
     assert_same_rows(label_tiers(brackets, standard_tiers(spark), "bracket"), labels.items())
 

@@ -3,27 +3,47 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scoresheet.catalog import equivalent_sql
 from scoresheet.errors import CountMismatchError
 from scoresheet.operators.headers import block_features
 from scoresheet.operators.tiers import standard_tiers
 from scoresheet.plans import quality, reports
 from scoresheet.sources.tables import load_table
+from tests import whole_files
 from tests.samples import header
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, read_rows, run_sql, write_tables
 
-TOTALS = "elo_bracket int, time_category string, opening string, white_win bigint, black_win bigint, draw bigint"
+TOTALS = (
+    "elo_bracket int, time_category string, opening string, "
+    "white_win bigint, black_win bigint, draw bigint"
+)
 
 
 def test_minimums_are_strict(spark):
-    totals = frame(spark, TOTALS, [(100, "Blitz", None, 500, 0, 0), (100, "Blitz", "A", 500, 0, 0)] + [(200, "Blitz", None, 500, 0, 0), (200, "Blitz", "", 0, 500, 1)])
+    totals = frame(
+        spark,
+        TOTALS,
+        [(100, "Blitz", None, 500, 0, 0), (100, "Blitz", "A", 500, 0, 0)]
+        + [(200, "Blitz", None, 500, 0, 0), (200, "Blitz", "", 0, 500, 1)],
+    )
     assert_same_rows(reports.outcomes_by_elo(totals), [(200, 500, 500, 1, 1001, 49.95, 49.95, 0.1)])
     assert_same_rows(reports.top_openings(totals), [("Blitz", "", 501, 0, 0.0, 1)])
 
 
 def test_openings_tie_on_the_published_rate(spark):
-    records = {"higher": (33334, 66666), "popular": (100000, 200000), "b": (1000, 2000), "a": (1000, 2000)}
-    totals = frame(spark, TOTALS, [(0, "Rapid", name, won, lost, 0) for name, (won, lost) in records.items()])
-    assert [row.opening for row in reports.top_openings(totals).collect()] == ["popular", "higher", "a"]
+    records = {
+        "higher": (33334, 66666),
+        "popular": (100000, 200000),
+        "b": (1000, 2000),
+        "a": (1000, 2000),
+    }
+    totals = frame(
+        spark, TOTALS, [(0, "Rapid", name, won, lost, 0) for name, (won, lost) in records.items()]
+    )
+    assert (
+        [row.opening for row in reports.top_openings(totals).collect()]
+        == ["popular", "higher", "a"]
+    )
 
 
 def test_the_job_reads_once_and_prints_less_than_it_writes(spark, tmp_path, capsys):
@@ -34,7 +54,9 @@ def test_the_job_reads_once_and_prints_less_than_it_writes(spark, tmp_path, caps
             passes.add(batch.num_rows)
             yield batch
 
-    blocks = frame(spark, "pgn_blocks", [(n, 1, header(3, WhiteElo=100 * n, Opening=name)) for n in range(40)])
+    blocks = frame(
+        spark, "pgn_blocks", [(n, 1, header(3, WhiteElo=100 * n, Opening=name)) for n in range(40)]
+    )
     features = block_features(blocks.mapInArrow(counting, blocks.schema))
     stacked = reports.publish_reports(features, standard_tiers(spark), str(tmp_path), 0, 0)
     assert stacked.count() == 40 + 40 + 1 + 1 and passes.value == 40
@@ -46,8 +68,19 @@ def test_the_job_reads_once_and_prints_less_than_it_writes(spark, tmp_path, caps
     assert spark.read.parquet(f"{tmp_path}/outcomes_by_elo").count() == 0
 
 
+def test_reports_from_archives_equal_those_from_their_headers(spark, folders, tmp_path):
+    data = folders["sf0.01"]
+    records = whole_files.scan_game_records(read_rows(data, "archive_files"))
+    blocks = [(number, file_id, text) for number, (file_id, _, text, _) in enumerate(records)]
+    tables = write_tables(tmp_path, pgn_blocks=blocks, skill_tiers=read_rows(data, "skill_tiers"))
+    expected = run_sql(tables, equivalent_sql()["outcome_reports_job"])
+    assert_same_rows(reports.run_outcome_reports_from_archives(spark, data), expected)
+
+
 def test_reconciling_fails_when_the_report_loses_games(spark, folders, monkeypatch):
-    monkeypatch.setattr(quality, "block_features", lambda blocks: block_features(blocks).where("draw = 0"))
+    monkeypatch.setattr(
+        quality, "block_features", lambda blocks: block_features(blocks).where("draw = 0")
+    )
     with pytest.raises(CountMismatchError):
         quality.run_reconcile_game_counts(spark, folders["sf0.001"])
 
@@ -55,14 +88,20 @@ def test_reconciling_fails_when_the_report_loses_games(spark, folders, monkeypat
 def test_every_header_is_either_clean_or_quarantined(spark, folders, tmp_path):
     blocks = load_table(spark, folders["awkward"], "pgn_blocks")
     faulty = quality.quarantine_headers(blocks, str(tmp_path)).select("block_id").distinct()
-    clean, quarantined = (spark.read.parquet(f"{tmp_path}/headers/verdict={name}") for name in ("clean", "quarantine"))
-    headers = blocks.where(F.col("block_text").startswith("[Event ")).select("block_id", "block_text")
+    clean, quarantined = (
+        spark.read.parquet(f"{tmp_path}/headers/verdict={name}") for name in ("clean", "quarantine")
+    )
+    headers = (
+        blocks.where(F.col("block_text").startswith("[Event ")).select("block_id", "block_text")
+    )
     assert_same_rows(clean.union(quarantined).select("block_id", "header"), headers)
     assert_same_rows(quarantined.select("block_id"), faulty)
 
 
 def test_deduplicating_again_removes_nothing(spark, folders, tmp_path):
     first = quality.run_deduplicate_archive_games(spark, folders["awkward"], str(tmp_path))
-    kept = spark.read.parquet(f"{tmp_path}/unique_headers").selectExpr("block_id", "archive_id", "header AS block_text")
+    kept = spark.read.parquet(f"{tmp_path}/unique_headers").selectExpr(
+        "block_id", "archive_id", "header AS block_text"
+    )
     second = quality.deduplicate_games(kept, f"{tmp_path}/again")
     assert_same_rows(second.select("block_id", "copies"), first.select("block_id", F.lit(1)))

@@ -22,7 +22,10 @@ def test_tag_cardinality(spark, folders, data):
         FROM (SELECT unnest(string_split(block_text, chr(10))) AS line FROM pgn_blocks)
         WHERE tag <> '' GROUP BY tag
     """
-    expected = [(tag, lines, close_to(values)) for tag, lines, values in rows_of(run_sql(folders[data], sql))]
+    expected = [
+        (tag, lines, close_to(values))
+        for tag, lines, values in rows_of(run_sql(folders[data], sql))
+    ]
     assert rows_of(sketches.run_approx_tag_cardinality(spark, folders[data])) == expected
 
 
@@ -33,10 +36,16 @@ def test_active_players(spark, folders, data):
             days[game["started_at"].date()] += [game["white_player"], game["black_player"]]
 
     def active(end, length):
-        return len(set().union(*(names for day, names in days.items() if 0 <= (end - day).days < length)) - {None})
+        return len(
+            set().union(*(names for day, names in days.items() if 0 <= (end - day).days < length))
+            - {None}
+        )
 
     estimates = sketches.run_approx_active_players(spark, folders[data])
-    expected = [(day, len(days[day]) // 2, *(close_to(active(day, n)) for n in (1, 7, 30))) for day in sorted(days)]
+    expected = [
+        (day, len(days[day]) // 2, *(close_to(active(day, n)) for n in (1, 7, 30)))
+        for day in sorted(days)
+    ]
     assert sorted(estimates.collect()) == expected
     assert all("daily_players" in path for path in estimates.inputFiles())
 
@@ -46,7 +55,9 @@ def test_rating_quantiles(spark, folders, data):
     for game in read_rows(folders[data], "games"):
         if None not in (game["opening"], game["white_elo"]):
             openings[game["opening"]].append(game["white_elo"])
-    for opening, games, *estimates in sketches.run_approx_rating_quantiles(spark, folders[data]).collect():
+    for opening, games, *estimates in sketches.run_approx_rating_quantiles(
+        spark, folders[data]
+    ).collect():
         ratings = sorted(openings.pop(opening))
         assert games == len(ratings)
         for share, estimate in zip((0.1, 0.5, 0.9), estimates):

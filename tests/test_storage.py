@@ -46,14 +46,18 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_job_ends(spark):
 def test_an_uncommitted_version_is_invisible(spark, tmp_path):
     log = LogTable(spark, str(tmp_path), "id bigint")
     log.append(0, spark.range(2))
-    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/version=1")
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+        f"{tmp_path}/version=1"
+    )
     assert (log.next_version(), log.read().count()) == (1, 2)
     log.append(1, spark.range(3))
     assert (log.read().count(), log.read(before=1).count()) == (5, 2)
 
 
 def test_a_keyed_table_stays_right_across_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=3), {}
+    table, expected = KeyedTable(
+        spark, str(tmp_path), "key int, value int", ["key"], compact_every=3
+    ), {}
     for version in range(6):
         changes = dict.fromkeys([version, 2 * version % 5], version or None)
         table.upsert(version, frame(spark, table.schema, list(changes.items())))
@@ -92,7 +96,9 @@ def test_a_refresh_that_stops_half_way_leaves_no_trace(spark, tmp_path, monkeypa
 
 
 def test_staging_loads_each_file_once_even_after_a_stop(spark, folders, tmp_path, monkeypatch):
-    files, staged = read_rows(folders["awkward"], "archive_files"), loading.StagedGames(spark, str(tmp_path))
+    files, staged = (
+        read_rows(folders["awkward"], "archive_files"), loading.StagedGames(spark, str(tmp_path))
+    )
     everything = stored_archives(spark, folders["awkward"])
     first_load = staged.load(Archives.of(frame(spark, "archive_files", files[:2]))).count()
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
@@ -102,8 +108,13 @@ def test_staging_loads_each_file_once_even_after_a_stop(spark, folders, tmp_path
     staged.load(everything)
     assert staged.load(everything).isEmpty()
     assert_same_rows(staged.games().drop("month"), whole_files.stage_games_table(files))
-    assert staged.games().count() + staged.quarantined_games().dropna().count() == len(list(whole_files.numbered_games(files)))
-    assert {"month=2024-01", "month=2024-02", "month=undated"} <= {path.name for path in tmp_path.glob("games/*/*/*")}
+    assert (
+        staged.games().count() + staged.quarantined_games().dropna().count()
+        == len(list(whole_files.numbered_games(files)))
+    )
+    assert {"month=2024-01", "month=2024-02", "month=undated"} <= {
+        path.name for path in tmp_path.glob("games/*/*/*")
+    }
 
 
 def test_resplit_text_reads_back_whole_games_from_small_splits(spark, folders, tmp_path):
@@ -111,17 +122,27 @@ def test_resplit_text_reads_back_whole_games_from_small_splits(spark, folders, t
     loading.run_resplit_archives_by_day(spark, folders["awkward"], str(tmp_path))
     games = whole_files.numbered_games(read_rows(folders["awkward"], "archive_files"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 9973}):
-        texts = [row.game_text.rstrip("\n") for row in read_game_text(spark, f"{tmp_path}/game_text").collect()]
+        texts = [
+            row.game_text.rstrip("\n")
+            for row in read_game_text(spark, f"{tmp_path}/game_text").collect()
+        ]
     assert sorted(texts) == sorted("\n".join(game).rstrip("\n") for _, _, game in games)
 
 
 def test_resplit_fails_if_games_go_missing(spark, folders, monkeypatch):
-    monkeypatch.setattr(loading, "write_game_text", lambda games, path: write_game_text(games.limit(3), path))
+    monkeypatch.setattr(
+        loading, "write_game_text", lambda games, path: write_game_text(games.limit(3), path)
+    )
     with pytest.raises(CountMismatchError):
         loading.run_resplit_archives_by_day(spark, folders["awkward"])
 
 
 def test_malformed_export_lines_keep_their_text(spark, tmp_path):
     loading.load_exports(frame(spark, "export_lines", [(1, "a,b"), (2, ",,,,,,")]), str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/exports/status=malformed").select("line_id", "csv_line"), [(1, "a,b")])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/exports/status=ok").select("line_id", "event"), [(2, "")])
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/exports/status=malformed").select("line_id", "csv_line"),
+        [(1, "a,b")],
+    )
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/exports/status=ok").select("line_id", "event"), [(2, "")]
+    )

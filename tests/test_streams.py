@@ -55,7 +55,9 @@ class Inbox:
 
             batches.for_each_batch(stream, output, apply_and_fail, *args, **options)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="made-up crash"
+        ):
             for module in (archives, feed):
                 patch.setattr(module, "for_each_batch", crashing)
             self.run()
@@ -72,8 +74,12 @@ class Inbox:
 def three_batches(table, rows):
     if table == "pgn_lines":
         rows = sorted(rows, key=lambda row: (row["line_pos"], row["archive_id"]))
-        inside_headers = [n for n, row in enumerate(rows) if row["raw_pgn_line"].startswith("[BlackElo")]
-        one, two = inside_headers[len(inside_headers) // 3], inside_headers[len(inside_headers) // 2]
+        inside_headers = [
+            n for n, row in enumerate(rows) if row["raw_pgn_line"].startswith("[BlackElo")
+        ]
+        one, two = (
+            inside_headers[len(inside_headers) // 3], inside_headers[len(inside_headers) // 2]
+        )
         return rows[:one], rows[one:two], rows[two:]
     random.Random(7).shuffle(rows)
     resent = rows[:60] if table != "pgn_blocks" else []
@@ -83,7 +89,9 @@ def three_batches(table, rows):
 @pytest.mark.parametrize("name", SOURCES)
 def test_stream_survives_restarts(spark, folders, tmp_path, monkeypatch, name):
     data, table = folders["sf0.01"], SOURCES[name]
-    pq.write_table(arrow_table("skill_tiers", read_rows(data, "skill_tiers")), tmp_path / "skill_tiers.parquet")
+    pq.write_table(
+        arrow_table("skill_tiers", read_rows(data, "skill_tiers")), tmp_path / "skill_tiers.parquet"
+    )
     inbox = Inbox(spark, tmp_path, table, name)
     result = inbox.run_through(*three_batches(table, read_rows(data, table)), monkeypatch)
     assert_same_rows(result, run_sql(data, equivalent_sql()[name]))
@@ -103,7 +111,9 @@ def test_totals_are_published_after_every_batch(spark, folders, tmp_path):
     inbox = Inbox(spark, tmp_path, "pgn_blocks", "stream_bracket_outcomes")
     for rows in three_batches("pgn_blocks", read_rows(folders["sf0.001"], "pgn_blocks")):
         inbox.deliver(rows)
-    archives.follow_bracket_outcomes(stream_table(spark, str(tmp_path), "pgn_blocks", 1), inbox.output)
+    archives.follow_bracket_outcomes(
+        stream_table(spark, str(tmp_path), "pgn_blocks", batch_bytes=1), inbox.output
+    )
     totals = SnapshotTable(spark, f"{inbox.output}/bracket_totals", "total_games bigint")
     first, second, third = (totals.read(before=n).groupBy().sum().first()[0] for n in (1, 2, 3))
     assert 0 < first < second < third
@@ -118,17 +128,30 @@ def test_a_file_with_an_old_timestamp_is_still_read(spark, tmp_path):
     assert inbox.run().count() == 3
 
 
+def test_lines_out_of_order_stop_the_stream(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "pgn_lines", "stream_rating_pairs")
+    inbox.deliver([(1, 20, '[WhiteElo "1500"]')])
+    inbox.run()
+    inbox.deliver([(1, 10, '[Result "1-0"]')])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        inbox.run()
+
+
 def test_a_late_game_joins_two_sessions(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "game_feed", "stream_player_sessions")
 
     def sessions_after(*minutes):
-        inbox.deliver([delivered(n, played(n, black=None, started_at=at(minutes=n))) for n in minutes])
+        inbox.deliver(
+            [delivered(n, played(n, black=None, started_at=at(minutes=n))) for n in minutes]
+        )
         return inbox.run()
 
     def session(first, last, games):
         return "ann", at(minutes=first), at(minutes=last), games
 
-    assert_same_rows(sessions_after(0, 60, 91), [session(0, 0, 1), session(60, 60, 1), session(91, 91, 1)])
+    assert_same_rows(
+        sessions_after(0, 60, 91), [session(0, 0, 1), session(60, 60, 1), session(91, 91, 1)]
+    )
     assert_same_rows(sessions_after(30, 60), [session(0, 60, 3), session(91, 91, 1)])
     assert_same_rows(sessions_after(-30), [session(-30, 60, 4), session(91, 91, 1)])
 

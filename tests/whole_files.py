@@ -17,7 +17,11 @@ def is_zstd(stored):
 def content(stored):
     """A file's bytes by Arrow's decompressor, which the library does not use; None if damaged."""
     try:
-        return pa.CompressedInputStream(pa.BufferReader(stored), "zstd").read() if is_zstd(stored) else stored
+        return (
+            pa.CompressedInputStream(pa.BufferReader(stored), "zstd").read()
+            if is_zstd(stored)
+            else stored
+        )
     except OSError:
         return None
 
@@ -25,7 +29,11 @@ def content(stored):
 def readable(files):
     """``file_id`` and content without a byte order mark, in id order."""
     contents = sorted((file["file_id"], content(file["file_bytes"])) for file in files)
-    return [(file_id, data.removeprefix(b"\xef\xbb\xbf")) for file_id, data in contents if data is not None]
+    return [
+        (file_id, data.removeprefix(b"\xef\xbb\xbf"))
+        for file_id, data in contents
+        if data is not None
+    ]
 
 
 def lines_of(data):
@@ -71,7 +79,16 @@ def moment(text):
 
 
 def scan_archive_lines(files):
-    return [(file_id, *line) for file_id, data in readable(files) for line in enumerate(lines_of(data), 1)]
+    return [
+        (file_id, *line)
+        for file_id, data in readable(files)
+        for line in enumerate(lines_of(data), 1)
+    ]
+
+
+def blocks(files):
+    texts = ((file_id, data.decode(errors="replace")) for file_id, data in readable(files))
+    return [(file_id, block) for file_id, text in texts for block in text.split("\n\n") if block]
 
 
 def scan_header_blocks(files):
@@ -95,7 +112,9 @@ def repair_invalid_text(files):
 
 
 def line_preview_export(files):
-    return [(number, line[:200]) for number, (_, _, line) in enumerate(scan_archive_lines(files), 1)]
+    return [
+        (number, line[:200]) for number, (_, _, line) in enumerate(scan_archive_lines(files), 1)
+    ]
 
 
 def profile_archives(files):
@@ -103,7 +122,9 @@ def profile_archives(files):
     for file_id, data in readable(files):
         lines = lines_of(data)
         ratings = values(lines, "WhiteElo")
-        total = sum(float(text) for text in ratings if re.fullmatch(r" *[+-]?\d+(\.\d+)? *", text, re.ASCII))
+        total = sum(
+            float(text) for text in ratings if re.fullmatch(r" *[+-]?\d+(\.\d+)? *", text, re.ASCII)
+        )
         openings = [(count, name) for name, count in Counter(values(lines, "Opening")).items()]
         count, name = max(openings, default=(None, None))
         mean = total / len(ratings) if ratings else None
@@ -116,20 +137,29 @@ def convert_archives_by_record(files):
         for number, game in enumerate(games_of(lines), 1):
             header, movetext = halves(game)
             tags = dict(re.findall(r'\[(\w+)\s+"([^"]*)"\]', "\n".join(header), re.ASCII))
-            fields = (tags.get(tag, "") for tag in ("Event", "Site", "Date", "White", "Black", "Result"))
+            fields = (
+                tags.get(tag, "") for tag in ("Event", "Site", "Date", "White", "Black", "Result")
+            )
             yield file_id, number, *fields, movetext.replace("\n", " ")
 
 
 def rating_sample_strict(files):
     def latest(lines, tag):
-        line = next((line for line in reversed(lines) if line.startswith((f'[{tag} "', '[Event "'))), "")
+        line = next(
+            (line for line in reversed(lines) if line.startswith((f'[{tag} "', '[Event "'))), ""
+        )
         return line.partition('"')[2].rpartition('"')[0] if line.startswith(f"[{tag} ") else ""
 
     for file_id, data in readable(files):
         lines = [line.lstrip("\ufeff").strip(SPACE) for line in lines_of(data)]
-        so_far = (lines[: place + 1] for place, line in enumerate(lines) if line.startswith('[BlackElo "'))
+        so_far = (
+            lines[: place + 1] for place, line in enumerate(lines) if line.startswith('[BlackElo "')
+        )
         found = (
-            (latest(seen, "Result"), *(integer(latest(seen, tag), r"\d+") for tag in ("WhiteElo", "BlackElo")))
+            (
+                latest(seen, "Result"),
+                *(integer(latest(seen, tag), r"\d+") for tag in ("WhiteElo", "BlackElo")),
+            )
             for seen in so_far
         )
         pairs = [pair for pair in found if pair[0] in FINISHED and None not in pair]
@@ -143,7 +173,11 @@ def archive_integrity_check(files):
         if data is not None:
             valid = data.decode(errors="replace").encode() == data
             facts = [len(data), valid, data.startswith(b"\xef\xbb\xbf"), b"\r\n" in data]
-        earlier = [other["file_id"] for other in files if other["file_bytes"] == stored and other["file_id"] < file["file_id"]]
+        earlier = [
+            other["file_id"]
+            for other in files
+            if other["file_bytes"] == stored and other["file_id"] < file["file_id"]
+        ]
         misnamed = is_zstd(stored) != file["file_name"].endswith(".zst")
         codec = "zstd" if is_zstd(stored) else "plain"
         yield file["file_id"], codec, misnamed, data is not None, *facts, min(earlier, default=None)
@@ -154,11 +188,31 @@ def stage_games_table(files):
         header = halves(game)[0]
         site, white, black, result, clock, opening, date, time = (
             last_value(header, tag)
-            for tag in ("Site", "White", "Black", "Result", "TimeControl", "Opening", "UTCDate", "UTCTime")
+            for tag in (
+                "Site",
+                "White",
+                "Black",
+                "Result",
+                "TimeControl",
+                "Opening",
+                "UTCDate",
+                "UTCTime",
+            )
         )
         ratings = [last_value(header, tag, integer) for tag in ("WhiteElo", "BlackElo")]
         if None not in (ratings[0], result):
-            yield file_id, number, site, white, black, *ratings, result, clock, opening, moment(f"{date} {time}")
+            yield (
+                file_id,
+                number,
+                site,
+                white,
+                black,
+                *ratings,
+                result,
+                clock,
+                opening,
+                moment(f"{date} {time}"),
+            )
 
 
 def stream_archive_ingest(files):
@@ -166,9 +220,13 @@ def stream_archive_ingest(files):
         base = integer(clock.split("+")[0]) if "+" in (clock or "") else None
         if base is None:
             return "Unknown"
-        return ["Bullet", "Blitz", "Rapid", "Classical"][sum(base >= limit for limit in (180, 600, 1800))]
+        return ["Bullet", "Blitz", "Rapid", "Classical"][
+            sum(base >= limit for limit in (180, 600, 1800))
+        ]
 
-    counts = Counter((category(row[8]), row[7]) for row in stage_games_table(files) if row[7] in FINISHED)
+    counts = Counter(
+        (category(row[8]), row[7]) for row in stage_games_table(files) if row[7] in FINISHED
+    )
     for name in {name for name, _ in counts}:
         outcomes = [counts[name, result] for result in FINISHED]
         yield name, *outcomes, sum(outcomes)
