@@ -1,9 +1,9 @@
 """Finding accounts that look automated or manipulated, and checking reports without them.
 
-Each signal is scaled to standard deviations, and an account's score is its strongest one:
+Each signal is scaled like a number of standard deviations, and an account scores its strongest:
 
 * ``volume``: far more games in one day than others ever play.
-* ``sleepless``: play in far more hours of one day than others.
+* ``sleepless``: play in more hours of one day than leaves time to sleep.
 * ``results``: scoring far above or below what the ratings predict.
 * ``feeding``: such a surplus or deficit against a single opponent.
 * ``metronome``: thinking time that varies far less from move to move than that of others.
@@ -28,6 +28,8 @@ from scoresheet.sources.tables import load_table
 
 FLAG_SCORE = 4.0
 MIN_TIMED_PLIES = 10
+# Keen people do play in this many hours of a day; twice as many reach the flag.
+_LONG_DAY_HOURS = 8
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # Keeps a population that is nearly all alike from making outliers of small differences.
@@ -92,7 +94,6 @@ def score_accounts(games: DataFrame, moves: DataFrame, flag_score: float = FLAG_
     played = appearances(games)
     compared = {
         "volume": F.log("peak_daily_games"),
-        "sleepless": F.log("peak_daily_hours"),
         "metronome": -F.log(F.col("timing_variation") + 0.05),
     }
     accounts, quartiles = materialize_measuring(
@@ -102,7 +103,11 @@ def score_accounts(games: DataFrame, moves: DataFrame, flag_score: float = FLAG_
         **{name: F.percentile_approx(value, [0.25, 0.5, 0.75]) for name, value in compared.items()},
     )
     signals = {name: _standardised(value, quartiles[name]) for name, value in compared.items()}
-    signals |= {"results": F.abs("result_surprise"), "feeding": F.col("rival_surprise")}
+    signals |= {
+        "sleepless": (F.col("peak_daily_hours") - _LONG_DAY_HOURS) / 2,
+        "results": F.abs("result_surprise"),
+        "feeding": F.col("rival_surprise"),
+    }
     strongest = F.greatest(
         *(
             F.struct(F.zeroifnull(value).alias("score"), F.lit(name).alias("signal"))
@@ -139,9 +144,8 @@ def outcomes_without_accounts(games: DataFrame, accounts: DataFrame) -> DataFram
 
 def run_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts whose volume, results or move timing look automated or manipulated."""
-    return score_accounts(
-        load_table(spark, data_dir, "games"), load_table(spark, data_dir, "game_moves")
-    )
+    games, moves = load_table(spark, data_dir, "games"), load_table(spark, data_dir, "game_moves")
+    return score_accounts(games, moves)
 
 
 def run_outcomes_without_unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,11 +51,12 @@ def _links(records: DataFrame, players: DataFrame, count: int, lookup: Lookup) -
     )
     links = defeats.union(players.select(F.lit(_HUB), "node", F.lit(1 / count)))
     targets = players.select(F.col("node").alias("target"), "losses")
-    with_mirror = (
-        F.when(F.col("losses") == 0, F.array("target", F.lit(_HUB))).otherwise(F.array("target"))
-    )
-    return lookup.join(links, targets, "target").select(
-        "node", F.explode(with_mirror).alias("target"), "share"
+    mirrored, direct = F.array("target", F.lit(_HUB)), F.array("target")
+    return (
+        lookup.join(links, targets, "target")
+        .withColumn("target", F.explode(F.when(F.col("losses") == 0, mirrored).otherwise(direct)))
+        .groupBy("node", "target")
+        .agg(F.sum("share").alias("share"))
     )
 
 

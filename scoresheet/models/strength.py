@@ -25,7 +25,7 @@ from scoresheet.sources.tables import load_table
 log = logging.getLogger(__name__)
 
 MAX_PASSES = 1000
-# The fit ends when no strength is pulled further than this; 1e-7 is 0.00002 Elo points.
+# The fit by joins ends when no strength is pulled further than this, or 0.00002 Elo points.
 TOLERANCE = 1e-7
 
 # A week's gain per point above expectation, and the most that one week can move a rating.
@@ -85,13 +85,13 @@ def _fit_as_regression(
         fitIntercept=False,
         standardization=False,
         regParam=1 / (size["games"] + 1),
-        tol=TOLERANCE,
+        # Go on until doubles show no more progress, which may be logged as a failed line search.
+        tol=1e-12,
         maxIter=MAX_PASSES,
     )
     features = sparse_vector(size["players"] + 1, F.col("entries"))
-    coefficients = regression.fit(
-        materialize(examples.withColumn("features", features))
-    ).coefficients.toArray()
+    model = regression.fit(materialize(examples.withColumn("features", features).drop("entries")))
+    coefficients = model.coefficients.toArray()
     strengths = pa.table({"index": np.arange(len(coefficients)), "strength": coefficients})
     fitted = lookup.join(indexed, pairs.sparkSession.createDataFrame(strengths), "index")
     return fitted, float(coefficients[0])
@@ -105,15 +105,14 @@ def _slopes(pairs: DataFrame, point: DataFrame, edge: float, lookup: Lookup) ->
     lead = F.col("white_strength") - F.col("black_strength") + edge
     played, points, predicted = F.col("games"), F.col("white_points"), 1 / (1 + F.exp(-lead))
     loss = played * (F.greatest(lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))) - points * lead
+    excess = played * predicted - points
     names = F.array("white_player", "black_player", F.lit(None))
     terms = (
         lookup.join_sides(pairs, point, "strength")
         .select("*", F.posexplode(names).alias("role", "player"))
         .select(
             "player",
-            (
-                F.when(F.col("role") == 1, -1).otherwise(1) * (played * predicted - points)
-            ).alias("gradient"),
+            F.when(F.col("role") == 1, -excess).otherwise(excess).alias("gradient"),
             (played * predicted * (1 - predicted)).alias("curvature"),
             (loss / 3).alias("loss"),
         )

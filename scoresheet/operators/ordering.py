@@ -40,6 +40,10 @@ class RowOrder:
         """The columns that identify a chunk."""
         return [*self.keys, _CHUNK]
 
+    def chunked(self, rows: DataFrame) -> DataFrame:
+        """Mark each row with its chunk. Operators chained on marked rows share one shuffle."""
+        return rows if _CHUNK in rows.columns else rows.withColumn(_CHUNK, self.chunk)
+
     def earlier_rows(self) -> WindowSpec:
         """The rows of the same chunk that precede a row."""
         window = Window.partitionBy(*self.chunk_keys).orderBy(*self.columns)
@@ -53,7 +57,7 @@ class RowOrder:
 
 def running_total(rows: DataFrame, order: RowOrder, name: str, value: Column) -> DataFrame:
     """Add ``name``: the sum of an integer or boolean ``value`` up to and including each row."""
-    chunked = rows.withColumns({_CHUNK: order.chunk, name: value.cast("long")})
+    chunked = order.chunked(rows).withColumn(name, value.cast("long"))
     carried = chunked.groupBy(*order.chunk_keys).agg(
         F.sum(F.sum(name)).over(order.earlier_chunks()).alias("_carried")
     )
@@ -66,7 +70,7 @@ def running_total(rows: DataFrame, order: RowOrder, name: str, value: Column) ->
 
 def carry_forward(rows: DataFrame, order: RowOrder, **values: Column) -> DataFrame:
     """Add, under each name, the latest non-null value of its column on an earlier row."""
-    chunked = rows.withColumns({_CHUNK: order.chunk, **values})
+    chunked = order.chunked(rows).withColumns(values)
     place = F.struct(*order.columns)
     latest = {name: F.max_by(name, F.when(F.col(name).isNotNull(), place)) for name in values}
     carried = chunked.groupBy(*order.chunk_keys).agg(

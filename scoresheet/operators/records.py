@@ -72,9 +72,11 @@ def assign_games(lines: DataFrame) -> DataFrame:
         .where(line != "")
         .withColumn("is_tag", line.startswith("["))
     )
-    linked = carry_forward(filled, line_order(), follows_tag=is_tag)
+    order = line_order()
+    linked = carry_forward(order.chunked(filled), order, follows_tag=is_tag)
     starts = F.col("follows_tag").isNull() | (is_tag & ~F.col("follows_tag"))
-    return running_total(linked, line_order(), "game_number", starts).drop("follows_tag")
+    numbered = running_total(linked, order, "game_number", starts)
+    return numbered.select(*filled.columns, "game_number")
 
 
 def assemble_games(lines: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoresheet.errors import CountMismatchError
@@ -14,13 +13,15 @@ from scoresheet.functions.tags import first_value, header_value, starts_game
 from scoresheet.operators.headers import has_required_fields, with_game_fields
 from scoresheet.operators.projection import with_costly_columns
 from scoresheet.operators.records import EXPORT_FIELDS, EXPORT_HEADER
-from scoresheet.sources.archives import UNREADABLE_SCHEMA, Archives, stored_archives
+from scoresheet.sources.archives import CHECKED_PART_SCHEMA, Archives, is_damaged, stored_archives
 from scoresheet.sources.csv_files import has_cells, raw_cells, unquote
 from scoresheet.sources.game_text import UNDATED, read_game_lines, write_game_text
 from scoresheet.sources.storage import job_folder, materialize_measuring, write_table
 from scoresheet.sources.tables import load_table
 from scoresheet.sources.versioned import LogTable
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
 STAGED_GAME_SCHEMA = (
     "file_id bigint, game_number bigint, site string, white_player string, black_player string, "
     "white_elo int, black_elo int, result string, time_control string, opening string, "
@@ -31,49 +32,55 @@ STAGED_GAME_SCHEMA = (
 class StagedGames:
     """A typed game table, divided by month of play, into which each archive file is loaded once.
 
-    Games that lack a required field land beside the others under ``status=quarantined``, with
-    their raw header. A load counts only once the list of its files is written, which comes
-    last; so a load that stops half-way stays invisible, and the next one takes its place.
+    Unreadable files, and games that lack a required field, land beside the others under
+    ``status=quarantined``; such games keep their raw header. A load first lists its files and
+    counts only once its games are written too. So a load that stops half-way stays invisible,
+    and the next one takes its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{STAGED_GAME_SCHEMA}, header string, status string, month string"
         self._games = LogTable(spark, f"{folder}/games", schema)
-        self._unreadable = LogTable(spark, f"{folder}/quarantined_files", UNREADABLE_SCHEMA)
-        self._loaded = LogTable(spark, f"{folder}/loaded_files", "file_id bigint")
+        self._files = LogTable(spark, f"{folder}/files", f"{CHECKED_PART_SCHEMA}, status string")
 
     def load(self, archives: Archives, version: int | None = None) -> DataFrame:
         """Add the games of files that no earlier load has seen, and return the added games."""
-        version = self._loaded.next_version() if version is None else version
-        unseen = archives.parts.join(self._loaded.read(before=version), "file_id", "left_anti")
-        readable = replace(archives, parts=unseen).screen_into(
-            partial(self._unreadable.append, version)
-        )
+        version = self._games.next_version() if version is None else version
+
+        def list_files(checked: DataFrame) -> DataFrame:
+            return self._files.append(version, _judged(checked, ~is_damaged()), "status")
+
+        unseen = archives.parts.join(self._files.read(before=version), "file_id", "left_anti")
+        readable = replace(archives, parts=unseen).screen_into(list_files)
+        # Removing a file that came twice shuffles all files' bytes, so look at the list first.
+        keys = ["file_id", "part_start"]
+        if not self._files.added(version).groupBy(*keys).count().where("count > 1").isEmpty():
+            readable = replace(readable, parts=readable.parts.dropDuplicates(keys))
         # Rebalancing keeps files large without sending a busy month through one task.
         games = _typed_games(readable.records()).hint("rebalance", "status", "month")
         added = self._games.append(version, games, "status", "month")
-        self._loaded.append(version, unseen.where(F.col("part_start") == 0))
-        return _with_status(added, "accepted").drop("header", "month")
+        return _with_status(added, ACCEPTED).drop("header", "month")
 
     def games(self) -> DataFrame:
         """All accepted games, with the ``month`` (yyyy-MM) by which a filter can skip folders."""
-        return _with_status(self._committed(self._games), "accepted").drop("header")
+        return _with_status(self._games.read(), ACCEPTED).drop("header")
 
     def quarantined_games(self) -> DataFrame:
         """``file_id``, ``game_number`` and raw ``header`` of the games that were set aside."""
-        quarantined = _with_status(self._committed(self._games), "quarantined")
+        quarantined = _with_status(self._games.read(), QUARANTINED)
         return quarantined.select("file_id", "game_number", "header")
 
     def quarantined_files(self) -> DataFrame:
         """The files of which no game was loaded because they are truncated or corrupt."""
-        return self._committed(self._unreadable)
+        return _with_status(self._files.read(before=self._games.next_version()), QUARANTINED)
 
-    def _committed(self, table: LogTable) -> DataFrame:
-        return table.read(before=self._loaded.next_version())
 
+def _judged(rows: DataFrame, accepted: Column) -> DataFrame:
+    return rows.withColumn("status", F.when(accepted, ACCEPTED).otherwise(QUARANTINED))
 
-def _with_status(games: DataFrame, status: str) -> DataFrame:
-    return games.where(F.col("status") == status).drop("status")
+
+def _with_status(rows: DataFrame, status: str) -> DataFrame:
+    return rows.where(F.col("status") == status).drop("status")
 
 
 def _typed_games(records: DataFrame) -> DataFrame:
@@ -87,16 +94,11 @@ def _typed_games(records: DataFrame) -> DataFrame:
     }
     month = F.substring(utc_date(F.col("started_at")).cast("string"), 1, 7)
     return (
-        with_game_fields(records.drop("movetext"))
+        _judged(with_game_fields(records.drop("movetext")), accepted)
         .withColumns({name: header_value(header, tag) for name, tag in tags.items()})
         .withColumn("started_at", parse_instant(F.col("date"), F.col("time")))
-        .withColumns(
-            {
-                "header": F.when(~accepted, header),
-                "status": F.when(accepted, "accepted").otherwise("quarantined"),
-                "month": F.coalesce(month, F.lit(UNDATED)),
-            }
-        )
+        .withColumn("month", F.coalesce(month, F.lit(UNDATED)))
+        .withColumn("header", F.when(~accepted, header))
         .drop("date", "time")
     )
 

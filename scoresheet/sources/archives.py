@@ -47,7 +47,9 @@ MIN_SPREAD_BYTES = 16 << 20
 
 _ALL = 2**30
 
-UNREADABLE_SCHEMA = "file_id bigint, file_name string, part_start bigint, problem string"
+CHECKED_PART_SCHEMA = (
+    "file_id bigint, file_name string, part_start bigint, text_bytes bigint, problem string"
+)
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_SCHEMA = "file_id bigint, file_name string, size_bytes bigint, compressed boolean"
 _SEGMENT_SCHEMA = (
@@ -116,24 +118,24 @@ class Archives:
 
     def screen(self, output: str) -> Archives:
         """Keep the readable files, and list truncated or corrupt ones under ``output``."""
-        return self.screen_into(partial(write_table, path=f"{output}/unreadable_files"))
+        path = f"{output}/unreadable_files"
+        return self.screen_into(lambda checked: write_table(checked.where(is_damaged()), path))
 
-    def screen_into(self, quarantine: Callable[[DataFrame], DataFrame]) -> Archives:
-        """``screen``, with a function that stores the damaged parts and returns them as stored.
+    def screen_into(self, store: Callable[[DataFrame], DataFrame]) -> Archives:
+        """``screen``, with a function that stores the checked parts, at least the damaged ones.
 
         The same pass measures the text. If one part holds more than a core's share, its task
         would outlast all others, so later scans spread the segments out before parsing them.
         """
+        compressed_only = replace(self, parts=self._without_plain_bytes())
         checked, seen = observed(
-            replace(self, parts=self._without_plain_bytes())._apply(
-                decoding.verify, f"{UNREADABLE_SCHEMA}, text_bytes bigint"
-            ),
-            damaged=F.count("problem"),
-            example=F.min(F.when(F.col("problem").isNotNull(), F.col("file_name"))),
-            total=F.coalesce(F.sum("text_bytes"), F.lit(0)),
-            largest=F.coalesce(F.max("text_bytes"), F.lit(0)),
+            compressed_only._apply(decoding.verify, CHECKED_PART_SCHEMA),
+            damaged=F.count_if(is_damaged()),
+            example=F.min(F.when(is_damaged(), F.col("file_name"))),
+            total=F.zeroifnull(F.sum("text_bytes")),
+            largest=F.zeroifnull(F.max("text_bytes")),
         )
-        unreadable = quarantine(checked.where(F.col("problem").isNotNull()).drop("text_bytes"))
+        unreadable = store(checked).where(is_damaged())
         found, parts = seen.get, self.parts
         if found["damaged"]:
             log.warning("unreadable archive parts: %(damaged)d, such as in %(example)s", found)
@@ -254,6 +256,11 @@ class Archives:
         return segments.repartition("file_id", "part_start", "segment") if self.spread else segments
 
 
+def is_damaged() -> Column:
+    """Whether a checked part could not be decompressed."""
+    return F.col("problem").isNotNull()
+
+
 def list_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """The files at ``path`` as rows for ``Archives.listed``, or a stream of those that arrive.
 

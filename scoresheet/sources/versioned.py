@@ -64,6 +64,10 @@ class LogTable(VersionedTable):
         """Add ``rows`` and return them as stored."""
         return self._write(version, rows, partition_by)
 
+    def added(self, version: int) -> DataFrame:
+        """The rows of one version."""
+        return self._read([version]).drop("version")
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that versions below ``before`` added."""
         return self._read(self.versions(before)).drop("version")

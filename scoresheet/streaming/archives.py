@@ -32,9 +32,6 @@ def ingest_archives(files: DataFrame, output: str, every: str | None = None) ->
     as_archives = Archives.of if "file_bytes" in files.columns else Archives.listed
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        # Removing repeats within a batch shuffles the files' bytes, so look at their ids first.
-        if not batch.groupBy("file_id").count().where(F.col("count") > 1).isEmpty():
-            batch = batch.dropDuplicates(["file_id"])
         added = game_features(staged.load(as_archives(batch), version))
         counts = (
             added.groupBy("time_category").agg(*count_outcomes()).union(totals.read(before=version))

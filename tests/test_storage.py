@@ -102,7 +102,7 @@ def test_staging_loads_each_file_once_even_after_a_stop(spark, folders, tmp_path
     everything = stored_archives(spark, folders["awkward"])
     first_load = staged.load(Archives.of(frame(spark, "archive_files", files[:2]))).count()
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        fail_on_writing(patch, "loaded_files")
+        fail_on_writing(patch, "games")
         staged.load(everything)
     assert staged.games().count() == first_load
     staged.load(everything)
