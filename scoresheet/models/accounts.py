@@ -132,13 +132,12 @@ def outcomes_without_accounts(games: DataFrame, accounts: DataFrame) -> DataFram
     marked = Lookup.measure(flagged, "player", "games").join_sides(features, flagged, "flagged")
     clean, won = F.coalesce("white_flagged", "black_flagged").isNull(), F.col("result") == WHITE_WIN
     clean_games = F.count_if(clean)
+    clean_rate = F.when(clean_games > 0, percent(F.count_if(won & clean), clean_games))
     return marked.groupBy("elo_bracket").agg(
         F.count("*").alias("total_games"),
         percent(F.count_if(won), F.count("*")).alias("white_win_pct"),
         clean_games.alias("clean_games"),
-        F.when(clean_games > 0, percent(F.count_if(won & clean), clean_games)).alias(
-            "clean_white_win_pct"
-        ),
+        clean_rate.alias("clean_white_win_pct"),
     )
 
 

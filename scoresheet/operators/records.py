@@ -52,6 +52,11 @@ def _joined_in_order(line: Column, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(placed))["text"], separator)
 
 
+def _last_in_order(value: Column) -> Column:
+    """An aggregate that gives a game's last non-null ``value`` in file order, or else ''."""
+    return F.coalesce(F.max_by(value, F.when(value.isNotNull(), F.col("line_pos"))), F.lit(""))
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """``archive_id``, ``game_number``, ``header`` and ``movetext``, cutting at each Event line."""
     line = F.col("raw_pgn_line")
@@ -83,12 +88,7 @@ def assemble_games(lines: DataFrame) -> DataFrame:
     """``archive_id``, ``game_number`` and ``EXPORT_FIELDS`` of the games of ``assign_games``."""
     line = F.col("line")
     values = {tag.lower(): sliced_value(line, tag) for tag in EXPORT_TAGS}
-    last_values = [
-        F.coalesce(
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_pos"))), F.lit("")
-        ).alias(name)
-        for name in values
-    ]
+    last_values = [_last_in_order(F.col(name)).alias(name) for name in values]
     moves = _joined_in_order(F.when(~F.col("is_tag"), line), " ").alias("moves")
     exported = ~F.col("is_tag") | F.coalesce(*values).isNotNull()
     games = (

@@ -139,6 +139,7 @@ def outcome_dependence_test(games: DataFrame) -> DataFrame:
     terms = [F.try_divide((F.col(name) - count) ** 2, count) for name, count in expected.items()]
     rows, columns = F.count("*"), sum((F.sum(name) > 0).cast("long") for name in results)
     chi_square, total = F.sum("term"), F.sum("total_games")
+    greatest_chi_square = total * (F.least(rows, columns) - 1)
     return (
         tables.withColumn("term", sum(F.zeroifnull(term) for term in terms))
         .groupBy("factor")
@@ -146,9 +147,7 @@ def outcome_dependence_test(games: DataFrame) -> DataFrame:
             total.alias("games"),
             chi_square.alias("chi_square"),
             ((rows - 1) * (columns - 1)).alias("degrees_of_freedom"),
-            F.sqrt(
-                F.try_divide(chi_square, total * (F.least(rows, columns) - 1))
-            ).alias("cramers_v"),
+            F.sqrt(F.try_divide(chi_square, greatest_chi_square)).alias("cramers_v"),
         )
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,9 +57,8 @@ def outcomes_with_tier(
 ) -> DataFrame:
     """The rates of ``outcomes_by_elo``, each bracket labelled with its skill tier, if any."""
     labelled = label_tiers(outcomes_by_elo(features, min_games), tiers, "elo_bracket")
-    return labelled.select(
-        "elo_bracket", "tier_label", *_RATES, "total_games"
-    ).orderBy("elo_bracket")
+    columns = ("elo_bracket", "tier_label", *_RATES, "total_games")
+    return labelled.select(*columns).orderBy("elo_bracket")
 
 
 def top_openings(features: DataFrame, k: int = 3, min_games: int = MIN_OPENING_GAMES) -> DataFrame:
@@ -109,10 +108,11 @@ class Report:
         print(self.name)
         self.rows.orderBy(*self.order).show(self.print_limit, truncate=False)
 
-    def numbered(self) -> DataFrame:
-        """The rows with the ``report`` name and their ``row_position``, counted from 1."""
+    def stackable(self) -> DataFrame:
+        """The rows with the ``report`` name, ``row_position`` from 1, and ``total_games``."""
         position = F.row_number().over(Window.orderBy(*self.order))
-        return self.rows.withColumns({"report": F.lit(self.name), "row_position": position})
+        numbered = self.rows.withColumns({"report": F.lit(self.name), "row_position": position})
+        return numbered.withColumnRenamed("games_played", "total_games")
 
 
 def publish_reports(
@@ -159,13 +159,8 @@ def publish_reports(
         published = list(pool.map(lambda publish: publish(output), tasks))
     for report in published:
         report.show()
-    stacked = reduce(
-        lambda above, below: above.unionByName(below, allowMissingColumns=True),
-        (
-            report.numbered().withColumnRenamed("games_played", "total_games")
-            for report in published
-        ),
-    )
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    stacked = reduce(stack, (report.stackable() for report in published))
     return stacked.select("report", "row_position", *_STACKED_COLUMNS)
 
 

@@ -48,12 +48,8 @@ def active_players(sketches: DataFrame, periods: tuple[int, ...] = ACTIVE_PERIOD
     """Distinct players in the calendar days that end on each date, from daily sketches alone."""
     age = F.col("age")
     reach = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))))
-    estimates = [
-        F.hll_sketch_estimate(
-            F.hll_union_agg(F.when(age < days, F.col("players")), True)
-        ).alias(f"players_{days}d")
-        for days in periods
-    ]
+    unions = {days: F.hll_union_agg(F.when(age < days, F.col("players")), True) for days in periods}
+    estimates = [F.hll_sketch_estimate(unions[days]).alias(f"players_{days}d") for days in periods]
     return (
         reach.groupBy(F.date_add("game_date", age).alias("game_date"))
         .agg(F.sum(F.when(age == 0, F.col("games"))).alias("games"), *estimates)

@@ -24,6 +24,7 @@ FRAME_MAGIC = "28B52FFD"
 ZSTD_MAGIC_PATTERN = f"{FRAME_MAGIC}|5[0-9A-F]2A4D18"
 
 SEGMENT_BYTES = 1 << 20
+MAX_RECORD_BYTES = 2**31 - 1
 _READ_BYTES = 4 << 20
 _BATCH_BYTES = 8 << 20
 # Compressed input is fed in small pieces, because a piece can grow many thousandfold.
@@ -110,6 +111,8 @@ def _cut(chunks: Iterable[bytes], unit: Unit, first_bytes: int) -> Iterator[byte
             yield bytes(memoryview(pending)[: boundary.end()])
             del pending[: boundary.end()]
             search_from = SEGMENT_BYTES
+        if len(pending) > MAX_RECORD_BYTES:
+            raise ValueError("a record is too long for one row; is CRLF text being cut by block?")
         search_from = max(search_from, len(pending) - len(_EVENT))
     yield bytes(pending)
 

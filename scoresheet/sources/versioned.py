@@ -11,8 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoresheet.operators.ranking import greatest_per_key
@@ -109,17 +108,20 @@ class KeyedTable(VersionedTable):
             changes = self._overlay(self.read(before=version), changes)
         self._write(version, changes)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, or the one that was current before version ``before``."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The current row of each key, or the one that was current before version ``before``.
+
+        ``where`` goes straight to the scans, so that Parquet statistics can skip most of the
+        table. Once it holds for a key's row, it must hold for that key's later rows too.
+        """
         versions = self.versions(before)
         whole = max(versions, default=0) // self.compact_every * self.compact_every
         live = [version for version in versions if version >= whole]
-        base = self._read(live[:1]).drop("version")
+        base = self._read(live[:1]).where(where).drop("version")
         if len(live) <= 1:
             return base
-        return self._overlay(
-            base, greatest_per_key(self._read(live[1:]), self.keys, F.col("version"))
-        )
+        changes = self._read(live[1:]).where(where)
+        return self._overlay(base, greatest_per_key(changes, self.keys, "version"))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         kept = base.join(changes, self.keys, "left_anti")

@@ -4,6 +4,6 @@ Each job keeps its stream checkpoint and its tables in one output folder. Starte
 folder it resumes where it stopped, and neither loses nor repeats input.
 
 None of them uses a watermark, because games are reported days late and must still count. What a
-job has to remember for ever lives in Parquet tables, of which a batch reads only the rows that
-it touches. Spark's state store holds only totals per bracket or player.
+job has to remember for ever lives in Parquet tables, of which a batch reads only the days or
+ids that it touches. Spark's state store holds only totals per bracket or player.
 """

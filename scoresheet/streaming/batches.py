@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,14 @@ def for_each_batch(
     writer.option("checkpointLocation", f"{output}/checkpoint").start().awaitTermination()
 
 
+class Admitted(NamedTuple):
+    """A batch's new rows, the logged rows that it was compared with, and the days it touches."""
+
+    unseen: DataFrame
+    earlier: DataFrame
+    days: list[int]
+
+
 class SeenLog:
     """A log that takes each distinct row once, however far apart its copies arrive.
 
@@ -43,21 +52,15 @@ class SeenLog:
         self._log = LogTable(spark, path, f"{schema}, day bigint")
         self._keys, self._time = list(keys), time
 
-    def admit(
-        self, batch: DataFrame, version: int, reach_days: int = 0
-    ) -> tuple[DataFrame, DataFrame]:
-        """Log the batch's unseen rows.
-
-        Returns those, and the rows logged earlier within ``reach_days`` of the batch's days.
-        """
-        dated = batch.withColumn(
-            "day", time_slot(F.col(self._time), DAY)
-        ).select(*self._log.columns)
+    def admit(self, batch: DataFrame, version: int, reach_days: int = 0) -> Admitted:
+        """Log the batch's unseen rows, comparing it with its own days and ``reach_days`` more."""
+        day = time_slot(F.col(self._time), DAY)
+        dated = batch.withColumn("day", day).select(*self._log.columns)
         distinct, found = materialize_measuring(dated.distinct(), days=F.collect_set("day"))
         near = {day + step for day in found["days"] for step in range(-reach_days, reach_days + 1)}
         earlier = self._log.read(before=version).where(F.col("day").isin(sorted(near)))
         unseen = distinct.join(earlier, self._keys, "left_anti").sortWithinPartitions("day")
-        return self._log.append(version, unseen), earlier
+        return Admitted(self._log.append(version, unseen), earlier, found["days"])
 
     def read(self) -> DataFrame:
         """All logged rows."""

@@ -10,6 +10,7 @@ from scoresheet.functions.outcomes import OUTCOME_SCHEMA, count_outcomes, is_fin
 from scoresheet.operators.deliveries import (
     COUNTED_VERSION_SCHEMA,
     DELIVERY_ORDER,
+    latest_versions,
     negated,
     revisions,
 )
@@ -17,7 +18,7 @@ from scoresheet.operators.headers import is_counted
 from scoresheet.operators.players import appearances, merge_sessions, session_pieces
 from scoresheet.operators.ranking import top_k_per_group
 from scoresheet.operators.tiers import label_tiers
-from scoresheet.sources.storage import job_folder, materialize
+from scoresheet.sources.storage import job_folder, materialize, materialize_measuring
 from scoresheet.sources.tables import SCHEMAS, load_table, stream_table
 from scoresheet.sources.versioned import KeyedTable, SnapshotTable
 from scoresheet.streaming.batches import SeenLog, for_each_batch
@@ -59,7 +60,7 @@ def follow_hourly_outcomes(feed: DataFrame, output: str, every: str | None = Non
     )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        unseen, _ = reports.admit(batch, version)
+        unseen = reports.admit(batch, version).unseen
         added = unseen.groupBy(slot_start(F.col("started_at"), HOUR).alias("hour_start"))
         counts = added.agg(*count_outcomes()).union(hours.read(before=version))
         hours.replace(version, counts.groupBy("hour_start").agg(*sum_outcomes()))
@@ -102,7 +103,7 @@ def follow_trending_openings(
     )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        unseen, earlier = sightings.admit(batch, version, reach_days=TREND_DAYS - 1)
+        unseen, earlier, _ = sightings.admit(batch, version, reach_days=TREND_DAYS - 1)
         # Partitioned by game before they are multiplied by seven, the rows are not shuffled again.
         members = _window_members(unseen.repartition("game_id")).distinct()
         counted = _window_members(earlier.join(unseen, ["game_id", "opening"], "left_semi"))
@@ -135,7 +136,11 @@ def follow_tier_outcomes(
         return games.where(is_counted()).groupBy("white_elo").agg(*count_outcomes())
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        changes = materialize(revisions(latest.read(before=version), batch))
+        delivered, ids = materialize_measuring(
+            latest_versions(batch), low=F.min("game_id"), high=F.max("game_id")
+        )
+        current = latest.read(version, where=F.col("game_id").between(ids["low"], ids["high"]))
+        changes = materialize(revisions(current, delivered))
         latest.upsert(version, changes)
         difference = rating_counts(changes).union(
             negated(rating_counts(changes.select("replaced.*")))
@@ -172,13 +177,16 @@ def follow_player_sessions(feed: DataFrame, output: str, every: str | None = Non
     )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        unseen, _ = starts.admit(batch, version)
-        stored = sessions.read(before=version).where(F.col("games") > 0)
-        known = stored.join(unseen.select("player").distinct(), "player", "left_semi")
-        merged = merge_sessions(known.unionByName(session_pieces(unseen)))
-        before = known.select(*keys, F.col("games").alias("games_before"))
-        compared = merged.join(before, keys, "full").fillna(0)
-        sessions.upsert(version, compared.where(F.col("games") != F.col("games_before")))
+        admitted = starts.admit(batch, version)
+        # No game of this batch can reach a session that ended before the eve of its first day.
+        eve = F.timestamp_seconds(F.lit((min(admitted.days, default=0) - 1) * DAY))
+        stored = sessions.read(version, where=F.col("last_start") >= eve).where(F.col("games") > 0)
+        known = stored.join(admitted.unseen.select("player").distinct(), "player", "left_semi")
+        merged = merge_sessions(known.unionByName(session_pieces(admitted.unseen)))
+        compared = merged.join(known.toDF(*keys, "last_before", "games_before"), keys, "full")
+        changed = compared.fillna(0).where(F.col("games") != F.col("games_before"))
+        last_start = F.coalesce("last_start", "last_before")
+        sessions.upsert(version, changed.withColumn("last_start", last_start))
 
     played = appearances(feed.where(F.col("started_at").isNotNull()))
     for_each_batch(

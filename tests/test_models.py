@@ -21,8 +21,9 @@ from scoresheet.models import (
 from scoresheet.models.holdout import TRAIN_BEFORE, starts_before
 from scoresheet.operators import lookup
 from scoresheet.sources.tables import load_table
+from tests import whole_files
 from tests.samples import played
-from tests.support import assert_same_rows, at, frame, read_rows, run_sql
+from tests.support import assert_same_rows, at, frame, read_rows
 
 POINTS = {"1-0": 1.0, "0-1": 0.0, "1/2-1/2": 0.5}
 BOTH_SETS = pytest.mark.parametrize("data", ["sf0.01", "awkward"])
@@ -160,22 +161,15 @@ def test_pools_follow_a_long_chain_and_a_hub(spark, too_many_to_broadcast):
 
 @BOTH_SETS
 def test_regression_matches_newtons_method(spark, folders, data):
-    sql = r"""
-        SELECT 1, (white_elo - black_elo) / 400, (white_elo + black_elo - 3000) / 800, base < 180,
-               base BETWEEN 600 AND 1799, base >= 1800, base IS NULL, result = '1-0'
-        FROM (
-            SELECT *, TRY_CAST(regexp_extract(time_control, '^\s*(\d+)\s*\+', 1) AS INT) AS base
-            FROM games
-        )
-        WHERE result IN ('1-0', '0-1')
-          AND white_elo BETWEEN 1 AND 4000 AND black_elo BETWEEN 1 AND 4000
-    """
-    *features, labels = (
-        [float(value or 0) for value in column.to_pylist()]
-        for column in run_sql(folders[data], sql).columns
-    )
-    weights = newton(np.array(features).T, np.array(labels), np.array([0.0] + [1.0] * 6))
     terms = ["intercept", "rating_gap", "rating_level", "Bullet", "Rapid", "Classical", "Unknown"]
+    features, labels = [], []
+    for game in read_rows(folders[data], "games"):
+        white, black = game["white_elo"] or 0, game["black_elo"] or 0
+        if game["result"] in ("1-0", "0-1") and 1 <= white <= 4000 and 1 <= black <= 4000:
+            pace = [whole_files.category(game["time_control"]) == term for term in terms[3:]]
+            features.append([1, (white - black) / 400, (white + black - 3000) / 800, *pace])
+            labels.append(POINTS[game["result"]])
+    weights = newton(np.array(features), np.array(labels), np.array([0.0] + [1.0] * 6))
     expected = [(term, math.exp(weight), len(labels)) for term, weight in zip(terms, weights)]
     assert_same_rows(outcomes.run_white_win_regression(spark, folders[data]), expected, 1e-5)
 

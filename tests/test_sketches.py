@@ -1,12 +1,13 @@
 """Estimates against exact counts."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
 
 from scoresheet.plans import sketches
-from tests.support import read_rows, rows_of, run_sql
+from tests.support import read_rows
 
 pytestmark = pytest.mark.parametrize("data", ["sf0.1", "awkward"])
 
@@ -16,17 +17,12 @@ def close_to(count):
 
 
 def test_tag_cardinality(spark, folders, data):
-    sql = r"""
-        SELECT regexp_extract(line, '^\[(\w+) ', 1) AS tag, count(*),
-               count(DISTINCT split_part(line, '"', 2))
-        FROM (SELECT unnest(string_split(block_text, chr(10))) AS line FROM pgn_blocks)
-        WHERE tag <> '' GROUP BY tag
-    """
-    expected = [
-        (tag, lines, close_to(values))
-        for tag, lines, values in rows_of(run_sql(folders[data], sql))
-    ]
-    assert rows_of(sketches.run_approx_tag_cardinality(spark, folders[data])) == expected
+    tags = defaultdict(list)
+    for block in read_rows(folders[data], "pgn_blocks"):
+        for tag, rest in re.findall(r"^\[(\w+) (.*)", block["block_text"], re.ASCII | re.MULTILINE):
+            tags[tag].append((rest + '"').split('"')[1])
+    expected = [(tag, len(tags[tag]), close_to(len(set(tags[tag])))) for tag in sorted(tags)]
+    assert sorted(sketches.run_approx_tag_cardinality(spark, folders[data]).collect()) == expected
 
 
 def test_active_players(spark, folders, data):

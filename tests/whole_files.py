@@ -215,15 +215,13 @@ def stage_games_table(files):
             )
 
 
-def stream_archive_ingest(files):
-    def category(clock):
-        base = integer(clock.split("+")[0]) if "+" in (clock or "") else None
-        if base is None:
-            return "Unknown"
-        return ["Bullet", "Blitz", "Rapid", "Classical"][
-            sum(base >= limit for limit in (180, 600, 1800))
-        ]
+def category(clock):
+    base = integer(clock.split("+")[0]) if "+" in (clock or "") else None
+    names = ["Bullet", "Blitz", "Rapid", "Classical"]
+    return "Unknown" if base is None else names[sum(base >= limit for limit in (180, 600, 1800))]
 
+
+def stream_archive_ingest(files):
     counts = Counter(
         (category(row[8]), row[7]) for row in stage_games_table(files) if row[7] in FINISHED
     )
