@@ -25,7 +25,7 @@ from scoresheet.functions.ratings import (
 from scoresheet.models.holdout import TRAIN_BEFORE, Predictions, evaluate, starts_before
 from scoresheet.operators.headers import with_time_category
 from scoresheet.sources.storage import job_folder, materialize_measuring
-from scoresheet.sources.tables import load_table
+from scoresheet.sources.tables import load_table, small_table
 
 # The time categories that get a term of their own; Blitz is the baseline.
 CATEGORY_TERMS = ("Bullet", "Rapid", "Classical", "Unknown")
@@ -76,7 +76,7 @@ def white_win_regression(games: DataFrame) -> DataFrame:
         model = regression.fit(_with_features(cases, terms))
         fitted = zip(["intercept", *terms], [model.intercept, *model.coefficients.toArray()])
         rows = [(term, math.exp(coefficient), found["games"]) for term, coefficient in fitted]
-    return games.sparkSession.createDataFrame(rows, "term string, odds_ratio double, games bigint")
+    return small_table(games.sparkSession, rows, "term string, odds_ratio double, games bigint")
 
 
 def _forecast_inputs(games: DataFrame) -> DataFrame:

@@ -26,8 +26,11 @@ def _profiles(counts: DataFrame) -> DataFrame:
     return counts.withColumn("total", total).withColumn("share", F.col("count") / F.col("total"))
 
 
-def assign_styles(profiles: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """``player`` and ``cluster_id`` by k-means over each player's ``share`` per ``family``."""
+def assign_styles(profiles: DataFrame, k: int, attempts: int = 1) -> DataFrame:
+    """``player`` and ``cluster_id`` by k-means over each player's ``share`` per ``family``.
+
+    K-means can settle on a poor division; of several ``attempts`` the tightest one is kept.
+    """
     common_first = [F.desc("count"), "family"]
     common = profiles.groupBy("family").count().orderBy(*common_first).limit(_DIMENSIONS)
     slots = common.select(
@@ -46,8 +49,10 @@ def assign_styles(profiles: DataFrame, k: int, seed: int = 0) -> DataFrame:
     )
     if not found["players"]:
         return points.select("player", F.lit(0).alias("cluster_id"))
-    model = KMeans(k=k, seed=seed, maxIter=50, solver="row", predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    means = KMeans(k=k, maxIter=50, solver="row", predictionCol="cluster_id")
+    models = [means.fit(points, {means.seed: seed}) for seed in range(attempts)]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def cluster_repertoires(
@@ -63,7 +68,7 @@ def cluster_repertoires(
         F.col("white_player").alias("player"), opening_family(F.col("opening")).alias("family")
     ).count()
     profiles = materialize(_profiles(counts).where(F.col("total") >= min_games))
-    members = profiles.join(assign_styles(profiles, k), "player")
+    members = profiles.join(assign_styles(profiles, k, attempts=3), "player")
     # A player's shares add up to 1, so those of a cluster add up to its number of players.
     cluster, share, mean = Window.partitionBy("cluster_id"), F.col("share"), F.col("mean_share")
     means = members.groupBy("cluster_id", "family").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoresheet.sources.tables import SCHEMAS
+from scoresheet.sources.tables import SCHEMAS, small_table
 
 # Inclusive lower bound, exclusive upper bound and label of the tiers used when none are given.
 STANDARD_TIERS = (
@@ -20,7 +20,7 @@ _BAND_BITS = 12
 
 def standard_tiers(spark: SparkSession) -> DataFrame:
     """``STANDARD_TIERS`` as a table."""
-    return spark.createDataFrame(STANDARD_TIERS, SCHEMAS["skill_tiers"])
+    return small_table(spark, STANDARD_TIERS, SCHEMAS["skill_tiers"])
 
 
 def label_tiers(rows: DataFrame, tiers: DataFrame, rating: str, how: str = "left") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from scoresheet.operators.ranking import greatest_per_key
 from scoresheet.sources.storage import find_files
+from scoresheet.sources.tables import small_table
 
 COMPACT_EVERY = 32
 
@@ -50,7 +51,7 @@ class VersionedTable:
     def _read(self, versions: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, version bigint"
         if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         folders = [f"{self.path}/version={version}" for version in versions]
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*self.columns, "version")
