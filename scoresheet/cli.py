@@ -15,6 +15,7 @@ from typing import NoReturn
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoresheet import catalog
 from scoresheet.errors import CountMismatchError, NoGamesError
@@ -27,13 +28,17 @@ from scoresheet.sources.storage import job_folder, write_table
 from scoresheet.streaming.archives import ingest_archives
 
 EXIT_STATUS = {FileNotFoundError: 1, AnalysisException: 1, NoGamesError: 2, CountMismatchError: 3}
-_UNDIVIDED = 1 << 62
 
 
 def _archives(spark: SparkSession, args: Namespace) -> Archives:
     return Archives.at(spark, args.archives).screen(job_folder(spark, args.output, args.command))
 
 
+def _from_the_start(spark: SparkSession, args: Namespace) -> Archives:
+    """Unchecked and undivided files, of which a limited scan reads only what it needs."""
+    return Archives.at(spark, args.archives, part_bytes=1 << 62)
+
+
 def _lines(spark: SparkSession, args: Namespace, errors: str = "replace") -> DataFrame:
     return as_archive_lines(_archives(spark, args).lines(errors))
 
@@ -65,8 +70,7 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 
 def _head(spark: SparkSession, args: Namespace) -> None:
     """Print each file's first lines without reading the rest."""
-    archives = Archives.at(spark, args.archives, part_bytes=_UNDIVIDED)
-    _show(archives.lines(limit=args.lines), args, "file_id", "line_number")
+    _show(_from_the_start(spark, args).lines(limit=args.lines), args, "file_id", "line_number")
 
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
@@ -91,6 +95,12 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     _show(write_table(findings, f"{args.output}/integrity"), args, "file_id")
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Explain each file's gap between its raw games and those that reach the reports."""
+    blocks = _archives(spark, args).blocks().withColumnRenamed("file_id", "archive_id")
+    _show(quality.reconcile_counts(blocks), args, "archive_id")
+
+
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Write all games as seven-column CSV."""
     if args.by == "line":
@@ -113,10 +123,17 @@ def _sample(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Write numbered, shortened raw lines as CSV."""
-    archives = _archives(spark, args)
+    archives = _from_the_start(spark, args) if args.no_check else _archives(spark, args)
     _announce(exports.preview_lines(archives, args.output, args.limit, args.width), "lines")
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load seven-column CSV exports into a typed table, setting malformed lines aside."""
+    lines = spark.read.text(args.csv).select(F.monotonically_increasing_id(), "value")
+    loaded = loading.load_exports(lines.toDF("line_id", "csv_line"), args.output)
+    _show(loaded.groupBy("status").count(), args, "status")
+
+
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Load the files that are not yet in the typed game table."""
     added = loading.StagedGames(spark, args.output).load(
@@ -186,6 +203,7 @@ def _parser() -> ArgumentParser:
     views.add_argument("--first", type=_count)
     views.add_argument("--mean", action="store_true")
     command(_check, "archives", "output")
+    command(_reconcile, "archives")
     convert = command(_convert, "archives", "output")
     convert.add_argument("--by", choices=("record", "line"), default="record")
     convert.add_argument("--bare-moves", action="store_true", help="leave comments out of Moves")
@@ -195,6 +213,8 @@ def _parser() -> ArgumentParser:
     preview = command(_preview, "archives", "output")
     preview.add_argument("--limit", type=_count, default=exports.PREVIEW_LINES)
     preview.add_argument("--width", type=_count, default=exports.PREVIEW_WIDTH)
+    preview.add_argument("--no-check", action="store_true", help="read no further than the limit")
+    command(_load, "csv", "output")
     command(_stage, "archives", "output")
     watch = command(_watch, "archives", "output")
     watch.add_argument("--every", help='keep running, looking this often, such as "1 minute"')

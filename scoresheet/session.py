@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Unlike the INT96 default, this type carries the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams and iterative jobs repeat their plans, with more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

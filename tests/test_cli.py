@@ -55,6 +55,7 @@ def test_commands_that_write(run, archives, tmp_path, command, options, printed,
     [
         ("profile", [], "|320|20|1466.5|PawnGame:Line3,Main|5|"),
         ("head", ["-n", 1], '|1|1|[Event"ClubBlitz"]|\n|2|1|'),
+        ("reconcile", [], "|1|20|0|0|0|20|"),
         ("tail", ["-n", 2], "|2|160||"),
         ("tag", ["Result", "--top", 1], "|1|1/2-1/2|10|"),
         ("tag", ["White", "--first", 1], "|2|1|white20|"),
@@ -76,6 +77,19 @@ def test_only_new_files_are_loaded(run, archives, tmp_path, command, first, seco
     assert f"\n{second}" in "\n" + run(command, archives, tmp_path / "out")
 
 
+def test_converted_games_load_again(run, archives, tmp_path):
+    run("convert", archives, tmp_path / "out")
+    printed = run("load", tmp_path / "out" / "games_csv", tmp_path / "out")
+    assert "|ok|30|" in printed and "malformed" not in printed
+
+
+def test_an_unchecked_preview_does_not_reach_later_damage(run, tmp_path):
+    (tmp_path / "cut.zst").write_bytes(frames(game().encode() * 20000, 1 << 20)[:-20])
+    command = ("preview", tmp_path / "cut.zst", tmp_path / "out", "--limit", 5)
+    assert run(*command, "--no-check").startswith("5lineswritten")
+    assert run(*command).startswith("0lineswritten")
+
+
 def test_jobs_are_listed_and_run_by_name(spark, run, folders, tmp_path):
     assert "most_played_openings" in run("jobs")
     run("run", "most_played_openings", folders["sf0.001"], "--output", tmp_path)
