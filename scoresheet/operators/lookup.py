@@ -44,7 +44,7 @@ class Lookup:
         """Left-join ``values``, which has at most one row per ``key``, to mostly distinct rows."""
         if self.broadcast:
             return rows.join(F.broadcast(values), key, "left")
-        salts = F.when(F.col(key).isin(*self.hot_keys), SALTS).otherwise(1)
+        salts = F.when(F.col(key).isNull() | F.col(key).isin(*self.hot_keys), SALTS).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -1,6 +1,6 @@
 """Skill tiers: named, half-open ranges of ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoresheet.sources.tables import SCHEMAS, small_table
@@ -15,23 +15,25 @@ STANDARD_TIERS = (
     (2400, 9999, "Master"),
 )
 
-_BAND_BITS = 12
-
 
 def standard_tiers(spark: SparkSession) -> DataFrame:
     """``STANDARD_TIERS`` as a table."""
     return small_table(spark, STANDARD_TIERS, SCHEMAS["skill_tiers"])
 
 
+def _band(rating: Column) -> Column:
+    """Bands of 32 points, open at both ends so that no tier touches more than 128 of them."""
+    return F.least(F.greatest(F.shiftright(rating, 5), F.lit(0)), F.lit(127))
+
+
 def label_tiers(rows: DataFrame, tiers: DataFrame, rating: str, how: str = "left") -> DataFrame:
     """Add the ``tier_label`` whose range holds the column ``rating``.
 
     A row in no tier gets a null label, or with ``how="inner"`` is dropped. Each tier is listed
-    under the coarse rating bands that it touches, which turns the range condition into a hash
+    under the rating bands that it touches, which turns the range condition into a hash
     join. Callers aggregate by rating first, so that few rows reach it.
     """
     low, high, value = F.col("tier_min"), F.col("tier_max"), F.col(rating)
-    touched = F.sequence(F.shiftright(low, _BAND_BITS), F.shiftright(high, _BAND_BITS))
-    banded = tiers.withColumn("_band", F.explode(touched))
-    holds = (F.shiftright(value, _BAND_BITS) == F.col("_band")) & (low <= value) & (value < high)
+    banded = tiers.withColumn("_band", F.explode(F.sequence(_band(low), _band(high))))
+    holds = (_band(value) == F.col("_band")) & (low <= value) & (value < high)
     return rows.join(banded, holds, how).select(*rows.columns, "tier_label")

@@ -94,10 +94,14 @@ def sample_ratings(
     check_limit(limit)
     pairs = materialize(pair_ratings(rating_tags(lines, strict), strict))
     sizes = pairs.groupBy("archive_id").agg(F.count("*").alias("pairs"))
-    reached = group_offsets(sizes, "archive_id", "pairs").where(F.col("offset") < limit)
-    numbered = number_rows(pairs.join(reached, "archive_id"), line_order(), "place")
     number = F.col("offset") + F.col("place")
-    sample = numbered.where(number <= limit).select(number.alias("game_number"), *PAIR_COLUMNS)
+    sample = (
+        number_rows(pairs, line_order(), "place")
+        .where(F.col("place") <= limit)
+        .join(group_offsets(sizes, "archive_id", "pairs"), "archive_id")
+        .where(number <= limit)
+        .select(number.alias("game_number"), *PAIR_COLUMNS)
+    )
     return _export(sample, f"{output}/ratings_csv", ["game_number"])
 
 

@@ -200,7 +200,8 @@ def deduplicate_games(blocks: DataFrame, output: str) -> DataFrame:
         F.count_distinct("version").alias("versions"),
         F.count_distinct("archive_id").alias("archives"),
     )
-    kept = headers.join(games, "block_id").select(
+    # Text packs so well that Spark, going by file sizes, might take it for fit to broadcast.
+    kept = headers.join(games.hint("merge"), "block_id").select(
         "block_id",
         "site",
         "archive_id",

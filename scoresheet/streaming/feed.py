@@ -72,12 +72,9 @@ def follow_hourly_outcomes(feed: DataFrame, output: str, every: str | None = Non
 
 def _window_members(sightings: DataFrame) -> DataFrame:
     """``game_id`` and ``opening`` with the start of each window that holds a sighting."""
-    days = sightings.withColumn(
-        "first_day", F.explode(F.sequence(F.col("day") - (TREND_DAYS - 1), "day"))
-    )
-    return days.select(
-        "game_id", "opening", F.timestamp_seconds(F.col("first_day") * DAY).alias("window_start")
-    )
+    first_days = F.sequence(F.col("day") - (TREND_DAYS - 1), "day")
+    start = F.timestamp_seconds(F.col("day") * DAY).alias("window_start")
+    return sightings.withColumn("day", F.explode(first_days)).select("game_id", "opening", start)
 
 
 def follow_trending_openings(
@@ -142,13 +139,10 @@ def follow_tier_outcomes(
         current = latest.read(version, where=F.col("game_id").between(ids["low"], ids["high"]))
         changes = materialize(revisions(current, delivered))
         latest.upsert(version, changes)
-        difference = rating_counts(changes).union(
-            negated(rating_counts(changes.select("replaced.*")))
-        )
-        counts = label_tiers(difference, tiers, "white_elo").select(*totals.columns)
-        updated = (
-            counts.union(totals.read(before=version)).groupBy("tier_label").agg(*sum_outcomes())
-        )
+        withdrawn = negated(rating_counts(changes.select("replaced.*")))
+        difference = label_tiers(rating_counts(changes).union(withdrawn), tiers, "white_elo")
+        counts = difference.select(*totals.columns).union(totals.read(before=version))
+        updated = counts.groupBy("tier_label").agg(*sum_outcomes())
         totals.replace(version, updated.where(F.col("total_games") > 0))
 
     for_each_batch(feed.select(*latest.columns), output, apply_batch, every=every)
@@ -203,14 +197,12 @@ def follow_latest_ratings(feed: DataFrame, output: str, every: str | None = None
     after_game = (F.col("elo").cast("long") + F.zeroifnull("rating_diff")).alias("current_elo")
     newest = F.max(F.struct("started_at", "game_id", *DELIVERY_ORDER, after_game)).alias("newest")
     changes = rated.groupBy("player").agg(newest).select("player", "newest.*")
-    # A batch is evaluated once only, since evaluating it is what commits the stream's state.
-    for_each_batch(
-        changes,
-        output,
-        lambda rows, version: ratings.upsert(version, materialize(rows)),
-        "update",
-        every,
-    )
+
+    def apply_batch(batch: DataFrame, version: int) -> None:
+        # Evaluating a batch is what commits the stream's state, so it should happen only once.
+        ratings.upsert(version, materialize(batch))
+
+    for_each_batch(changes, output, apply_batch, "update", every)
     return ratings.read()
 
 

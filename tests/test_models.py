@@ -34,6 +34,11 @@ def too_many_to_broadcast(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
 
 
+@pytest.fixture(params=[lookup.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", request.param)
+
+
 def contested(games):
     names = ((game, game["white_player"], game["black_player"]) for game in games)
     return [
@@ -225,6 +230,7 @@ def test_imputation_beats_the_median_without_seeing_test_ratings(spark, folders,
     )
 
 
+@pytest.mark.usefixtures("either_join")
 def test_imputation_falls_back_from_player_to_opponent_to_median(spark, tmp_path):
     training = [
         played(n, f"w{n}", f"b{n}", white_elo=1000 * n, black_elo=500 * n) for n in (1, 2, 3)
@@ -249,6 +255,7 @@ def test_opening_book_names_most_held_out_games(spark, folders, tmp_path):
     assert metrics["accuracy"] == pytest.approx(mean(known)) and mean(known) > 0.75
 
 
+@pytest.mark.usefixtures("either_join")
 def test_opening_book_goes_as_deep_as_lines_differ_and_knows_transpositions(spark, tmp_path):
     shared = " ".join(f"a{n}" for n in range(30))
     lines = [
@@ -336,6 +343,7 @@ def test_recommendations_find_the_held_out_opening_of_a_style(spark, tmp_path):
     assert_same_rows(rows.select("player", "opening"), held_out)
 
 
+@pytest.mark.usefixtures("either_join")
 def test_planted_accounts_are_flagged_for_the_right_reason(spark):
     # A made-up club of ordinary members, and one account for each kind of misbehaviour.
     dice, members, games, moves = random.Random(5), [f"member{n}" for n in range(60)], [], []
