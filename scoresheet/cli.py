@@ -34,11 +34,6 @@ def _archives(spark: SparkSession, args: Namespace) -> Archives:
     return Archives.at(spark, args.archives).screen(job_folder(spark, args.output, args.command))
 
 
-def _from_the_start(spark: SparkSession, args: Namespace) -> Archives:
-    """Unchecked and undivided files, of which a limited scan reads only what it needs."""
-    return Archives.at(spark, args.archives, part_bytes=1 << 62)
-
-
 def _lines(spark: SparkSession, args: Namespace, errors: str = "replace") -> DataFrame:
     return as_archive_lines(_archives(spark, args).lines(errors))
 
@@ -70,7 +65,8 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
 
 def _head(spark: SparkSession, args: Namespace) -> None:
     """Print each file's first lines without reading the rest."""
-    _show(_from_the_start(spark, args).lines(limit=args.lines), args, "file_id", "line_number")
+    lines = Archives.from_the_start(spark, args.archives).lines(limit=args.lines)
+    _show(lines, args, "file_id", "line_number")
 
 
 def _tail(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +119,9 @@ def _sample(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Write numbered, shortened raw lines as CSV."""
-    archives = _from_the_start(spark, args) if args.no_check else _archives(spark, args)
+    archives = (
+        Archives.from_the_start(spark, args.archives) if args.no_check else _archives(spark, args)
+    )
     _announce(exports.preview_lines(archives, args.output, args.limit, args.width), "lines")
 
 

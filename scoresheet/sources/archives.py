@@ -92,6 +92,11 @@ class Archives:
         files = list_files(spark, path).drop("file_id")
         return cls.listed(number_sorted(files, "path", "file_id"), part_bytes)
 
+    @classmethod
+    def from_the_start(cls, spark: SparkSession, path: str) -> Archives:
+        """``at``, with files left undivided, so that a limited scan reads only what it needs."""
+        return replace(cls.at(spark, path, part_bytes=1 << 62), spread=True)
+
     @classmethod
     def listed(cls, files: DataFrame, part_bytes: int | None = None) -> Archives:
         """The archives in rows of ``file_id``, ``file_name``, ``file_path`` and ``size_bytes``.
