@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from scoresheet.operators.lookup import Lookup
 from scoresheet.sources.storage import Scratch
 
+# The first passes order nodes by name, which folds a star around its smallest node at once.
+_PASSES_BY_NAME = 3
+
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``label`` that comes first, in a seeded order, around and at it."""
 
     def ordered(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("priority"), F.col(name).alias("name"))
+        priority = F.lit(0) if seed < _PASSES_BY_NAME else F.xxhash64(F.lit(seed), name)
+        return F.struct(priority.alias("priority"), F.col(name).alias("name"))
 
     ends = [
         F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour"))

@@ -1,16 +1,59 @@
-"""Attaching one row of values per key to many rows, when a few keys own many of those rows."""
+"""Attaching a few values per key to many rows, when a few keys own many of those rows."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_BYTES = 64 << 20
 # A key with more than one SALTS-th of all rows is hot, so there are fewer than SALTS hot keys.
 SALTS = 256
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 48
+_SLOT_BYTES = 8
+_FIXED_WIDTH = (
+    T.NullType,
+    T.BooleanType,
+    T.IntegralType,
+    T.FloatType,
+    T.DoubleType,
+    T.DateType,
+    T.TimestampType,
+    T.TimestampNTZType,
+)
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes in a row, with all that is nested in it."""
+    if isinstance(kind, _FIXED_WIDTH):
+        inner = F.lit(0)
+    elif isinstance(kind, T.DecimalType):
+        inner = F.lit(2 * _SLOT_BYTES)
+    elif isinstance(kind, (T.StringType, T.BinaryType)):
+        inner = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        inner = F.aggregate(
+            value,
+            F.lit(_SLOT_BYTES).cast("long"),
+            lambda total, element: total + _value_bytes(element, kind.elementType),
+        )
+    elif isinstance(kind, T.MapType):
+        keys = _value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        inner = keys + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.StructType):
+        inner = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    else:
+        raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
+    return F.coalesce(inner.cast("long"), F.lit(0)) + _SLOT_BYTES
+
+
+def fits_broadcast(values: DataFrame) -> bool:
+    """Measure whether all columns of ``values`` together stay within ``BROADCAST_BYTES``."""
+    row_bytes = sum(_value_bytes(values[field.name], field.dataType) for field in values.schema)
+    (size,) = values.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()
+    return (size or 0) <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -26,28 +69,39 @@ class Lookup:
 
     @classmethod
     def measure(cls, values: DataFrame, key: str, uses: str) -> Lookup:
-        """Choose a strategy for ``values``, whose column ``uses`` counts the rows of each key."""
-        texts = [
-            F.zeroifnull(F.octet_length(name)) for name, kind in values.dtypes if kind == "string"
-        ]
-        size, total = values.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES))), F.sum(uses)).first()
-        if (size or 0) <= BROADCAST_BYTES:
+        """Choose a strategy for ``values`` that has every key, and its row count in ``uses``."""
+        return cls(broadcast=True) if fits_broadcast(values) else cls._salting(values, key, uses)
+
+    @classmethod
+    def between(cls, rows: DataFrame, values: DataFrame, *keys: str) -> Lookup:
+        """Choose a strategy for joining ``values`` to each of the ``keys`` columns of ``rows``."""
+        if fits_broadcast(values):
             return cls(broadcast=True)
-        hot = values.where(F.col(uses) * SALTS > total).select(key).collect()
+        used = rows.select(F.explode(F.array(*keys)).alias("key")).dropna()
+        return cls._salting(used.groupBy("key").count(), "key", "count")
+
+    @classmethod
+    def _salting(cls, counts: DataFrame, key: str, uses: str) -> Lookup:
+        (total,) = counts.agg(F.sum(uses)).first()
+        hot = counts.where(F.col(uses) * SALTS > total).select(key).collect()
         return cls(broadcast=False, hot_keys=tuple(row[key] for row in hot))
 
     def narrowed(self, values: DataFrame, key: str, uses: str) -> Lookup:
         """The strategy for some of the same keys: if all of them fit, nothing is measured."""
         return self if self.broadcast else self.measure(values, key, uses)
 
-    def join(self, rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
-        """Left-join ``values``, which has at most one row per ``key``, to mostly distinct rows."""
+    def join(self, rows: DataFrame, values: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """Join ``values``, which has few rows per ``key``, to mostly distinct rows.
+
+        ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        """
         if self.broadcast:
-            return rows.join(F.broadcast(values), key, "left")
+            return rows.join(F.broadcast(values), key, how)
         salts = F.when(F.col(key).isNull() | F.col(key).isin(*self.hot_keys), SALTS).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
         copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+        return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
     def join_sides(self, rows: DataFrame, players: DataFrame, value: str) -> DataFrame:
         """Add both players' ``value`` as ``white_<value>`` and ``black_<value>``."""
@@ -55,3 +109,8 @@ class Lookup:
             values = players.select("player", value).toDF(f"{side}_player", f"{side}_{value}")
             rows = self.join(rows, values, f"{side}_player")
         return rows
+
+
+def attach(rows: DataFrame, values: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A single ``Lookup`` join. Measuring reads ``values`` once more, so store costly ones."""
+    return Lookup.between(rows, values, key).join(rows, values, key, how)

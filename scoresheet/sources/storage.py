@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import itertools
 import logging
+import shutil
 import tempfile
 import uuid
 from typing import Any
@@ -13,20 +15,25 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session that runs in a single process may leave that setting out. It then gets a
+    temporary folder, which is removed when the program ends.
     """
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     in_use = context.getCheckpointDir()
     if configured and (in_use is None or urlparse(configured).path not in in_use):
         context.setCheckpointDir(configured)
     elif in_use is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="scoresheet-"))
+        folder = tempfile.mkdtemp(prefix="scoresheet-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -41,9 +48,19 @@ def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, cutting their lineage."""
+    """Compute ``rows`` once into a reliable checkpoint, cutting their lineage.
+
+    Nothing can need the shuffle files behind a checkpoint again, so Spark is told to free them at
+    once instead of at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
@@ -72,6 +89,12 @@ def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI, which means the same on every machine."""
+    system, path = _hadoop_path(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def find_files(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
     system, path = _hadoop_path(spark, pattern)
