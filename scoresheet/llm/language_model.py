@@ -33,9 +33,9 @@ MAX_ORDER = 4
 _SCORED_ONLY, _RETAINED, _DELETED = range(_ROLES := 3)
 _START, _END = 1, 2
 _OCTAVES = 64
-# Held-out events are counted on a grid of half octaves of each estimate, so that their number is
+# Held-out events are counted on a grid of quarter octaves of each estimate, so their number is
 # bounded whatever the corpus. The last level stands for an estimate of zero.
-_LEVELS_PER_OCTAVE = 2
+_LEVELS_PER_OCTAVE = 4
 _ZERO_LEVEL = 255
 _WEIGHT_TOLERANCE = 1e-7
 
