@@ -30,12 +30,17 @@ from scoresheet.sources.storage import materialize
 SEED_WORDS = {
     "insult": ("dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
     "obscene": ("asshole", "bastard", "bitch", "crap", "fuck", "shit"),
-    "threat": ("die", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("hurt", "kill", "murder", "shoot", "strangle"),
 }
 CATEGORIES = (*SEED_WORDS, "toxic")
 
-# The G statistic that a word must reach, which chance gives one word in a thousand.
+# A telling word multiplies a category's odds by this much, with a G statistic that chance gives
+# one word in a thousand.
+_MIN_ODDS_RATIO = 4
 _MIN_EVIDENCE = 9.5
+# Prior standard deviations of weights. Length alone must never make a text toxic.
+_FREE_SPREAD = 10.0
+_LENGTH_SPREAD = 0.1
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -169,23 +174,26 @@ def _telling_words(
         F.zeroifnull(seen * F.log(F.try_divide(seen, texts * expected)))
         for seen, expected in ((flagged, rate), (texts - flagged, 1 - rate))
     )
-    telling = counted.where((flagged > texts * rate) & (evidence >= _MIN_EVIDENCE))
+    strong = flagged * (1 - rate) >= _MIN_ODDS_RATIO * (texts - flagged) * rate
+    telling = counted.where((flagged > 0) & strong & (evidence >= _MIN_EVIDENCE))
     best = top_k_per_group(telling, ["category", "fold"], [evidence.desc(), "word"], most)
     return best.select("category", "fold", "word").collect()
 
 
-def _fit_link(features: SparseMatrix, flags: np.ndarray, used: np.ndarray, allowed: np.ndarray):
+def _fit_link(
+    features: SparseMatrix, flags: np.ndarray, used: np.ndarray, allowed: np.ndarray
+) -> np.ndarray:
     """Fit on the ``used`` rows and ``allowed`` words.
 
-    A word's weight may grow as far as its presence alone shifts the odds (Wang and Manning,
+    A word's prior is the wider, the more its presence alone shifts the odds (Wang and Manning,
     2012), so that many weak words cannot add up to a verdict on a long, harmless text.
     """
     with_word, without = (features.transposed_times(used & side) for side in (flags, ~flags))
     rate = ((used & flags).sum() + 0.5) / (used.sum() + 1)
-    spreads = np.full(features.shape[1], 10.0)
-    shift = np.log1p(with_word / rate) - np.log1p(without / (1 - rate))
-    spreads[: len(allowed)] = shift[: len(allowed)] * allowed
-    spreads[len(allowed) + 1] = 0.1
+    shifts = (np.log1p(with_word / rate) - np.log1p(without / (1 - rate)))[: len(allowed)]
+    spreads = np.full(features.shape[1], _FREE_SPREAD)
+    spreads[: len(allowed)] = 2 * shifts * allowed
+    spreads[len(allowed) + 1] = _LENGTH_SPREAD
     return fit_logistic(features, flags, used, spreads)
 
 
