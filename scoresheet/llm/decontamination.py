@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoresheet.llm.tables import boxed, load_table, whole_text
+from scoresheet.llm.tables import aside, bring_back, load_table, set_aside, whole_text
 from scoresheet.operators.lookup import attach
 from scoresheet.operators.projection import with_costly_columns
 from scoresheet.sources.storage import materialize, materialize_measuring
@@ -98,9 +98,11 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
-    """Each row as the struct ``doc``, and its verified ``leaks``, the most complete first."""
-    rows = attach(boxed(docs, key=F.xxhash64("text")), _candidates(docs, benchmark, search), "key")
-    rows = search.with_shingles(rows, F.when(F.col("items").isNotNull(), F.col("doc.text")))
+    """Each row, set aside, with its verified ``leaks``, the most complete first."""
+    text = F.col(aside(docs, "text"))
+    rows = set_aside(docs, key=F.xxhash64("text"))
+    rows = attach(rows, _candidates(docs, benchmark, search), "key")
+    rows = search.with_shingles(rows, F.when(F.col("items").isNotNull(), text))
 
     def measured(item: Column) -> Column:
         common = F.size(F.array_intersect("shingles", item["shingles"]))
@@ -114,7 +116,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch
         F.transform("items", measured), lambda leak: leak["containment"] >= search.min_percent / 100
     )
     leaks = F.coalesce(F.sort_array(leaks, asc=False), F.array())
-    return with_costly_columns(rows, leaks=leaks).select("doc", "leaks")
+    return with_costly_columns(rows, leaks=leaks)
 
 
 def find_leaks(
@@ -133,8 +135,10 @@ def find_leaks(
     their own text. With an empty benchmark nothing leaks, and no rows give no rows. Other columns
     are ignored.
     """
-    return _with_leaks(docs.select("doc_id", "text"), benchmark, search).select(
-        "doc.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks"
+    docs = docs.select("doc_id", "text")
+    doc_id, contaminated = F.col(aside(docs, "doc_id")), F.size("leaks") > 0
+    return _with_leaks(docs, benchmark, search).select(
+        doc_id.alias("doc_id"), contaminated.alias("contaminated"), "leaks"
     )
 
 
@@ -142,7 +146,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    return _with_leaks(docs, benchmark, search).where(F.size("leaks") == 0).select("doc.*")
+    return bring_back(_with_leaks(docs, benchmark, search).where(F.size("leaks") == 0), docs)
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scoresheet.llm import neighbourhoods
 from scoresheet.llm.blocks import number_keys
 from scoresheet.llm.neighbourhoods import local_roots
-from scoresheet.llm.tables import boxed, load_table, whole_text
+from scoresheet.llm.tables import bring_back, load_table, set_aside, whole_text
 from scoresheet.llm.words import (
     SLICE_BYTES,
     hashed_words,
@@ -35,6 +35,7 @@ from scoresheet.llm.words import (
     to_bounds,
 )
 from scoresheet.operators.lookup import attach
+from scoresheet.operators.ranking import greatest_per_key
 from scoresheet.sources.storage import materialize, materialize_measuring
 
 # The text along one side of a tile.
@@ -234,12 +235,11 @@ def near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> Data
     signed = attach(signed, copied, "digest").withColumns({"doc_id": F.col("id"), "id": original})
     # An id with several texts ties their sets together.
     aliases = (
-        signed.where(linkable)
-        .groupBy("doc_id")
+        signed.groupBy("doc_id")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    aliases = attach(signed.where(linkable), materialize(aliases), "doc_id", "inner")
+    aliases = attach(signed.select("doc_id", "id"), materialize(aliases), "doc_id", "inner")
     distinct = signed.where(F.col("id") == F.col("doc_id"))
     components = _components(texts, distinct, aliases.select("id", "first"), hashing)
     kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
@@ -256,14 +256,11 @@ def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) ->
     verdicts = near_duplicates(docs, hashing).dropna(subset="doc_id").groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
-    rows = boxed(docs, doc_id=F.col("doc_id").cast("long"))
-    single = attach(rows, exceptions.select("doc_id"), "doc_id", "left_anti")
-    repeated = (
-        attach(rows, exceptions.where("kept").select("doc_id"), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max_by("doc", F.struct("doc.text", F.to_json("doc"))).alias("doc"))
-    )
-    return single.unionByName(repeated).select("doc.*")
+    rows = set_aside(docs, doc_id=F.col("doc_id").cast("long"), text=F.col("text"))
+    single = attach(rows.drop("text"), exceptions.select("doc_id"), "doc_id", "left_anti")
+    repeated = attach(rows, exceptions.where("kept").select("doc_id"), "doc_id", "left_semi")
+    chosen = greatest_per_key(repeated, ["doc_id"], "text", F.to_json(F.struct(*rows.columns)))
+    return bring_back(single, docs).union(bring_back(chosen, docs))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scoresheet.llm import secret_words as words
 from scoresheet.llm.secret_examples import example_findings
-from scoresheet.llm.tables import boxed, load_table, whole_text
+from scoresheet.llm.tables import aside, bring_back, load_table, set_aside, whole_text
 from scoresheet.operators.projection import with_costly_columns
 from scoresheet.sources.storage import materialize, materialize_measuring
 
@@ -133,8 +133,8 @@ class Forest:
 
 
 def _scanned(docs: DataFrame, forest: Forest, path: str | None) -> DataFrame:
-    """Each row as ``doc``, its candidate ``values``, their ``scores`` and the ``gaps`` around."""
-    rows = boxed(docs, text=whole_text(), path=F.col(path) if path else F.lit(""))
+    """Each row, set aside, with candidate ``values``, their ``scores`` and the ``gaps`` around."""
+    rows = set_aside(docs, text=whole_text(), path=F.col(path) if path else F.lit(""))
     rows = with_costly_columns(rows, values=F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
     rows = with_costly_columns(rows, gaps=F.when(F.size("values") > 0, F.split("text", CANDIDATE)))
 
@@ -167,8 +167,9 @@ def find_secrets(
             "gaps": F.transform(F.slice("gaps", 1, F.size("values")), lambda gap: F.length(gap)),
         }
     )
+    doc_id = F.col(aside(docs, "doc_id"))
     found = rows.select(
-        "doc.doc_id", "row", F.posexplode(F.arrays_zip("gaps", "values", "scores"))
+        doc_id.alias("doc_id"), "row", F.posexplode(F.arrays_zip("gaps", "values", "scores"))
     ).select(
         "doc_id",
         "row",
@@ -202,8 +203,9 @@ def redact_secrets(
     )
     pieces = F.zip_with("gaps", masked, lambda gap, value: F.concat_ws("", gap, value))
     text = F.when(F.array_max("scores") > threshold, F.array_join(pieces, ""))
-    redacted = F.col("doc").withField("text", F.coalesce(text, "doc.text"))
-    return _scanned(docs, forest, path).select(redacted.alias("doc")).select("doc.*")
+    original = aside(docs, "text")
+    rows = _scanned(docs, forest, path).withColumn(original, F.coalesce(text, original))
+    return bring_back(rows, docs)
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,20 @@ def restore_null_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
-def boxed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Each row as one struct ``doc``, beside working ``columns`` that may then take any name."""
-    return docs.select(F.struct("*").alias("doc"), *(c.alias(name) for name, c in columns.items()))
+def _aside_names(docs: DataFrame) -> list[str]:
+    return [f"_aside{place}" for place in range(len(docs.columns))]
+
+
+def aside(docs: DataFrame, name: str) -> str:
+    """What ``set_aside`` calls a column of ``docs``."""
+    return _aside_names(docs)[docs.columns.index(name)]
+
+
+def set_aside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Add working ``columns``, and rename all others so that an operator may use any name."""
+    return docs.select("*", *columns.values()).toDF(*_aside_names(docs), *columns)
+
+
+def bring_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Only the columns that ``set_aside`` took from ``docs``, under their own names again."""
+    return rows.select(*_aside_names(docs)).toDF(*docs.columns)
