@@ -67,9 +67,10 @@ def _kinds(draw: _Draws) -> list[tuple[bool, str, str, str]]:
         draw.text(_ALPHANUMERIC, 16, 64),
         f"{draw.text(_ALPHANUMERIC + '+/', 22, 86)} || '=='",
     )
+    access_key = f"{draw.word(['AKIA', 'ASIA'])} || " + draw.either(
+        draw.text(ascii_uppercase + digits, 16), draw.text(ascii_uppercase, 16)
+    )
     issued = draw.either(
-        f"'AKIA' || {draw.text(ascii_uppercase + digits, 16)}",
-        f"'ASIA' || {draw.text(ascii_uppercase + '234567', 16)}",
         f"{draw.word(['ghp_', 'glpat-', 'xoxb-', 'sk_live_', 'sk-', 'AIza'])}"
         f" || {draw.text(_ALPHANUMERIC, 35, 48)}",
         f"'eyJ' || concat_ws('.', {', '.join(draw.text(_ALPHANUMERIC, 20, 60) for _ in range(3))})",
@@ -101,8 +102,9 @@ def _kinds(draw: _Draws) -> list[tuple[bool, str, str, str]]:
     after = draw.either(prose(), f"'\"' || {prose()}", "''")
     in_url, host = f"{prose()} || 'db://' || {word()} || ':'", f"'@' || {word()} || '.invalid/'"
     return [
+        (True, access_key, anywhere, after),
         (True, issued, anywhere, after),
-        (True, issued, as_secret, after),
+        (True, draw.either(access_key, issued), as_secret, after),
         (True, random, as_secret, after),
         (True, random, as_secret, after),
         (True, random, draw.either(as_secret, "'Authorization: Bearer '"), after),
