@@ -54,7 +54,7 @@ def merge_symbols(word: str, scores: Mapping[str, float]) -> list[str]:
     return [symbol for symbol in symbols if symbol]
 
 
-class _Vocabulary:
+class Vocabulary:
     """A loaded model. Pieces are spelled with plain spaces, as texts are."""
 
     def __init__(self, model: bytes) -> None:
@@ -100,9 +100,9 @@ class _Vocabulary:
         return pa.array([self.library.decode(ids) if ids else "" for ids in lists], pa.string())
 
 
-def _shipped(spark: SparkSession, model_file: str | None) -> Callable[[], _Vocabulary]:
+def _shipped(spark: SparkSession, model_file: str | None) -> Callable[[], Vocabulary]:
     model = Path(model_file or tokenizer_file(DEFAULT_MODEL)).read_bytes()
-    return once_per_worker(spark, partial(_Vocabulary, model))
+    return once_per_worker(spark, partial(Vocabulary, model))
 
 
 def encode(

@@ -88,7 +88,8 @@ def _safe_cuts(description: dict) -> np.ndarray:
     return cuts & never_joined([*merged, *(token["content"].encode() for token in added)])
 
 
-def _load_tokenizer(description: str) -> WordCache:
+def load_tokenizer(description: str) -> WordCache:
+    """An encoder of whole texts from the JSON of the tokenizers library."""
     tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -143,7 +144,7 @@ def write_token_files(
     write = partial(
         _write_files,
         folder=qualified(docs.sparkSession, folder),
-        tokenizer=once_per_worker(docs.sparkSession, partial(_load_tokenizer, description)),
+        tokenizer=once_per_worker(docs.sparkSession, partial(load_tokenizer, description)),
         end_id=end_id,
         file_text_bytes=file_text_bytes,
     )
