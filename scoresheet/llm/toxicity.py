@@ -1,7 +1,7 @@
 """Toxicity by a chain of linear classifiers (Read, Pfahringer, Holmes and Frank, 2009).
 
 Categories are predicted in turn. Each has a logistic model over the words that a document has,
-its length, and the probabilities of all earlier categories. In training those probabilities come
+their density, and the probabilities of all earlier categories. In training those probabilities come
 from models that have not seen the document's fold, so that a later model learns how far to trust
 the earlier ones on new text.
 
@@ -33,14 +33,19 @@ SEED_WORDS = {
     "threat": ("hurt", "kill", "murder", "shoot", "strangle"),
 }
 CATEGORIES = (*SEED_WORDS, "toxic")
+# Training on a toxic document is taken to cost three times as much as losing a clean one.
+THRESHOLD = 0.25
 
 # A telling word multiplies a category's odds by this much, with a G statistic that chance gives
 # one word in a thousand.
 _MIN_ODDS_RATIO = 4
 _MIN_EVIDENCE = 9.5
-# Prior standard deviations of weights. Length alone must never make a text toxic.
+# The prior standard deviation of the weights that belong to no word.
 _FREE_SPREAD = 10.0
-_LENGTH_SPREAD = 0.1
+# The log odds of a category without any example.
+_NEVER_SEEN = -40.0
+# The length of text in which one word has a density of 1.
+_USUAL_WORDS = 250
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
@@ -64,14 +69,18 @@ def _features(
     earlier: Sequence[np.ndarray],
     words: int,
 ) -> SparseMatrix:
-    """The columns of the words, then a constant, the length and the earlier probabilities."""
-    dense = np.column_stack([np.ones(len(lengths)), np.log1p(lengths), *earlier])
+    """Columns for each word, for its density, a constant and the earlier probabilities.
+
+    Some words are abuse wherever they stand, and others only where they come thick.
+    """
+    dense = np.column_stack([np.ones(len(lengths)), *earlier])
     rows, columns = np.indices(dense.shape).reshape(2, -1)
+    docs, found = presence
     return SparseMatrix(
-        np.concatenate([presence[0], rows]),
-        np.concatenate([presence[1], words + columns]),
-        np.concatenate([np.ones(len(presence[0])), dense.ravel()]),
-        (len(lengths), words + dense.shape[1]),
+        np.concatenate([docs, docs, rows]),
+        np.concatenate([found, words + found, 2 * words + columns]),
+        np.concatenate([np.ones(len(docs)), np.sqrt(_USUAL_WORDS / lengths[docs]), dense.ravel()]),
+        (len(lengths), 2 * words + dense.shape[1]),
     )
 
 
@@ -188,12 +197,13 @@ def _fit_link(
     A word's prior is the wider, the more its presence alone shifts the odds (Wang and Manning,
     2012), so that many weak words cannot add up to a verdict on a long, harmless text.
     """
+    if not (used & flags).any():
+        return np.where(np.arange(features.shape[1]) == 2 * len(allowed), _NEVER_SEEN, 0)
     with_word, without = (features.transposed_times(used & side) for side in (flags, ~flags))
     rate = ((used & flags).sum() + 0.5) / (used.sum() + 1)
     shifts = (np.log1p(with_word / rate) - np.log1p(without / (1 - rate)))[: len(allowed)]
     spreads = np.full(features.shape[1], _FREE_SPREAD)
-    spreads[: len(allowed)] = 2 * shifts * allowed
-    spreads[len(allowed) + 1] = _LENGTH_SPREAD
+    spreads[: 2 * len(allowed)] = np.tile(shifts * allowed, 2)
     return fit_logistic(features, flags, used, spreads)
 
 
@@ -241,7 +251,7 @@ def fit_chain(
     return Chain(tuple(categories), tuple(vocabulary), tuple(weights))
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``is_toxic`` and each ``<category>_probability`` for every row of ``docs``.
 
     A document is toxic if its last category's probability exceeds ``threshold``. A null or
@@ -256,7 +266,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     )
 
 
-def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``score_toxicity`` does not reject."""
     return docs.where(chain.probabilities()[chain.categories[-1]] <= threshold)
 

@@ -104,5 +104,5 @@ def test_held_out_accuracy_with_a_single_flag(spark, data_root):
     counts = scored.join(labels.where(held_out), "doc_id").groupBy("toxic", "is_toxic").count()
     counts = {(toxic, found): count for toxic, found, count in counts.collect()}
     # Three thousand labels show many words of abuse in the rarer languages only once or twice.
-    assert counts[1, True] >= 0.85 * (counts[1, True] + counts.get((1, False), 0))
+    assert counts[1, True] >= 0.9 * (counts[1, True] + counts.get((1, False), 0))
     assert counts.get((0, True), 0) <= 0.003 * counts[0, False]
