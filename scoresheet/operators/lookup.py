@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scoresheet.sources.storage import materialize_measuring
+
 BROADCAST_BYTES = 64 << 20
 # A key with more than one SALTS-th of all rows is hot, so there are fewer than SALTS hot keys.
 SALTS = 256
+_BROADCAST_TASKS = 4
 _ROW_OVERHEAD_BYTES = 48
 _SLOT_BYTES = 8
 _FIXED_WIDTH = (
@@ -49,11 +52,14 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(inner.cast("long"), F.lit(0)) + _SLOT_BYTES
 
 
+def _total_bytes(values: DataFrame) -> Column:
+    row_bytes = sum(_value_bytes(values[field.name], field.dataType) for field in values.schema)
+    return F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES))
+
+
 def fits_broadcast(values: DataFrame) -> bool:
     """Measure whether all columns of ``values`` together stay within ``BROADCAST_BYTES``."""
-    row_bytes = sum(_value_bytes(values[field.name], field.dataType) for field in values.schema)
-    (size,) = values.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()
-    return (size or 0) <= BROADCAST_BYTES
+    return values.agg(_total_bytes(values)).first()[0] <= BROADCAST_BYTES
 
 
 @dataclass(frozen=True)
@@ -75,8 +81,11 @@ class Lookup:
     @classmethod
     def between(cls, rows: DataFrame, values: DataFrame, *keys: str) -> Lookup:
         """Choose a strategy for joining ``values`` to each of the ``keys`` columns of ``rows``."""
-        if fits_broadcast(values):
-            return cls(broadcast=True)
+        return cls(broadcast=True) if fits_broadcast(values) else cls.salted(rows, *keys)
+
+    @classmethod
+    def salted(cls, rows: DataFrame, *keys: str) -> Lookup:
+        """The strategy without a broadcast, with the keys that are hot in ``rows``."""
         used = rows.select(F.explode(F.array(*keys)).alias("key")).dropna()
         return cls._salting(used.groupBy("key").count(), "key", "count")
 
@@ -112,5 +121,8 @@ class Lookup:
 
 
 def attach(rows: DataFrame, values: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """A single ``Lookup`` join. Measuring reads ``values`` once more, so store costly ones."""
-    return Lookup.between(rows, values, key).join(rows, values, key, how)
+    """A single ``Lookup`` join. ``values`` are computed once, and measured as they are stored."""
+    values, found = materialize_measuring(values, size=_total_bytes(values))
+    if found["size"] > BROADCAST_BYTES:
+        return Lookup.salted(rows, key).join(rows, values, key, how)
+    return Lookup(broadcast=True).join(rows, values.coalesce(_BROADCAST_TASKS), key, how)
