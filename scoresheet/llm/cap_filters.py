@@ -54,6 +54,8 @@ class CapFilters:
         shape = (2, blocks, _TRIALS, _BLOCK_DIMENSIONS)
         points, noise = np.random.default_rng(seed).standard_normal(shape)
         scores = family.block_scores(points, 0)
+        # At this height a tenth of the points pass any filter; it is lowered from there.
+        family = replace(family, height=float(np.quantile(scores.max(axis=2).mean(axis=0), 0.9)))
         while len(family.decode(scores)[0]) < _PASSED_PER_CODE * _TRIALS:
             family = replace(family, height=family.height - 0.005)
         partners = min_cosine * points + math.sqrt(1 - min_cosine**2) * noise

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scoresheet.llm.tables import aside, bring_back, load_table, set_aside, whole_text
 from scoresheet.operators.lookup import attach
 from scoresheet.operators.projection import with_costly_columns
-from scoresheet.sources.storage import materialize, materialize_measuring
+from scoresheet.sources.storage import materialize_measuring
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch
         .distinct()
     )
     found = F.collect_list(F.struct("item_id", "copies", "shingles")).alias("items")
-    return materialize(attach(pairs, items, "item", "inner").groupBy("key").agg(found))
+    return attach(pairs, items, "item", "inner").groupBy("key").agg(found)
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:

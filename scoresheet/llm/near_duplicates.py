@@ -169,16 +169,16 @@ def _stray_links(crowd: DataFrame, hashing: MinMaxHash) -> DataFrame:
     apart = F.min("component_id") < F.max("component_id")
     bridging = shingles.groupBy("key").agg(apart.alias("apart")).where("apart").select("key")
     linkable = (
-        attach(shingles, materialize(bridging), "key", "left_semi")
+        attach(shingles, bridging, "key", "left_semi")
         .groupBy("id", "size")
         .count()
         .where(100 * F.col("count") >= hashing.min_percent * F.col("size").cast("long"))
     )
-    crowd = attach(crowd, materialize(linkable.select("id")), "id", "left_semi")
+    crowd = attach(crowd, linkable.select("id"), "id", "left_semi")
     sizes = crowd.groupBy("cell", "component_id").count()
     largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "component_id")).alias("largest"))
     stray = F.col("component_id") != F.col("largest.component_id")
-    return _links(attach(crowd, materialize(largest), "cell").withColumn("lead", stray), hashing)
+    return _links(attach(crowd, largest, "cell").withColumn("lead", stray), hashing)
 
 
 def _components(
@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> Data
         )
     )
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
-    copied = materialize(
+    copied = (
         signed.where(linkable)
         .groupBy("digest")
         .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> Data
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where(F.col("first") < F.col("last"))
     )
-    aliases = attach(signed.select("doc_id", "id"), materialize(aliases), "doc_id", "inner")
+    aliases = attach(signed.select("doc_id", "id"), aliases, "doc_id", "inner")
     distinct = signed.where(F.col("id") == F.col("doc_id"))
     components = _components(texts, distinct, aliases.select("id", "first"), hashing)
     kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")

@@ -26,7 +26,7 @@ def cells(items: DataFrame) -> DataFrame:
     of its items, so two items that share a bucket share a cell.
     """
     members = items.select("id", F.explode("buckets").alias("bucket"))
-    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     homes = materialize(
         attach(members, shared, "bucket", "inner")
         .groupBy("id")
@@ -38,9 +38,8 @@ def cells(items: DataFrame) -> DataFrame:
     members = homes.select("id", "home", F.explode("buckets").alias("bucket"))
     # A bucket's homes are no smaller than it, so a large bucket can have only few to vote on.
     elected = F.mode("home", deterministic=True)["bucket"].alias("cell")
-    merged = materialize(members.groupBy("bucket").agg(elected))
-    return materialize(
-        attach(members, merged, "bucket", "inner")
+    return (
+        attach(members, members.groupBy("bucket").agg(elected), "bucket", "inner")
         .groupBy("id", F.col("home.bucket").alias("home"))
         .agg(F.collect_set("cell").alias("cells"))
     )
@@ -56,7 +55,7 @@ def tiles(members: DataFrame) -> GroupedData:
     grids = members.groupBy("cell").agg(
         F.ceil(F.sum(load * lead.cast("int"))).alias("rows"), F.ceil(F.sum(load)).alias("columns")
     )
-    placed = attach(members, materialize(grids.where(F.col("columns") > 1)), "cell")
+    placed = attach(members, grids.where(F.col("columns") > 1), "cell")
     placed = placed.fillna(1, ["rows", "columns"]).where(F.col("rows") > 0)
     own_row = F.pmod(F.xxhash64("id", F.lit("row")), "rows")
     own_column = F.pmod(F.xxhash64("id", F.lit("column")), "columns")
@@ -86,6 +85,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id it can reach, for the ends of ``links``."""
     with Scratch(links.sparkSession) as scratch:
         components = materialize(connected_components(links, scratch))
-        smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-        named = attach(components, materialize(smallest), "component")
-        return materialize(named.select(F.col("node").alias("id"), "component_id"))
+    smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
+    named = attach(components, smallest, "component")
+    return named.select(F.col("node").alias("id"), "component_id")

@@ -88,7 +88,7 @@ def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
     """Add ``in_core``: whether a vector is close to the mean direction of those with its home."""
     unit = F.transform("vector", lambda value: value / F.col("norm"))
     centre = vector_to_array(Summarizer.mean(array_to_vector(unit)))
-    centres = materialize(members.groupBy("home").agg(centre.alias("centre")))
+    centres = members.groupBy("home").agg(centre.alias("centre"))
     half_angle = math.cos(math.acos(min_cosine) / 2) + _CORE_MARGIN
     close = _dot("vector", "centre") > half_angle * F.col("norm") * F.sqrt(_dot("centre", "centre"))
     return attach(members, centres, "home").withColumn("in_core", close).drop("centre")
@@ -104,7 +104,7 @@ def _links(distinct: DataFrame, filters: CapFilters, min_cosine: float) -> DataF
 
     cored = members.where("in_core").select("id", "home", "copies")
     cores = cored.groupBy("home").agg(F.min("id").alias("root"), F.sum("copies").alias("size"))
-    within_cores = attach(cored, materialize(cores), "home").select(
+    within_cores = attach(cored, cores, "home").select(
         "id", "root", (F.col("size") - F.col("copies")).alias("links")
     )
     placed = members.withColumn("cell", F.explode("cells")).withColumns(
@@ -152,7 +152,7 @@ def similar_embeddings(
     copied = distinct.where(F.col("copies") > 1).select("digest", "id", "copies")
     rows = attach(vectors.select("vec_id", "digest"), copied, "digest")
     rows = rows.withColumn("id", F.coalesce("id", "vec_id"))
-    rows = attach(rows, materialize(links.groupBy("id").agg(F.sum("links").alias("links"))), "id")
+    rows = attach(rows, links.groupBy("id").agg(F.sum("links").alias("links")), "id")
     rows = attach(rows, neighbourhoods.smallest_reachable(links.select("id", "root")), "id")
     component = F.coalesce("component_id", "id")
     return rows.select(
