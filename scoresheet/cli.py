@@ -13,6 +13,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import NoReturn
 
+from pandas import Timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +24,31 @@ from scoresheet.operators.headers import register_view
 from scoresheet.operators.records import as_archive_lines
 from scoresheet.plans import exports, loading, profiling, quality, reports
 from scoresheet.session import create_session
-from scoresheet.sources.archives import Archives, list_files
+from scoresheet.sources import decoding
+from scoresheet.sources.archives import Archives
+from scoresheet.sources.listing import list_files
 from scoresheet.sources.storage import job_folder, write_table
-from scoresheet.streaming.archives import ingest_archives
+from scoresheet.streaming.archives import watch_archives
 
 EXIT_STATUS = {FileNotFoundError: 1, AnalysisException: 1, NoGamesError: 2, CountMismatchError: 3}
 
 
-def _archives(spark: SparkSession, args: Namespace) -> Archives:
-    return Archives.at(spark, args.archives).screen(job_folder(spark, args.output, args.command))
+def _archives(
+    spark: SparkSession, args: Namespace, counting: decoding.Unit | None = None
+) -> Archives:
+    output = job_folder(spark, args.output, args.command)
+    return Archives.at(spark, args.archives).screen(output, counting)
 
 
 def _lines(spark: SparkSession, args: Namespace, errors: str = "replace") -> DataFrame:
-    return as_archive_lines(_archives(spark, args).lines(errors))
+    return as_archive_lines(_archives(spark, args, decoding.LINES).lines(errors))
 
 
 def _show(rows: DataFrame, args: Namespace, *order: str) -> None:
+    """Print ``rows``. Where they are about single files, add each file's path."""
+    if order and order[0] in ("file_id", "archive_id"):
+        files = list_files(rows.sparkSession, args.archives)
+        rows = rows.join(files.select(F.col("file_number").alias(order[0]), "path"), order[0])
     (rows.orderBy(*order) if order else rows).show(args.show, truncate=False)
 
 
@@ -104,7 +114,8 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
             _lines(spark, args, "ignore"), args.output, args.bare_moves
         )
     else:
-        export = exports.convert_by_record(_archives(spark, args), args.output, args.bare_moves)
+        archives = _archives(spark, args, decoding.GAMES_IGNORING_ERRORS)
+        export = exports.convert_by_record(archives, args.output, args.bare_moves)
     _announce(export, "games")
 
 
@@ -119,9 +130,10 @@ def _sample(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Write numbered, shortened raw lines as CSV."""
-    archives = (
-        Archives.from_the_start(spark, args.archives) if args.no_check else _archives(spark, args)
-    )
+    if args.no_check:
+        archives = Archives.from_the_start(spark, args.archives)
+    else:
+        archives = _archives(spark, args, decoding.LINES)
     _announce(exports.preview_lines(archives, args.output, args.limit, args.width), "lines")
 
 
@@ -134,16 +146,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Load the files that are not yet in the typed game table."""
-    added = loading.StagedGames(spark, args.output).load(
-        Archives.listed(list_files(spark, args.archives))
-    )
+    added = loading.StagedGames(spark, args.output).load_path(args.archives)
     print(f"{added.count()} games added to {args.output}")
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load files into the typed game table as they arrive, keeping totals per time category."""
-    totals = ingest_archives(list_files(spark, args.archives, stream=True), args.output, args.every)
-    _show(totals, args, "time_category")
+    _show(watch_archives(spark, args.archives, args.output, args.every), args, "time_category")
 
 
 def _resplit(spark: SparkSession, args: Namespace) -> None:
@@ -192,7 +201,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--min-bracket", type=_count, default=reports.MIN_BRACKET_GAMES)
     report.add_argument("--min-opening", type=_count, default=reports.MIN_OPENING_GAMES)
     for sub in (report, sql):
-        sub.add_argument("--by", choices=("block", "record"), default="block")
+        sub.add_argument("--by", choices=("record", "block"), default="record")
     command(_profile, "archives")
     for action in (_head, _tail):
         command(action, "archives").add_argument("-n", "--lines", type=_count, default=30)
@@ -215,7 +224,7 @@ def _parser() -> ArgumentParser:
     command(_load, "csv", "output")
     command(_stage, "archives", "output")
     watch = command(_watch, "archives", "output")
-    watch.add_argument("--every", help='keep running, looking this often, such as "1 minute"')
+    watch.add_argument("--every", type=Timedelta, help='look again this often, such as "1 minute"')
     command(_resplit, "archives", "output")
     run = command(_run)
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB")

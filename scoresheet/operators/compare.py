@@ -17,11 +17,16 @@ def diff_results(
     if left.dtypes != right.dtypes:
         raise ValueError(f"cannot compare results with schemas {left.dtypes} and {right.dtypes}")
     signed = left.withColumn("_sign", F.lit(1)).union(right.withColumn("_sign", F.lit(-1)))
-    balance = F.col("_balance")
+    return diff_signed(signed, "_sign", sides)
+
+
+def diff_signed(rows: DataFrame, sign: str, sides: tuple[str, str]) -> DataFrame:
+    """``diff_results`` for both results in one table, whose column ``sign`` is 1 or -1."""
+    columns, balance = rows.drop(sign).columns, F.col("_balance")
     side = F.when(balance > 0, sides[0]).otherwise(sides[1])
     return (
-        signed.groupBy(*left.columns)
-        .agg(F.sum("_sign").alias("_balance"))
+        rows.groupBy(*columns)
+        .agg(F.sum(sign).alias("_balance"))
         .where(balance != 0)
-        .select(*left.columns, side.alias("side"), F.abs(balance).alias("surplus"))
+        .select(*columns, side.alias("side"), F.abs(balance).alias("surplus"))
     )

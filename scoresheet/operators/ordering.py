@@ -8,6 +8,8 @@ summary row per chunk then tells every chunk what came before it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -104,6 +106,20 @@ def group_offsets(sizes: DataFrame, group: str, size: str) -> DataFrame:
     return totals.select(group, (F.col("_through") - F.col(size)).alias("offset"))
 
 
+def covering_ranges(rows: DataFrame, column: str, most: int = 64) -> Column:
+    """A condition of at most ``most`` ranges that holds for each value of an integer ``column``.
+
+    The ranges leave out the widest gaps, so a scan of a table sorted by that column skips them.
+    """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return F.lit(False)
+    slot = F.floor(value / ((high - low) / (most - 1) + 1))
+    ranges = rows.groupBy(slot).agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(first, last) for _, first, last in sorted(ranges)))
+
+
 def check_limit(limit: int) -> None:
     """Refuse a negative row limit."""
     if limit < 0:

@@ -15,10 +15,13 @@ from scoresheet.functions.tags import is_quoted_tag_line, outer_value
 from scoresheet.functions.text import as_natural, clean_line
 from scoresheet.operators.ordering import carry_forward
 from scoresheet.operators.projection import with_costly_columns
+from scoresheet.operators.ranking import top_k_per_group
 from scoresheet.operators.records import line_order
 
 PAIR_COLUMNS = ("result", "white_elo", "black_elo", "average_elo")
 _TAGS = ("Event", "Result", "WhiteElo", "BlackElo")
+# What the strict reading lets stand before a tag: byte order marks, then white space.
+_LINE_START = r"\n\uFEFF*+[^\S\n]*+"
 
 
 def rating_tags(lines: DataFrame, strict: bool) -> DataFrame:
@@ -63,3 +66,44 @@ def pair_ratings(tags: DataFrame, strict: bool) -> DataFrame:
         .withColumn("average_elo", average_elo(white, black))
         .select("archive_id", "line_pos", *PAIR_COLUMNS)
     )
+
+
+def first_pairs(stretches: DataFrame, limit: int) -> DataFrame:
+    """``file_id``, ``game_number`` and ``PAIR_COLUMNS`` of each file's first strict pairs.
+
+    An Event line clears all that is remembered, so each game of ``Archives.stretches`` is read on
+    its own where it lies. No line is shuffled, and each task passes on only its first pairs.
+    """
+    games = F.split(F.concat(F.lit("\n"), "text"), rf'{_LINE_START}\[Event "')
+    tags = F.regexp_extract_all(
+        "game", F.lit(rf'{_LINE_START}(\[(?:Result|WhiteElo|BlackElo) "[^\n]*)'), 1
+    )
+
+    def read(state: Column, line: Column) -> Column:
+        result, white, value = state["result"], state["white_elo"], outer_value(line)
+        rating = as_natural(value)
+        pair = F.struct(result.alias("result"), white.alias("white_elo"), rating.alias("black_elo"))
+        completes = is_finished(result) & white.isNotNull() & rating.isNotNull()
+        return (
+            F.when(is_quoted_tag_line(line, "Result"), state.withField("result", value))
+            .when(is_quoted_tag_line(line, "WhiteElo"), state.withField("white_elo", rating))
+            .when(
+                (F.size(state["pairs"]) < limit) & completes,
+                state.withField("pairs", F.array_append(state["pairs"], pair)),
+            )
+            .otherwise(state)
+        )
+
+    cleared = F.struct(F.lit(None), F.lit(None), F.array()).cast(
+        "struct<result: string, white_elo: int, "
+        "pairs: array<struct<result: string, white_elo: int, black_elo: int>>>"
+    )
+    pairs = (
+        stretches.select("file_id", "place", F.posexplode(games).alias("game_place", "game"))
+        .select("*", F.posexplode(F.aggregate(tags, cleared, read)["pairs"]).alias("at", "pair"))
+        .select("file_id", "place", "game_place", "at", "pair.*")
+        .withColumn("average_elo", average_elo(F.col("white_elo"), F.col("black_elo")))
+    )
+    order, part = ["place", "game_place", "at"], F.col("place.part_start")
+    first = top_k_per_group(pairs, ["file_id"], order, limit, spread_by=part)
+    return first.select("file_id", F.col("rank").cast("long").alias("game_number"), *PAIR_COLUMNS)

@@ -5,17 +5,19 @@ Line input has the columns ``archive_id``, ``line_pos`` and ``raw_pgn_line``, in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoresheet.functions.tags import closed_value, sliced_value, starts_game
 from scoresheet.functions.text import strip, strip_end
-from scoresheet.operators.ordering import RowOrder, carry_forward, running_total
+from scoresheet.operators.ordering import RowOrder
 
 # The exported tags; a field is named after its tag, in lower case.
 EXPORT_TAGS = ("Event", "Site", "Date", "White", "Black", "Result")
 EXPORT_HEADER = (*EXPORT_TAGS, "Moves")
 EXPORT_FIELDS = tuple(name.lower() for name in EXPORT_HEADER)
+# A game has to fit one row in one task. A longer one fails the job; it is never cut.
+MAX_GAME_BYTES = 64 << 20
 
 
 def line_order() -> RowOrder:
@@ -39,11 +41,14 @@ def split_records(games: DataFrame) -> DataFrame:
     )
 
 
+def _record_fields() -> dict[str, Column]:
+    fields = {tag.lower(): closed_value(F.col("header"), tag) for tag in EXPORT_TAGS}
+    return {**fields, "moves": F.replace("movetext", F.lit("\n"), F.lit(" "))}
+
+
 def export_records(records: DataFrame) -> DataFrame:
     """Replace ``header`` and ``movetext`` by ``EXPORT_FIELDS``; what is absent becomes ''."""
-    fields = {tag.lower(): closed_value(F.col("header"), tag) for tag in EXPORT_TAGS}
-    moves = F.replace("movetext", F.lit("\n"), F.lit(" "))
-    return records.withColumns({**fields, "moves": moves}).drop("header", "movetext")
+    return records.withColumns(_record_fields()).drop("header", "movetext")
 
 
 def _joined_in_order(line: Column, separator: str) -> Column:
@@ -57,42 +62,108 @@ def _last_in_order(value: Column) -> Column:
     return F.coalesce(F.max_by(value, F.when(value.isNotNull(), F.col("line_pos"))), F.lit(""))
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """``archive_id``, ``game_number``, ``header`` and ``movetext``, cutting at each Event line."""
-    line = F.col("raw_pgn_line")
-    numbered = running_total(lines, line_order(), "game_number", starts_game(line))
-    games = numbered.where(F.col("game_number") > 0).groupBy("archive_id", "game_number")
-    return split_records(games.agg(_joined_in_order(line, "\n").alias("game_text")))
-
-
 def assign_games(lines: DataFrame) -> DataFrame:
-    """The non-blank lines as ``line``, with ``is_tag`` and the ``game_number`` they belong to.
+    """Add the stripped ``line``, ``is_tag`` (null if blank) and two numberings of games.
 
-    A game starts at an archive's first line and at each line opening with '[' that follows a
-    line that does not, so neither empty lines nor Event tags are needed.
+    A new ``game_number`` starts at an archive's first line that is not blank, and at each line
+    opening with '[' that follows one that does not, so neither empty lines nor Event tags are
+    needed. A new ``record_number`` starts at each Event line. Both are 0 before their first start.
+
+    Lines are shuffled by chunk and numbered there. One summary per chunk, joined back once, says
+    how many games came before it and whether its own first line starts another.
     """
-    line, is_tag = F.col("line"), F.col("is_tag")
-    filled = (
-        lines.select("archive_id", "line_pos", strip_end(F.col("raw_pgn_line")).alias("line"))
-        .where(line != "")
-        .withColumn("is_tag", line.startswith("["))
+    order, is_tag, place = line_order(), F.col("is_tag"), F.col("line_pos")
+    follows_tag, line = F.col("follows_tag"), F.col("line")
+    marked = (
+        order.chunked(lines.select("archive_id", place, "raw_pgn_line"))
+        .withColumn("line", strip_end(F.col("raw_pgn_line")))
+        .withColumn("is_tag", F.when(line != "", line.startswith("[")))
+        .withColumn("bytes", F.octet_length("raw_pgn_line") + 1)
+        .withColumn("opens_record", starts_game(F.col("raw_pgn_line")))
+        .withColumn("follows_tag", F.last(is_tag, True).over(order.earlier_rows()))
+        .withColumn("opens_game", is_tag & ~follows_tag)
+    )
+    filled_place = F.when(is_tag.isNotNull(), place)
+    ends_in_tag = F.last(F.max_by(is_tag, filled_place), True).over(order.earlier_chunks())
+    begins_with_tag = F.min_by(is_tag, filled_place)
+    opens = F.when(ends_in_tag.isNull(), begins_with_tag.isNotNull()).otherwise(
+        begins_with_tag & ~ends_in_tag
+    )
+    chunks = marked.groupBy(*order.chunk_keys).agg(
+        F.sum("bytes").alias("bytes"),
+        F.count_if("opens_game").alias("games"),
+        F.count_if("opens_record").alias("records"),
+        F.zeroifnull(opens.cast("int")).alias("opens"),
+    )
+
+    def total_before(count: Column) -> Column:
+        return F.zeroifnull(F.sum(count).over(order.earlier_chunks()))
+
+    def checked(kind: str) -> Column:
+        same_game = Window.partitionBy("archive_id", f"{kind}_before")
+        unbroken = F.sum(F.when(F.col(kind) == 0, F.col("bytes"))).over(same_game)
+        problem = F.format_string(f"archive %s has a game of over {MAX_GAME_BYTES} bytes", "archive_id")
+        before = F.when(unbroken > MAX_GAME_BYTES, F.raise_error(problem))
+        return before.otherwise(F.col(f"{kind}_before")).alias(f"{kind}_before")
+
+    offsets = {
+        "games_before": total_before(F.col("games") + F.col("opens")) + F.col("opens"),
+        "records_before": total_before(F.col("records")),
+    }
+    chunks = chunks.withColumns(offsets).select(
+        *order.chunk_keys, checked("games"), checked("records")
+    )
+    so_far = order.earlier_rows().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return marked.join(chunks, order.chunk_keys, "left").select(
+        "archive_id",
+        place,
+        "raw_pgn_line",
+        line,
+        is_tag,
+        (F.col("games_before") + F.count_if("opens_game").over(so_far)).alias("game_number"),
+        (F.col("records_before") + F.count_if("opens_record").over(so_far)).alias("record_number"),
     )
-    order = line_order()
-    linked = carry_forward(order.chunked(filled), order, follows_tag=is_tag)
-    starts = F.col("follows_tag").isNull() | (is_tag & ~F.col("follows_tag"))
-    numbered = running_total(linked, order, "game_number", starts)
-    return numbered.select(*filled.columns, "game_number")
+
+
+def _line_values() -> dict[str, Column]:
+    """What a line of ``assign_games`` gives to each of ``EXPORT_FIELDS``, or null."""
+    values = {tag.lower(): sliced_value(F.col("line"), tag) for tag in EXPORT_TAGS}
+    return {**values, "moves": F.when(~F.col("is_tag"), F.col("line"))}
+
+
+def _line_fields() -> list[Column]:
+    """Aggregates that make ``EXPORT_FIELDS`` of a game's ``_line_values``."""
+    last_values = [_last_in_order(F.col(name)).alias(name) for name in EXPORT_FIELDS[:-1]]
+    return [*last_values, _joined_in_order(F.col("moves"), " ").alias("moves")]
 
 
 def assemble_games(lines: DataFrame) -> DataFrame:
     """``archive_id``, ``game_number`` and ``EXPORT_FIELDS`` of the games of ``assign_games``."""
-    line = F.col("line")
-    values = {tag.lower(): sliced_value(line, tag) for tag in EXPORT_TAGS}
-    last_values = [_last_in_order(F.col(name)).alias(name) for name in values]
-    moves = _joined_in_order(F.when(~F.col("is_tag"), line), " ").alias("moves")
-    exported = ~F.col("is_tag") | F.coalesce(*values).isNotNull()
+    values = assign_games(lines).withColumns(_line_values())
+    games = values.where(F.coalesce(*EXPORT_FIELDS).isNotNull()).groupBy("archive_id", "game_number")
+    # Only an archive's last game can lack moves, so dropping blank games leaves no gaps.
+    return games.agg(*_line_fields()).where(F.concat(*EXPORT_FIELDS) != "")
+
+
+def assemble_both_ways(lines: DataFrame) -> DataFrame:
+    """``archive_id``, ``by_record`` and ``EXPORT_FIELDS`` of the games under both numberings.
+
+    Those with ``by_record`` are as from ``export_records``, the others as from ``assemble_games``.
+    """
+    by_record = F.col("by_record")
+    values = {name: F.when(~by_record, value) for name, value in _line_values().items()}
+    number = F.when(by_record, F.col("record_number")).otherwise(F.col("game_number"))
     games = (
-        assign_games(lines).withColumns(values).where(exported).groupBy("archive_id", "game_number")
+        assign_games(lines)
+        .withColumn("by_record", F.explode(F.lit([True, False])))
+        .withColumns({**values, "game_text": F.when(by_record, F.col("raw_pgn_line"))})
+        .where((number > 0) & F.coalesce("game_text", *EXPORT_FIELDS).isNotNull())
+        .groupBy("archive_id", by_record, number)
+        .agg(*_line_fields(), _joined_in_order(F.col("game_text"), "\n").alias("game_text"))
+        .where(by_record | (F.concat(*EXPORT_FIELDS) != ""))
     )
-    # Only an archive's last game can lack moves, so dropping blank games leaves no gaps.
-    return games.agg(*last_values, moves).where(F.concat(*EXPORT_FIELDS) != "")
+    fields = (
+        F.when(by_record, field).otherwise(F.col(name)).alias(name)
+        for name, field in _record_fields().items()
+    )
+    return split_records(games).select("archive_id", by_record, *fields)

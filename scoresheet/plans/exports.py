@@ -12,23 +12,22 @@ from pyspark.sql import functions as F
 from scoresheet.errors import NoGamesError
 from scoresheet.functions.movetext import strip_annotations
 from scoresheet.functions.ratings import elo_bracket
-from scoresheet.operators.compare import diff_results
+from scoresheet.operators.compare import diff_signed
 from scoresheet.operators.headers import is_counted
 from scoresheet.operators.ordering import check_limit, group_offsets, number_rows
 from scoresheet.operators.ranking import top_k_per_group
-from scoresheet.operators.rating_pairs import PAIR_COLUMNS, pair_ratings, rating_tags
+from scoresheet.operators.rating_pairs import PAIR_COLUMNS, first_pairs, pair_ratings, rating_tags
 from scoresheet.operators.records import (
     EXPORT_FIELDS,
     EXPORT_HEADER,
-    as_archive_lines,
+    assemble_both_ways,
     assemble_games,
-    assemble_records,
     export_records,
     line_order,
 )
 from scoresheet.sources.archives import Archives, stored_archives
 from scoresheet.sources.csv_files import write_csv
-from scoresheet.sources.storage import Scratch, job_folder, materialize
+from scoresheet.sources.storage import job_folder, materialize
 from scoresheet.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -49,16 +48,21 @@ class Export(NamedTuple):
     written: int
 
 
-def _export(
+def _write(
     rows: DataFrame, path: str, order: Sequence[str], columns: Sequence[Column] | None = None
 ) -> Export:
-    # Sorting reads its input twice, once only to choose ranges; that should not parse it twice.
-    rows = materialize(rows)
     written = write_csv(rows, path, order, columns)
     log.info("wrote %d rows to %s", written, path)
     return Export(rows, path, written)
 
 
+def _export(
+    rows: DataFrame, path: str, order: Sequence[str], columns: Sequence[Column] | None = None
+) -> Export:
+    # Sorting reads its input twice, once only to choose ranges; that should not parse it twice.
+    return _write(materialize(rows), path, order, columns)
+
+
 def _export_games(games: DataFrame, source: str, output: str, bare_moves: bool) -> Export:
     if bare_moves:
         games = games.withColumn("moves", strip_annotations(F.col("moves")))
@@ -82,9 +86,9 @@ def convert_by_line(lines: DataFrame, output: str, bare_moves: bool = False) ->
 
 def converter_disagreements(lines: DataFrame) -> DataFrame:
     """The games that one converter yields more often than the other, a sign of damaged text."""
-    by_record = export_records(assemble_records(lines)).select("archive_id", *EXPORT_FIELDS)
-    by_line = assemble_games(lines).select("archive_id", *EXPORT_FIELDS)
-    return diff_results(by_record, by_line, sides=("record", "line"))
+    sign = F.when(F.col("by_record"), 1).otherwise(-1)
+    games = assemble_both_ways(lines).withColumn("sign", sign).drop("by_record")
+    return diff_signed(games, "sign", sides=("record", "line"))
 
 
 def sample_ratings(
@@ -111,16 +115,11 @@ def sample_ratings_per_file(archives: Archives, output: str, limit: int = GAMES_
     Raises ``NoGamesError``, before touching an earlier export, if no game at all qualifies.
     """
     check_limit(limit)
-    tags = materialize(rating_tags(as_archive_lines(archives.lines()), strict=True))
-    pairs = materialize(pair_ratings(tags, strict=True))
-    if pairs.isEmpty():
+    first = materialize(first_pairs(archives.stretches(), max(limit, 1)))
+    if first.isEmpty():
         raise NoGamesError("no finished game with two numeric ratings was found")
-    sample = (
-        number_rows(pairs, line_order(), "game_number")
-        .where(F.col("game_number") <= limit)
-        .select(F.col("archive_id").alias("file_id"), "game_number", *PAIR_COLUMNS)
-    )
-    return _export(sample, f"{output}/ratings_csv", ["file_id", "game_number"])
+    sample, path = first.where(F.col("game_number") <= limit), f"{output}/ratings_csv"
+    return _write(sample, path, ["file_id", "game_number"])
 
 
 def preview_lines(
@@ -130,14 +129,11 @@ def preview_lines(
     check_limit(limit)
     if width < 0:
         raise ValueError(f"the width must not be negative, but is {width}")
-    with Scratch(archives.parts.sparkSession) as scratch:
-        offsets = group_offsets(materialize(archives.line_counts(limit)), "file_id", "lines")
-        reached = archives.numbered_from(scratch.save(offsets.where(F.col("offset") < limit)))
-        preview = reached.lines(limit=limit).select(
-            F.col("line_number").alias("source_line_number"),
-            F.substring("raw_pgn_line", 1, width).alias("raw_pgn_preview"),
-        )
-        return _export(preview, f"{output}/preview_csv", ["source_line_number"])
+    preview = archives.first_lines(limit).select(
+        F.col("line_number").alias("source_line_number"),
+        F.substring("raw_pgn_line", 1, width).alias("raw_pgn_preview"),
+    )
+    return _write(preview, f"{output}/preview_csv", order=())
 
 
 def sample_brackets(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +12,20 @@ from scoresheet.errors import CountMismatchError
 from scoresheet.functions.dates import parse_date, parse_instant, utc_date
 from scoresheet.functions.tags import first_value, header_value, starts_game
 from scoresheet.operators.headers import has_required_fields, with_game_fields
+from scoresheet.operators.lookup import attach
 from scoresheet.operators.projection import with_costly_columns
 from scoresheet.operators.records import EXPORT_FIELDS, EXPORT_HEADER
+from scoresheet.sources import decoding
 from scoresheet.sources.archives import CHECKED_PART_SCHEMA, Archives, is_damaged, stored_archives
 from scoresheet.sources.csv_files import has_cells, raw_cells, unquote
 from scoresheet.sources.game_text import UNDATED, read_game_lines, write_game_text
-from scoresheet.sources.storage import job_folder, materialize_measuring, write_table
+from scoresheet.sources.listing import list_files
+from scoresheet.sources.storage import job_folder, materialize, materialize_measuring, write_table
 from scoresheet.sources.tables import load_table
 from scoresheet.sources.versioned import LogTable
 
+log = logging.getLogger(__name__)
+
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 STAGED_GAME_SCHEMA = (
@@ -27,6 +33,7 @@ STAGED_GAME_SCHEMA = (
     "white_elo int, black_elo int, result string, time_control string, opening string, "
     "started_at timestamp"
 )
+_FILE_STATE = ["file_id", "size_bytes", "modified_ns"]
 
 
 class StagedGames:
@@ -40,26 +47,67 @@ class StagedGames:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{STAGED_GAME_SCHEMA}, header string, status string, month string"
-        self._games = LogTable(spark, f"{folder}/games", schema)
+        self._spark = spark
+        # No load reads the games of earlier ones, so merging them would gain nothing.
+        self._games = LogTable(spark, f"{folder}/games", schema, merge_every=None)
         self._files = LogTable(spark, f"{folder}/files", f"{CHECKED_PART_SCHEMA}, status string")
 
-    def load(self, archives: Archives, version: int | None = None) -> DataFrame:
-        """Add the games of files that no earlier load has seen, and return the added games."""
-        version = self._games.next_version() if version is None else version
+    def next_version(self) -> int:
+        """The number of the next load."""
+        return self._games.next_version()
 
-        def list_files(checked: DataFrame) -> DataFrame:
+    def load(self, archives: Archives, version: int | None = None) -> DataFrame:
+        """Add the games of uploads whose ids no earlier load has seen, and return those games."""
+        version = self.next_version() if version is None else version
+        # New ids are found on the id column alone, and the shorter list then filters the bytes.
+        logged = self._files.read(before=version).select("file_id", F.lit(True).alias("seen"))
+        offered = archives.parts.select("file_id").join(logged, "file_id", "left").distinct()
+        ids, found = materialize_measuring(offered, all=F.count("file_id"), seen=F.count("seen"))
+        few_new = 2 * found["seen"] > found["all"]
+        listed = ids.where(F.col("seen").isNull() == few_new).select("file_id")
+        unseen = attach(archives.parts, listed, "file_id", "left_semi" if few_new else "left_anti")
+        return self._add(replace(archives, parts=unseen), version)
+
+    def load_path(self, path: str) -> DataFrame:
+        """Add the games of the new files in a folder or glob, and return those games.
+
+        A file that was unreadable or empty is tried again once its size or time has changed. One
+        that changes after its games were loaded is not loaded again, but logged in every run.
+        """
+        version = self.next_version()
+        tried = self._attempts(version)
+        loaded = tried.where("loaded").select("file_id", "loaded")
+        changed = list_files(self._spark, path).join(tried, _FILE_STATE, "left_anti")
+        changed = materialize(changed.join(loaded, "file_id", "left"))
+        for file in changed.where("loaded").select("path").toLocalIterator():
+            log.warning("%s has changed since its games were loaded", file.path)
+        due = changed.where(F.col("loaded").isNull())
+        if due.isEmpty():
+            return self.games().drop("month").limit(0)
+        return self._add(Archives.listed(due), version)
+
+    def _attempts(self, before: int) -> DataFrame:
+        """Each state in which a file was tried, and whether its games were ``loaded`` then."""
+        loaded = F.bool_and(F.col("status") == ACCEPTED) & ~F.col("size_bytes").eqNullSafe(0)
+        return self._files.read(before).groupBy(*_FILE_STATE).agg(loaded.alias("loaded"))
+
+    def _add(self, archives: Archives, version: int) -> DataFrame:
+        def log_files(checked: DataFrame) -> DataFrame:
             return self._files.append(version, _judged(checked, ~is_damaged()), "status")
 
-        unseen = archives.parts.join(self._files.read(before=version), "file_id", "left_anti")
-        readable = replace(archives, parts=unseen).screen_into(list_files)
+        readable = archives.screen_into(log_files, counting=decoding.GAMES)
         # Removing a file that came twice shuffles all files' bytes, so look at the list first.
         keys = ["file_id", "part_start"]
         if not self._files.added(version).groupBy(*keys).count().where("count > 1").isEmpty():
             readable = replace(readable, parts=readable.parts.dropDuplicates(keys))
         # Rebalancing keeps files large without sending a busy month through one task.
         games = _typed_games(readable.records()).hint("rebalance", "status", "month")
-        added = self._games.append(version, games, "status", "month")
-        return _with_status(added, ACCEPTED).drop("header", "month")
+        self._games.append(version, games, "status", "month")
+        return self.added(version)
+
+    def added(self, version: int) -> DataFrame:
+        """The games that one load accepted."""
+        return _with_status(self._games.added(version), ACCEPTED).drop("header", "month")
 
     def games(self) -> DataFrame:
         """All accepted games, with the ``month`` (yyyy-MM) by which a filter can skip folders."""
@@ -72,7 +120,9 @@ class StagedGames:
 
     def quarantined_files(self) -> DataFrame:
         """The files of which no game was loaded because they are truncated or corrupt."""
-        return _with_status(self._files.read(before=self._games.next_version()), QUARANTINED)
+        version = self.next_version()
+        damaged = _with_status(self._files.read(before=version), QUARANTINED)
+        return damaged.join(self._attempts(version).where("loaded"), "file_id", "left_anti")
 
 
 def _judged(rows: DataFrame, accepted: Column) -> DataFrame:

@@ -125,15 +125,7 @@ def diff_report_runs(blocks: DataFrame) -> DataFrame:
 
     text = F.col("block_text")
     base = materialize(bracket_counts(block_features(blocks)))
-    # Merging tasks needs no shuffle, but is free only while it leaves no core idle.
-    tasks, cores = (
-        blocks.rdd.getNumPartitions(), blocks.sparkSession.sparkContext.defaultParallelism
-    )
-    respread = (
-        blocks.coalesce(tasks // 2)
-        if tasks >= 2 * cores
-        else blocks.repartition(tasks + cores, "block_id")
-    )
+    respread = blocks.repartition(2 * blocks.rdd.getNumPartitions() + 1, "block_id")
     runs = {
         "respread": block_features(respread),
         "distinct": block_features(blocks.withColumn("digest", _digest(text)))

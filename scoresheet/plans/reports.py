@@ -164,21 +164,21 @@ def publish_reports(
     return stacked.select("report", "row_position", *_STACKED_COLUMNS)
 
 
-def archive_features(archives: Archives, by: str = "block") -> DataFrame:
+def archive_features(archives: Archives, by: str = "record") -> DataFrame:
     """Game features straight from archives.
 
-    With ``by="block"`` a header has to follow exactly one empty line, as in well-formed PGN with
-    LF line ends. ``by="record"`` also finds those that CRLF or stray empty lines would bury.
+    Games are cut at their Event lines. With ``by="block"`` a header has instead to follow exactly
+    one empty line, as in well-formed PGN with LF line ends; CRLF or stray empty lines bury it.
     """
     if by not in ("block", "record"):
         raise ValueError(f"by must be 'block' or 'record', not {by!r}")
     if by == "block":
         return block_features(archives.header_blocks(numbered=False))
-    return game_features(parse_games(archives.records().drop("movetext")))
+    return game_features(parse_games(archives.headers()))
 
 
 def report_on_archives(
-    spark: SparkSession, path: str, output: str, by: str = "block", **minimums: int
+    spark: SparkSession, path: str, output: str, by: str = "record", **minimums: int
 ) -> DataFrame:
     """``publish_reports`` for the plain or Zstandard archives at ``path``, with standard tiers."""
     features = archive_features(Archives.at(spark, path).screen(output), by)
@@ -203,7 +203,7 @@ def run_outcome_reports_from_archives(
 ) -> DataFrame:
     """Publish the four reports straight from archive files, whatever their line ends."""
     output = job_folder(spark, output, "reports")
-    features = archive_features(stored_archives(spark, data_dir).screen(output), by="record")
+    features = archive_features(stored_archives(spark, data_dir).screen(output))
     return publish_reports(features, load_table(spark, data_dir, "skill_tiers"), output)
 
 

@@ -1,10 +1,11 @@
 """Scanning PGN archives, plain or Zstandard, from a table of file contents or from storage.
 
-Compression is recognised by content, because names lie. Executors decompress and cut the bytes
+Compression is recognised by content, because names lie. Plain files in storage are read by
+Spark's text source (see ``plain_text``). For all else, executors decompress and cut the bytes
 into segments of whole records (see ``decoding``), and Spark splits, repairs and numbers them.
 Rows never depend on how a file is compressed, framed or divided among tasks.
 
-    archives = Archives.at(spark, "s3a://bucket/archives").screen(output)
+    archives = Archives.at(spark, "s3a://bucket/archives").screen(output, decoding.GAMES)
     archives.records()
 """
 
@@ -24,17 +25,13 @@ from pyspark.sql.types import StructType
 
 from scoresheet.functions.tags import GAME_START
 from scoresheet.functions.text import decode_utf8, drop_replacements, matches, unify_line_ends
-from scoresheet.operators.ordering import number_sorted
+from scoresheet.operators.lookup import attach
+from scoresheet.operators.ordering import group_offsets
 from scoresheet.operators.records import split_records
-from scoresheet.sources import decoding
-from scoresheet.sources.storage import (
-    find_files,
-    materialize,
-    materialize_measuring,
-    observed,
-    write_table,
-)
-from scoresheet.sources.tables import ANY_FILE_AGE, load_table
+from scoresheet.sources import decoding, plain_text
+from scoresheet.sources.listing import LISTING_SCHEMA, list_files
+from scoresheet.sources.storage import materialize, materialize_measuring, observed, write_table
+from scoresheet.sources.tables import load_table
 
 cloudpickle.register_pickle_by_value(decoding)
 
@@ -44,13 +41,17 @@ MIN_PART_BYTES = 1 << 20
 MAX_PART_BYTES = 64 << 20
 # Below this much text in one part, a shuffle costs more than it saves.
 MIN_SPREAD_BYTES = 16 << 20
+LINES_PER_TASK = 500_000
 
 _ALL = 2**30
 
 CHECKED_PART_SCHEMA = (
-    "file_id bigint, file_name string, part_start bigint, text_bytes bigint, problem string"
+    "file_id bigint, file_name string, size_bytes bigint, modified_ns bigint, part_start bigint, "
+    "text_bytes bigint, records bigint, problem string"
+)
+_PART_SCHEMA = (
+    f"{LISTING_SCHEMA}, file_id bigint, compressed boolean, blank boolean, part_start bigint"
 )
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_SCHEMA = "file_id bigint, file_name string, size_bytes bigint, compressed boolean"
 _SEGMENT_SCHEMA = (
     "file_id bigint, size_bytes bigint, part_start bigint, segment int, "
@@ -69,6 +70,8 @@ class Archives:
     # Rows that only point at files say nothing of their work, so their task count is explicit.
     tasks: int | None = None
     spread: bool = False
+    # The kind of records of which the compressed parts carry their number, as ``records``.
+    counted: decoding.Unit | None = None
 
     @classmethod
     def of(cls, files: DataFrame) -> Archives:
@@ -89,8 +92,8 @@ class Archives:
     @classmethod
     def at(cls, spark: SparkSession, path: str, part_bytes: int | None = None) -> Archives:
         """The archives in a file, a folder or a glob, with ``file_id`` 1, 2, ... in path order."""
-        files = list_files(spark, path).drop("file_id")
-        return cls.listed(number_sorted(files, "path", "file_id"), part_bytes)
+        files = list_files(spark, path).withColumn("file_id", F.col("file_number"))
+        return cls.listed(files, part_bytes)
 
     @classmethod
     def from_the_start(cls, spark: SparkSession, path: str) -> Archives:
@@ -99,7 +102,7 @@ class Archives:
 
     @classmethod
     def listed(cls, files: DataFrame, part_bytes: int | None = None) -> Archives:
-        """The archives in rows of ``file_id``, ``file_name``, ``file_path`` and ``size_bytes``.
+        """The archives in rows of ``list_files``.
 
         Files are divided into parts of about ``part_bytes`` stored bytes: plain ones anywhere,
         compressed ones between frames. Only a single frame has to be decoded by a single task.
@@ -114,43 +117,67 @@ class Archives:
         ranges = files.withColumn("part_start", F.explode(starts)).withColumn(
             "part_end", F.least(F.col("part_start") + step, F.col("size_bytes"))
         )
-        entries = cls(ranges, tasks)._apply(
-            decoding.find_start, f"{_FILE_SCHEMA}, file_path string, part_start bigint"
-        )
-        next_start = F.lead("part_start").over(Window.partitionBy("file_id").orderBy("part_start"))
-        parts = entries.withColumn("part_end", F.coalesce(next_start, "size_bytes"))
-        return cls(materialize(parts), tasks)
+        parts = cls(ranges, tasks)._apply(decoding.find_start, _PART_SCHEMA)
+
+        # A start stands only if the frames before it end exactly there. Giving one up makes a
+        # longer part, which has to be looked at again.
+        in_order = Window.partitionBy("file_id").orderBy("part_start")
+        end = F.coalesce(F.lead("part_start").over(in_order), "size_bytes")
+        reached = F.max("frames_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        while True:
+            walked = cls(parts.withColumn("part_end", end), tasks)._apply(
+                decoding.find_end, f"{_PART_SCHEMA}, part_end bigint, frames_end bigint"
+            )
+            parts, found = materialize_measuring(
+                walked.withColumn("inside", F.zeroifnull(reached) > F.col("part_start")),
+                inside=F.count_if("inside"),
+            )
+            parts = parts.where(~F.col("inside")).drop("frames_end", "inside")
+            if not found["inside"]:
+                return cls(parts, tasks)
+
+    def screen(self, output: str, counting: decoding.Unit | None = None) -> Archives:
+        """Keep the readable files, and list truncated or corrupt ones under ``output``.
+
+        For files in storage, name in ``counting`` the records that the next scan will number.
+        They are then counted on the way, which saves that scan a decompression.
+        """
+
+        def store(checked: DataFrame) -> DataFrame:
+            kept = materialize(checked) if counting else checked
+            damaged = write_table(kept.where(is_damaged()), f"{output}/unreadable_files")
+            return kept if counting else damaged
 
-    def screen(self, output: str) -> Archives:
-        """Keep the readable files, and list truncated or corrupt ones under ``output``."""
-        path = f"{output}/unreadable_files"
-        return self.screen_into(lambda checked: write_table(checked.where(is_damaged()), path))
+        return self.screen_into(store, counting)
 
-    def screen_into(self, store: Callable[[DataFrame], DataFrame]) -> Archives:
-        """``screen``, with a function that stores the checked parts, at least the damaged ones.
+    def screen_into(
+        self, store: Callable[[DataFrame], DataFrame], counting: decoding.Unit | None = None
+    ) -> Archives:
+        """``screen``, with a function that stores the damaged parts, or all when ``counting``.
 
         The same pass measures the text. If one part holds more than a core's share, its task
         would outlast all others, so later scans spread the segments out before parsing them.
         """
+        counting = counting if self.tasks else None
         compressed_only = replace(self, parts=self._without_plain_bytes())
         checked, seen = observed(
-            compressed_only._apply(decoding.verify, CHECKED_PART_SCHEMA),
+            compressed_only._apply(partial(decoding.verify, unit=counting), CHECKED_PART_SCHEMA),
             damaged=F.count_if(is_damaged()),
             example=F.min(F.when(is_damaged(), F.col("file_name"))),
             total=F.zeroifnull(F.sum("text_bytes")),
             largest=F.zeroifnull(F.max("text_bytes")),
         )
-        unreadable = store(checked).where(is_damaged())
+        checked = store(checked)
         found, parts = seen.get, self.parts
         if found["damaged"]:
             log.warning("unreadable archive parts: %(damaged)d, such as in %(example)s", found)
-            parts = parts.join(unreadable, "file_id", "left_anti")
+            parts = parts.join(checked.where(is_damaged()), "file_id", "left_anti")
+        if counting:
+            keys = ["file_id", "part_start"]
+            parts = materialize(parts.drop("records").join(checked.select(*keys, "records"), keys))
         share = found["total"] / parts.sparkSession.sparkContext.defaultParallelism
-        return replace(self, parts=parts, spread=found["largest"] > max(share, MIN_SPREAD_BYTES))
-
-    def numbered_from(self, offsets: DataFrame) -> Archives:
-        """Only the files in ``offsets``, each numbering its records on from its ``offset``."""
-        return replace(self, parts=self.parts.join(offsets.select("file_id", "offset"), "file_id"))
+        spread = found["largest"] > max(share, MIN_SPREAD_BYTES)
+        return replace(self, parts=parts, spread=spread, counted=counting)
 
     def lines(self, errors: str = "replace", limit: float = math.inf) -> DataFrame:
         """One row per line: ``file_id``, ``line_number`` and ``raw_pgn_line``.
@@ -158,15 +185,44 @@ class Archives:
         LF, CRLF and CR all end a line. Invalid UTF-8 becomes U+FFFD, or with ``errors="ignore"``
         is dropped. With a ``limit``, decoding stops at that line number.
         """
-        segments = _with_text(self._segments(decoding.LINES, limit=limit), errors)
-        lines = _numbered(segments, F.split("text", "\n"), "line_number", "raw_pgn_line")
-        return lines.where(F.col("line_number") <= limit)
+
+        def decoded(archives: Archives) -> DataFrame:
+            return _lines(archives._segments(decoding.LINES, limit=limit), errors, limit)
+
+        if limit < math.inf:
+            return decoded(self)
+        return self._read(partial(plain_text.lines, ignore_errors=_ignoring(errors)), decoded)
+
+    def first_lines(self, limit: int) -> DataFrame:
+        """The first ``limit`` lines of all files together, numbered through and in that order.
+
+        It is segments that are put in order, before they are split into lines.
+        """
+        counts, found = materialize_measuring(
+            self.line_counts(limit), lines=F.zeroifnull(F.sum("lines"))
+        )
+        offsets = group_offsets(counts, "file_id", "lines").where(F.col("offset") < limit)
+        parts = attach(self.parts, offsets, "file_id", "inner")
+        segments = replace(self, parts=parts, spread=False)._segments(decoding.LINES, limit=limit)
+        tasks = min(found["lines"], limit) // LINES_PER_TASK + 1
+        task = (F.col("records_before") / LINES_PER_TASK).cast("int")
+        in_order = segments.repartitionById(tasks, task).sortWithinPartitions("records_before")
+        return _lines(in_order, "replace", limit)
 
     def unordered_lines(self) -> DataFrame:
         """``file_id``, ``size_bytes`` and ``raw_pgn_line``, which is null for an empty file."""
-        return _with_text(self._segments(decoding.LINES, numbered=False)).select(
-            "file_id", "size_bytes", F.explode_outer(F.split("text", "\n")).alias("raw_pgn_line")
-        )
+
+        def decoded(archives: Archives) -> DataFrame:
+            return _with_text(archives._segments(decoding.LINES, numbered=False)).select(
+                "file_id", "size_bytes", F.explode_outer(F.split("text", "\n")).alias("raw_pgn_line")
+            )
+
+        return self._read(plain_text.unordered_lines, decoded)
+
+    def stretches(self) -> DataFrame:
+        """``file_id``, ``text`` and its ``place`` in the file, cut only before ``[Event "``."""
+        segments = _with_text(self._segments(decoding.EVENT_LINES, numbered=False))
+        return segments.select("file_id", F.struct("part_start", "segment").alias("place"), "text")
 
     def invalid_lines(self) -> DataFrame:
         """``file_id``, ``line_number`` and ``line_bytes`` of the lines that are not UTF-8."""
@@ -208,14 +264,20 @@ class Archives:
         A game runs from an Event line to the next one; text before a file's first is dropped.
         """
         unit = decoding.GAMES_IGNORING_ERRORS if errors == "ignore" else decoding.GAMES
-        segments = _with_text(self._segments(unit), errors)
-        pieces = F.split(F.concat(F.lit("\n"), "text"), r"\n\[Event ")
-        games = _numbered(segments, F.slice(pieces, 2, _ALL), "game_number", "game_text")
-        return games.withColumn("game_text", F.concat(F.lit(GAME_START), "game_text"))
+        return _games(self._segments(unit), errors)
 
     def records(self, errors: str = "replace") -> DataFrame:
         """One row per game: ``file_id``, ``game_number``, ``header`` and ``movetext``."""
-        return split_records(self.game_texts(errors))
+        plain = partial(plain_text.game_texts, ignore_errors=_ignoring(errors))
+        return split_records(self._read(plain, lambda archives: archives.game_texts(errors)))
+
+    def headers(self) -> DataFrame:
+        """``file_id`` and ``header`` of each game of ``records``, moving little movetext."""
+        games = self._read(
+            partial(plain_text.game_texts, ignore_errors=False),
+            lambda archives: _games(archives._segments(decoding.GAME_HEADERS, numbered=False)),
+        )
+        return split_records(games).select("file_id", "header")
 
     def inspect(self) -> DataFrame:
         """One row per part with a digest of its stored bytes and facts about its encoding."""
@@ -225,6 +287,17 @@ class Archives:
             "text_bytes bigint, valid_utf8 boolean, has_bom boolean, has_crlf boolean",
         )
 
+    def _read(
+        self, plain: Callable[[DataFrame], DataFrame], decoded: Callable[[Archives], DataFrame]
+    ) -> DataFrame:
+        """The rows of ``plain`` for the files that suit the text source, else of ``decoded``."""
+        suited = plain_text.suits_text_source()
+        if not self.tasks or self.parts.where(suited).isEmpty():
+            return decoded(self)
+        rows = plain(self.parts.where(suited & (F.col("part_start") == 0)))
+        others = replace(self, parts=self.parts.where(~suited))
+        return rows if others.parts.isEmpty() else rows.unionByName(decoded(others))
+
     def _apply(self, step: Callable, schema: str) -> DataFrame:
         parts = self.parts.repartition(self.tasks) if self.tasks else self.parts
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -239,7 +312,12 @@ class Archives:
 
     def _counts(self, unit: decoding.Unit, limit: float = math.inf) -> DataFrame:
         step = partial(decoding.segments, unit=unit, counted=True, limit=limit)
-        return self._apply(step, "file_id bigint, part_start bigint, records bigint")
+        schema = "file_id bigint, part_start bigint, records bigint"
+        if unit != self.counted:
+            return self._apply(step, schema)
+        known = self.parts.where("compressed").select("file_id", "part_start", "records")
+        plain = replace(self, parts=self.parts.where(~F.col("compressed")))
+        return known if plain.parts.isEmpty() else known.union(plain._apply(step, schema))
 
     def _with_records_before(self, unit: decoding.Unit, limit: float) -> Archives:
         """Tell each later part of a divided file how many records precede it."""
@@ -248,9 +326,8 @@ class Archives:
         counts = leading._counts(unit, limit).groupBy(*keys).agg(F.sum("records").alias("records"))
         earlier = Window.partitionBy("file_id").orderBy("part_start")
         before = F.sum("records").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        return replace(
-            self, parts=self.parts.join(counts, keys, "left").withColumn("records_before", before)
-        )
+        parts = self.parts.drop("records").join(counts, keys, "left")
+        return replace(self, parts=parts.withColumn("records_before", before))
 
     def _segments(
         self, unit: decoding.Unit, numbered: bool = True, limit: float = math.inf
@@ -266,34 +343,19 @@ def is_damaged() -> Column:
     return F.col("problem").isNotNull()
 
 
-def list_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """The files at ``path`` as rows for ``Archives.listed``, or a stream of those that arrive.
-
-    No file is opened. Like every Spark listing, this one leaves out empty files and names that
-    start with '_' or '.'. ``file_id`` is a hash of the path, and so the same in every run.
-    """
-    if not find_files(spark, path):
-        raise FileNotFoundError(f"no archive at {path}")
-    reader = spark.readStream.options(**ANY_FILE_AGE) if stream else spark.read
-    files = reader.load(path, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True)
-    return files.select(
-        "path",
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "_metadata.file_path",
-        F.col("length").alias("size_bytes"),
-    )
-
-
 def stored_archives(spark: SparkSession, data_dir: str) -> Archives:
     """The archives in a data folder's ``archive_files`` table."""
     return Archives.of(load_table(spark, data_dir, "archive_files"))
 
 
-def _with_text(segments: DataFrame, errors: str = "replace") -> DataFrame:
-    """Add ``text``: a segment's lines joined by LF, or null if it has none."""
+def _ignoring(errors: str) -> bool:
     if errors not in ("replace", "ignore"):
         raise ValueError(f"errors must be 'replace' or 'ignore', not {errors!r}")
+    return errors == "ignore"
+
+
+def _with_text(segments: DataFrame, errors: str = "replace") -> DataFrame:
+    """Add ``text``: a segment's lines joined by LF, or null if it has none."""
     data, text = F.col("data"), unify_line_ends(F.col("text"))
     final_line_end = (
         F.when(F.endswith(data, F.lit(b"\r\n")), 2)
@@ -302,7 +364,19 @@ def _with_text(segments: DataFrame, errors: str = "replace") -> DataFrame:
     )
     body = F.substring(data, 1, F.octet_length(data) - final_line_end)
     decoded = segments.withColumn("text", F.when(F.octet_length(data) > 0, decode_utf8(body)))
-    return decoded.withColumn("text", drop_replacements(text) if errors == "ignore" else text)
+    return decoded.withColumn("text", drop_replacements(text) if _ignoring(errors) else text)
+
+
+def _lines(segments: DataFrame, errors: str, limit: float) -> DataFrame:
+    pieces = F.split("text", "\n")
+    lines = _numbered(_with_text(segments, errors), pieces, "line_number", "raw_pgn_line")
+    return lines.where(F.col("line_number") <= limit)
+
+
+def _games(segments: DataFrame, errors: str = "replace") -> DataFrame:
+    pieces = F.slice(F.split(F.concat(F.lit("\n"), "text"), r"\n\[Event "), 2, _ALL)
+    games = _numbered(_with_text(segments, errors), pieces, "game_number", "game_text")
+    return games.withColumn("game_text", F.concat(F.lit(GAME_START), "game_text"))
 
 
 def _numbered(segments: DataFrame, pieces: Column, number: str, piece: str) -> DataFrame:

@@ -32,10 +32,10 @@ def write_csv(
 ) -> int:
     """Write ``rows`` in place of an earlier run's and return how many there were.
 
-    Each part file has a header line. Taken in name order, the parts hold the rows in ``order``.
-    A cell is quoted only if it holds a comma, a quote or a line end.
+    Each part file has a header line. Taken in name order, the parts hold the rows in ``order``,
+    or without one as they come. A cell is quoted only if it holds a comma, a quote or a line end.
     """
-    ordered = rows.orderBy(*order).select(*(columns or rows.columns))
+    ordered = (rows.orderBy(*order) if order else rows).select(*(columns or rows.columns))
     counted, seen = observed(ordered, written=F.count(F.lit(1)))
     counted.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
     return seen.get["written"]
@@ -43,7 +43,7 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. An empty text cell is '', not null."""
-    rows = spark.read.csv(path, schema, header=True, escape='"', mode="FAILFAST")
+    rows = spark.read.csv(path, schema, header=True, escape='"', multiLine=True, mode="FAILFAST")
     return rows.fillna("")
 
 

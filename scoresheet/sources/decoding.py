@@ -8,11 +8,12 @@ records from it. The module is sent to executors by value and must not import th
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -21,7 +22,10 @@ from pyarrow.fs import FileSystem
 
 # The first four bytes, in hex, of a Zstandard frame and of a skippable frame (RFC 8878).
 FRAME_MAGIC = "28B52FFD"
-ZSTD_MAGIC_PATTERN = f"{FRAME_MAGIC}|5[0-9A-F]2A4D18"
+SKIPPABLE_MAGIC_PATTERN = "5[0-9A-F]2A4D18"
+ZSTD_MAGIC_PATTERN = f"{FRAME_MAGIC}|{SKIPPABLE_MAGIC_PATTERN}"
+_MAX_FRAME_HEADER_BYTES = 18
+_RUN_LENGTH_BLOCK = 1
 
 SEGMENT_BYTES = 1 << 20
 MAX_RECORD_BYTES = 2**31 - 1
@@ -72,9 +76,18 @@ def _header_blocks(text: bytes) -> bytes:
     return b"\n\n".join(block for block in text.split(b"\n\n") if block.startswith(_EVENT))
 
 
+def _game_headers(text: bytes) -> bytes:
+    """Likewise, but keep every block in which a game starts, whatever its line ends."""
+    gap = b"\r\n\r\n" if b"\r" in text else b"\n\n"
+    return gap.join(block for block in text.split(gap) if _EVENT in block)
+
+
 LINES = Unit(re.compile(rb"\n|\r(?=[^\n])"), _count_lines)
 GAMES = Unit(re.compile(rb"[\r\n](?=\[Event )"), _count_games)
 GAMES_IGNORING_ERRORS = GAMES._replace(count=_count_games_ignoring_errors)
+GAME_HEADERS = GAMES._replace(keep=_game_headers)
+# Lines, cut only before an Event tag with a quoted value.
+EVENT_LINES = LINES._replace(boundary=re.compile(rb'[\r\n](?=\[Event ")'))
 BLOCKS = Unit(re.compile(rb"[^\n](?=\n\n)"), _count_blocks)
 HEADER_BLOCKS = BLOCKS._replace(keep=_header_blocks)
 
@@ -113,7 +126,7 @@ def _cut(chunks: Iterable[bytes], unit: Unit, first_bytes: int) -> Iterator[byte
             search_from = SEGMENT_BYTES
         if len(pending) > MAX_RECORD_BYTES:
             raise ValueError("a record is too long for one row; is CRLF text being cut by block?")
-        search_from = max(search_from, len(pending) - len(_EVENT))
+        search_from = max(search_from, len(pending) - len(_EVENT) - 1)
     yield bytes(pending)
 
 
@@ -121,12 +134,15 @@ def find_start(file: pa.NativeFile, part: Part) -> Iterator[Part]:
     """The first offset in a byte range at which decoding can begin, if there is one.
 
     Plain text can be entered anywhere and Zstandard at any frame. The magic number also turns
-    up by chance inside compressed data, so a candidate has to decode before it counts.
+    up by chance inside compressed data, so a candidate has to decode. Even then it may lie inside
+    another frame, which only ``find_end`` of the part before it can rule out.
     """
     start, end = part["part_start"], part["part_end"]
-    compressed = bool(re.fullmatch(ZSTD_MAGIC_PATTERN, file.read_at(4, 0).hex().upper()))
+    head = file.read_at(4, 0)
+    compressed = bool(re.fullmatch(ZSTD_MAGIC_PATTERN, head.hex().upper()))
+    facts = {"compressed": compressed, "blank": head in (b"", _BOM)}
     if start == 0 or not compressed:
-        yield {"compressed": compressed}
+        yield facts
         return
     stored = b"".join(_stored(file, start, end))
     for candidate in re.finditer(re.escape(bytes.fromhex(FRAME_MAGIC)), stored):
@@ -138,21 +154,41 @@ def find_start(file: pa.NativeFile, part: Part) -> Iterator[Part]:
                 continue
         except zstandard.ZstdError:
             continue
-        yield {"compressed": True, "part_start": offset}
+        yield facts | {"part_start": offset}
         return
 
 
-def verify(file: pa.NativeFile, part: Part) -> Iterator[Part]:
-    """The length of a part's text, or what keeps it from being decompressed."""
-    start, end = part["part_start"], part["part_end"]
-    try:
-        size = (
-            sum(map(len, _content(file, True, start, end))) if part["compressed"] else end - start
-        )
-    except zstandard.ZstdError as error:
-        yield {"text_bytes": None, "problem": str(error)}
-    else:
-        yield {"text_bytes": size, "problem": None}
+def find_end(file: pa.NativeFile, part: Part) -> Iterator[Part]:
+    """``frames_end``: where the frames that begin in a part end, going by their headers alone."""
+    at, end, size = part["part_start"], part["part_end"], part["size_bytes"]
+    if not part["compressed"] or end == size:
+        at = end
+
+    @functools.lru_cache(1)
+    def page(number: int) -> bytes:
+        return file.read_at(_READ_BYTES + _MAX_FRAME_HEADER_BYTES, number * _READ_BYTES)
+
+    def peek(count: int) -> bytes:
+        number, offset = divmod(at, _READ_BYTES)
+        return page(number)[offset : offset + count]
+
+    while at < end:
+        header = peek(_MAX_FRAME_HEADER_BYTES)
+        if re.fullmatch(SKIPPABLE_MAGIC_PATTERN, header[:4].hex().upper()):
+            at += 8 + int.from_bytes(header[4:8], "little")
+            continue
+        try:
+            checksum_bytes = 4 * zstandard.get_frame_parameters(header).has_checksum
+        except zstandard.ZstdError:
+            at = end + 1
+            break
+        at, is_last = at + zstandard.frame_header_size(header), False
+        while not is_last and at < size:
+            block = int.from_bytes(peek(3), "little")
+            is_last, kind, length = block & 1, block >> 1 & 3, block >> 3
+            at += 3 + (1 if kind == _RUN_LENGTH_BLOCK else length)
+        at += checksum_bytes
+    yield {"frames_end": at}
 
 
 def _own_text(file: pa.NativeFile, part: Part, unit: Unit) -> Iterator[bytes]:
@@ -165,6 +201,32 @@ def _own_text(file: pa.NativeFile, part: Part, unit: Unit) -> Iterator[bytes]:
     return itertools.islice(_cut(chunks, unit, 0), 1, None)
 
 
+def _kept(data: bytes, index: int, part: Part, unit: Unit) -> bytes:
+    return unit.keep(data.removeprefix(_BOM) if index == part["part_start"] == 0 else data)
+
+
+def verify(file: pa.NativeFile, part: Part, unit: Unit | None = None) -> Iterator[Part]:
+    """The length of a part's text, or what keeps it from being decompressed.
+
+    Given a ``unit``, a compressed part's ``records`` are counted on the way.
+    """
+    start, end, records = part["part_start"], part["part_end"], None
+    try:
+        if not part["compressed"]:
+            size = end - start
+        elif unit is None:
+            size = sum(map(len, _content(file, True, start, end)))
+        else:
+            size = records = 0
+            for index, data in enumerate(_own_text(file, part, unit)):
+                size += len(data)
+                records += unit.count(_kept(data, index, part, unit))
+    except zstandard.ZstdError as error:
+        yield {"text_bytes": None, "records": None, "problem": str(error)}
+    else:
+        yield {"text_bytes": size, "records": records, "problem": None}
+
+
 def segments(
     file: pa.NativeFile, part: Part, unit: Unit, counted: bool, limit: float = math.inf
 ) -> Iterator[Part]:
@@ -173,7 +235,7 @@ def segments(
     for index, data in enumerate(_own_text(file, part, unit)):
         if before >= limit:
             return
-        text = unit.keep(data.removeprefix(_BOM) if index == part["part_start"] == 0 else data)
+        text = _kept(data, index, part, unit)
         records = unit.count(text) if counted else 0
         yield {"segment": index, "records_before": before, "records": records, "data": text}
         before += records
@@ -197,10 +259,15 @@ def inspect(file: pa.NativeFile, part: Part) -> Iterator[Part]:
         yield {"digest": digest.hexdigest(), "readable": True, **facts}
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path behind one of Spark's URIs."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _open(batch: pa.RecordBatch, row: int) -> pa.NativeFile:
     if "file_bytes" in batch.schema.names:
         return pa.BufferReader(batch["file_bytes"][row].as_buffer() or b"")
-    system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", batch["file_path"][row].as_py()))
+    system, path = locate(batch["file_path"][row].as_py())
     return system.open_input_file(path)
 
 

@@ -121,9 +121,13 @@ class Scratch:
         system, path = _hadoop_path(self._spark, self._folder)
         system.delete(path, True)
 
+    def new_path(self) -> str:
+        """A path in the folder that nothing has been written to."""
+        return f"{self._folder}/{next(self._names)}"
+
     def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        return write_table(rows, f"{self._folder}/{next(self._names)}", *partition_by)
+        return write_table(rows, self.new_path(), *partition_by)
 
     def save_measuring(
         self, rows: DataFrame, **measures: Column

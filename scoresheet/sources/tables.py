@@ -46,15 +46,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Follow a table as a stream of its files, oldest first, with its declared schema.
 
-    A batch takes at least one file and otherwise at most ``batch_bytes``; with None, all there is.
+    A batch takes at least one file and otherwise at most ``batch_bytes``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.options(**ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
     # A file stream takes a folder or a pattern. The braces make a pattern of the name, so that
     # a table kept as a single file can be followed too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

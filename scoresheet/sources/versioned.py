@@ -19,6 +19,7 @@ from scoresheet.sources.storage import find_files
 from scoresheet.sources.tables import small_table
 
 COMPACT_EVERY = 32
+MERGE_EVERY = 4
 
 
 class VersionedTable:
@@ -28,24 +29,34 @@ class VersionedTable:
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
 
-    def versions(self, before: int | None = None) -> list[int]:
-        """The committed versions in order, all of them or those below ``before``."""
+    def versions(self) -> list[int]:
+        """All committed versions in order. A read with ``before`` does without this listing."""
         markers = find_files(self.spark, f"{self.path}/version=*/_SUCCESS")
-        found = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return sorted(version for version in found if before is None or version < before)
+        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def next_version(self) -> int:
         """The number that follows the newest committed version."""
         return max(self.versions(), default=-1) + 1
 
-    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _is_committed(self, folder: str) -> bool:
+        return bool(find_files(self.spark, f"{self.path}/{folder}/_SUCCESS"))
+
+    def _newest(self, before: int | None) -> int:
+        """The newest committed version, of all or of those below ``before``; -1 without one."""
+        earlier = reversed(range(self.next_version() if before is None else before))
+        return next((number for number in earlier if self._is_committed(f"version={number}")), -1)
+
+    def _commit(self, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         options = {
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
             "partitionOverwriteMode": "static",
         }
         rows.select(*self.columns).write.options(**options).parquet(
-            f"{self.path}/version={version}", mode="overwrite", partitionBy=list(partition_by)
+            f"{self.path}/{folder}", mode="overwrite", partitionBy=list(partition_by)
         )
+
+    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._commit(f"version={version}", rows, partition_by)
         return self._read([version]).drop("version")
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
@@ -58,10 +69,29 @@ class VersionedTable:
 
 
 class LogTable(VersionedTable):
-    """An append-only table: each version adds rows."""
+    """An append-only table: each version adds rows.
+
+    Every ``merge_every`` finished versions are copied into one run, sorted by ``order``, and every
+    so many runs of one length into a longer one. A read thus opens a few folders per length.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        order: Sequence[str] = (),
+        merge_every: int | None = MERGE_EVERY,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.order, self.merge_every = list(order), merge_every
 
     def append(self, version: int, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
+        """Add ``rows`` and return them as stored. All earlier versions must be final."""
+        for length in self._run_lengths(version):
+            if not self._is_committed(run := self._run(version, length)):
+                merged = self._read_range(version - length, version)
+                self._commit(run, merged.orderBy(*(self.order or self.columns[:1])))
         return self._write(version, rows, partition_by)
 
     def added(self, version: int) -> DataFrame:
@@ -70,7 +100,32 @@ class LogTable(VersionedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those that versions below ``before`` added."""
-        return self._read(self.versions(before)).drop("version")
+        return self._read_range(0, self.next_version() if before is None else before)
+
+    @staticmethod
+    def _run(end: int, length: int) -> str:
+        return f"_merged/{end - length}-{end - 1}"
+
+    def _run_lengths(self, end: int) -> list[int]:
+        """The lengths of the runs that stop just before version ``end``, shortest first."""
+        lengths, length = [], self.merge_every
+        while length and end and end % length == 0:
+            lengths.append(length)
+            length *= self.merge_every
+        return lengths
+
+    def _read_range(self, start: int, end: int) -> DataFrame:
+        runs, versions = [], []
+        while end > start:
+            fitting = (n for n in reversed(self._run_lengths(end)) if n <= end - start)
+            length = next((n for n in fitting if self._is_committed(self._run(end, n))), 1)
+            if length > 1:
+                runs.append(f"{self.path}/{self._run(end, length)}")
+            elif self._is_committed(f"version={end - 1}"):
+                versions.append(end - 1)
+            end -= length
+        rows = self._read(versions).drop("version")
+        return rows.union(self.spark.read.schema(self.schema).parquet(*runs)) if runs else rows
 
 
 class SnapshotTable(VersionedTable):
@@ -82,7 +137,8 @@ class SnapshotTable(VersionedTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest content, or the newest below version ``before``."""
-        return self._read(self.versions(before)[-1:]).drop("version")
+        newest = self._newest(before)
+        return self._read([newest] if newest >= 0 else []).drop("version")
 
 
 class KeyedTable(VersionedTable):
@@ -90,6 +146,7 @@ class KeyedTable(VersionedTable):
 
     Every ``compact_every`` versions the whole table is written again, so that a read merges a
     bounded number of changes. Versions must count up from 0 without gaps; keys are never null.
+    With ``sort_keys``, each file holds one range of keys.
     """
 
     def __init__(
@@ -99,15 +156,16 @@ class KeyedTable(VersionedTable):
         schema: str,
         keys: Sequence[str],
         compact_every: int = COMPACT_EVERY,
+        sort_keys: bool = False,
     ) -> None:
         super().__init__(spark, path, schema)
-        self.keys, self.compact_every = list(keys), compact_every
+        self.keys, self.compact_every, self.sort_keys = list(keys), compact_every, sort_keys
 
     def upsert(self, version: int, changes: DataFrame) -> None:
         """Insert or replace the rows of ``changes``, which has at most one for each key."""
         if version % self.compact_every == 0:
             changes = self._overlay(self.read(before=version), changes)
-        self._write(version, changes)
+        self._write(version, changes.orderBy(*self.keys) if self.sort_keys else changes)
 
     def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
         """The current row of each key, or the one that was current before version ``before``.
@@ -115,9 +173,8 @@ class KeyedTable(VersionedTable):
         ``where`` goes straight to the scans, so that Parquet statistics can skip most of the
         table. Once it holds for a key's row, it must hold for that key's later rows too.
         """
-        versions = self.versions(before)
-        whole = max(versions, default=0) // self.compact_every * self.compact_every
-        live = [version for version in versions if version >= whole]
+        newest = self._newest(before)
+        live = range(max(newest, 0) // self.compact_every * self.compact_every, newest + 1)
         base = self._read(live[:1]).where(where).drop("version")
         if len(live) <= 1:
             return base

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,35 +16,52 @@ from scoresheet.plans.loading import StagedGames
 from scoresheet.plans.reports import MIN_BRACKET_GAMES, outcome_counts
 from scoresheet.sources.archives import Archives
 from scoresheet.sources.storage import job_folder, materialize
-from scoresheet.sources.tables import stream_table
+from scoresheet.sources.tables import ANY_FILE_AGE, stream_table
 from scoresheet.sources.versioned import KeyedTable, LogTable, SnapshotTable
 from scoresheet.streaming.batches import for_each_batch
 
 
-def ingest_archives(files: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Load arriving files into ``StagedGames`` and keep outcome totals per time category.
+def _category_totals(spark: SparkSession, output: str) -> SnapshotTable:
+    schema = f"time_category string, {OUTCOME_SCHEMA}"
+    return SnapshotTable(spark, f"{output}/category_totals", schema)
 
-    ``files`` is a stream in either form that ``Archives`` takes: contents or locations.
-    Returns the totals.
-    """
+
+def _add_to_totals(totals: SnapshotTable, games: DataFrame, version: int) -> None:
+    added = game_features(games).groupBy("time_category").agg(*count_outcomes())
+    counts = added.union(totals.read(before=version))
+    totals.replace(version, counts.groupBy("time_category").agg(*sum_outcomes()))
+
+
+def ingest_archives(files: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Load a stream of uploads into ``StagedGames``, and keep and return totals per category."""
     spark = files.sparkSession
-    staged = StagedGames(spark, output)
-    totals = SnapshotTable(
-        spark, f"{output}/category_totals", f"time_category string, {OUTCOME_SCHEMA}"
-    )
-    as_archives = Archives.of if "file_bytes" in files.columns else Archives.listed
+    staged, totals = StagedGames(spark, output), _category_totals(spark, output)
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        added = game_features(staged.load(as_archives(batch), version))
-        counts = (
-            added.groupBy("time_category").agg(*count_outcomes()).union(totals.read(before=version))
-        )
-        totals.replace(version, counts.groupBy("time_category").agg(*sum_outcomes()))
+        _add_to_totals(totals, staged.load(Archives.of(batch), version), version)
 
     for_each_batch(files, output, apply_batch, every=every)
     return totals.read()
 
 
+def watch_archives(
+    spark: SparkSession, path: str, output: str, every: timedelta | None = None
+) -> DataFrame:
+    """``ingest_archives`` for the files in a folder: once, or again and again after a pause.
+
+    The folder is listed anew each time. A file stream would deliver each path only once, and so
+    miss an upload that is completed or repaired later.
+    """
+    staged, totals = StagedGames(spark, output), _category_totals(spark, output)
+    while True:
+        staged.load_path(path)
+        for version in range(totals.next_version(), staged.next_version()):
+            _add_to_totals(totals, staged.added(version), version)
+        if every is None:
+            return totals.read()
+        time.sleep(every.total_seconds())
+
+
 def follow_bracket_outcomes(
     blocks: DataFrame, output: str, min_games: int = MIN_BRACKET_GAMES, every: str | None = None
 ) -> DataFrame:
@@ -60,16 +80,37 @@ def follow_rating_pairs(lines: DataFrame, output: str, every: str | None = None)
     """Append the rating pairs of finished games to a table as lines arrive, and return it.
 
     Each archive's lines must arrive in order, or the stream fails; but a batch may end anywhere.
-    The archive's latest line of each tag is stored and read again ahead of its next batch, which
+    """
+    return _follow_tags(rating_tags(lines, strict=True), output, every)
+
+
+def catch_up_rating_pairs(lines: DataFrame, output: str) -> DataFrame:
+    """``follow_rating_pairs`` for a backlog whose lines may lie in any order.
+
+    The backlog is first boiled down to its rating tags, in batches of bounded size that are each
+    committed. Only those tags, a small share of the text, are then put in order together.
+    """
+    tags, path = rating_tags(lines, strict=True), f"{output}/rating_tags"
+    sifting = tags.writeStream.trigger(availableNow=True)
+    sifting.start(path, "parquet", checkpointLocation=f"{path}_checkpoint").awaitTermination()
+    sifted = lines.sparkSession.readStream.schema(tags.schema).options(**ANY_FILE_AGE).parquet(path)
+    return _follow_tags(sifted, output)
+
+
+def _follow_tags(stream: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Pair up a stream of ``rating_tags``.
+
+    An archive's latest line of each tag is stored and read again ahead of its next batch, which
     completes a header that was cut in two. Unlike a state per archive, that lets many tasks share
     one large archive.
     """
-    spark, keys = lines.sparkSession, ["archive_id", "tag"]
+    spark, keys = stream.sparkSession, ["archive_id", "tag"]
     pairs = LogTable(
         spark,
         f"{output}/rating_pairs",
         "archive_id bigint, line_pos bigint, result string, white_elo int, black_elo int, "
         "average_elo double",
+        merge_every=None,
     )
     last_tags = KeyedTable(
         spark,
@@ -79,7 +120,7 @@ def follow_rating_pairs(lines: DataFrame, output: str, every: str | None = None)
     )
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        tags = materialize(rating_tags(batch, strict=True))
+        tags = materialize(batch)
         resumed = tags.groupBy("archive_id").agg(F.min("line_pos").alias("resumes_at"))
         carried = last_tags.read(before=version).join(resumed, "archive_id")
         if late := carried.where(F.col("line_pos") >= F.col("resumes_at")).first():
@@ -90,7 +131,7 @@ def follow_rating_pairs(lines: DataFrame, output: str, every: str | None = None)
         remembered = tags.where(F.col("tag") != "BlackElo")
         last_tags.upsert(version, greatest_per_key(remembered, keys, "line_pos"))
 
-    for_each_batch(lines, output, apply_batch, every=every)
+    for_each_batch(stream, output, apply_batch, every=every)
     return pairs.read()
 
 
@@ -114,6 +155,5 @@ def run_stream_rating_pairs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Extract results and rating pairs from archive lines that arrive in batches."""
-    # Files that are waiting together need not be in line order, so they are read as one batch.
-    lines = stream_table(spark, data_dir, "pgn_lines", batch_bytes=None)
-    return follow_rating_pairs(lines, job_folder(spark, output, "rating-pairs"))
+    lines = stream_table(spark, data_dir, "pgn_lines")
+    return catch_up_rating_pairs(lines, job_folder(spark, output, "rating-pairs"))

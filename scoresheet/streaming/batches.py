@@ -49,7 +49,7 @@ class SeenLog:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str
     ) -> None:
-        self._log = LogTable(spark, path, f"{schema}, day bigint")
+        self._log = LogTable(spark, path, f"{schema}, day bigint", order=["day", time])
         self._keys, self._time = list(keys), time
 
     def admit(self, batch: DataFrame, version: int, reach_days: int = 0) -> Admitted:

@@ -15,10 +15,11 @@ from scoresheet.operators.deliveries import (
     revisions,
 )
 from scoresheet.operators.headers import is_counted
+from scoresheet.operators.ordering import covering_ranges
 from scoresheet.operators.players import appearances, merge_sessions, session_pieces
 from scoresheet.operators.ranking import top_k_per_group
 from scoresheet.operators.tiers import label_tiers
-from scoresheet.sources.storage import job_folder, materialize, materialize_measuring
+from scoresheet.sources.storage import job_folder, materialize
 from scoresheet.sources.tables import SCHEMAS, load_table, stream_table
 from scoresheet.sources.versioned import KeyedTable, SnapshotTable
 from scoresheet.streaming.batches import SeenLog, for_each_batch
@@ -126,17 +127,17 @@ def follow_tier_outcomes(
 ) -> DataFrame:
     """Publish outcome totals per skill tier over each game's latest version, and return them."""
     spark = feed.sparkSession
-    latest = KeyedTable(spark, f"{output}/latest_versions", COUNTED_VERSION_SCHEMA, ["game_id"])
+    latest = KeyedTable(
+        spark, f"{output}/latest_versions", COUNTED_VERSION_SCHEMA, ["game_id"], sort_keys=True
+    )
     totals = SnapshotTable(spark, f"{output}/tier_totals", f"tier_label string, {OUTCOME_SCHEMA}")
 
     def rating_counts(games: DataFrame) -> DataFrame:
         return games.where(is_counted()).groupBy("white_elo").agg(*count_outcomes())
 
     def apply_batch(batch: DataFrame, version: int) -> None:
-        delivered, ids = materialize_measuring(
-            latest_versions(batch), low=F.min("game_id"), high=F.max("game_id")
-        )
-        current = latest.read(version, where=F.col("game_id").between(ids["low"], ids["high"]))
+        delivered = materialize(latest_versions(batch))
+        current = latest.read(version, where=covering_ranges(delivered, "game_id"))
         changes = materialize(revisions(current, delivered))
         latest.upsert(version, changes)
         withdrawn = negated(rating_counts(changes.select("replaced.*")))

@@ -11,13 +11,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from scoresheet.catalog import jobs
+from scoresheet.plans.profiling import profile_archives
 from scoresheet.plans.quality import check_integrity
 from scoresheet.sources import archives as archives_module
 from scoresheet.sources import decoding
 from scoresheet.sources.archives import Archives
 from tests import whole_files
-from tests.samples import ARCHIVES, game
-from tests.support import assert_same_rows, frame, read_rows
+from tests.samples import ARCHIVES, frames, game, skippable
+from tests.support import assert_same_rows, frame, read_rows, settings
 
 ARCHIVE_JOBS = [
     "scan_archive_lines",
@@ -36,8 +37,8 @@ ARCHIVE_JOBS = [
 
 
 def as_files(contents):
-    """Files by name as a listing finds them: the non-empty ones, numbered in order."""
-    numbered = enumerate(sorted((name, data) for name, data in contents.items() if data), 1)
+    """Files by name as a listing finds them, numbered in order."""
+    numbered = enumerate(sorted(contents.items()), 1)
     return [
         {"file_id": number, "file_name": name, "file_bytes": data}
         for number, (name, data) in numbered
@@ -48,7 +49,9 @@ def assert_scans_match(archives, files):
     assert_same_rows(archives.lines(), whole_files.scan_archive_lines(files))
     assert_same_rows(archives.blocks(), whole_files.blocks(files))
     assert_same_rows(archives.header_blocks(), whole_files.scan_header_blocks(files))
-    assert_same_rows(archives.records(), whole_files.scan_game_records(files))
+    records = list(whole_files.scan_game_records(files))
+    assert_same_rows(archives.records(), records)
+    assert_same_rows(archives.headers(), [(row[0], row[2]) for row in records])
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +91,47 @@ def test_a_frame_marker_inside_compressed_data_starts_no_part(spark, tmp_path):
     assert Archives.at(spark, str(tmp_path), 1000).parts.count() == 1
 
 
+@pytest.mark.parametrize("part_bytes", [97, 1000, 5000])
+def test_frames_inside_a_skippable_frame_change_no_rows(spark, tmp_path, part_bytes):
+    text, index = "".join(map(game, range(30))).encode(), frames(game().encode() * 20, 300)
+    pieces = [frames(text, 900), skippable(index + b"junk"), frames(text, 9999), skippable(index)]
+    files = as_files({"indexed.zst": b"".join(pieces) + frames(text, 900)})
+    (tmp_path / "indexed.zst").write_bytes(files[0]["file_bytes"])
+    archives = Archives.at(spark, str(tmp_path), part_bytes)
+    assert archives.parts.count() >= 3
+    screened = archives.screen(str(tmp_path / "out"), decoding.GAMES)
+    assert_same_rows(screened.records(), whole_files.scan_game_records(files))
+
+
+def test_plain_files_are_read_without_python_from_any_splits(spark, tmp_path, capsys):
+    names = ["plain.pgn", "windows.pgn", "old mac.pgn", "bad bytes.pgn", "hidden start.pgn"]
+    files = as_files({f"[é] {name}": ARCHIVES[name] for name in names})
+    for file in files:
+        (tmp_path / file["file_name"]).write_bytes(file["file_bytes"])
+    listed, stored = Archives.at(spark, str(tmp_path)), Archives.of(frame(spark, "archive_files", files))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4999}):
+        for scan in (Archives.lines, lambda each: each.records("ignore"), profile_archives):
+            (rows := scan(listed)).explain()
+            assert "Arrow" not in capsys.readouterr().out
+            assert_same_rows(rows, scan(stored))
+
+
+def test_a_scan_whose_records_were_counted_decompresses_once(spark, archive_folder, tmp_path, capsys):
+    archives = Archives.at(spark, f"{archive_folder}/club*", 613)
+    lines = archives.screen(str(tmp_path), decoding.LINES).lines()
+    lines.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert_same_rows(lines, archives.lines())
+
+
+def test_no_file_vanishes_from_a_listing(spark, tmp_path, caplog):
+    for name, text in {"empty.pgn": "", "_jan.pgn": game(), "feb.pgn": game(), ".part": "x"}.items():
+        (tmp_path / name).write_text(text, "utf-8")
+    profiles = profile_archives(Archives.at(spark, str(tmp_path)))
+    assert_same_rows(profiles.select("file_id", "total_games"), [(1, 1), (2, 0), (3, 1)])
+    assert f"{tmp_path}/.part" in caplog.text
+
+
 def test_one_large_file_is_spread_over_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives_module, "MIN_SPREAD_BYTES", 1 << 20)
     text = "".join(game(number) for number in range(9000)).encode()

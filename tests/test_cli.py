@@ -3,6 +3,7 @@
 import pytest
 
 from scoresheet.cli import main
+from scoresheet.plans.loading import StagedGames
 from tests.samples import frames, game
 
 
@@ -54,17 +55,18 @@ def test_commands_that_write(run, archives, tmp_path, command, options, printed,
     ("command", "options", "printed"),
     [
         ("profile", [], "|320|20|1466.5|PawnGame:Line3,Main|5|"),
-        ("head", ["-n", 1], '|1|1|[Event"ClubBlitz"]|\n|2|1|'),
+        ("head", ["-n", 1], '|1|1|[Event"ClubBlitz"]|a.pgn|\n|2|1|'),
         ("reconcile", [], "|1|20|0|0|0|20|"),
         ("tail", ["-n", 2], "|2|160||"),
         ("tag", ["Result", "--top", 1], "|1|1/2-1/2|10|"),
         ("tag", ["White", "--first", 1], "|2|1|white20|"),
         ("tag", ["BlackElo", "--mean"], "|20|20|1501.0|1501.0|"),
         ("sql", ["SELECT sum(draw), count(*) FROM games", "--by", "record"], "|10|30|"),
+        ("sql", ["SELECT sum(draw), count(*) FROM games", "--by", "block"], "|10|30|"),
     ],
 )
 def test_commands_that_print(run, archives, command, options, printed):
-    assert printed in run(command, archives / "*.pgn", *options)
+    assert printed in run(command, archives / "*.pgn", *options).replace(f"file:{archives}/", "")
 
 
 @pytest.mark.parametrize(
@@ -77,6 +79,28 @@ def test_only_new_files_are_loaded(run, archives, tmp_path, command, first, seco
     assert f"\n{second}" in "\n" + run(command, archives, tmp_path / "out")
 
 
+@pytest.mark.parametrize("command", ["stage", "watch"])
+def test_a_completed_upload_is_loaded_exactly_once(spark, run, archives, tmp_path, caplog, command):
+    staged = StagedGames(spark, str(tmp_path / "out"))
+    (archives / "empty.pgn").write_bytes(b"")
+    run(command, archives, tmp_path / "out")
+    assert (staged.games().count(), staged.quarantined_files().count()) == (30, 1)
+    (archives / "cut.pgn.zst").write_bytes((archives / "a.pgn").read_bytes())
+    (archives / "empty.pgn").write_bytes(game(50).encode())
+    (archives / "b c.pgn").write_bytes(game(51).encode())
+    for _ in range(2):
+        run(command, archives, tmp_path / "out")
+        assert (staged.games().count(), staged.quarantined_files().count()) == (51, 0)
+    assert caplog.text.count("b c.pgn has changed") == 2
+
+
+def test_a_report_counts_every_game_of_a_crlf_archive(run, tmp_path):
+    text = "".join(map(game, range(30))).replace("\n", "\r\n").encode()
+    (tmp_path / "plain.pgn").write_bytes(text)
+    (tmp_path / "packed.pgn").write_bytes(frames(text, 1000))
+    assert "|Bullet|12|" in run("report", tmp_path / "*.pgn", tmp_path / "out")
+
+
 def test_converted_games_load_again(run, archives, tmp_path):
     run("convert", archives, tmp_path / "out")
     printed = run("load", tmp_path / "out" / "games_csv", tmp_path / "out")

@@ -6,9 +6,12 @@ from pathlib import Path
 from statistics import mean
 
 import pytest
+from pyspark.errors import PySparkException
 
+from scoresheet.operators import records
 from scoresheet.operators.records import EXPORT_HEADER
 from scoresheet.plans import exports
+from scoresheet.sources import archives as archives_module
 from scoresheet.sources.archives import stored_archives
 from scoresheet.sources.csv_files import read_csv, write_csv
 from scoresheet.sources.tables import load_table
@@ -91,6 +94,36 @@ def test_a_preview_stops_inside_a_later_file(spark, folders, tmp_path):
     assert list(csv.reader(part[1:])) == [[str(number), line[:12]] for number, line in expected]
 
 
+def test_a_preview_written_by_many_tasks_stays_in_order(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives_module, "LINES_PER_TASK", 700)
+    archives = stored_archives(spark, folders["awkward"]).screen(str(tmp_path))
+    export = exports.preview_lines(archives, str(tmp_path), width=0)
+    parts = csv_parts(export.path)
+    assert len(parts) > 3
+    assert [row for part in parts for row in part[1:]] == [f"{n + 1}," for n in range(export.written)]
+
+
+def test_a_cell_with_a_line_end_reads_back(spark, tmp_path):
+    schema = "text string, place int"
+    rows = frame(spark, schema, [("two\nlines", 1), ('"a"\n\nb,', 2), ("plain", 3)])
+    write_csv(rows, f"{tmp_path}/out", ["place"])
+    assert_same_rows(read_csv(spark, f"{tmp_path}/out", schema), rows)
+
+
+def test_an_oversized_game_fails_instead_of_being_cut(spark, monkeypatch):
+    monkeypatch.setattr(records, "MAX_GAME_BYTES", 100)
+    lines = frame(spark, "pgn_lines", [(7, n << 20, ' [Indented "tag"]') for n in range(20)])
+    with pytest.raises(PySparkException, match="archive 7 has a game of over 100 bytes"):
+        records.assemble_games(lines).collect()
+
+
+def test_the_strict_sample_stores_only_what_it_keeps(spark, folders, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(exports, "materialize", lambda rows: stored.append(rows.count()) or rows)
+    sample = exports.run_rating_sample_strict(spark, folders["sf0.01"], str(tmp_path), limit=2)
+    assert stored == [sample.count()]
+
+
 def test_a_negative_limit_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="negative"):
         exports.sample_ratings(frame(spark, "pgn_lines", []), str(tmp_path), -1)

@@ -11,6 +11,7 @@ from scoresheet.operators.compare import diff_results
 from scoresheet.operators.ordering import (
     RowOrder,
     carry_forward,
+    covering_ranges,
     group_offsets,
     number_sorted,
     running_total,
@@ -117,3 +118,24 @@ def test_lookup_salts_hot_keys_when_values_do_not_fit(spark, monkeypatch):
     assert strategy == lookup.Lookup(broadcast=False, hot_keys=("hot",))
     expected = [(key, number, {"hot": 600, "cold": 1}.get(key)) for number, key in enumerate(keys)]
     assert_same_rows(strategy.join(rows, values, "key"), expected)
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "map_from_arrays(sequence(1, 500), sequence(1, 500))",
+        "array(struct(repeat('x', 5000)))",
+        "cast(repeat('x', 5000) AS binary)",
+    ],
+)
+def test_large_nested_values_are_not_broadcast(spark, monkeypatch, value):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 100_000)
+    assert lookup.fits_broadcast(spark.range(10).selectExpr("id", f"{value} AS value"))
+    assert not lookup.fits_broadcast(spark.range(100).selectExpr("id", f"{value} AS value"))
+
+
+def test_covering_ranges_leave_out_wide_gaps(spark):
+    ids = [-(2**63), 7, *range(10**18, 10**18 + 50), 2**63 - 1]
+    ranges = covering_ranges(frame(spark, "id bigint", [(n,) for n in ids]), "id")
+    others = frame(spark, "id bigint", [(n,) for n in (*ids, -5, 10**9, 10**18 + 50)])
+    assert_same_rows(others.where(ranges), [(n,) for n in ids])

@@ -6,6 +6,9 @@ import re
 import pytest
 
 from scoresheet.catalog import jobs
+from scoresheet.operators.records import assemble_games
+from scoresheet.plans.exports import converter_disagreements
+from scoresheet.sources.tables import load_table
 from tests.support import settings
 
 # The jobs that write nothing, so that the returned plan is all of their work or its last part.
@@ -67,3 +70,11 @@ def test_movetext_is_not_shuffled(plan_of, name):
 def test_windows_over_single_rows_divide_their_groups(plan_of, name, order, divider):
     partitionings = re.findall(rf"windowspecdefinition\(([^()]*?){order}#\w+ ASC", plan_of(name))
     assert partitionings and all(divider in keys for keys in partitionings)
+
+
+@pytest.mark.parametrize("assemble", [assemble_games, converter_disagreements])
+def test_line_assembly_scans_twice_and_joins_once(spark, folders, capsys, assemble):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assemble(load_table(spark, folders["sf0.001"], "pgn_lines")).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)

@@ -54,6 +54,27 @@ def test_an_uncommitted_version_is_invisible(spark, tmp_path):
     assert (log.read().count(), log.read(before=1).count()) == (5, 2)
 
 
+def test_the_files_that_a_batch_reads_stop_growing(spark, tmp_path):
+    log, files = LogTable(spark, str(tmp_path), "id bigint"), []
+    for version in range(40):
+        log.append(version, spark.range(version, version + 1, numPartitions=1))
+        files.append(len(log.read(before=version).inputFiles()))
+    assert max(files) <= 7 and max(files[32:]) <= max(files[:16])
+    log.append(39, spark.range(39, 41))
+    for before, ids in ((None, 41), (39, 39), (30, 30)):
+        assert_same_rows(log.read(before), [(n,) for n in range(ids)])
+
+
+def test_staging_shuffles_no_file_bytes(spark, folders, tmp_path, monkeypatch, capsys):
+    staged = loading.StagedGames(spark, str(tmp_path))
+    staged.load(stored_archives(spark, folders["sf0.001"]))
+    monkeypatch.setattr(staged, "_add", lambda archives, _: archives.parts.explain())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        staged.load(stored_archives(spark, folders["sf0.01"]))
+    plan = capsys.readouterr().out
+    assert "file_bytes" in plan and "hashpartitioning" not in plan
+
+
 def test_a_keyed_table_stays_right_across_compactions(spark, tmp_path):
     table, expected = KeyedTable(
         spark, str(tmp_path), "key int, value int", ["key"], compact_every=3
