@@ -71,9 +71,12 @@ def ply_evaluation(annotated_ply: Column) -> Column:
 
 
 def clocks(movetext: Column) -> Column:
-    """``ply_clock`` of every ply in one scan of the text, as an array."""
+    """Every ply's first clock in the comments directly following it, or '', as an array.
+
+    Unlike ``ply_clock``, this stops at the first mark, move number or other token.
+    """
     clock = rf"\[%clk\s+({_CLOCK})\]"
-    before_clock = rf"(?:(?!{_LETTER}){_REST_OF_TOKEN}\s*(?:(?!\{{[^}}]*?{clock}){_COMMENT}\s*)?)*+"
+    before_clock = rf"\s*+(?:(?!\{{[^}}]*?{clock}){_COMMENT}\s*)*+"
     clock_comment = rf"\{{[^}}]*?{clock}[^}}]*\}}?"
     pattern = rf"\G{_UP_TO_NEXT_PLY}{_LETTER}{_REST_OF_TOKEN}{before_clock}(?:{clock_comment})?"
     return F.regexp_extract_all(movetext, F.lit(pattern), 2)

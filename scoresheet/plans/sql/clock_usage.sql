@@ -1,4 +1,4 @@
-WITH plies AS {{move_table}}, timed AS (
+WITH plies AS {{ply_clocks}}, timed AS (
     SELECT time_control, this.side, (this.ply - 1) // 20 * 10 + 1 AS from_move,
            greatest(
                earlier.clock_seconds + TRY_CAST(split_part(time_control, '+', 2) AS BIGINT) - this.clock_seconds, 0

@@ -1,7 +1,7 @@
 WITH lows AS (
     SELECT game_id, min(clock_seconds) FILTER (side = 'white') AS white_low,
            min(clock_seconds) FILTER (side = 'black') AS black_low
-    FROM {{move_table}}
+    FROM {{ply_clocks}}
     GROUP BY game_id
 )
 SELECT time_control, white_low < {{base_seconds}} / 10 AS white_in_trouble,

@@ -140,14 +140,16 @@ def test_movetext_readers_agree_with_reading_token_by_token(spark):
         for token in re.findall(r"\{[^}]*\}?|[^\s{]+", moves, re.ASCII):
             last = last if token[0] == "{" else token
             if re.match("[A-Za-z]", token):
-                found.append([token.rstrip("!?"), ""])
+                found.append([token.rstrip("!?"), "", ""])
             elif token[0] == "{" and found and (
                 clock := re.search(r"\[%clk\s+(\d+:\d\d:\d\d)\]", token)
             ):
                 found[-1][1] = found[-1][1] or clock[1]
-        names, clocks = [name for name, _ in found], [clock for _, clock in found]
+                if re.match("[A-Za-z]", last):
+                    found[-1][2] = found[-1][2] or clock[1]
+        names, clocks, direct_clocks = ([ply[field] for ply in found] for field in range(3))
         bare = re.sub(r"\d+\.\.\.", " ", re.sub(r"\{[^}]*\}?", " ", moves))
-        return [names, names, clocks, clocks, last, " ".join(bare.split())]
+        return [names, names, direct_clocks, clocks, last, " ".join(bare.split())]
 
     def by_library(moves):
         annotated = movetext.annotated_plies(moves)
