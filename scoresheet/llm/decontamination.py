@@ -82,7 +82,8 @@ def _candidates(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch
     )
 
     signature = F.slice("shingles", 1, F.ceil(size * widest["share"]).cast("int"))
-    probes = search.with_shingles(docs.select("text", F.xxhash64("text").alias("key")), F.col("text"))
+    keyed = docs.select("text", F.xxhash64("text").alias("key"))
+    probes = search.with_shingles(keyed, F.col("text"))
     probes = probes.select("key", size.alias("size"), signature.alias("signature")).select(
         "key", "size", F.posexplode("signature").alias("place", "value")
     )

@@ -30,7 +30,8 @@ from scoresheet.sources.storage import materialize_measuring
 MAX_ORDER = 4
 
 # A document's role. A block holds documents of one role, which is its number modulo _ROLES.
-_SCORED_ONLY, _RETAINED, _DELETED = range(_ROLES := 3)
+_ROLES = 3
+_SCORED_ONLY, _RETAINED, _DELETED = range(_ROLES)
 _START, _END = 1, 2
 _OCTAVES = 64
 # Held-out events are counted on a grid of quarter octaves of each estimate, so their number is
@@ -57,7 +58,8 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             docs = batch.filter(roles == role)
             words, bounds = hashed_words(docs["text"])
             tokens = pa.array(np.insert(words, bounds[1:], _END)).dictionary_encode()
-            arrays = [[role], docs["doc_id"], np.diff(bounds) + 1, tokens.dictionary, tokens.indices]
+            sizes = np.diff(bounds) + 1
+            arrays = [[role], docs["doc_id"], sizes, tokens.dictionary, tokens.indices]
             row = {"role": role, "tokens": len(tokens), "documents": len(docs)}
             yield pa.RecordBatch.from_pylist([row | {"data": pack(list(map(np.asarray, arrays)))}])
 

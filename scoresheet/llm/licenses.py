@@ -82,7 +82,8 @@ class _IndexedTemplate:
     def __init__(
         self, template: Template, vocabulary: pa.Array, weights: np.ndarray, min_score: float
     ) -> None:
-        words, bounds = _numbered_words(pa.array([template.text, *template.key_phrases]), vocabulary)
+        wordings = pa.array([template.text, *template.key_phrases])
+        words, bounds = _numbered_words(wordings, vocabulary)
         self.name, self.label, self._min_score = template.name, template.label, min_score
         self._words, *self._phrases = (part.tolist() for part in np.split(words, bounds[1:-1]))
         self._weights = weights[self._words] / weights[self._words].sum()

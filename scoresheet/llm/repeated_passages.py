@@ -160,7 +160,7 @@ class _Search:
         return [kinds[ranks]]
 
     def _candidates(self, block: Arrays, replies: Arrays) -> Iterator[tuple[Arrays, Arrays]]:
-        """The segments that may repeat, in parts: as ``_fold_copies`` has them, and their places."""
+        """The segments that may repeat, in parts: the distinct ones, and where each stands."""
         doc_ids, bounds, text = block
         starts, windows, anchors = self._segments(block)
         kinds = replies[0][number_keys(anchors)[0]] if replies else np.empty(0)

@@ -79,7 +79,7 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
 
     ones, others = np.nonzero(linked)
     ones, others = left[ones], right[others]
-    links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
+    links = np.bincount(np.append(ones, others), copies[np.append(others, ones)], len(ids))
     roots = ids[local_roots(len(ids), ones, others)]
     return pa.table({"id": ids, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 

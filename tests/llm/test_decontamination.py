@@ -76,7 +76,8 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     some = [(1, prose(0, 9))]
-    assert_same_rows(find_leaks(table(spark, some), table(spark, [], "benchmark")), [(1, False, [])])
+    found = find_leaks(table(spark, some), table(spark, [], "benchmark"))
+    assert_same_rows(found, [(1, False, [])])
     assert find_leaks(table(spark, []), table(spark, some, "benchmark")).isEmpty()
 
 

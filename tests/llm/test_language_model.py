@@ -86,7 +86,9 @@ def test_scores_match_a_plain_deleted_interpolation(spark):
     for gram in (gram for text, deleted in training if deleted for gram in trigrams(text)):
         bucket, estimates = retained(gram)
         events[bucket].append(estimates)
-    learned = {key: mixture_weights(np.array(own), np.ones(len(own))) for key, own in events.items()}
+    learned = {
+        bucket: mixture_weights(np.array(own), np.ones(len(own))) for bucket, own in events.items()
+    }
 
     def log_probability(bucket, estimates):
         rarer = [key for key in learned if key[0] == bucket[0] and key <= bucket]

@@ -33,7 +33,8 @@ def templates_found(spark, texts):
 def test_base_columns_match_a_phrase_search(spark, data_root, tmp_path):
     texts = [row["text"] for row in read_rows(data_root / "sf0.01", "documents")] + [
         *ODD_TEXTS,
-        *["the MIT", "license", "mit_LICENSE mit-license(mit\nlicense", "émit license", "mit x license"],
+        *["the MIT", "license", "émit license", "mit x license"],
+        "mit_LICENSE mit-license(mit\nlicense",
         *["general general public license", "mit license " * 500, "apache license mit"],
         f"{prose(0, 200_000)} GNU General Public License, version 3",
     ]
@@ -49,7 +50,7 @@ def test_base_columns_match_a_phrase_search(spark, data_root, tmp_path):
 
 
 def test_every_template_is_found_where_it_stands(spark):
-    texts = [f"{prose(n, 30)} {text.upper()} {prose(-n, 9)}" for n, text in enumerate(WORDINGS.values())]
+    texts = [f"{prose(text, 30)} {text.upper()} {prose(0, 9)}" for text in WORDINGS.values()]
     *alone, together = templates_found(spark, [*texts, " ".join(texts)])
     for name, found in zip(WORDINGS, alone):
         assert (found[name].start, found[name].score) == (30, 1)

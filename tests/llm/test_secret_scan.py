@@ -80,7 +80,8 @@ def test_a_team_can_teach_it_that_a_path_is_harmless(spark):
     taught = Forest.fit(spark.createDataFrame(findings, FINDINGS))
     text = f"token={made_up(HEX, 32, -1)}"
     docs = table(spark, [(1, text, "pkg/test/b.py"), (2, text, "prod/b.py")], SCHEMA)
-    assert_same_rows(find_secrets(docs, taught).select("doc_id", "is_secret"), [(1, False), (2, True)])
+    verdicts = find_secrets(docs, taught).select("doc_id", "is_secret")
+    assert_same_rows(verdicts, [(1, False), (2, True)])
 
 
 def test_odd_rows(spark, forest):

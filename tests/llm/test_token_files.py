@@ -75,7 +75,8 @@ def test_cutting_into_words_changes_no_id(by_words, ids_of, text):
 
 
 def test_an_unfamiliar_tokenizer_gets_whole_texts(description):
-    changed = json.dumps(json.loads(description) | {"normalizer": {"type": "Prepend", "prepend": "x"}})
+    prepending = {"normalizer": {"type": "Prepend", "prepend": "x"}}
+    changed = json.dumps(json.loads(description) | prepending)
     ids, _ = token_files.load_tokenizer(changed).encode(pa.array(["two words"]))
     assert ids.tolist() == Tokenizer.from_str(changed).encode("two words").ids
 
