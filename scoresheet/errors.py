@@ -7,3 +7,7 @@ class NoGamesError(RuntimeError):
 
 class CountMismatchError(RuntimeError):
     """Two counts that must agree do not, so the job's output cannot be trusted."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit ran out of passes before it settled, so it has no result to give."""

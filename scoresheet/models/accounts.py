@@ -23,7 +23,7 @@ from scoresheet.operators.headers import game_features
 from scoresheet.operators.lookup import Lookup
 from scoresheet.operators.players import appearances
 from scoresheet.plans.moves import thinking_times
-from scoresheet.sources.storage import materialize_measuring
+from scoresheet.sources.storage import materialize, materialize_measuring
 from scoresheet.sources.tables import load_table
 
 FLAG_SCORE = 4.0
@@ -125,11 +125,12 @@ def score_accounts(games: DataFrame, moves: DataFrame, flag_score: float = FLAG_
 
 def outcomes_without_accounts(games: DataFrame, accounts: DataFrame) -> DataFrame:
     """White's win rate per rating bracket with and without the games of flagged accounts."""
-    flagged = accounts.where("flagged").select("player", "games", "flagged")
+    flagged = materialize(accounts.where("flagged").select("player", "flagged"))
     features = game_features(games).select(
         "game_id", "white_player", "black_player", "elo_bracket", "result"
     )
-    marked = Lookup.measure(flagged, "player", "games").join_sides(features, flagged, "flagged")
+    lookup = Lookup.between(features, flagged, "white_player", "black_player")
+    marked = lookup.join_sides(features, flagged, "flagged")
     clean, won = F.coalesce("white_flagged", "black_flagged").isNull(), F.col("result") == WHITE_WIN
     clean_games = F.count_if(clean)
     clean_rate = F.when(clean_games > 0, percent(F.count_if(won & clean), clean_games))

@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoresheet.sources.storage import materialize_measuring
+from scoresheet.sources.storage import materialize_measuring, write_table
+from scoresheet.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +29,10 @@ def starts_before(cutoff: datetime) -> Column:
     return F.col("started_at") < F.lit(cutoff)
 
 
-def evaluate(model: str, rows: DataFrame, **metrics: Column) -> Predictions:
-    """Compute ``rows`` once, and take and log their ``metrics`` on the way."""
+def evaluate(model_path: str, rows: DataFrame, **metrics: Column) -> Predictions:
+    """Compute ``rows`` once, and write their ``metrics`` to ``<model_path>_metrics``."""
     rows, found = materialize_measuring(rows, **metrics)
-    log.info("%s on held-out games: %s", model, found)
+    log.info("%s on held-out games: %s", model_path, found)
+    listed = small_table(rows.sparkSession, found.items(), "metric string, value double")
+    write_table(listed.coalesce(1), f"{model_path}_metrics")
     return Predictions(rows, found)

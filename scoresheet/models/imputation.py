@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scoresheet.functions.dates import DAY, time_slot
 from scoresheet.functions.ratings import MAX_PLAUSIBLE_ELO, MIN_PLAUSIBLE_ELO, is_plausible
 from scoresheet.models.holdout import TRAIN_BEFORE, Predictions, evaluate, starts_before
-from scoresheet.operators.lookup import Lookup
+from scoresheet.operators.lookup import attach
 from scoresheet.operators.players import appearances
 from scoresheet.sources.storage import job_folder, write_table
 from scoresheet.sources.tables import load_table
@@ -26,11 +26,15 @@ def _week() -> Column:
     return time_slot(F.col("started_at"), 7 * DAY)
 
 
+def _player_week(player: Column, week: Column) -> Column:
+    return F.concat(week.cast("string"), F.lit(" "), player).alias("player_week")
+
+
 @dataclass(frozen=True)
 class RatingModel:
-    """Known ratings per player, and one row that describes the population."""
+    """Known ratings per player and week, and one row that describes the population."""
 
-    players: DataFrame
+    weeks: DataFrame
     population: DataFrame
 
     @classmethod
@@ -40,12 +44,7 @@ class RatingModel:
             appearances(training)
             .where(is_plausible(F.col("elo")))
             .groupBy("player", _week().alias("week"))
-            .agg(F.avg("elo").alias("elo"), F.count("*").alias("games"))
-        )
-        players = weeks.groupBy(F.col("player").alias("white_player")).agg(
-            F.sum("games").alias("games"),
-            F.max_by("elo", "week").alias("latest_elo"),
-            F.map_from_entries(F.collect_list(F.struct("week", "elo"))).alias("weekly_elo"),
+            .agg(F.avg("elo").alias("elo"))
         )
         opponent = F.when(is_plausible(F.col("black_elo")), F.col("black_elo"))
         population = training.agg(
@@ -53,34 +52,38 @@ class RatingModel:
             F.regr_intercept("white_elo", opponent).alias("intercept"),
             F.regr_slope("white_elo", opponent).alias("slope"),
         )
-        return cls(players, population)
+        return cls(weeks, population)
 
     def save(self, path: str) -> None:
         """Write the model's two tables."""
-        write_table(self.players, f"{path}/players")
+        write_table(self.weeks, f"{path}/weeks")
         write_table(self.population, f"{path}/population")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
         """Read a saved model."""
-        return cls(spark.read.parquet(f"{path}/players"), spark.read.parquet(f"{path}/population"))
+        return cls(spark.read.parquet(f"{path}/weeks"), spark.read.parquet(f"{path}/population"))
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add ``estimated_elo``. A model that learned from no games returns no rows."""
         median, intercept, slope = (
             F.lit(value).cast("double") for value in self.population.first()
         )
-        lookup = Lookup.measure(self.players, "white_player", "games")
         from_opponent = F.when(
             is_plausible(F.col("black_elo")), intercept + slope * F.col("black_elo")
         )
-        guess = F.coalesce(
-            F.try_element_at("weekly_elo", _week()), "latest_elo", from_opponent, median
-        )
+        guess = F.coalesce("weekly_elo", "latest_elo", from_opponent, median)
         estimate = F.least(F.greatest(guess, F.lit(MIN_PLAUSIBLE_ELO)), F.lit(MAX_PLAUSIBLE_ELO))
-        known = lookup.join(
-            games.where(median.isNotNull()), self.players.drop("games"), "white_player"
+        weekly = self.weeks.select(
+            _player_week(F.col("player"), F.col("week")), F.col("elo").alias("weekly_elo")
+        )
+        latest = self.weeks.groupBy(F.col("player").alias("white_player")).agg(
+            F.max_by("elo", "week").alias("latest_elo")
+        )
+        keyed = games.where(median.isNotNull()).select(
+            "*", _player_week(F.col("white_player"), _week())
         )
+        known = attach(attach(keyed, weekly, "player_week"), latest, "white_player")
         return known.select(*games.columns, estimate.alias("estimated_elo"))
 
 
@@ -98,7 +101,7 @@ def impute_ratings(games: DataFrame, output: str, cutoff: datetime = TRAIN_BEFOR
     role = F.when(rating.isNull(), "missing").otherwise("test")
     estimated = RatingModel.load(games.sparkSession, path).predict(wanted)
     return evaluate(
-        "rating imputation",
+        path,
         estimated.select("game_id", role.alias("role"), rating, "estimated_elo"),
         median_error=F.percentile_approx(F.abs(rating - F.col("estimated_elo")), 0.5),
     )

@@ -7,8 +7,10 @@ gets the family of the most telling book position that it passes through.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from scoresheet.functions.movetext import plies
 from scoresheet.functions.outcomes import wilson_lower_bound
 from scoresheet.functions.tags import is_unknown, opening_family
 from scoresheet.models.holdout import TRAIN_BEFORE, Predictions, evaluate, starts_before
-from scoresheet.operators.lookup import Lookup
+from scoresheet.operators.lookup import attach
 from scoresheet.sources.storage import job_folder, materialize, materialize_measuring, write_table
 from scoresheet.sources.tables import load_table
 
@@ -35,6 +37,25 @@ def _positions(games: DataFrame, first: int, last: int) -> DataFrame:
     return reached.withColumn("position", _position(F.col("depth"))).drop("moves")
 
 
+def _layers() -> Iterator[tuple[int, int]]:
+    """The first and last depth of each layer of the book; each goes twice as deep as the last."""
+    first, last = 0, _FIRST_DEPTH
+    while True:
+        yield first, last
+        first, last = last + 1, last * 2
+
+
+def _is_disputed(depth: int) -> Column:
+    return (F.col("depth") == depth) & (F.col("votes") < F.col("games"))
+
+
+def _undecided(games: DataFrame, book: DataFrame, depth: int) -> DataFrame:
+    """The games that go on from a position at ``depth`` whose family is disputed in ``book``."""
+    longer = games.where(F.size("moves") > depth).withColumn("position", _position(F.lit(depth)))
+    disputed = book.where(_is_disputed(depth)).select("position")
+    return materialize(attach(longer, disputed, "position", "left_semi").select(*games.columns))
+
+
 def move_codes(movetext: Column) -> Column:
     """A game's plies as numbers that stand for the move and the side that made it."""
     return F.transform(plies(movetext), lambda move, at: F.xxhash64(move, at % 2))
@@ -53,27 +74,23 @@ class OpeningBook:
         The book has no fixed depth. It is deepened, twice as far each time, for as long as some
         games still share a position and disagree about its family.
         """
-        book, first, last = None, 0, _FIRST_DEPTH
-        while True:
+        book = []
+        for first, last in _layers():
             votes = _positions(training, first, last).groupBy("position", "depth", "family").count()
             shared = votes.groupBy("position", "depth").agg(
                 F.sum("count").alias("games"),
                 F.min_by("family", F.struct(-F.col("count"), "family")).alias("family"),
                 F.max("count").alias("votes"),
             )
-            disputed = (F.col("depth") == last) & (F.col("votes") < F.col("games"))
             layer, found = materialize_measuring(
                 shared.where((F.col("games") > 1) | (F.col("depth") == 0)),
-                disputed=F.count_if(disputed),
+                disputed=F.count_if(_is_disputed(last)),
             )
-            book = layer if book is None else book.union(layer)
+            book.append(layer)
             if not found["disputed"]:
-                return cls(book)
-            open_lines = layer.where(disputed).select("position")
-            training = training.join(
-                open_lines, _position(F.lit(last)) == F.col("position"), "left_semi"
-            )
-            first, last = last + 1, last * 2
+                break
+            training = _undecided(training, layer, last)
+        return cls(reduce(DataFrame.union, book))
 
     def save(self, path: str) -> None:
         """Write the book as a table."""
@@ -85,19 +102,21 @@ class OpeningBook:
         return cls(spark.read.parquet(path))
 
     def predict(self, games: DataFrame) -> DataFrame:
-        """Replace ``moves`` by ``predicted_family``. An empty book returns no rows."""
-        deepest = self.positions.agg(F.max("depth")).first()[0] or 0
-        # Every game passes through the first few positions, which makes those hot keys.
-        lookup = Lookup.measure(self.positions, "position", "games")
-        passed = lookup.join(
-            _positions(games, 0, deepest), self.positions.drop("depth"), "position"
-        )
+        """Replace ``moves`` by ``predicted_family``. An empty book returns no rows.
+
+        As in learning, a game goes on to the next layer only while its family is disputed.
+        """
+        columns, passed = games.drop("moves").columns, []
+        for first, last in _layers():
+            layer = self.positions.where(F.col("depth").between(first, last))
+            reached = _positions(games, first, last)
+            passed.append(attach(reached, layer.drop("depth"), "position", "inner"))
+            games = _undecided(games, layer, last)
+            if games.isEmpty():
+                break
         certainty = F.struct(wilson_lower_bound(F.col("votes"), F.col("games")), "depth")
-        return (
-            passed.where(F.col("family").isNotNull())
-            .groupBy(*games.drop("moves").columns)
-            .agg(F.max_by("family", certainty).alias("predicted_family"))
-        )
+        by_game = reduce(DataFrame.unionByName, passed).groupBy(*columns)
+        return by_game.agg(F.max_by("family", certainty).alias("predicted_family"))
 
 
 def name_openings(
@@ -124,7 +143,7 @@ def name_openings(
     )
     correct = (F.col("actual_family") == F.col("predicted_family")).cast("int")
     predicted = OpeningBook.load(games.sparkSession, path).predict(others)
-    return evaluate("opening book", predicted, accuracy=F.avg(correct))
+    return evaluate(path, predicted, accuracy=F.avg(correct))
 
 
 def run_opening_from_moves(

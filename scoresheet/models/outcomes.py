@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoresheet.errors import NotConvergedError
 from scoresheet.functions.outcomes import BLACK_WIN, DRAW, WHITE_WIN, is_decisive, is_finished
 from scoresheet.functions.ratings import (
     ELO_SCALE,
@@ -30,6 +31,7 @@ from scoresheet.sources.tables import load_table, small_table
 # The time categories that get a term of their own; Blitz is the baseline.
 CATEGORY_TERMS = ("Bullet", "Rapid", "Classical", "Unknown")
 PROBABILITIES = {"p_white": WHITE_WIN, "p_black": BLACK_WIN, "p_draw": DRAW}
+MAX_PASSES = 500
 
 
 def _plausibly_rated(games: DataFrame) -> DataFrame:
@@ -50,6 +52,13 @@ def _with_features(rows: DataFrame, terms: dict[str, Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*terms.values())))
 
 
+def _fit(regression: LogisticRegression, cases: DataFrame) -> LogisticRegressionModel:
+    model = regression.setMaxIter(MAX_PASSES).fit(cases)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise NotConvergedError(f"the regression has not settled after {MAX_PASSES} passes")
+    return model
+
+
 def white_win_regression(games: DataFrame) -> DataFrame:
     """Odds ratios of White winning a decisive game, per 400 points of gap or level and per pace.
 
@@ -67,13 +76,9 @@ def white_win_regression(games: DataFrame) -> DataFrame:
     rows = []
     if found["both_results"]:
         regression = LogisticRegression(
-            weightCol="count",
-            standardization=False,
-            regParam=1 / found["games"],
-            tol=0.0,
-            maxIter=200,
+            weightCol="count", standardization=False, regParam=1 / found["games"], tol=0.0
         )
-        model = regression.fit(_with_features(cases, terms))
+        model = _fit(regression, _with_features(cases, terms))
         fitted = zip(["intercept", *terms], [model.intercept, *model.coefficients.toArray()])
         rows = [(term, math.exp(coefficient), found["games"]) for term, coefficient in fitted]
     return small_table(games.sparkSession, rows, "term string, odds_ratio double, games bigint")
@@ -116,7 +121,7 @@ def forecast_outcomes(
     )
     regression = LogisticRegression(family="multinomial", weightCol="count", regParam=1 / total)
     path = f"{output}/outcome_model"
-    regression.fit(_with_features(cases.union(prior), terms)).write().overwrite().save(path)
+    _fit(regression, _with_features(cases.union(prior), terms)).write().overwrite().save(path)
 
     later = _with_features(inputs.where(~starts_before(cutoff)), terms)
     scored = LogisticRegressionModel.load(path).transform(later)
@@ -124,7 +129,7 @@ def forecast_outcomes(
         vector_to_array("probability")[at].alias(name) for at, name in enumerate(PROBABILITIES)
     )
     rows, metrics = evaluate(
-        "outcome forecast",
+        path,
         scored.select("game_id", "result", label, *chances),
         log_loss=F.avg(-F.log(F.get(F.array(*PROBABILITIES), label))),
         baseline_log_loss=F.avg(

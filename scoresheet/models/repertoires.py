@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scoresheet.errors import NotConvergedError
+from scoresheet.functions.outcomes import wilson_lower_bound
 from scoresheet.functions.tags import is_unknown, opening_family
-from scoresheet.functions.vectors import sparse_vector
+from scoresheet.operators.lookup import attach
+from scoresheet.operators.ordering import number_sorted
 from scoresheet.operators.players import appearances
-from scoresheet.sources.storage import job_folder, materialize, materialize_measuring, write_table
+from scoresheet.operators.ranking import top_k_per_group
+from scoresheet.sources.storage import (
+    Scratch,
+    job_folder,
+    materialize,
+    materialize_measuring,
+    write_table,
+)
 from scoresheet.sources.tables import load_table
 
 STYLES = 6
 MIN_WHITE_GAMES = 10
-# The commonest families get a dimension each; any others share as many more, by hash.
-_DIMENSIONS = 1024
-# A style's taste is blended with everyone's as if this many average players belonged to it.
-_PRIOR_PLAYERS = 5
+MAX_PASSES = 500
+FAVOURITES = 5
+# The favourite that every player is taken to have; no known opening has this name.
+_EVERYONE = ""
+
+
+def _key(*columns: str) -> Column:
+    """Several columns as the one ``key`` that ``attach`` joins and salts by."""
+    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns))).alias("key")
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
@@ -29,30 +44,33 @@ def _profiles(counts: DataFrame) -> DataFrame:
 def assign_styles(profiles: DataFrame, k: int, attempts: int = 1) -> DataFrame:
     """``player`` and ``cluster_id`` by k-means over each player's ``share`` per ``family``.
 
-    K-means can settle on a poor division; of several ``attempts`` the tightest one is kept.
+    Every family is a dimension of its own. K-means can settle on a poor division; of several
+    ``attempts`` the tightest one is kept. Raises ``NotConvergedError`` if that has not settled.
     """
-    common_first = [F.desc("count"), "family"]
-    common = profiles.groupBy("family").count().orderBy(*common_first).limit(_DIMENSIONS)
-    slots = common.select(
-        "family", (F.row_number().over(Window.orderBy(*common_first)) - 1).alias("slot")
+    families, found = materialize_measuring(
+        number_sorted(profiles.select("family").distinct(), "family", "index"),
+        families=F.count("index"),
     )
-    index = F.coalesce("slot", _DIMENSIONS + F.pmod(F.hash("family"), F.lit(_DIMENSIONS)))
-    vector = sparse_vector(2 * _DIMENSIONS, F.collect_list(F.struct("index", "value")))
-    points, found = materialize_measuring(
-        profiles.join(F.broadcast(slots), "family", "left")
-        .repartition("player")
-        .groupBy("player", index.alias("index"))
-        .agg(F.sum("share").alias("value"))
-        .groupBy("player")
-        .agg(vector.alias("features")),
-        players=F.count("player"),
+    if not found["families"]:
+        return profiles.select("player", F.lit(0).alias("cluster_id"))
+    shares = F.transform(
+        F.sort_array(F.collect_list(F.struct("index", "share"))),
+        lambda entry: F.concat_ws(":", entry["index"], entry["share"]),
     )
-    if not found["players"]:
-        return points.select("player", F.lit(0).alias("cluster_id"))
-    means = KMeans(k=k, maxIter=50, solver="row", predictionCol="cluster_id")
-    models = [means.fit(points, {means.seed: seed}) for seed in range(attempts)]
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    players = attach(profiles, families, "family").groupBy("player").agg(shares.alias("shares"))
+    players = materialize(players.withColumn("label", F.monotonically_increasing_id()))
+    with Scratch(profiles.sparkSession) as scratch:
+        # The LIBSVM source is the one way to sparse vectors of given values without Python.
+        path = scratch.new_path()
+        players.select(F.concat_ws(" ", "label", "shares")).write.text(path)
+        points = profiles.sparkSession.read.load(path, "libsvm", numFeatures=found["families"])
+        means = KMeans(k=k, maxIter=MAX_PASSES, solver="row", predictionCol="cluster_id")
+        models = [means.fit(points, {means.seed: seed}) for seed in range(attempts)]
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        if tightest.summary.numIter >= MAX_PASSES:
+            raise NotConvergedError(f"the styles still shift after {MAX_PASSES} passes")
+        styles = tightest.transform(points).select(F.col("label").cast("long"), "cluster_id")
+        return materialize(players.join(styles, "label").select("player", "cluster_id"))
 
 
 def cluster_repertoires(
@@ -78,74 +96,73 @@ def cluster_repertoires(
         means.withColumn("squared_norm", F.sum(mean**2).over(cluster)), f"{output}/cluster_profiles"
     )
     distance = F.max("squared_norm") + F.sum(share * (share - 2 * mean))
+    key = _key("cluster_id", "family")
     return (
-        members.join(means, ["cluster_id", "family"])
+        attach(members.select("*", key), means.select(key, mean, "squared_norm"), "key")
         .groupBy("player", F.col("total").alias("white_games"), "cluster_id")
         .agg(F.greatest(distance, F.lit(0.0)).alias("squared_distance"))
     )
 
 
-def _style_tastes(tried: DataFrame, styles: int) -> DataFrame:
-    """Every opening's ``appeal`` to each style and its ``place`` in that style's ranking.
+def _tastes(tried: DataFrame) -> DataFrame:
+    """For the fans of each ``favourite``: each opening's ``appeal`` and its ``place`` by that.
 
-    Appeal is the part of the style's players who play the opening, times their mean score with
-    it. Every player has the same say, however much they play: their shares add up to 1.
+    Appeal is the part of those fans who play the opening, times their mean score with it. That
+    part is taken at the lower end of its confidence interval, and an opening is listed only where
+    it then still beats its appeal to everyone, so chance among a few fans is not taken for taste.
     """
-    own = tried.groupBy("cluster_id", "opening").agg(
-        F.sum("share").alias("share"), F.sum("gain").alias("gain")
-    )
-    everyone = F.sum(F.sum("share")).over(Window.partitionBy("cluster_id"))
-    prior = (
-        own.withColumn("cluster_id", F.explode(F.sequence(F.lit(0), F.lit(styles - 1))))
-        .groupBy("cluster_id", "opening")
-        .agg(*((_PRIOR_PLAYERS * F.sum(name) / everyone).alias(name) for name in ("share", "gain")))
-    )
-    tastes = (
-        own.union(prior)
-        .groupBy("cluster_id", "opening")
-        .agg((F.sum("gain") / everyone).alias("appeal"))
-    )
-    ranking = Window.partitionBy("cluster_id").orderBy(F.round("appeal", 12).desc(), "opening")
-    return tastes.withColumn("place", F.row_number().over(ranking))
+    fans = Window.partitionBy("favourite")
+    # Each fan has a row for each of their openings, so these parts add up to the number of fans.
+    size = F.sum(F.sum(1 / F.col("openings"))).over(fans)
+    appeal = F.round(wilson_lower_bound(F.count("*"), F.round(size)) * F.avg("gain"), 12)
+    tastes = materialize(tried.groupBy("favourite", "opening").agg(appeal.alias("appeal")))
+    is_general = F.col("favourite") == _EVERYONE
+    general = tastes.where(is_general).select("opening", F.col("appeal").alias("general"))
+    telling = attach(tastes, general, "opening").where(F.col("appeal") >= F.col("general"))
+    place = F.row_number().over(fans.orderBy(F.desc("appeal"), "opening"))
+    return telling.select("favourite", "opening", "appeal", place.alias("place"))
 
 
 def recommend_openings(
-    games: DataFrame, output: str, k: int = 5, styles: int = STYLES
+    games: DataFrame, output: str, k: int = 5, favourites: int = FAVOURITES
 ) -> DataFrame:
-    """For each player, the ``k`` untried openings that players of their style win most with.
+    """For each player, the ``k`` untried openings that similar players play and win most with.
 
-    Each style's ranking of all openings is written to ``style_rankings``. Someone who has tried
-    n openings finds their suggestions among its first n + ``k`` places, so players are never
-    paired with each other or with all openings.
+    Players are similar if one opening is among the ``favourites`` most played of both. What the
+    fans of each opening do well with is written to ``tastes``. A player's suggestions are the best
+    over the rankings of their own favourites and that of everyone. Someone who has tried n
+    openings finds them among each ranking's first n + ``k`` places, so players are never paired
+    with each other or with all openings.
     """
     played = appearances(games.where(~is_unknown(F.col("opening"))))
-    counts = materialize(
-        played.groupBy("player", "opening").agg(
-            F.count("*").alias("count"),
-            F.count("score").alias("finished"),
-            F.zeroifnull(F.sum("score")).alias("points"),
-        )
+    # A player's score with an opening starts from one imagined draw, to temper a lucky game.
+    gain = (F.zeroifnull(F.sum("score")) + 0.5) / (F.count("score") + 1)
+    counts = played.groupBy("player", "opening").agg(
+        F.count("*").alias("count"), gain.alias("gain")
     )
-    families = counts.groupBy("player", opening_family(F.col("opening")).alias("family")).agg(
-        F.sum("count").alias("count")
+    liking = F.struct("count", "gain", "opening")
+    repertoires = materialize(
+        counts.groupBy("player").agg(F.sort_array(F.collect_list(liking), False).alias("tried"))
     )
-    # A player's score with an opening starts from one imagined draw, to temper a lucky game.
-    tried = materialize(
-        _profiles(counts)
-        .withColumn("gain", (F.col("points") + 0.5) / (F.col("finished") + 1))
-        .join(assign_styles(_profiles(families), styles), "player")
+    own = F.array_append(F.slice("tried.opening", 1, favourites), _EVERYONE)
+    tried = repertoires.withColumn("favourite", F.explode(own)).select(
+        "player", "favourite", F.size("tried").alias("openings"), F.inline("tried")
     )
-    tastes = write_table(_style_tastes(tried, styles), f"{output}/style_rankings")
+    tastes = write_table(_tastes(tried), f"{output}/tastes")
+
+    by_opening, by_place = _key("favourite", "opening"), _key("favourite", "place")
     taken = F.collect_list("place")
     free = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + k), taken), 1, k)
-    return (
-        tried.join(tastes, ["cluster_id", "opening"], "left")
-        .groupBy("player", "cluster_id")
-        .agg(free.alias("free"))
-        .select("player", "cluster_id", F.posexplode_outer("free").alias("at", "place"))
-        .join(tastes, ["cluster_id", "place"])
-        .select("player", (F.col("at") + 1).alias("rank"), "opening", "appeal")
+    places = (
+        attach(tried.select("*", by_opening), tastes.select(by_opening, "place"), "key")
+        .groupBy("player", "favourite")
+        .agg(F.explode(free).alias("place"))
+        .select("player", by_place)
     )
+    offers = attach(places, tastes.select(by_place, "opening", "appeal"), "key", "inner")
+    best = offers.groupBy("player", "opening").agg(F.max("appeal").alias("appeal"))
+    ranked = top_k_per_group(best, ["player"], [F.desc("appeal"), "opening"], k)
+    return ranked.select("player", "rank", "opening", "appeal")
 
 
 def run_repertoire_clusters(

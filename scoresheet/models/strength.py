@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections import deque
-from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoresheet.errors import NotConvergedError
 from scoresheet.functions.dates import utc_date
 from scoresheet.functions.ratings import ELO_SCALE, INITIAL_ELO, expected_score
-from scoresheet.functions.vectors import sparse_vector
 from scoresheet.operators.lookup import Lookup
-from scoresheet.operators.ordering import number_sorted
 from scoresheet.operators.players import by_side, paired_players, pairings, per_side
 from scoresheet.sources.storage import Scratch, materialize, observed
 from scoresheet.sources.tables import load_table
 
-log = logging.getLogger(__name__)
-
 MAX_PASSES = 1000
-# The fit by joins ends when no strength is pulled further than this, or 0.00002 Elo points.
+# The fit ends when no strength is pulled further than this, or 0.00002 Elo points.
 TOLERANCE = 1e-7
 
 # A week's gain per point above expectation, and the most that one week can move a rating.
@@ -37,20 +29,15 @@ def fit_strengths(games: DataFrame) -> DataFrame:
     """Fit a strength per player and one edge for White (a Bradley-Terry model).
 
     White's predicted score is the logistic function of White's strength less Black's, plus the
-    edge. A unit ridge penalty makes the fit unique and keeps unbeaten players finite. While the
-    players are few enough to broadcast, MLlib fits them as the coefficients of one regression.
-    Beyond that size the strengths stay in a table, and the same minimum is found by joins.
+    edge. A unit ridge penalty makes the fit unique and keeps unbeaten players finite. The
+    strengths stay in a table at any size. Raises ``NotConvergedError`` if they do not settle.
     """
     with Scratch(games.sparkSession) as scratch:
         pairs = scratch.save(pairings(games))
-        players, size = scratch.save_measuring(
-            paired_players(pairs), players=F.count("player"), games=F.sum("games") / 2
-        )
+        players = scratch.save(paired_players(pairs))
         lookup = Lookup.measure(players, "player", "pairings")
-        if lookup.broadcast and size["players"]:
-            fitted, edge = _fit_as_regression(pairs, players, lookup, size)
-        else:
-            fitted, edge = _fit_with_joins(pairs, players, lookup, scratch)
+        with lookup.laid_out(pairs, "white_player") as by_white:
+            fitted, edge = _descend(by_white, players, lookup, scratch)
         elo = INITIAL_ELO + F.col("strength") * ELO_SCALE / math.log(10)
         even_score = F.lit(1 / (1 + math.exp(-edge)))
         return materialize(
@@ -60,43 +47,6 @@ def fit_strengths(games: DataFrame) -> DataFrame:
         )
 
 
-def _fit_as_regression(
-    pairs: DataFrame, players: DataFrame, lookup: Lookup, size: dict[str, Any]
-) -> tuple[DataFrame, float]:
-    indexed = materialize(number_sorted(players, "player", "index"))
-    # MLlib would drop a feature that is 1 on every row, as the edge is. So each side's points
-    # are stated as wins from its own point of view, which turns all signs for Black. An example
-    # without features has the same loss under any fit; it keeps the edge and the labels varied
-    # even if one colour scored every point.
-    points, sign = F.col("white_points"), by_side(F.lit(1.0), F.lit(-1.0))
-    terms = [(F.lit(0), sign), (F.col("white_index"), sign), (F.col("black_index"), -sign)]
-    entries = F.array(
-        *(F.struct(at.cast("int").alias("index"), value.alias("value")) for at, value in terms)
-    )
-    examples = per_side(lookup.join_sides(pairs, indexed, "index")).select(
-        entries.alias("entries"),
-        F.lit(1.0).alias("label"),
-        by_side(points, F.col("games") - points).alias("weight"),
-    )
-    neutral = pairs.sparkSession.range(0, 1, 1, 1).select(F.array(), F.lit(0.0), F.lit(1.0))
-    examples = examples.where(F.col("weight") > 0).union(neutral)
-    regression = LogisticRegression(
-        weightCol="weight",
-        fitIntercept=False,
-        standardization=False,
-        regParam=1 / (size["games"] + 1),
-        # Go on until doubles show no more progress, which may be logged as a failed line search.
-        tol=1e-12,
-        maxIter=MAX_PASSES,
-    )
-    features = sparse_vector(size["players"] + 1, F.col("entries"))
-    model = regression.fit(materialize(examples.withColumn("features", features).drop("entries")))
-    coefficients = model.coefficients.toArray()
-    strengths = pa.table({"index": np.arange(len(coefficients)), "strength": coefficients})
-    fitted = lookup.join(indexed, pairs.sparkSession.createDataFrame(strengths), "index")
-    return fitted, float(coefficients[0])
-
-
 def _slopes(pairs: DataFrame, point: DataFrame, edge: float, lookup: Lookup) -> DataFrame:
     """The loss at ``point`` and each parameter's gradient and Newton-scaled ``pull``.
 
@@ -132,7 +82,7 @@ def _slopes(pairs: DataFrame, point: DataFrame, edge: float, lookup: Lookup) ->
     )
 
 
-def _fit_with_joins(
+def _descend(
     pairs: DataFrame, players: DataFrame, lookup: Lookup, scratch: Scratch
 ) -> tuple[DataFrame, float]:
     """Preconditioned gradient descent with Barzilai-Borwein steps; one pass over pairs per step."""
@@ -154,7 +104,7 @@ def _fit_with_joins(
     recent_losses = deque([here["loss"]], maxlen=10)
     for _ in range(MAX_PASSES):
         if here["largest_pull"] < TOLERANCE:
-            break
+            return point.where(~is_edge), edge
         next_edge = edge - step * here["edge_pull"]
         next_point, there = evaluate(
             point.withColumn("strength", strength - step * pull), next_edge
@@ -166,9 +116,9 @@ def _fit_with_joins(
         step = step * here["descent"] / used if used > 0 else 1.0
         point, here, edge = next_point, there, next_edge
         recent_losses.append(here["loss"])
-    else:
-        log.warning("strengths still move by %g after %d passes", here["largest_pull"], MAX_PASSES)
-    return point.where(~is_edge), edge
+    raise NotConvergedError(
+        f"strengths still move by {here['largest_pull']:g} after {MAX_PASSES} passes"
+    )
 
 
 def replay_ratings(games: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -106,12 +108,30 @@ class Lookup:
         """
         if self.broadcast:
             return rows.join(F.broadcast(values), key, how)
-        salts = F.when(F.col(key).isNull() | F.col(key).isin(*self.hot_keys), SALTS).otherwise(1)
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
-        copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rows if "_salt" in rows.columns else self._with_salt(rows, key)
+        copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))
         return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
+    @contextmanager
+    def laid_out(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+        """``rows``, cached in such a way that no join on ``key`` has to move them again."""
+        if not self.broadcast:
+            placed = self._with_salt(rows, key).repartition(key, "_salt")
+            rows = placed.sortWithinPartitions(key, "_salt")
+        try:
+            # The planner learns a cache's partitioning only once it is filled.
+            rows.cache().count()
+            yield rows
+        finally:
+            rows.unpersist()
+
+    def _salts(self, key: str) -> Column:
+        return F.when(F.col(key).isNull() | F.col(key).isin(*self.hot_keys), SALTS).otherwise(1)
+
+    def _with_salt(self, rows: DataFrame, key: str) -> DataFrame:
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        return rows.withColumn("_salt", F.pmod(F.hash(*hashable), self._salts(key)))
+
     def join_sides(self, rows: DataFrame, players: DataFrame, value: str) -> DataFrame:
         """Add both players' ``value`` as ``white_<value>`` and ``black_<value>``."""
         for side in ("white", "black"):

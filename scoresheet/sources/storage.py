@@ -76,9 +76,13 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(rows), observation.get
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as Parquet in place of an earlier run's, and return them as read back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+def write_table(rows: DataFrame, path: str, *partition_by: str, replace: bool = True) -> DataFrame:
+    """Write ``rows`` as Parquet and return them as read back.
+
+    They take the place of an earlier run's; without ``replace``, an existing path is an error.
+    """
+    mode = "overwrite" if replace else "errorifexists"
+    rows.write.mode(mode).option("partitionOverwriteMode", "static").parquet(
         path, partitionBy=list(partition_by)
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scoresheet.errors import NotConvergedError
 from scoresheet.models import (
     accounts,
     imputation,
@@ -253,6 +254,7 @@ def test_opening_book_names_most_held_out_games(spark, folders, tmp_path):
         row.actual_family == row.predicted_family for row in rows.collect() if row.actual_family
     ]
     assert metrics["accuracy"] == pytest.approx(mean(known)) and mean(known) > 0.75
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/opening_book_metrics"), metrics.items())
 
 
 @pytest.mark.usefixtures("either_join")
@@ -337,12 +339,82 @@ def test_recommendations_find_the_held_out_opening_of_a_style(spark, tmp_path):
             lines = [(f"{school}: line {line}", "1-0") for line in range(5) if line != member % 5]
             for opening, result in lines + [(f"{school}: a trap", "0-1")] * (member > 1):
                 games.append(played(len(games), name, None, result, opening=opening))
-    rows = repertoires.recommend_openings(
-        frame(spark, "games", games), str(tmp_path), k=1, styles=3
-    )
+    rows = repertoires.recommend_openings(frame(spark, "games", games), str(tmp_path), k=1)
     assert_same_rows(rows.select("player", "opening"), held_out)
 
 
+def test_recommendations_beat_popularity_on_many_tastes(spark, tmp_path):
+    # Thirty made-up tastes of eight openings. A player knows five of theirs, and some fashions.
+    dice, games, unknown = random.Random(4), [], set()
+    for number in range(900):
+        name, liked = f"player{number}", [f"Taste {number % 30}: {line}" for line in range(8)]
+        dice.shuffle(liked)
+        unknown |= {(name, opening) for opening in liked[5:]}
+        for opening in liked[:5] + [f"Fashion {dice.randrange(20)}" for _ in range(3)]:
+            for result in dice.choices(list(POINTS), k=dice.randint(1, 3)):
+                games.append(played(len(games), name, None, result, opening=opening))
+
+    def hits(favourites):
+        rows = repertoires.recommend_openings(
+            frame(spark, "games", games), str(tmp_path), 3, favourites
+        )
+        return len({(row.player, row.opening) for row in rows.collect()} & unknown) / len(unknown)
+
+    assert hits(repertoires.FAVOURITES) > 0.9 and hits(favourites=0) < 0.1
+
+
+def test_styles_are_told_apart_by_the_rarest_of_thousands_of_families(spark, tmp_path):
+    games = []
+    for number in range(120):
+        common = [f"Common {(number * 800 + step) % 3200}" for step in range(800)]
+        for opening in common + [f"Style {number // 20}"] * 200:
+            games.append(played(len(games), f"{number // 20} {number}", opening=opening))
+    rows = repertoires.cluster_repertoires(frame(spark, "games", games), str(tmp_path)).collect()
+    assert len({(row.player[0], row.cluster_id) for row in rows}) == 6
+    assert len({row.cluster_id for row in rows}) == 6
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [
+        (strength, strength.run_player_strength_fit),
+        (repertoires, repertoires.run_repertoire_clusters),
+        (outcomes, outcomes.run_white_win_regression),
+        (outcomes, outcomes.run_outcome_forecast),
+    ],
+)
+def test_an_unfinished_fit_raises(spark, folders, monkeypatch, module, job):
+    monkeypatch.setattr(module, "MAX_PASSES", 1)
+    with pytest.raises(NotConvergedError):
+        job(spark, folders["sf0.01"])
+
+
+def test_a_long_disputed_line_deepens_the_work_for_no_other_game(spark, monkeypatch):
+    def coded(rows):
+        moves = opening_book.move_codes(F.col("movetext")).alias("moves")
+        return frame(spark, "movetext string, family string", rows).select("family", moves)
+
+    long, other = (" ".join(f"{letter}{n}" for n in range(100)) for letter in "ab")
+    book = opening_book.OpeningBook.fit(coded([(long, "A"), (long, "B"), *[(other, "C")] * 2]))
+    depths, positions = [], opening_book._positions
+    monkeypatch.setattr(
+        opening_book, "_positions", lambda *args: depths.append(args[2]) or positions(*args)
+    )
+    assert_same_rows(book.predict(coded([(other, None)]).drop("family")), [("C",)])
+    assert depths == [12] and book.positions.agg(F.max("depth")).first()[0] == 100
+
+
+@pytest.mark.usefixtures("too_many_to_broadcast")
+def test_a_bot_that_training_never_saw_is_salted(spark, tmp_path, monkeypatch):
+    salted, join = set(), lookup.Lookup.join
+    monkeypatch.setattr(
+        lookup.Lookup, "join", lambda self, *args: salted.update(self.hot_keys) or join(self, *args)
+    )
+    games = [played(0), *(played(n, "bot", started_at=TRAIN_BEFORE) for n in range(1, 9))]
+    imputation.impute_ratings(frame(spark, "games", games), str(tmp_path))
+    assert "bot" in salted
+
+
 @pytest.mark.usefixtures("either_join")
 def test_planted_accounts_are_flagged_for_the_right_reason(spark):
     # A made-up club of ordinary members, and one account for each kind of misbehaviour.

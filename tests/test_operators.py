@@ -18,7 +18,7 @@ from scoresheet.operators.ordering import (
 )
 from scoresheet.operators.ranking import top_k_per_group
 from scoresheet.operators.tiers import label_tiers, standard_tiers
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 
 @pytest.fixture(
@@ -134,6 +134,18 @@ def test_large_nested_values_are_not_broadcast(spark, monkeypatch, value):
     assert not lookup.fits_broadcast(spark.range(100).selectExpr("id", f"{value} AS value"))
 
 
+def test_rows_that_are_laid_out_are_not_shuffled_again(spark, capsys):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS key")
+    values = spark.range(2).selectExpr("id AS key", "7 AS value")
+    strategy = lookup.Lookup(broadcast=False, hot_keys=(0,))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with strategy.laid_out(rows, "key") as placed:
+            joined = strategy.join(placed, values, "key")
+            joined.explain()
+            assert_same_rows(joined, [(n % 3, n, 7 if n % 3 < 2 else None) for n in range(100)])
+    assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_covering_ranges_leave_out_wide_gaps(spark):
     ids = [-(2**63), 7, *range(10**18, 10**18 + 50), 2**63 - 1]
     ranges = covering_ranges(frame(spark, "id bigint", [(n,) for n in ids]), "id")
