@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from scoresheet import catalog
 from scoresheet.errors import CountMismatchError, NoGamesError
 from scoresheet.operators.headers import register_view
+from scoresheet.operators.rating_pairs import pair_ratings, rating_tags
 from scoresheet.operators.records import as_archive_lines
 from scoresheet.plans import exports, loading, profiling, quality, reports
 from scoresheet.session import create_session
@@ -44,6 +45,13 @@ def _lines(spark: SparkSession, args: Namespace, errors: str = "replace") -> Dat
     return as_archive_lines(_archives(spark, args, decoding.LINES).lines(errors))
 
 
+def _leading(spark: SparkSession, args: Namespace) -> Archives:
+    """The archives for a command that needs only their first lines."""
+    if args.no_check:
+        return Archives.from_the_start(spark, args.archives)
+    return _archives(spark, args, decoding.LINES)
+
+
 def _show(rows: DataFrame, args: Namespace, *order: str) -> None:
     """Print ``rows``. Where they are about single files, add each file's path."""
     if order and order[0] in ("file_id", "archive_id"):
@@ -86,13 +94,15 @@ def _tail(spark: SparkSession, args: Namespace) -> None:
 
 def _tag(spark: SparkSession, args: Namespace) -> None:
     """Print a tag's most common values, its first values or its mean."""
-    lines = _lines(spark, args)
-    if args.mean:
-        _show(profiling.tag_means(lines, [args.tag]), args, "archive_id")
-    elif args.first is not None:
+    if args.first is not None:
+        archives = _leading(spark, args)
+        limit = archives.lines_needed(lambda rows: profiling.tag_values(rows, args.tag), args.first)
+        lines = as_archive_lines(archives.lines(limit=limit))
         _show(profiling.peek_tag(lines, args.tag, args.first), args, "archive_id", "occurrence")
+    elif args.mean:
+        _show(profiling.tag_means(_lines(spark, args), [args.tag]), args, "archive_id")
     else:
-        _show(profiling.top_tag_values(lines, args.tag, args.top), args, "rank")
+        _show(profiling.top_tag_values(_lines(spark, args), args.tag, args.top), args, "rank")
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
@@ -121,19 +131,21 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 
 def _sample(spark: SparkSession, args: Namespace) -> None:
     """Write the results and ratings of the first games as CSV."""
+    archives = _leading(spark, args)
+    limit = archives.lines_needed(
+        lambda lines: pair_ratings(rating_tags(lines, args.strict), args.strict), args.limit
+    )
     if args.strict:
-        export = exports.sample_ratings_per_file(_archives(spark, args), args.output, args.limit)
+        export = exports.sample_ratings_per_file(archives, args.output, args.limit, limit)
     else:
-        export = exports.sample_ratings(_lines(spark, args), args.output, args.limit)
+        lines = as_archive_lines(archives.lines(limit=limit))
+        export = exports.sample_ratings(lines, args.output, args.limit)
     _announce(export, "games")
 
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Write numbered, shortened raw lines as CSV."""
-    if args.no_check:
-        archives = Archives.from_the_start(spark, args.archives)
-    else:
-        archives = _archives(spark, args, decoding.LINES)
+    archives = _leading(spark, args)
     _announce(exports.preview_lines(archives, args.output, args.limit, args.width), "lines")
 
 
@@ -205,7 +217,8 @@ def _parser() -> ArgumentParser:
     command(_profile, "archives")
     for action in (_head, _tail):
         command(action, "archives").add_argument("-n", "--lines", type=_count, default=30)
-    views = command(_tag, "archives", "tag").add_mutually_exclusive_group()
+    tag = command(_tag, "archives", "tag")
+    views = tag.add_mutually_exclusive_group()
     views.add_argument("--top", type=_count, default=10)
     views.add_argument("--first", type=_count)
     views.add_argument("--mean", action="store_true")
@@ -220,7 +233,8 @@ def _parser() -> ArgumentParser:
     preview = command(_preview, "archives", "output")
     preview.add_argument("--limit", type=_count, default=exports.PREVIEW_LINES)
     preview.add_argument("--width", type=_count, default=exports.PREVIEW_WIDTH)
-    preview.add_argument("--no-check", action="store_true", help="read no further than the limit")
+    for sub in (tag, sample, preview):
+        sub.add_argument("--no-check", action="store_true", help="read no further than is needed")
     command(_load, "csv", "output")
     command(_stage, "archives", "output")
     watch = command(_watch, "archives", "output")

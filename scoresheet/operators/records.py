@@ -102,7 +102,9 @@ def assign_games(lines: DataFrame) -> DataFrame:
     def checked(kind: str) -> Column:
         same_game = Window.partitionBy("archive_id", f"{kind}_before")
         unbroken = F.sum(F.when(F.col(kind) == 0, F.col("bytes"))).over(same_game)
-        problem = F.format_string(f"archive %s has a game of over {MAX_GAME_BYTES} bytes", "archive_id")
+        problem = F.format_string(
+            f"archive %s has a game of over {MAX_GAME_BYTES} bytes", "archive_id"
+        )
         before = F.when(unbroken > MAX_GAME_BYTES, F.raise_error(problem))
         return before.otherwise(F.col(f"{kind}_before")).alias(f"{kind}_before")
 
@@ -140,7 +142,8 @@ def _line_fields() -> list[Column]:
 def assemble_games(lines: DataFrame) -> DataFrame:
     """``archive_id``, ``game_number`` and ``EXPORT_FIELDS`` of the games of ``assign_games``."""
     values = assign_games(lines).withColumns(_line_values())
-    games = values.where(F.coalesce(*EXPORT_FIELDS).isNotNull()).groupBy("archive_id", "game_number")
+    exported = F.coalesce(*EXPORT_FIELDS).isNotNull()
+    games = values.where(exported).groupBy("archive_id", "game_number")
     # Only an archive's last game can lack moves, so dropping blank games leaves no gaps.
     return games.agg(*_line_fields()).where(F.concat(*EXPORT_FIELDS) != "")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -109,13 +110,16 @@ def sample_ratings(
     return _export(sample, f"{output}/ratings_csv", ["game_number"])
 
 
-def sample_ratings_per_file(archives: Archives, output: str, limit: int = GAMES_PER_FILE) -> Export:
+def sample_ratings_per_file(
+    archives: Archives, output: str, limit: int = GAMES_PER_FILE, within_lines: float = math.inf
+) -> Export:
     """Write the rating pairs of each file's first ``limit`` finished games.
 
+    ``within_lines``, from ``Archives.lines_needed``, spares reading the rest of each file.
     Raises ``NoGamesError``, before touching an earlier export, if no game at all qualifies.
     """
     check_limit(limit)
-    first = materialize(first_pairs(archives.stretches(), max(limit, 1)))
+    first = materialize(first_pairs(archives.stretches(within_lines), max(limit, 1)))
     if first.isEmpty():
         raise NoGamesError("no finished game with two numeric ratings was found")
     sample, path = first.where(F.col("game_number") <= limit), f"{output}/ratings_csv"

@@ -27,7 +27,7 @@ from scoresheet.functions.tags import GAME_START
 from scoresheet.functions.text import decode_utf8, drop_replacements, matches, unify_line_ends
 from scoresheet.operators.lookup import attach
 from scoresheet.operators.ordering import group_offsets
-from scoresheet.operators.records import split_records
+from scoresheet.operators.records import as_archive_lines, split_records
 from scoresheet.sources import decoding, plain_text
 from scoresheet.sources.listing import LISTING_SCHEMA, list_files
 from scoresheet.sources.storage import materialize, materialize_measuring, observed, write_table
@@ -44,6 +44,7 @@ MIN_SPREAD_BYTES = 16 << 20
 LINES_PER_TASK = 500_000
 
 _ALL = 2**30
+_LINES_PER_GAME = 32
 
 CHECKED_PART_SCHEMA = (
     "file_id bigint, file_name string, size_bytes bigint, modified_ns bigint, part_start bigint, "
@@ -213,15 +214,32 @@ class Archives:
         """``file_id``, ``size_bytes`` and ``raw_pgn_line``, which is null for an empty file."""
 
         def decoded(archives: Archives) -> DataFrame:
-            return _with_text(archives._segments(decoding.LINES, numbered=False)).select(
-                "file_id", "size_bytes", F.explode_outer(F.split("text", "\n")).alias("raw_pgn_line")
-            )
+            segments = _with_text(archives._segments(decoding.LINES, numbered=False))
+            line = F.explode_outer(F.split("text", "\n"))
+            return segments.select("file_id", "size_bytes", line.alias("raw_pgn_line"))
 
         return self._read(plain_text.unordered_lines, decoded)
 
-    def stretches(self) -> DataFrame:
-        """``file_id``, ``text`` and its ``place`` in the file, cut only before ``[Event "``."""
-        segments = _with_text(self._segments(decoding.EVENT_LINES, numbered=False))
+    def lines_needed(self, wanted: Callable[[DataFrame], DataFrame], count: int) -> int:
+        """A line limit within which each file has its first ``count`` wanted rows, or ends.
+
+        ``wanted`` picks rows from line input, each of which must follow from the lines up to it.
+        """
+        limit = _LINES_PER_GAME * (count + 1)
+        while True:
+            lines = as_archive_lines(self.lines(limit=limit))
+            served = wanted(lines).groupBy("archive_id").count().where(F.col("count") >= count)
+            cut_short = lines.where(F.col("line_pos") == limit)
+            if cut_short.join(served, "archive_id", "left_anti").isEmpty():
+                return limit
+            limit *= 16
+
+    def stretches(self, limit: float = math.inf) -> DataFrame:
+        """``file_id``, ``text`` and its ``place`` in the file, cut only before ``[Event "``.
+
+        With a ``limit``, decoding stops at the first cut after that line.
+        """
+        segments = _with_text(self._segments(decoding.EVENT_LINES, limit < math.inf, limit))
         return segments.select("file_id", F.struct("part_start", "segment").alias("place"), "text")
 
     def invalid_lines(self) -> DataFrame:

@@ -46,7 +46,7 @@ def _located(files: DataFrame) -> DataFrame:
 
 
 def _numbered(records: DataFrame, files: DataFrame, first_number: Column) -> DataFrame:
-    """Add ``file_id`` and ``number``, which counts on from a file's first record's ``first_number``.
+    """Add ``file_id`` and ``number``, which starts at ``first_number`` in each file.
 
     Generated ids rise one by one within a split. A first scan finds where each split's ids start
     and how many records precede it, so that the text itself is not shuffled.

@@ -108,7 +108,8 @@ def test_plain_files_are_read_without_python_from_any_splits(spark, tmp_path, ca
     files = as_files({f"[é] {name}": ARCHIVES[name] for name in names})
     for file in files:
         (tmp_path / file["file_name"]).write_bytes(file["file_bytes"])
-    listed, stored = Archives.at(spark, str(tmp_path)), Archives.of(frame(spark, "archive_files", files))
+    listed = Archives.at(spark, str(tmp_path))
+    stored = Archives.of(frame(spark, "archive_files", files))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4999}):
         for scan in (Archives.lines, lambda each: each.records("ignore"), profile_archives):
             (rows := scan(listed)).explain()
@@ -116,7 +117,7 @@ def test_plain_files_are_read_without_python_from_any_splits(spark, tmp_path, ca
             assert_same_rows(rows, scan(stored))
 
 
-def test_a_scan_whose_records_were_counted_decompresses_once(spark, archive_folder, tmp_path, capsys):
+def test_a_scan_of_counted_records_decompresses_once(spark, archive_folder, tmp_path, capsys):
     archives = Archives.at(spark, f"{archive_folder}/club*", 613)
     lines = archives.screen(str(tmp_path), decoding.LINES).lines()
     lines.explain()
@@ -125,7 +126,8 @@ def test_a_scan_whose_records_were_counted_decompresses_once(spark, archive_fold
 
 
 def test_no_file_vanishes_from_a_listing(spark, tmp_path, caplog):
-    for name, text in {"empty.pgn": "", "_jan.pgn": game(), "feb.pgn": game(), ".part": "x"}.items():
+    texts = {"empty.pgn": "", "_jan.pgn": game(), "feb.pgn": game(), ".part": "x"}
+    for name, text in texts.items():
         (tmp_path / name).write_text(text, "utf-8")
     profiles = profile_archives(Archives.at(spark, str(tmp_path)))
     assert_same_rows(profiles.select("file_id", "total_games"), [(1, 1), (2, 0), (3, 1)])

@@ -114,6 +114,14 @@ def test_an_unchecked_preview_does_not_reach_later_damage(run, tmp_path):
     assert run(*command).startswith("0lineswritten")
 
 
+def test_unchecked_peeks_and_samples_read_only_as_far_as_they_must(run, tmp_path):
+    text = game(WhiteElo=None) * 100 + game() * 20000
+    (cut := tmp_path / "cut.zst").write_bytes(frames(text.encode(), 1 << 20)[:-20])
+    assert "|1|2|1407|" in run("tag", cut, "WhiteElo", "--first", 2, "--no-check")
+    for options in ([], ["--strict"]):
+        assert run("sample", cut, tmp_path / "out", 5, "--no-check", *options).startswith("5games")
+
+
 def test_jobs_are_listed_and_run_by_name(spark, run, folders, tmp_path):
     assert "most_played_openings" in run("jobs")
     run("run", "most_played_openings", folders["sf0.001"], "--output", tmp_path)

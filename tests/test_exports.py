@@ -100,7 +100,8 @@ def test_a_preview_written_by_many_tasks_stays_in_order(spark, folders, tmp_path
     export = exports.preview_lines(archives, str(tmp_path), width=0)
     parts = csv_parts(export.path)
     assert len(parts) > 3
-    assert [row for part in parts for row in part[1:]] == [f"{n + 1}," for n in range(export.written)]
+    rows = [row for part in parts for row in part[1:]]
+    assert rows == [f"{n + 1}," for n in range(export.written)]
 
 
 def test_a_cell_with_a_line_end_reads_back(spark, tmp_path):
