@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes the documents that the one before it kept, and all but the last return their
-columns. The operators' docstrings say what becomes of nulls, ties and repeated rows.
+columns, extra ones included. Every stage reads texts whole, takes a null text for an empty one,
+and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -16,28 +17,40 @@ from scoresheet.sources.storage import job_folder, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents which are toxic, and drop all that are."""
+    """Learn from the labelled documents which are toxic, and drop all that are.
+
+    Each row is judged by its own text. Empty texts stay, and without labels everything does.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_chain(docs, load_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id one stays. Empty texts and rows with a null id are in no group.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Each row is judged by its own text. Empty texts stay, and without items everything does.
+    """
     return decontamination.drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and count each text's characters again."""
+    """Mask credentials, and count each text's characters again. Every row stays."""
     redacted = secret_scan.redact_secrets(docs, secret_scan.Forest.fit(example_findings(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's piece ``ids``, and whether they decode to exactly its text."""
+    """Each document's piece ``ids``, and whether they decode to exactly its text.
+
+    Every row gives one row, and an empty text only the end id.
+    """
     return sentence_pieces.decode(sentence_pieces.encode(docs)).select(
         "doc_id",
         "lang",
@@ -61,10 +74,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the ``documents`` of a data folder.
 
     Each stage's result is written as Parquet under its name in ``output``, or in a new folder of
-    shared storage, and read back from there.
+    shared storage, and read back from there. An earlier run's results are never replaced.
     """
     folder = job_folder(spark, output, "corpus_pipeline")
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}", replace=False)
     return docs
