@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoresheet.llm.tables import load_table, tokenizer_file, whole_text
-from scoresheet.llm.word_cache import WordCache, framed, never_joined, once_per_worker
+from scoresheet.llm.word_cache import CALL_BYTES, WordCache, framed, never_joined, once_per_worker
 from scoresheet.llm.words import text_slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -59,10 +59,11 @@ class Vocabulary:
 
     def __init__(self, model: bytes) -> None:
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        special = (library.is_control, library.is_unknown, library.is_byte)
         self._ids = {
             library.id_to_piece(index).replace(_SPACE_MARK, " "): index
             for index in range(library.get_piece_size())
-            if not (library.is_control(index) or library.is_unknown(index) or library.is_byte(index))
+            if not any(is_kind(index) for is_kind in special)
         }
         self._scores = {piece: library.get_score(index) for piece, index in self._ids.items()}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
@@ -126,7 +127,8 @@ def encode(
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(
-            vocabulary().encode(part, add_bos, add_eos, check_every) for part in text_slices(texts)
+            vocabulary().encode(part, add_bos, add_eos, check_every)
+            for part in text_slices(texts, CALL_BYTES)
         )
 
     return docs.withColumn("ids", piece_ids(whole_text()))

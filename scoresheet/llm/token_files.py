@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
@@ -27,19 +28,26 @@ from tokenizers import Tokenizer
 
 from scoresheet.llm.addressable_codes import WORD, Codes, encode
 from scoresheet.llm.tables import id_and_text, load_table, restore_null_ids, tokenizer_file
-from scoresheet.llm.word_cache import WordCache, framed, never_joined, once_per_worker
+from scoresheet.llm.word_cache import CALL_BYTES, WordCache, framed, never_joined, once_per_worker
 from scoresheet.llm.words import bounded_slices, from_bytes, regroup
 from scoresheet.operators.ordering import RowOrder, running_total
 from scoresheet.sources.storage import job_folder, materialize, qualified, write_table
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-FILE_TEXT_BYTES = 8 << 20
 
 _MARK = int.from_bytes(b"TOKDAC01", "little")
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
 _FILES_PER_TASK = 4
 _TOKENS_PER_BATCH = 1 << 20
 
+# A byte-level vocabulary spells visible Latin-1 bytes as they are, and the others from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_LETTERS = "".join(
+    chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
+)
+# Latin letters after at most one space, which the byte-level pattern leaves in one piece.
+_is_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
+
 
 class TokenFile:
     """One file's ``doc_ids``, their ``bounds`` among its tokens, and the ``tokens``."""
@@ -62,42 +70,57 @@ class TokenFile:
         return self.tokens.take(np.arange(self.bounds[index], self.bounds[index + 1]))
 
 
+def _is_plain_byte_level(description: dict) -> bool:
+    """Whether a tokenizer does no more than split by the byte-level pattern and merge."""
+    splitter, model = description["pre_tokenizer"] or {}, description["model"]
+    unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or description["normalizer"])
+        and not any(model.get(option) for option in unusual)
+        and not any(
+            token["lstrip"] or token["rstrip"] or token["single_word"] or _is_word(token["content"])
+            for token in description["added_tokens"]
+        )
+    )
+
+
 def _safe_cuts(description: dict) -> np.ndarray:
-    """Where a text may be cut without changing its ids; nowhere for an unfamiliar tokenizer.
+    """Where a text may be cut without changing the ids of a plain byte-level tokenizer.
 
-    The byte-level pattern starts afresh at a space and at punctuation after a letter, or else
-    goes on with white space, which no merge joins unless a token has the two bytes in a row.
+    The pattern starts afresh at a space and at punctuation after a letter, or else goes on with
+    white space, which no merge joins unless a token has the two bytes in a row.
     """
-    splitter, added = description["pre_tokenizer"] or {}, description["added_tokens"]
-    unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     cuts = np.zeros((256, 256), bool)
-    if (
-        (splitter.get("type"), description["model"]["type"]) != ("ByteLevel", "BPE")
-        or splitter["add_prefix_space"]
-        or description["normalizer"]
-        or any(description["model"].get(option) for option in unusual)
-        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    ):
-        return cuts
     cuts[:, ord(" ")] = True
     cuts[np.ix_(list(ascii_letters.encode()), list(b".,;:!?\n"))] = True
-    # A vocabulary spells visible Latin-1 bytes as they are, and the others as U+0100 onwards.
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    spelling = dict(enumerate(hidden, 256))
-    merged = [p.translate(spelling).encode("latin-1", "ignore") for p in description["model"]["vocab"]]
-    return cuts & never_joined([*merged, *(token["content"].encode() for token in added)])
+    as_bytes = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
+    spelled = description["model"]["vocab"]
+    pieces = [piece.translate(as_bytes).encode("latin-1", "ignore") for piece in spelled]
+    pieces += [token["content"].encode() for token in description["added_tokens"]]
+    return cuts & never_joined(pieces)
 
 
 def load_tokenizer(description: str) -> WordCache:
     """An encoder of whole texts from the JSON of the tokenizers library."""
-    tokenizer = Tokenizer.from_str(description)
+    tokenizer, settings = Tokenizer.from_str(description), json.loads(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
 
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        return (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return WordCache(_safe_cuts(json.loads(description)), encode_words)
+    def encode_word(word: str) -> list[int]:
+        if not _is_word(word):
+            return encode_text(word)
+        spelled, _ = charmap_decode(word.encode(), "strict", _BYTE_LETTERS)
+        return [token.id for token in merge(spelled)]
+
+    if _is_plain_byte_level(settings):
+        return WordCache(_safe_cuts(settings), partial(map, encode_word))
+    return WordCache(np.zeros((256, 256), bool), partial(map, encode_text))
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
@@ -128,7 +151,7 @@ def write_token_files(
     folder: str,
     end_id: int,
     tokenizer_json: str | None = None,
-    file_text_bytes: int = FILE_TEXT_BYTES,
+    file_text_bytes: int = CALL_BYTES,
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and write all ids in the order of ``doc_id``.
 
@@ -184,10 +207,13 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     """
     manifest = spark.read.schema(f"{_MANIFEST}, start bigint").parquet(f"{folder}/manifest")
     # The manifest is tiny beside the files that it lists, so the number of tasks is set by hand.
-    return manifest.repartition(manifest.count() // _FILES_PER_TASK + 1).mapInArrow(
+    manifest = manifest.repartition(manifest.count() // _FILES_PER_TASK + 1)
+    ids = "binary" if as_bytes else "array<int>"
+    rows = manifest.mapInArrow(
         partial(_read_files, folder=qualified(spark, folder), as_bytes=as_bytes),
-        f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<int>'}",
-    ).transform(restore_null_ids)
+        f"doc_id bigint, start bigint, n_tokens bigint, ids {ids}",
+    )
+    return restore_null_ids(rows)
 
 
 def run_token_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

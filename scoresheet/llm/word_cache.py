@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 import numpy as np
@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 
 from scoresheet.llm.words import from_bytes, raw_bytes, text_slices, to_bounds
 
-# Together these keep a worker's cache near 100 MB.
-CACHED_WORDS = 600_000
-_LONGEST_CACHED = 48
+# What a worker keeps of words and their ids, which is about a million of them.
+CACHE_BYTES = 48 << 20
+# The cached words are hashed again in every call, so a call should bring about this much text.
+CALL_BYTES = 16 << 20
 
 _Built = TypeVar("_Built")
 
@@ -50,38 +51,53 @@ class WordCache:
     """
 
     def __init__(
-        self, cuts: np.ndarray, encode_words: Callable[[list[str]], Iterable[Sequence[int]]]
+        self, cuts: np.ndarray, encode_words: Callable[[list[str]], Iterable[list[int]]]
     ) -> None:
         self._cuts = cuts.ravel()
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts end to end, and each text's bounds in them."""
-        ids, sizes = zip(*map(self._encode_slice, text_slices(texts)))
+        slices = [self._cut(part) for part in text_slices(texts)]
+        encoded, ids, sizes = self._look_up([words.dictionary for words, _ in slices]), [], []
+        for words, bounds in slices:
+            own, word_bounds = raw_bytes(encoded.take(words.indices))
+            ids.append(own.view(np.int32))
+            sizes.append(np.diff(word_bounds[bounds]) // 4)
+            encoded = encoded[len(words.dictionary) :]
         return np.concatenate(ids), to_bounds(np.concatenate(sizes))
 
-    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, words: list[pa.Array]) -> pa.Array:
+        """The packed ids of each word of several arrays."""
+        # Behind the cached words, new ones get the next numbers in the order of their arrival.
+        numbered = pa.concat_arrays([self._words, *words]).dictionary_encode()
+        distinct, known = numbered.dictionary, len(self._words)
+        encoded = pa.concat_arrays([self._ids, self._encode_new(distinct[known:])])
+
+        # Common words come early, so it is the latest arrivals that make room.
+        sizes = raw_bytes(distinct)[1] + raw_bytes(encoded)[1] + 16 * np.arange(len(distinct) + 1)
+        room = CACHE_BYTES if sizes[-1] <= CACHE_BYTES else CACHE_BYTES * 3 // 4
+        kept = np.searchsorted(sizes, room, "right") - 1
+        self._words, self._ids = distinct[:kept], encoded[:kept]
+        return encoded.take(numbered.indices[known:])
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts, and each text's bounds in them."""
         data, bounds = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
-        words = from_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = raw_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return ids.view(np.int32), np.diff(word_bounds[np.searchsorted(cuts, bounds)]) // 4
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        if len(self._known) > CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, encoded) if ids is not None}
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(missing, self._encode_words([words[index] for index in missing])):
-            encoded[index] = array("i", ids).tobytes()
-            if len(words[index]) <= _LONGEST_CACHED:
-                self._known[words[index]] = encoded[index]
-        return encoded
+        return from_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        plain = words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids, ends = array("i"), [0]
+        for own in self._encode_words(plain):
+            ids.fromlist(own)
+            ends.append(len(ids))
+        return from_bytes(ids.tobytes(), np.array(ends) * ids.itemsize)
 
 
 def framed(

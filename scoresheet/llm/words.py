@@ -61,10 +61,10 @@ def from_bytes(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts, small enough for working arrays to stay in the processor's cache."""
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``limit`` bytes, by default few enough for a CPU's cache."""
     sizes = np.diff(raw_bytes(texts)[1]) + 1
-    return (texts[rows] for rows in bounded_slices(sizes, SLICE_BYTES))
+    return (texts[rows] for rows in bounded_slices(sizes, limit))
 
 
 def regroup(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -43,9 +43,10 @@ def test_any_text_gets_the_ids_of_the_library(library, vocabulary, texts):
 
 
 def test_a_full_cache_changes_nothing(library, vocabulary, monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHED_WORDS", 3)
+    monkeypatch.setattr(word_cache, "CACHE_BYTES", 90)
     for text in ("some words here", "other words there", "some other words"):
-        assert vocabulary.encode(pa.array([text]), False, False, 1)[0].as_py() == library.encode(text)
+        [ids] = vocabulary.encode(pa.array([text]), False, False, 1).to_pylist()
+        assert ids == library.encode(text)
 
 
 def test_a_disagreement_with_the_library_is_an_error(monkeypatch):
@@ -82,4 +83,5 @@ def test_job_matches_the_library(spark, data_root, library):
         ids = library.encode(row["text"], add_eos=True)
         texts = " ".join(map(str, ids)), library.decode(ids)
         expected.append((row["doc_id"], len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
-    assert_same_rows(sentence_pieces.run_sentence_pieces(spark, str(data_root / "sf0.01")), expected)
+    digests = sentence_pieces.run_sentence_pieces(spark, str(data_root / "sf0.01"))
+    assert_same_rows(digests, expected)
