@@ -51,7 +51,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row, and an empty text only the end id.
     """
-    return sentence_pieces.decode(sentence_pieces.encode(docs)).select(
+    return sentence_pieces.encode(docs, round_trip=True).select(
         "doc_id",
         "lang",
         "source",

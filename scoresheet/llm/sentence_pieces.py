@@ -9,23 +9,24 @@ texts of every Arrow batch itself, and the job fails if it gets other ids than t
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoresheet.llm.tables import load_table, tokenizer_file, whole_text
-from scoresheet.llm.word_cache import CALL_BYTES, WordCache, framed, never_joined, once_per_worker
-from scoresheet.llm.words import text_slices
+from scoresheet.llm.word_cache import WordCache, framed, never_joined, once_per_worker
+from scoresheet.llm.words import bounded_slices, text_slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+CACHE_BYTES = 16 << 20
 
 _SPACE_MARK = "▁"
+_IDS_PER_BATCH = 1 << 19
 
 
 def merge_symbols(word: str, scores: Mapping[str, float]) -> list[str]:
@@ -67,9 +68,8 @@ class Vocabulary:
         }
         self._scores = {piece: library.get_score(index) for piece, index in self._ids.items()}
         self._byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._words = WordCache(
-            never_joined(piece.encode() for piece in self._ids), partial(map, self._encode_word)
-        )
+        cuts = never_joined(piece.encode() for piece in self._ids)
+        self._words = WordCache(cuts, partial(map, self._encode_word), CACHE_BYTES)
 
     def _encode_word(self, word: str) -> list[int]:
         ids = []
@@ -82,11 +82,12 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, add_bos: bool, add_eos: bool, check_every: int) -> pa.Array:
         """The ids of each text, a share of them confirmed by the library."""
-        plain = texts.to_pylist()
-        normalised = pa.array(list(map(self.library.normalize, plain)), pa.large_string())
-        ids, bounds = self._words.encode(pc.replace_substring(normalised, _SPACE_MARK, " "))
-        for row in range(0, len(plain), check_every):
-            if ids[bounds[row] : bounds[row + 1]].tolist() != self.library.encode(plain[row]):
+        normalised = (self.library.normalize(text.as_py()) for text in texts)
+        spaced = (text.replace(_SPACE_MARK, " ").encode() for text in normalised)
+        ids, bounds = self._words.encode(pa.array(spaced, pa.large_binary()))
+        for row in range(0, len(texts), check_every):
+            expected = self.library.encode(texts[row].as_py())
+            if ids[bounds[row] : bounds[row + 1]].tolist() != expected:
                 raise ValueError(
                     "the sentencepiece library encodes a text differently; the model must be of "
                     "the BPE type, with byte fallback and without user-defined symbols"
@@ -112,11 +113,13 @@ def encode(
     add_bos: bool = False,
     add_eos: bool = True,
     check_every: int = 16,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``ids``: each ``text`` as the sentencepiece library encodes it, without sampling.
 
     The model travels with the job. It must have byte fallback and no user-defined symbols. In
     each batch the library confirms the first text and every ``check_every``-th after it.
+    ``round_trip`` also adds what ``decode`` would, without a second Python worker for each task.
 
     A null text is empty and gets only the markers, and a long one is encoded whole. Every row
     stays, whatever its other columns hold and however often it occurs; an earlier ``ids`` column
@@ -124,14 +127,18 @@ def encode(
     """
     vocabulary = _shipped(docs.sparkSession, model_file)
 
-    @F.arrow_udf("array<int>")
-    def piece_ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            vocabulary().encode(part, add_bos, add_eos, check_every)
-            for part in text_slices(texts, CALL_BYTES)
-        )
+    @F.arrow_udf("ids array<int>, decoded string")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (part for batch in batches for part in text_slices(batch, CACHE_BYTES // 4)):
+            ids = vocabulary().encode(texts, add_bos, add_eos, check_every)
+            for rows in bounded_slices(ids.value_lengths().to_numpy(), _IDS_PER_BATCH):
+                own = ids[rows]
+                decoded = vocabulary().decode(own) if round_trip else pa.nulls(len(own), "string")
+                yield pa.StructArray.from_arrays([own, decoded], ["ids", "decoded"])
 
-    return docs.withColumn("ids", piece_ids(whole_text()))
+    result = pieces(whole_text())
+    names = ["ids", "decoded"] if round_trip else ["ids"]
+    return docs.withColumns({name: result[name] for name in names})
 
 
 def decode(rows: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -150,7 +157,7 @@ def decode(rows: DataFrame, model_file: str | None = None) -> DataFrame:
 
 def run_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded text."""
-    return decode(encode(load_table(spark, data_dir, "documents"))).select(
+    return encode(load_table(spark, data_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -28,12 +28,14 @@ from tokenizers import Tokenizer
 
 from scoresheet.llm.addressable_codes import WORD, Codes, encode
 from scoresheet.llm.tables import id_and_text, load_table, restore_null_ids, tokenizer_file
-from scoresheet.llm.word_cache import CALL_BYTES, WordCache, framed, never_joined, once_per_worker
+from scoresheet.llm.word_cache import WordCache, framed, never_joined, once_per_worker
 from scoresheet.llm.words import bounded_slices, from_bytes, regroup
 from scoresheet.operators.ordering import RowOrder, running_total
 from scoresheet.sources.storage import job_folder, materialize, qualified, write_table
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+FILE_TEXT_BYTES = 8 << 20
+CACHE_BYTES = 32 << 20
 
 _MARK = int.from_bytes(b"TOKDAC01", "little")
 _MANIFEST = "file string, n_documents bigint, n_tokens bigint"
@@ -119,8 +121,8 @@ def load_tokenizer(description: str) -> WordCache:
         return [token.id for token in merge(spelled)]
 
     if _is_plain_byte_level(settings):
-        return WordCache(_safe_cuts(settings), partial(map, encode_word))
-    return WordCache(np.zeros((256, 256), bool), partial(map, encode_text))
+        return WordCache(_safe_cuts(settings), partial(map, encode_word), CACHE_BYTES)
+    return WordCache(np.zeros((256, 256), bool), partial(map, encode_text), room=0)
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
@@ -151,7 +153,7 @@ def write_token_files(
     folder: str,
     end_id: int,
     tokenizer_json: str | None = None,
-    file_text_bytes: int = CALL_BYTES,
+    file_text_bytes: int = FILE_TEXT_BYTES,
 ) -> DataFrame:
     """Encode each text, append ``end_id``, and write all ids in the order of ``doc_id``.
 

@@ -12,11 +12,6 @@ from pyspark.sql import SparkSession
 
 from scoresheet.llm.words import from_bytes, raw_bytes, text_slices, to_bounds
 
-# What a worker keeps of words and their ids, which is about a million of them.
-CACHE_BYTES = 48 << 20
-# The cached words are hashed again in every call, so a call should bring about this much text.
-CALL_BYTES = 16 << 20
-
 _Built = TypeVar("_Built")
 
 
@@ -47,12 +42,15 @@ def never_joined(pieces: Iterable[bytes]) -> np.ndarray:
 class WordCache:
     """Cuts texts where ``cuts[byte, next byte]`` is true, and encodes each new word once.
 
-    The table must allow only cuts that leave the tokenizer's result unchanged.
+    The table must allow only cuts that leave the tokenizer's result unchanged. Up to ``room``
+    bytes of words and ids are kept. They are hashed again in every call, so a call should bring
+    at least a quarter as much text.
     """
 
     def __init__(
-        self, cuts: np.ndarray, encode_words: Callable[[list[str]], Iterable[list[int]]]
+        self, cuts: np.ndarray, encode_words: Callable[[list[str]], Iterable[list[int]]], room: int
     ) -> None:
+        self._room = room
         self._cuts = cuts.ravel()
         self._encode_words = encode_words
         self._words = self._ids = pa.array([], pa.large_binary())
@@ -66,6 +64,7 @@ class WordCache:
             ids.append(own.view(np.int32))
             sizes.append(np.diff(word_bounds[bounds]) // 4)
             encoded = encoded[len(words.dictionary) :]
+        pa.default_memory_pool().release_unused()
         return np.concatenate(ids), to_bounds(np.concatenate(sizes))
 
     def _look_up(self, words: list[pa.Array]) -> pa.Array:
@@ -77,7 +76,7 @@ class WordCache:
 
         # Common words come early, so it is the latest arrivals that make room.
         sizes = raw_bytes(distinct)[1] + raw_bytes(encoded)[1] + 16 * np.arange(len(distinct) + 1)
-        room = CACHE_BYTES if sizes[-1] <= CACHE_BYTES else CACHE_BYTES * 3 // 4
+        room = self._room if sizes[-1] <= self._room else self._room * 3 // 4
         kept = np.searchsorted(sizes, room, "right") - 1
         self._words, self._ids = distinct[:kept], encoded[:kept]
         return encoded.take(numbered.indices[known:])

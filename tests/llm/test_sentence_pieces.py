@@ -9,7 +9,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scoresheet.llm import sentence_pieces, word_cache
+from scoresheet.llm import sentence_pieces
 from scoresheet.llm.sentence_pieces import DEFAULT_MODEL, decode, encode, merge_symbols
 from scoresheet.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, prose, table
@@ -42,8 +42,9 @@ def test_any_text_gets_the_ids_of_the_library(library, vocabulary, texts):
     assert ids.to_pylist() == library.encode(texts, add_bos=True)
 
 
-def test_a_full_cache_changes_nothing(library, vocabulary, monkeypatch):
-    monkeypatch.setattr(word_cache, "CACHE_BYTES", 90)
+def test_a_full_cache_changes_nothing(library, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "CACHE_BYTES", 90)
+    vocabulary = sentence_pieces.Vocabulary(Path(tokenizer_file(DEFAULT_MODEL)).read_bytes())
     for text in ("some words here", "other words there", "some other words"):
         [ids] = vocabulary.encode(pa.array([text]), False, False, 1).to_pylist()
         assert ids == library.encode(text)
@@ -63,7 +64,13 @@ def test_odd_rows(spark, library):
         (doc_id, ids := library.encode(text or "", add_eos=True), library.decode(ids))
         for doc_id, text in docs
     ]
-    assert_same_rows(decode(encode(rows)).select("doc_id", "ids", "decoded"), expected)
+    for both in (decode(encode(rows)), encode(rows, round_trip=True)):
+        assert_same_rows(both.select("doc_id", "ids", "decoded"), expected)
+
+
+def test_a_round_trip_encodes_each_text_once(spark, data_root, plan_of):
+    digests = sentence_pieces.run_sentence_pieces(spark, str(data_root / "sf0.001"))
+    assert plan_of(digests).count("pieces(") == 1
 
 
 def test_any_ids_decode(spark, library):
