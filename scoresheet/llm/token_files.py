@@ -2,7 +2,7 @@
 
 A folder has ``tokens/*.dac`` and a Parquet table ``manifest``, which lists the files with the
 number of tokens before each. Every attempt of a task writes files under new names and only the
-manifest says which count, so lost executors and reruns cannot damage a finished output.
+manifest says which count, so a lost executor cannot damage the output.
 
 A file is an array of little-endian 64-bit words: a mark, the number of documents, their ids,
 their bounds among the tokens, and the tokens as ``addressable_codes``.
@@ -31,7 +31,7 @@ from scoresheet.llm.tables import id_and_text, load_table, restore_null_ids, tok
 from scoresheet.llm.word_cache import WordCache, framed, never_joined, once_per_worker
 from scoresheet.llm.words import bounded_slices, from_bytes, regroup
 from scoresheet.operators.ordering import RowOrder, running_total
-from scoresheet.sources.storage import job_folder, materialize, qualified, write_table
+from scoresheet.sources.storage import find_files, job_folder, materialize, qualified, write_table
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 FILE_TEXT_BYTES = 8 << 20
@@ -158,13 +158,15 @@ def write_token_files(
     """Encode each text, append ``end_id``, and write all ids in the order of ``doc_id``.
 
     ``tokenizer_json`` is a file of the tokenizers library, which travels with the job; no special
-    tokens are added. Executors reach ``folder`` through ``pyarrow.fs``. Returns the manifest:
-    ``file``, ``n_documents``, ``n_tokens`` and ``start``.
+    tokens are added. Executors reach ``folder`` through ``pyarrow.fs``; one that has a manifest is
+    refused. Returns the manifest: ``file``, ``n_documents``, ``n_tokens`` and ``start``.
 
     A null or empty text has only its end id, and a long one is written whole to one file. Null
     ids come last. Rows with the same id are all written, in the order of their texts' hashes. No
     rows give an empty manifest. Other columns are ignored.
     """
+    if find_files(docs.sparkSession, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
     description = Path(tokenizer_json or tokenizer_file(DEFAULT_TOKENIZER)).read_text("utf-8")
     write = partial(
         _write_files,
@@ -177,7 +179,7 @@ def write_token_files(
     files = materialize(files.withColumn("place", F.monotonically_increasing_id()))
     files = running_total(files, RowOrder.by_position("place"), "end", F.col("n_tokens"))
     manifest = files.withColumn("start", F.col("end") - F.col("n_tokens")).drop("place", "end")
-    return write_table(manifest, f"{folder}/manifest")
+    return write_table(manifest, f"{folder}/manifest", replace=False)
 
 
 def _read_files(

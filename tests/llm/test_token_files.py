@@ -88,8 +88,11 @@ def test_odd_rows_come_back_in_order_and_by_random_access(spark, tmp_path, ids_o
         *[(None, "no id"), (7, "same"), (7, "same"), (7, "tie"), (8, prose(0, 200_000))],
     ]
     folder = tmp_path / "with space"
-    write_token_files(table(spark, [(1, "an earlier run")]), str(folder), end_id=0)
+    (folder / "tokens").mkdir(parents=True)
+    (folder / "tokens" / "from-0-lost.dac").write_bytes(b"left half-written by a failed attempt")
     manifest = write_token_files(table(spark, docs), str(folder), 70_000, file_text_bytes=5000)
+    with pytest.raises(FileExistsError):
+        write_token_files(table(spark, docs), str(folder), end_id=0)
 
     rows = read_token_files(spark, str(folder)).orderBy("start").collect()
     assert_same_rows(
