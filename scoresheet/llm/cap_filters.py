@@ -17,7 +17,7 @@ from scoresheet.llm.words import mix
 
 _BLOCK_DIMENSIONS = 16
 _MOST_CODEWORDS = 256
-_FILTERS_PER_VECTOR = 1024
+_FILTERS_PER_VECTOR = 2048
 # On average a vector passes this many filters of one code.
 _PASSED_PER_CODE = 2
 _TRIALS = 4096
@@ -31,8 +31,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 class CapFilters:
     """``codes`` independent product codes, each with ``codewords ** blocks`` filters.
 
-    Each code sees the vectors through a Gaussian projection of its own. How often two vectors
-    meet thus depends on their cosine alone, not on their dimension or on where they lie.
+    Each code sees the vectors through a random orthogonal projection of its own. How often two
+    vectors meet thus depends on their cosine, hardly on their dimension and not on where they lie.
     """
 
     blocks: int
@@ -91,10 +91,12 @@ class CapFilters:
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of ``vectors`` and keys of all the filters that they pass."""
         dimensions, rows, keys = vectors.shape[1], [], []
-        vectors, shape = _unit(vectors), (self.blocks, dimensions, _BLOCK_DIMENSIONS)
+        vectors, projected = _unit(vectors), self.blocks * _BLOCK_DIMENSIONS
         for code in range(self.codes):
             random = np.random.default_rng([self.seed, code, dimensions])
-            points = vectors @ random.standard_normal(shape, np.float32)
+            axes = np.linalg.qr(random.standard_normal(sorted([dimensions, projected])[::-1])).Q
+            points = vectors @ (axes if dimensions >= projected else axes.T).astype(np.float32)
+            points = points.reshape(len(vectors), self.blocks, -1).transpose(1, 0, 2)
             points, filters = self.decode(self.block_scores(points, code))
             rows.append(points)
             keys.append(mix(filters.view(np.uint64) + random.integers(2**64, dtype=np.uint64)))
