@@ -15,12 +15,21 @@ from scoresheet.llm.secret_examples import example_findings
 from scoresheet.llm.tables import load_table
 from scoresheet.sources.storage import job_folder, write_table
 
+# Both the JVM and its Python workers hold several Arrow batches at once, and keep that memory.
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    """Applies to the session, because a stage's result is computed only after it has returned."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents which are toxic, and drop all that are.
 
     Each row is judged by its own text. Empty texts stay, and without labels everything does.
     """
+    _limit_arrow_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_chain(docs, load_table(spark, sf_dir, "labels")))
 
 
@@ -29,6 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows with the same id one stays. Empty texts and rows with a null id are in no group.
     """
+    _limit_arrow_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -51,6 +61,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row, and an empty text only the end id.
     """
+    _limit_arrow_batches(spark)
     return sentence_pieces.encode(docs, round_trip=True).select(
         "doc_id",
         "lang",

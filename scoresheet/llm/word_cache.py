@@ -64,7 +64,9 @@ class WordCache:
             ids.append(own.view(np.int32))
             sizes.append(np.diff(word_bounds[bounds]) // 4)
             encoded = encoded[len(words.dictionary) :]
-        pa.default_memory_pool().release_unused()
+        # A reused worker would otherwise hold on to the peak of every job that it has served.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         return np.concatenate(ids), to_bounds(np.concatenate(sizes))
 
     def _look_up(self, words: list[pa.Array]) -> pa.Array:
