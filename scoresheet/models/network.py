@@ -9,7 +9,7 @@ from scoresheet.functions.outcomes import is_decisive
 from scoresheet.operators.components import connected_components
 from scoresheet.operators.lookup import Lookup
 from scoresheet.operators.players import by_side, paired_players, pairings, per_side
-from scoresheet.sources.storage import Scratch, materialize
+from scoresheet.sources.storage import Scratch, freeing_shuffles, materialize
 from scoresheet.sources.tables import load_table
 
 DAMPING = 0.85
@@ -96,15 +96,17 @@ def win_graph_rank(
             .distinct()
             .withColumn("prestige", even_share)
         )
-        for done in range(passes):
-            if done and done % _PASSES_PER_SAVE == 0:
-                prestige = scratch.save(prestige)
-            prestige = (
-                lookup.join(links, prestige, "node")
-                .select(F.col("target").alias("node"), "prestige", "share")
-                .groupBy("node")
-                .agg(((1 - damping) * even_share + damping * received).alias("prestige"))
-            )
+        each_pass = Lookup.for_passes(players, "node", "pairings", _HUB)
+        with each_pass.laid_out(links, "node") as by_node, freeing_shuffles(games.sparkSession):
+            for done in range(1, passes + 1):
+                prestige = (
+                    each_pass.join(by_node, prestige, "node")
+                    .select(F.col("target").alias("node"), "prestige", "share")
+                    .groupBy("node")
+                    .agg(((1 - damping) * even_share + damping * received).alias("prestige"))
+                )
+                if done % _PASSES_PER_SAVE == 0 or done == passes:
+                    prestige = scratch.save(prestige)
         name = F.substr("node", F.lit(2)).alias("player")
         return materialize(
             players.join(prestige, "node").select(name, "wins", "losses", "prestige")

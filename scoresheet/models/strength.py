@@ -12,8 +12,9 @@ from scoresheet.errors import NotConvergedError
 from scoresheet.functions.dates import utc_date
 from scoresheet.functions.ratings import ELO_SCALE, INITIAL_ELO, expected_score
 from scoresheet.operators.lookup import Lookup
+from scoresheet.operators.pair_grid import PairGrid
 from scoresheet.operators.players import by_side, paired_players, pairings, per_side
-from scoresheet.sources.storage import Scratch, materialize, observed
+from scoresheet.sources.storage import Scratch, freeing_shuffles, materialize, observed
 from scoresheet.sources.tables import load_table
 
 MAX_PASSES = 1000
@@ -30,14 +31,21 @@ def fit_strengths(games: DataFrame) -> DataFrame:
 
     White's predicted score is the logistic function of White's strength less Black's, plus the
     edge. A unit ridge penalty makes the fit unique and keeps unbeaten players finite. The
-    strengths stay in a table at any size. Raises ``NotConvergedError`` if they do not settle.
+    strengths stay in a table at any size, and never pass through the driver. Raises
+    ``NotConvergedError`` if they do not settle.
     """
-    with Scratch(games.sparkSession) as scratch:
+    spark = games.sparkSession
+    with Scratch(spark) as scratch:
         pairs = scratch.save(pairings(games))
         players = scratch.save(paired_players(pairs))
-        lookup = Lookup.measure(players, "player", "pairings")
-        with lookup.laid_out(pairs, "white_player") as by_white:
-            fitted, edge = _descend(by_white, players, lookup, scratch)
+        grid = PairGrid.sized(spark, players.count(), pairs.count())
+        players = scratch.save(grid.seated(players))
+        seated = Lookup.measure(players, "player", "pairings").join_sides(pairs, players, "seat")
+        # Stored first, so that the cached tiles do not keep the lookup's broadcast alive.
+        seated = scratch.save(seated.drop("white_player", "black_player"))
+        with grid.laid_out(seated) as tiles, freeing_shuffles(spark):
+            point, edge = _descend(tiles, players.select("seat"), grid, scratch)
+        fitted = players.join(point.hint("merge"), "seat")
         elo = INITIAL_ELO + F.col("strength") * ELO_SCALE / math.log(10)
         even_score = F.lit(1 / (1 + math.exp(-edge)))
         return materialize(
@@ -47,21 +55,21 @@ def fit_strengths(games: DataFrame) -> DataFrame:
         )
 
 
-def _slopes(pairs: DataFrame, point: DataFrame, edge: float, lookup: Lookup) -> DataFrame:
+def _slopes(pairs: DataFrame, point: DataFrame, edge: float, grid: PairGrid) -> DataFrame:
     """The loss at ``point`` and each parameter's gradient and Newton-scaled ``pull``.
 
-    The edge takes part as a player whose name is null.
+    The edge takes part as a player whose seat is null.
     """
-    lead = F.col("white_strength") - F.col("black_strength") + edge
+    lead = F.col("white_strength") - F.col("black_strength") + F.col("edge")
     played, points, predicted = F.col("games"), F.col("white_points"), 1 / (1 + F.exp(-lead))
     loss = played * (F.greatest(lead, F.lit(0.0)) + F.log1p(F.exp(-F.abs(lead)))) - points * lead
     excess = played * predicted - points
-    names = F.array("white_player", "black_player", F.lit(None))
+    seats = F.array("white_seat", "black_seat", F.lit(None))
     terms = (
-        lookup.join_sides(pairs, point, "strength")
-        .select("*", F.posexplode(names).alias("role", "player"))
+        grid.join_sides(pairs, point, "strength", edge=edge)
+        .select("*", F.posexplode(seats).alias("role", "seat"))
         .select(
-            "player",
+            "seat",
             F.when(F.col("role") == 1, -excess).otherwise(excess).alias("gradient"),
             (played * predicted * (1 - predicted)).alias("curvature"),
             (loss / 3).alias("loss"),
@@ -73,9 +81,9 @@ def _slopes(pairs: DataFrame, point: DataFrame, edge: float, lookup: Lookup) ->
     )
     return (
         penalties.unionByName(terms, allowMissingColumns=True)
-        .groupBy("player")
+        .groupBy("seat")
         .agg(
-            *(F.sum(name).alias(name) for name in ("games", "strength", "gradient", "loss")),
+            *(F.sum(name).alias(name) for name in ("strength", "gradient", "loss")),
             F.sum("pull").alias("last_pull"),
             (F.sum("gradient") / F.sum("curvature")).alias("pull"),
         )
@@ -83,10 +91,10 @@ def _slopes(pairs: DataFrame, point: DataFrame, edge: float, lookup: Lookup) ->
 
 
 def _descend(
-    pairs: DataFrame, players: DataFrame, lookup: Lookup, scratch: Scratch
+    pairs: DataFrame, players: DataFrame, grid: PairGrid, scratch: Scratch
 ) -> tuple[DataFrame, float]:
     """Preconditioned gradient descent with Barzilai-Borwein steps; one pass over pairs per step."""
-    strength, pull, is_edge = F.zeroifnull("strength"), F.col("pull"), F.col("player").isNull()
+    strength, pull, is_edge = F.zeroifnull("strength"), F.col("pull"), F.col("seat").isNull()
 
     def evaluate(point: DataFrame, edge: float) -> tuple[DataFrame, dict[str, float]]:
         measures = {
@@ -97,7 +105,7 @@ def _descend(
             "edge_pull": F.sum(F.when(is_edge, pull)),
         }
         filled = {name: F.zeroifnull(measure) for name, measure in measures.items()}
-        return scratch.save_measuring(_slopes(pairs, point, edge, lookup), **filled)
+        return scratch.save_measuring(_slopes(pairs, point, edge, grid), **filled)
 
     edge, step = 0.0, 1.0
     point, here = evaluate(players.withColumns({"strength": F.lit(0.0), "pull": F.lit(0.0)}), edge)
@@ -128,13 +136,13 @@ def replay_ratings(games: DataFrame) -> DataFrame:
     """
     week = F.trunc(utc_date(F.col("started_at")), "week")
     dated = games.where(F.col("started_at").isNotNull())
-    with Scratch(games.sparkSession) as scratch:
+    with Scratch(games.sparkSession) as scratch, freeing_shuffles(games.sparkSession):
         pairs, seen = observed(
             pairings(dated, F.unix_date(week).alias("week")), weeks=F.collect_set("week")
         )
         pairs = scratch.save(pairs, "week")
         players = scratch.save(paired_players(pairs))
-        lookup = Lookup.measure(players, "player", "pairings")
+        lookup = Lookup.for_passes(players, "player", "pairings")
         ratings = players.select(
             "player",
             "games",

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoresheet.sources.storage import materialize_measuring
+from scoresheet.sources.storage import cached, materialize_measuring
 
 BROADCAST_BYTES = 64 << 20
 # A key with more than one SALTS-th of all rows is hot, so there are fewer than SALTS hot keys.
 SALTS = 256
 _BROADCAST_TASKS = 4
+_PARTITION_ROWS = 1 << 20
 _ROW_OVERHEAD_BYTES = 48
 _SLOT_BYTES = 8
 _FIXED_WIDTH = (
@@ -66,20 +66,31 @@ def fits_broadcast(values: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A join strategy, measured once and then used in every pass of an iterative job.
+    """A join strategy, measured once and then used for several joins.
 
     Values are broadcast only if they were measured to fit ``BROADCAST_BYTES``. Otherwise both
     sides are shuffled, and the rows of each hot key are divided among ``SALTS`` partitions.
+    A ``repeated`` join is shuffled even where Spark itself would choose a broadcast.
     """
 
     broadcast: bool
     hot_keys: tuple[str | int, ...] = ()
+    repeated: bool = False
 
     @classmethod
     def measure(cls, values: DataFrame, key: str, uses: str) -> Lookup:
         """Choose a strategy for ``values`` that has every key, and its row count in ``uses``."""
         return cls(broadcast=True) if fits_broadcast(values) else cls._salting(values, key, uses)
 
+    @classmethod
+    def for_passes(cls, values: DataFrame, key: str, uses: str, *also_hot: str | int) -> Lookup:
+        """Like ``measure``, for values that change in every pass of an iterative job.
+
+        They are never broadcast, since that would take them all through the driver each time.
+        """
+        hot_keys = (*cls._salting(values, key, uses).hot_keys, *also_hot)
+        return cls(broadcast=False, hot_keys=hot_keys, repeated=True)
+
     @classmethod
     def between(cls, rows: DataFrame, values: DataFrame, *keys: str) -> Lookup:
         """Choose a strategy for joining ``values`` to each of the ``keys`` columns of ``rows``."""
@@ -110,20 +121,18 @@ class Lookup:
             return rows.join(F.broadcast(values), key, how)
         salted = rows if "_salt" in rows.columns else self._with_salt(rows, key)
         copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts(key) - 1)))
+        if self.repeated:
+            copies = copies.hint("merge")
         return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
-    @contextmanager
-    def laid_out(self, rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    def laid_out(self, rows: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
         """``rows``, cached in such a way that no join on ``key`` has to move them again."""
         if not self.broadcast:
-            placed = self._with_salt(rows, key).repartition(key, "_salt")
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            partitions = max(cores, rows.count() // _PARTITION_ROWS)
+            placed = self._with_salt(rows, key).repartition(partitions, key, "_salt")
             rows = placed.sortWithinPartitions(key, "_salt")
-        try:
-            # The planner learns a cache's partitioning only once it is filled.
-            rows.cache().count()
-            yield rows
-        finally:
-            rows.unpersist()
+        return cached(rows)
 
     def _salts(self, key: str) -> Column:
         return F.when(F.col(key).isNull() | F.col(key).isin(*self.hot_keys), SALTS).otherwise(1)

@@ -8,6 +8,8 @@ import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -47,6 +49,38 @@ def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return folder
 
 
+@contextmanager
+def using_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees the shuffle files of each action as soon as it ends."""
+    return using_settings(spark, {_SHUFFLE_CLEANUP: "true"})
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, kept on the executors as they are partitioned, for the length of a block."""
+    try:
+        # The planner learns a cache's partitioning only once it is filled.
+        rows.cache().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, cutting their lineage.
 
@@ -54,13 +88,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     once instead of at some later garbage collection.
     """
     shared_folder(rows.sparkSession)
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return rows.select("*").checkpoint()
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

@@ -36,6 +36,22 @@ def settings(spark, values):
             spark.conf.unset(key)
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of every action in it."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    plans, earlier = [], executions()
+    last = -1 if earlier.isEmpty() else earlier.last().executionId()
+    yield plans
+    newest_first = executions().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last:
+        plans.append(execution.physicalPlanDescription())
+
+
 def at(**offset):
     """An instant relative to the start of 2024."""
     return NEW_YEAR + timedelta(**offset)

@@ -24,7 +24,7 @@ from scoresheet.operators import lookup
 from scoresheet.sources.tables import load_table
 from tests import whole_files
 from tests.samples import played
-from tests.support import assert_same_rows, at, frame, read_rows
+from tests.support import assert_same_rows, at, executed_plans, frame, read_rows
 
 POINTS = {"1-0": 1.0, "0-1": 0.0, "1/2-1/2": 0.5}
 BOTH_SETS = pytest.mark.parametrize("data", ["sf0.01", "awkward"])
@@ -149,6 +149,27 @@ def test_iterative_job_without_broadcasts(spark, too_many_to_broadcast, job, den
     assert_same_rows(job(frame(spark, "games", games)), dense(games), tolerance)
 
 
+@pytest.mark.parametrize("job", ["fit", "replay", "rank"])
+def test_more_passes_take_no_more_broadcasts(spark, monkeypatch, job):
+    weekly = [played(week, f"guest{week}", "ann", "0-1", at(weeks=week)) for week in range(3)]
+
+    def broadcasts(passes):
+        games = frame(spark, "games", weekly[:passes])
+        monkeypatch.setattr(strength, "MAX_PASSES", passes)
+        with executed_plans(spark) as plans:
+            if job == "fit":
+                with pytest.raises(NotConvergedError):
+                    strength.fit_strengths(games)
+            elif job == "replay":
+                strength.replay_ratings(games)
+            else:
+                network.win_graph_rank(games, passes)
+        assert any("Join" in plan for plan in plans)
+        return sum(plan.count("BroadcastExchange") for plan in plans)
+
+    assert broadcasts(3) == broadcasts(1)
+
+
 def test_strengths_stay_finite_when_white_wins_every_game(spark):
     games = [played(number) for number in range(3)]
     assert_same_rows(

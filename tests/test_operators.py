@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from scoresheet.operators import lookup
+from scoresheet.operators import lookup, pair_grid
 from scoresheet.operators.compare import diff_results
 from scoresheet.operators.ordering import (
     RowOrder,
@@ -146,6 +146,32 @@ def test_rows_that_are_laid_out_are_not_shuffled_again(spark, capsys):
     assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
 
 
+@pytest.mark.parametrize(("count", "blocks"), [(40, 1), (40, 3), (2, 4)])
+def test_tiles_get_both_players_values_without_being_moved(spark, count, blocks):
+    grid = pair_grid.PairGrid(blocks)
+    ratings = [(f"p{n}", 1500.0 + n) for n in range(count)]
+    seated = grid.seated(frame(spark, "player string, elo double", ratings)).collect()
+    met = [(white, black) for white in seated for black in seated if white != black]
+    seats = [(white.seat, black.seat) for white, black in met]
+    values = [(None, 0.0), *((row.seat, row.elo) for row in reversed(seated))]
+    with grid.laid_out(frame(spark, "white_seat bigint, black_seat bigint", seats)) as tiles:
+        joined = grid.join_sides(
+            tiles, frame(spark, "seat bigint, elo double", values), "elo", edge=0.5
+        )
+        assert_same_rows(
+            joined, [(white.seat, black.seat, white.elo, black.elo, 0.5) for white, black in met]
+        )
+        placed = ("white_seat", "black_seat", F.spark_partition_id())
+        assert_same_rows(joined.select(*placed), tiles.select(*placed))
+
+
+@pytest.mark.parametrize(("players", "pairs"), [(0, 0), (10**6, 10**10), (10**8, 10**8)])
+def test_tiles_and_blocks_stay_bounded(spark, players, pairs):
+    blocks = pair_grid.PairGrid.sized(spark, players, pairs).blocks
+    assert pairs / blocks**2 <= pair_grid.TILE_PAIRS
+    assert players / blocks <= pair_grid.BLOCK_PLAYERS
+
+
 def test_covering_ranges_leave_out_wide_gaps(spark):
     ids = [-(2**63), 7, *range(10**18, 10**18 + 50), 2**63 - 1]
     ranges = covering_ranges(frame(spark, "id bigint", [(n,) for n in ids]), "id")
