@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,21 @@ from scoresheet.operators.headers import (
 from scoresheet.operators.projection import with_costly_columns
 from scoresheet.plans.reports import outcome_counts, outcomes_by_time_category
 from scoresheet.sources.archives import Archives, stored_archives
-from scoresheet.sources.storage import job_folder, materialize, materialize_measuring, write_table
+from scoresheet.sources.storage import (
+    job_folder,
+    materialize,
+    materialize_measuring,
+    shuffling_into,
+    write_table,
+)
 from scoresheet.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
+# A task's share of the headers in deduplication, counting their text and their hash table entries.
+TASK_BYTES = 128 << 20
+_HEADER_OVERHEAD_BYTES = 512
+
 
 def _digest(text: Column) -> Column:
     """A stand-in for a long text in shuffles; SHA-256 collisions are out of practical reach."""
@@ -174,18 +185,28 @@ def quarantine_headers(blocks: DataFrame, output: str) -> DataFrame:
     )
 
 
+def _partitions_for(headers: DataFrame) -> int:
+    """Enough partitions to give every core one, and none much more than ``TASK_BYTES``."""
+    size = F.octet_length("header").cast("long") + _HEADER_OVERHEAD_BYTES
+    (total,) = headers.agg(F.zeroifnull(F.sum(size))).first()
+    return max(headers.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
+
+
 def deduplicate_games(blocks: DataFrame, output: str) -> DataFrame:
     """Write the latest header of each game to ``unique_headers``, and describe its copies.
 
     Headers with the same Site are one game; a header without a Site is a game of its own.
+    The work is divided by the headers' unpacked size, so a task's memory does not grow with them.
     """
     headers, header, site = header_blocks(blocks), F.col("header"), F.col("site")
+    partitions = _partitions_for(headers)
+    # Spread before counting, or a task would hold entries for every header of its file split.
     copies = headers.select(
         "block_id",
         "archive_id",
         F.nullif(header_value(header, "Site"), F.lit("")).alias("site"),
         _digest(header).alias("version"),
-    )
+    ).repartition(partitions, "block_id")
     games = copies.groupBy(site, F.when(site.isNull(), F.col("block_id")).alias("lone")).agg(
         F.max("block_id").alias("block_id"),
         F.count("*").alias("copies"),
@@ -203,7 +224,8 @@ def deduplicate_games(blocks: DataFrame, output: str) -> DataFrame:
         "archives",
         "header",
     )
-    return write_table(kept, f"{output}/unique_headers").drop("header")
+    with shuffling_into(blocks.sparkSession, partitions):
+        return write_table(kept, f"{output}/unique_headers").drop("header")
 
 
 def run_archive_integrity_check(

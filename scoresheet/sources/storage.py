@@ -70,6 +70,20 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return using_settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
+def shuffling_into(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """A block whose joins and aggregates run in ``partitions`` partitions.
+
+    Left to itself, Spark merges partitions by their packed size, which says little about memory.
+    """
+    return using_settings(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    )
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows``, kept on the executors as they are partitioned, for the length of a block."""

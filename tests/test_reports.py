@@ -1,5 +1,7 @@
 """The outcome reports, the job that publishes them and the checks around them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from scoresheet.plans import quality, reports
 from scoresheet.sources.tables import load_table
 from tests import whole_files
 from tests.samples import header
-from tests.support import assert_same_rows, frame, read_rows, run_sql, write_tables
+from tests.support import assert_same_rows, executed_plans, frame, read_rows, run_sql, write_tables
 
 TOTALS = (
     "elo_bracket int, time_category string, opening string, "
@@ -105,3 +107,20 @@ def test_deduplicating_again_removes_nothing(spark, folders, tmp_path):
     )
     second = quality.deduplicate_games(kept, f"{tmp_path}/again")
     assert_same_rows(second.select("block_id", "copies"), first.select("block_id", F.lit(1)))
+
+
+def test_deduplication_gives_each_task_a_bounded_share(spark, tmp_path, monkeypatch):
+    # Made-up headers of about 4 kB: a third share one Site, and a third have none.
+    count = 60 * spark.sparkContext.defaultParallelism
+    texts = [header(n, Site=("?", None, f"game {n}")[n % 3], Note="x" * 4000) for n in range(count)]
+    folder = write_tables(tmp_path, pgn_blocks=[(n, n % 5, text) for n, text in enumerate(texts)])
+    monkeypatch.setattr(quality, "TASK_BYTES", 100_000)
+    before = spark.conf.getAll
+    with executed_plans(spark) as plans:
+        kept = quality.run_deduplicate_archive_games(spark, folder, f"{tmp_path}/out")
+    assert spark.conf.getAll == before
+    widths = re.findall(r"hashpartitioning\(.*, (\d+)\)", "\n".join(plans))
+    assert min(map(int, widths)) * 100_000 >= sum(map(len, texts))
+    per_task = kept.groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.max("count")).first()[0] * 4000 <= 2 * 100_000
+    assert_same_rows(kept, run_sql(folder, equivalent_sql()["deduplicate_archive_games"]))
